@@ -1,0 +1,49 @@
+"""Replaying a stored table through a streaming job, to rebuild the job's state and output."""
+
+from collections.abc import Callable
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from landfall.storage.scratch import scratch_folder
+from landfall.streaming.runner import StreamJob, drain
+
+DEFAULT_WAVES = 3
+
+
+def arrival_waves(rows: DataFrame, arrival: Column, waves: int = DEFAULT_WAVES) -> list[DataFrame]:
+    """Cut ``rows`` into at most ``waves`` similar parts, in the order of the integer ``arrival``.
+
+    Every row is in exactly one part, and rows with equal ``arrival``, which must not be null, stay
+    together.
+    """
+    shares = [wave / waves for wave in range(1, waves + 1)]
+    quantiles = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
+    cuts = sorted(set(quantiles or []))[:-1]
+    if not cuts:
+        return [rows]
+    middle = [rows.where((arrival > low) & (arrival <= high)) for low, high in pairwise(cuts)]
+    return [rows.where(arrival <= cuts[0]), *middle, rows.where(arrival > cuts[-1])]
+
+
+def replay(
+    rows: DataFrame,
+    arrival: Column,
+    define_job: Callable[[DataFrame, str, str], StreamJob],
+    waves: int = DEFAULT_WAVES,
+) -> DataFrame:
+    """Feed all of ``rows`` to a job as a file stream, a micro-batch per wave; return its output.
+
+    ``define_job`` is given the stream, a new output folder and a new checkpoint. The job is stopped
+    while a wave is written and then resumed, so it never sees part of a wave, however many files
+    that has.
+    """
+    spark = rows.sparkSession
+    source, work = scratch_folder(spark, "replay"), scratch_folder(spark, "job")
+    stream = spark.readStream.schema(rows.schema).parquet(source)
+    job = define_job(stream, f"{work}/output", f"{work}/checkpoint")
+    for wave in arrival_waves(rows, arrival, waves):
+        wave.write.mode("append").parquet(source)
+        drain(job.writer)
+    return job.read()
