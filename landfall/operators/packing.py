@@ -11,6 +11,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall.functions.numbers import floor_div
 from landfall.operators.asof import asof_join
@@ -52,6 +53,8 @@ def pack_in_order(
         entries = _page_entries(_page_exits(long_groups, keys, size, budget), keys, page_rows)
         entered = lookup(placed, entries, [*keys, "_page"], "left").fillna(first_page)
     columns = items.columns
+    schema = items.withColumn("batch_no", F.lit(0).cast("bigint")).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
     def walk(page: pa.Table) -> pa.Table:
         page = page.sort_by("_position")
@@ -62,9 +65,8 @@ def pack_in_order(
                 filled, batch = 0, batch + 1
             filled += item_size
             batches.append(batch)
-        return page.select(columns).append_column("batch_no", pa.array(batches, pa.int64()))
+        return page.select(columns).append_column("batch_no", [batches]).cast(arrow_schema)
 
-    schema = items.withColumn("batch_no", F.lit(None).cast("bigint")).schema.toNullable()
     return entered.groupBy(*keys, "_page").applyInArrow(walk, schema)
 
 

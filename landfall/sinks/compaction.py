@@ -7,6 +7,7 @@ from landfall.functions import paths
 from landfall.functions.numbers import MIB, ceil_div
 from landfall.operators.joins import lookup
 from landfall.schema import DATE_COLUMNS
+from landfall.sinks.partitioned import read_lines
 from landfall.storage.scratch import materialize
 
 TARGET_FILE_BYTES = 128 * MIB
@@ -39,8 +40,7 @@ def compact(lines: DataFrame, destination: str, target_bytes: int = TARGET_FILE_
     rewritten = placed.repartition(folder, file_no).select("line", *_FOLDER_COLUMNS)
     rewritten.write.partitionBy(*_FOLDER_COLUMNS).text(destination)
 
-    schema = ", ".join(f"{name} string" for name in ("line", *_FOLDER_COLUMNS))
-    written = lines.sparkSession.read.schema(schema).text(destination, lineSep="\n")
+    written = read_lines(lines.sparkSession, destination, _FOLDER_COLUMNS)
     measured = written.groupBy(*_FOLDER_COLUMNS).agg(
         F.count("*").alias("row_count"),
         F.sum(F.octet_length(line) + 1).alias("size_bytes"),

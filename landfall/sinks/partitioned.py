@@ -1,6 +1,6 @@
 """The date-partitioned JSON table that ingestion appends to."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from landfall.functions.json_text import SINK_ENCODING
 from landfall.schema import DATE_COLUMNS, RECORD_SCHEMA, with_audit_fields, with_date_fields
+from landfall.storage import hadoop
 
 
 def cluster_by_date(records: DataFrame) -> DataFrame:
@@ -46,9 +47,21 @@ def read_sink(spark: SparkSession, root: str, schema: StructType = RECORD_SCHEMA
     return spark.read.schema(with_date_fields(with_audit_fields(schema))).json(root)
 
 
+def read_lines(
+    spark: SparkSession, root: str, partition_columns: Sequence[str] = DATE_COLUMNS
+) -> DataFrame:
+    """The unparsed ``line`` of each record of a table, with the texts of its folders."""
+    reader = spark.read.schema(", ".join(f"{c} string" for c in ("line", *partition_columns)))
+    if hadoop.glob(spark, f"{root}/{partition_columns[0]}=*"):
+        return reader.text(root, lineSep="\n")
+    # The text source rejects partition columns until there are folders for them.
+    no_folders = dict.fromkeys(partition_columns, F.lit(None).cast("string"))
+    return reader.schema("line string").text(root).withColumns(no_folders)
+
+
 def summarize_sink(spark: SparkSession, root: str) -> DataFrame:
     """The committed files, bytes and rows of each date of a table. No line is parsed."""
-    lines = spark.read.schema(with_date_fields(StructType().add("line", "string"))).text(root)
+    lines = read_lines(spark, root)
     files = lines.groupBy(*DATE_COLUMNS, "_metadata.file_path", "_metadata.file_size").count()
     return files.groupBy(*DATE_COLUMNS).agg(
         F.count("*").alias("files"),

@@ -14,6 +14,7 @@ from landfall.functions import json_text
 from landfall.functions.labels import first_label
 from landfall.operators.decode import object_fields, raw_records
 from landfall.settings import DEFAULT_FILE_CAP
+from landfall.sources.json_files import load_files
 
 MAX_FIELDS = 10_000
 
@@ -29,7 +30,7 @@ def infer_schema(spark: SparkSession, folder: str) -> StructType:
     and times are not recognised. More than ``MAX_FIELDS`` keys are an error, since keys that carry
     data cannot become columns.
     """
-    fields = object_fields(spark.read.text(folder).toDF("line"))
+    fields = object_fields(load_files(spark.read.format("text"), folder).toDF("line"))
     kind, content = F.col("json_type"), F.col("content")
     given = F.nullif(kind, F.lit("null"))
     is_nested = kind.isin("object", "array")
@@ -60,7 +61,8 @@ def read_inferred_stream(
     ``id`` and ``ID`` as columns. Malformed lines are left out.
     """
     schema = infer_schema(spark, folder)
-    lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(folder).toDF("line")
+    reader = spark.readStream.format("text").option("maxFilesPerTrigger", max_files)
+    lines = load_files(reader, folder).toDF("line")
     objects = raw_records(lines, StructType(), keep_text=True).where(F.col("raw").isNotNull())
     return objects.select(F.from_json("raw_text", schema, json_text.STRICT_SYNTAX).alias("record"))
 

@@ -2,24 +2,27 @@
 
 Spark's JSON source does the parsing, set up to follow the rules of
 :func:`landfall.operators.decode.decode_lines`: a line is an object or an array of objects, a bad
-field nulls only itself, and a malformed line is one all-null record.
+field nulls only itself, and a malformed line is one all-null record. It is about twice as fast and
+more forgiving in two cases: it ignores text after a complete object or array, and it may count a
+syntax error inside a nested value as a bad field.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType, TimestampType, VariantType
 
 from landfall.functions import json_text
 from landfall.schema import RECORD_SCHEMA
 from landfall.settings import DEFAULT_FILE_CAP
+from landfall.storage import hadoop
 
 
 def read_json(
     spark: SparkSession, folder: str, schema: StructType = RECORD_SCHEMA, *, recursive: bool = False
 ) -> DataFrame:
     """The records of the files now in ``folder``."""
-    reader = spark.read.options(**_reader_options(spark, recursive))
-    return _with_instants(reader.schema(_with_raw_times(schema)).json(folder), schema)
+    return _read_records(spark, spark.read, folder, schema, recursive)
 
 
 def read_json_stream(
@@ -37,8 +40,28 @@ def read_json_stream(
     others wait for later batches.
     """
     cap = {"maxBytesPerTrigger": max_bytes} if max_bytes else {"maxFilesPerTrigger": max_files}
-    reader = spark.readStream.options(**_reader_options(spark, recursive), **cap)
-    return _with_instants(reader.schema(_with_raw_times(schema)).json(folder), schema)
+    return _read_records(spark, spark.readStream.options(**cap), folder, schema, recursive)
+
+
+def load_files(
+    reader: DataFrameReader | DataStreamReader, folder: str, recursive: bool = False
+) -> DataFrame:
+    """Load the visible files directly in ``folder`` or, if ``recursive``, at any depth.
+
+    Spark is always asked for a recursive lookup, and deeper files are then pruned unread. Its
+    default lookup cannot be trusted with names that producers choose: one file such as
+    ``report[1].json`` makes a stream read the rest of that batch twice, and one subfolder such as
+    ``retry=1`` hides every file beside it.
+    """
+    rows = reader.options(recursiveFileLookup=True, pathGlobFilter="[!_.]*").load(folder)
+    if recursive:
+        return rows
+    path, prefix = F.col("_metadata.file_path"), hadoop.qualify(rows.sparkSession, folder)
+    prefix = prefix.rstrip("/") + "/"
+    is_shallow = F.substring_index(path, "/", prefix.count("/") + 1) == path
+    # Spark repeats the test on every row, so the usual case gets a cheaper one first.
+    parent_bytes = F.octet_length(path) - F.octet_length(source_file_name())
+    return rows.where(((parent_bytes == len(prefix.encode())) & path.startswith(prefix)) | is_shallow)
 
 
 def source_file_name() -> Column:
@@ -46,22 +69,18 @@ def source_file_name() -> Column:
     return F.col("_metadata.file_name")
 
 
-def _reader_options(spark: SparkSession, recursive: bool) -> dict[str, object]:
+def _read_records(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    schema: StructType,
+    recursive: bool,
+) -> DataFrame:
     # An object in a string field is kept as compact JSON. Spark has no reader option for this.
     spark.conf.set("spark.sql.json.enableExactStringParsing", "false")
-    return json_text.STRICT_SYNTAX | {"timeZone": "UTC", "recursiveFileLookup": recursive}
-
-
-def _is_instant(field: StructField) -> bool:
-    return isinstance(field.dataType, TimestampType)
-
-
-def _with_raw_times(schema: StructType) -> StructType:
-    """Spark's own parser would take ``"12:30"`` for a time today, so times are read raw."""
-    return StructType([StructField(f.name, VariantType()) if _is_instant(f) else f for f in schema])
-
-
-def _with_instants(records: DataFrame, schema: StructType) -> DataFrame:
-    return records.withColumns(
-        {f.name: json_text.instant(F.col(f"`{f.name}`")) for f in schema if _is_instant(f)}
-    )
+    # Spark's own parser would take "12:30" for a time today, so times are read raw.
+    times = [field.name for field in schema if isinstance(field.dataType, TimestampType)]
+    raw = StructType([StructField(f.name, VariantType()) if f.name in times else f for f in schema])
+    reader = reader.format("json").schema(raw).options(timeZone="UTC", **json_text.STRICT_SYNTAX)
+    instants = {name: json_text.instant(F.col(f"`{name}`")) for name in times}
+    return load_files(reader, folder, recursive).withColumns(instants)

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,6 +30,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def generated_tables(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory) -> Path:
+    return write_tables(spark, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> Path:
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.fixture
 def session_options(spark):
     """Set session options for one test."""
