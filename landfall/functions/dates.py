@@ -18,6 +18,7 @@ _CALENDAR_START = -62_135_596_800 * MICROS_PER_SECOND
 _CALENDAR_END = 253_402_300_800 * MICROS_PER_SECOND - 1
 
 _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_TWO_DIGITS = f"array{tuple(f'{number:02d}' for number in range(32))}"
 
 
 def in_calendar(instant: Column) -> Column:
@@ -55,10 +56,11 @@ def clock_text(instant: Column, zone: str = "UTC") -> Column:
 
 def date_parts(date: Column) -> dict[str, Column]:
     """The zero-padded ``year``, ``month`` and ``day`` texts of a date."""
+    two_digits = F.expr(_TWO_DIGITS)
     return {
         "year": F.lpad(F.year(date).cast("string"), 4, "0"),
-        "month": F.lpad(F.month(date).cast("string"), 2, "0"),
-        "day": F.lpad(F.day(date).cast("string"), 2, "0"),
+        "month": F.get(two_digits, F.month(date)),
+        "day": F.get(two_digits, F.day(date)),
     }
 
 

@@ -19,6 +19,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from landfall.functions.binding import with_value
+
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 SINK_ENCODING = {"timeZone": "UTC", "ignoreNullFields": "true"}
 EXACT_ENCODING = SINK_ENCODING | {
@@ -32,6 +34,11 @@ _DATE = r"(?:\d{4}|[+-]\d{4,6})-\d\d-\d\d"
 _MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
 _SECOND = rf"{_MINUTE}:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_SHORT_FORMS = {
+    rf"^({_DATE})\z": "$1T00:00:00",
+    rf"^({_MINUTE})({_OFFSET}?)\z": "$1:00$2",
+    rf"^({_SECOND})\z": "$1Z",
+}
 _MAX_EPOCH_SECONDS = (2**63 - 1) // 10**6
 _VERBATIM_DEPTH = 16
 
@@ -67,14 +74,13 @@ def parse_objects(text: Column, element: DataType) -> Column:
     )
     # Spark reports damage only when the root is a struct, hence the enclosing object.
     envelope = StructType().add("items", ArrayType(element)).add("damage", StringType())
-    parsed = F.from_json(document, envelope, STRICT_SYNTAX | {"columnNameOfCorruptRecord": "damage"})
+    options = STRICT_SYNTAX | {"columnNameOfCorruptRecord": "damage"}
 
     def checked(result: Column) -> Column:
         has_null = F.exists(result["items"], lambda item: item.isNull())
         return F.when(result["damage"].isNull() & ~has_null, result["items"])
 
-    # The lambda binds the parsed value, so the text is parsed once however often it is inspected.
-    return F.transform(F.array(parsed), checked)[0]
+    return with_value(F.from_json(document, envelope, options), checked)
 
 
 def element_texts(array_text: Column) -> Column:
@@ -87,8 +93,8 @@ def element_texts(array_text: Column) -> Column:
     for _ in range(_VERBATIM_DEPTH):
         pattern = rf'\{{(?:{STRING_TOKEN}|[^"{{}}]++|{pattern})*+\}}'
     verbatim = F.regexp_extract_all(array_text, F.lit(rf"\G[\s\[,]*+({pattern})"), 1)
-    complete = F.filter(F.array(verbatim), lambda cut: F.size(cut) == F.json_array_length(array_text))
-    return F.coalesce(F.get(complete, 0), F.from_json(array_text, ArrayType(StringType())))
+    count, rendered = F.json_array_length(array_text), F.from_json(array_text, "array<string>")
+    return with_value(verbatim, lambda cut: F.when(F.size(cut) == count, cut).otherwise(rendered))
 
 
 def convert(raw: Column, declared: DataType) -> Column:
@@ -119,19 +125,14 @@ def integer_literal(raw: Column) -> Column:
 
 def instant(raw: Column) -> Column:
     """A variant as a timestamp: ISO-8601 text (UTC without an offset), a date, or epoch seconds."""
-    text = raw.cast("string")
-    seconds = integer_literal(raw)
-    completed = text
-    for short_form, full_form in (
-        (rf"^({_DATE})\z", "$1T00:00:00"),
-        (rf"^({_MINUTE})({_OFFSET}?)\z", "$1:00$2"),
-        (rf"^({_SECOND})\z", "$1Z"),
-    ):
+    text = completed = raw.cast("string")
+    for short_form, full_form in _SHORT_FORMS.items():
         completed = F.regexp_replace(completed, short_form, full_form)
+    seconds = integer_literal(raw)
+    fits = seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
+    # The commonest form comes first, so most rows skip the others.
     return F.coalesce(
-        _full_instant(text),
-        F.timestamp_seconds(F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds)),
-        _full_instant(completed),
+        _full_instant(text), F.timestamp_seconds(F.when(fits, seconds)), _full_instant(completed)
     )
 
 

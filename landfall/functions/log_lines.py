@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from landfall.functions.binding import with_value
+
 ANY_TAG = "[A-Z0-9_]+"
 
 _HEADER = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?: - [^ ]+){3} - "
@@ -51,10 +53,15 @@ def field_value(pieces: Column, key: str) -> Column:
 def field_map(pieces: Column) -> Column:
     """The ``key=value`` pieces after the first as a map, in which a key's first value wins."""
     assignments = F.filter(pieces, lambda piece, index: (index > 0) & piece.contains("="))
-
-    def add(fields: Column, pair: Column) -> Column:
-        extended = F.map_concat(fields, F.create_map(pair[0], pair[1]))
-        return F.when(F.map_contains_key(fields, pair[0]), fields).otherwise(extended)
-
-    pairs = F.transform(assignments, lambda piece: F.split(piece, "=", 2))
-    return F.aggregate(pairs, F.create_map().cast("map<string,string>"), add)
+    keys = F.transform(assignments, lambda piece: F.substring_index(piece, "=", 1))
+    values = F.transform(assignments, lambda piece: F.substr(piece, F.instr(piece, "=") + 1))
+
+    def first_values(found: Column) -> Column:
+        distinct = F.array_distinct(found["keys"])
+        firsts = F.transform(
+            distinct, lambda key: found["values"][F.array_position(found["keys"], key) - 1]
+        )
+        is_unique = F.size(distinct) == F.size(found["keys"])
+        return F.map_from_arrays(distinct, F.when(is_unique, found["values"]).otherwise(firsts))
+
+    return with_value(F.struct(keys.alias("keys"), values.alias("values")), first_values)

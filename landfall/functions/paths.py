@@ -58,3 +58,9 @@ def partition_values(path: Column) -> dict[str, Column]:
         name: F.nullif(F.nullif(value, F.lit("")), F.lit(NULL_PARTITION))
         for name, value in zip(DATE_COLUMNS, values)
     }
+
+
+def folder_date(path: Column) -> Column:
+    """The date that a data file's folders spell with 4, 2 and 2 digits; null if there is none."""
+    folders = F.regexp_extract(path, r"/year=((?!0000)\d{4}/month=\d\d/day=\d\d)/[^/]+\z", 1)
+    return F.try_to_date(F.regexp_replace(folders, r"/[a-z]+=", "-"))

@@ -47,17 +47,19 @@ class Rhythm:
         files = np.bincount(slot_numbers, slot_files, WEEK_HOURS).reshape(7, 24)
         hours = np.bincount(np.arange(first, end) % WEEK_HOURS, minlength=WEEK_HOURS).reshape(7, 24)
         expected = hours * files.sum() / hours.sum()
-        by_hour, by_day = (
-            (files.sum(axis) + _PRIOR_FILES) / (expected.sum(axis) + _PRIOR_FILES) for axis in (0, 1)
-        )
-        level = float(records.sum() / hours.sum())
-        return cls(level, tuple(by_hour.tolist()), tuple(by_day.tolist()))
+
+        def factors(axis: int) -> tuple[float, ...]:
+            ratios = (files.sum(axis) + _PRIOR_FILES) / (expected.sum(axis) + _PRIOR_FILES)
+            return tuple(ratios.tolist())
+
+        return cls(float(records.sum() / hours.sum()), by_hour=factors(0), by_day=factors(1))
 
     def predict(self, hour_start: Column) -> Column:
         """The expected records in the hour from ``hour_start``."""
         slot = F.pmod(_hour_number(hour_start), F.lit(WEEK_HOURS)).cast("int")
-        day = floor_div(slot, 24).cast("int")
-        return self.level * F.lit(list(self.by_hour))[slot % 24] * F.lit(list(self.by_day))[day]
+        hour_factor = F.get(F.lit(list(self.by_hour)), slot % 24)
+        day_factor = F.get(F.lit(list(self.by_day)), floor_div(slot, 24).cast("int"))
+        return self.level * hour_factor * day_factor
 
 
 def forecast_hours(feed: DataFrame, start: datetime, hours: int = WEEK_HOURS) -> DataFrame:

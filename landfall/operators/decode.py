@@ -87,7 +87,9 @@ def object_fields(lines: DataFrame) -> DataFrame:
         return F.flatten(F.transform(objects, lambda fields: F.map_entries(fields)))
 
     # The variant tells strings from numbers; only the text tells a huge integer from ``7.0``.
-    both = F.arrays_zip(entries(VariantType()).alias("_typed"), entries(StringType()).alias("_text"))
+    both = F.arrays_zip(
+        entries(VariantType()).alias("_typed"), entries(StringType()).alias("_text")
+    )
     content, text = F.col("_typed.value"), F.col("_text.value")
     json_type = first_label(
         {

@@ -21,9 +21,7 @@ _FRAGMENT = rf'(?s)(?:{STRING_TOKEN}|[^"\]}}]++)*+[\]}}]|.+'
 _SPACE = r"[ \t\r\n]*"
 
 
-def document_records(
-    lines: DataFrame, file: str, schema: StructType = RECORD_SCHEMA
-) -> DataFrame:
+def document_records(lines: DataFrame, file: str, schema: StructType = RECORD_SCHEMA) -> DataFrame:
     """The typed records, numbered by ``pos``, of each file that is one multi-line document.
 
     ``lines`` has the columns ``file``, ``line_no`` and ``line``. A file counts if it has at least
@@ -38,11 +36,8 @@ def document_records(
     )
     stripped = pieces.select(file, "pos", body.alias("body"), is_ending.alias("is_ending"))
     decoded = materialize(decode_object(stripped, "body", schema))
-    whole = (
-        decoded.groupBy(file)
-        .agg((F.bool_and(F.col("is_object") | F.col("is_ending")) & F.bool_or("is_ending")).alias("ok"))
-        .where("ok")
-    )
+    is_whole = F.bool_and(F.col("is_object") | F.col("is_ending")) & F.bool_or("is_ending")
+    whole = decoded.groupBy(file).agg(is_whole.alias("is_whole")).where("is_whole")
     return lookup(decoded.where("is_object"), whole, [file]).select(
         file, pos.cast("int").alias("pos"), *schema.names
     )
@@ -74,15 +69,17 @@ def _candidate_lines(lines: DataFrame, file: str) -> DataFrame:
 
 
 def _pieces(lines: DataFrame, file: str) -> DataFrame:
-    """Each file's text, cut after every bracket that closes a record."""
+    """Each file's text, cut after every record and after any stray text between records."""
     order = ["line_no", "fragment_no"]
     fragment = F.col("fragment")
     cut = F.regexp_extract_all(F.concat("line", F.lit("\n")), F.lit(_FRAGMENT), 0)
     fragments = lines.select(
         file, "is_array", "line_no", F.posexplode(cut).alias("fragment_no", "fragment")
     )
-    nested = running_by_sequence(fragments, [file], order, depth=running_total(_depth_change(fragment)))
-    closes = fragment.endswith("}") & (F.col("depth") <= F.col("is_array").cast("int"))
+    depth = running_total(_depth_change(fragment))
+    nested = running_by_sequence(fragments, [file], order, depth=depth)
+    is_outside_records = F.col("depth") <= F.col("is_array").cast("int")
+    closes = is_outside_records & fragment.rlike(r"[^\s\[\],]")
     marked = materialize(nested.withColumn("closes", closes.cast("int")))
     counted = running_by_sequence(marked, [file], order, closed=running_total(F.col("closes")))
     in_order = F.sort_array(F.collect_list(F.struct(*order, "fragment")))["fragment"]

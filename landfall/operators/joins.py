@@ -11,8 +11,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits a skewed partition only if both join inputs come straight from a
     shuffle. A table just aggregated on ``keys`` does not: its partitioning is reused, and the hot
-    key goes to one task. Joining on the keys packed into a struct gives each side its own shuffle.
+    key goes to one task. A null-safe join partitions on other expressions than the aggregation
+    did, which gives each side its own shuffle.
     """
-    packed = F.struct(*keys)
-    keyed_table = table.withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(keyed_table, "_key", how).drop("_key")
+    aliases = {key: f"_key_{number}" for number, key in enumerate(keys)}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.json_text import EXACT_ENCODING
 from landfall.functions.numbers import ceil_div, floor_div
+from landfall.operators.joins import lookup
 
 SEQUENCE_BLOCK_ROWS = 8192
 
@@ -47,7 +48,7 @@ def running_total(value: Column) -> Scan:
         within=lambda rows: F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
         summary=lambda _: F.sum(value),
         across=lambda total, blocks: F.sum(total).over(_earlier(blocks)),
-        combine=_add_carry,
+        combine=_plus,
     )
 
 
@@ -62,7 +63,7 @@ def group_size() -> Scan:
         within=lambda rows: F.count("*").over(_whole(rows)),
         summary=lambda _: F.count("*"),
         across=lambda size, blocks: F.sum(size).over(_whole(blocks)) - size,
-        combine=_add_carry,
+        combine=_plus,
     )
 
 
@@ -105,16 +106,26 @@ def running(
     something as cheap.
     """
     group = F.xxhash64(F.lit(0), *keys)
-    place = F.struct(group.alias("group"), _place(order).alias("order"))
-    large_groups, block = _choose_blocks(rows, place)
-    if not large_groups:
-        window = Window.partitionBy(*keys or [F.lit(0)]).orderBy(*order)
+    place = _place([group, *order])
+    cut_groups, cuts = _choose_cuts(rows, place)
+    large_groups = sorted({first for first, second in pairwise(cut_groups) if first == second})
+    if keys and not large_groups:
+        window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
-    is_large = group.isin(large_groups)
-    blocked = rows.withColumn("_block", F.when(is_large, block).otherwise(0))
+
+    # A row's block is the number of cuts at or before it. The binary search is unrolled into
+    # projections, which Spark compiles; a lambda would be interpreted.
+    is_large, block = group.isin(large_groups), F.col("_block")
+    blocked = rows.withColumns({"_place": F.when(is_large, place), "_block": F.lit(0)})
+    for power in reversed(range(len(cut_groups).bit_length())):
+        passes = F.get(cuts, block + (2**power - 1)) <= F.col("_place")
+        blocked = blocked.withColumn("_block", block + F.when(passes, 2**power).otherwise(0))
+    blocked = blocked.drop("_place")
+
     # At most one block per cut and one more per large group: under 2 * _MAX_CUTS rows.
     carries = F.broadcast(_carries(blocked.where(is_large), keys, order, scans))
-    return _scan_blocks(blocked, carries, keys, order, scans)
+    scanned = _scan_blocks(blocked, keys, order, scans)
+    return _add_carries(lookup(scanned, carries, [*keys, "_block"], "left"), rows.columns, scans)
 
 
 def running_by_sequence(
@@ -124,8 +135,14 @@ def running_by_sequence(
 
     Ranges of that number are blocks of bounded size, so nothing has to be probed.
     """
-    blocked = rows.withColumn("_block", floor_div(F.col(order[0]), SEQUENCE_BLOCK_ROWS))
-    return _scan_blocks(blocked, _carries(blocked, keys, order, scans), keys, order, scans)
+    # Packed keys match on nulls in a plain join, which can then share the window's shuffle. The
+    # hash in front gives the sort a cheap first comparison.
+    group = {"_group_hash": F.xxhash64(F.lit(0), *keys), "_group": F.struct(*keys)}
+    block = floor_div(F.col(order[0]), SEQUENCE_BLOCK_ROWS)
+    blocked = rows.withColumns(group | {"_block": block})
+    carries = _carries(blocked, list(group), order, scans)
+    scanned = _scan_blocks(blocked, list(group), order, scans)
+    return _add_carries(scanned.join(carries, [*group, "_block"], "left"), rows.columns, scans)
 
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -138,8 +155,8 @@ def exact_percentile(value: str, percent: int) -> Column:
     return F.max(F.when(F.col("_rank") == ceil_div(F.col("_size") * percent, 100), F.col(value)))
 
 
-def _choose_blocks(rows: DataFrame, place: Column) -> tuple[list[int], Column]:
-    """The hashes of the groups worth splitting, and a block number that grows with ``place``."""
+def _choose_cuts(rows: DataFrame, place: Column) -> tuple[list[int], Column]:
+    """A constant array of evenly spaced places, after the list of their groups' hashes."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = min(partitions * _BLOCKS_PER_PARTITION, _MAX_CUTS) * _PROBES_PER_BLOCK
     evenly_spaced = F.filter(
@@ -148,17 +165,8 @@ def _choose_blocks(rows: DataFrame, place: Column) -> tuple[list[int], Column]:
     chosen = rows.sample(min(1.0, probes / max(rows.count(), 1)), seed=0).agg(
         F.slice(evenly_spaced, 1, _MAX_CUTS).alias("cuts")
     )
-    groups, cuts_json = chosen.select("cuts.group", F.to_json("cuts", EXACT_ENCODING)).first()
-    large_groups = sorted({group for group, after in pairwise(groups) if group == after})
-
-    # A row's block is the number of cuts at or before it, found by binary search.
-    cuts = F.from_json(F.lit(cuts_json), chosen.schema["cuts"].dataType)
-    steps = [2**power for power in range(len(groups).bit_length(), -1, -1)]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(cuts, passed + step - 1) <= place, step).otherwise(0)
-
-    return large_groups, F.aggregate(F.lit(steps), F.lit(0), advance)
+    groups, cuts = chosen.select("cuts.term_0", F.to_json("cuts", EXACT_ENCODING)).first()
+    return groups, F.from_json(F.lit(cuts), chosen.schema["cuts"].dataType)
 
 
 def _carries(
@@ -166,43 +174,30 @@ def _carries(
 ) -> DataFrame:
     """What the other blocks of its group contribute to each block of a split group."""
     place = _place(order)
-    summaries = blocked.groupBy(_group(keys).alias("_group"), "_block").agg(
+    summaries = blocked.groupBy(*keys, "_block").agg(
         *(scan.summary(place).alias(name) for name, scan in scans.items())
     )
-    blocks = Window.partitionBy("_group").orderBy("_block")
-    carry = F.struct(*(scan.across(F.col(name), blocks).alias(name) for name, scan in scans.items()))
-    return (
-        summaries.select(
-            F.struct("_group", "_block").alias("_cell"),
-            carry.alias("_carry"),
-            F.count("*").over(_whole(blocks)).alias("_blocks"),
-        )
-        .where(F.col("_blocks") > 1)
-        .drop("_blocks")
+    # This window sees a whole group, but only one summary row per block.
+    blocks = Window.partitionBy(*keys).orderBy("_block")
+    carry = F.struct(
+        *(scan.across(F.col(name), blocks).alias(name) for name, scan in scans.items())
     )
+    is_split = F.count("*").over(_whole(blocks)) > 1
+    carries = summaries.select(*keys, "_block", carry.alias("_carry"), is_split.alias("_is_split"))
+    return carries.where("_is_split").drop("_is_split")
 
 
 def _scan_blocks(
-    blocked: DataFrame,
-    carries: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    scans: dict[str, Scan],
+    blocked: DataFrame, keys: Sequence[str], order: Sequence[str | Column], scans: dict[str, Scan]
 ) -> DataFrame:
-    # The window and the join share one key, and so one shuffle.
-    window = Window.partitionBy("_cell").orderBy(*order)
-    carry = F.col("_carry")
-    return (
-        blocked.withColumn("_cell", F.struct(_group(keys).alias("_group"), "_block"))
-        .withColumns({name: scan.within(window) for name, scan in scans.items()})
-        .join(carries, "_cell", "left")
-        .withColumns({name: scan.combine(F.col(name), carry[name]) for name, scan in scans.items()})
-        .drop("_cell", "_block", "_carry")
-    )
+    window = Window.partitionBy(*keys, "_block").orderBy(*order)
+    return blocked.withColumns({name: scan.within(window) for name, scan in scans.items()})
 
 
-def _group(keys: Sequence[str]) -> Column:
-    return F.struct(*keys)
+def _add_carries(scanned: DataFrame, columns: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    carry = F.col("_carry")
+    results = (scan.combine(F.col(name), carry[name]).alias(name) for name, scan in scans.items())
+    return scanned.select(*columns, *results)
 
 
 def _place(order: Sequence[str | Column]) -> Column:
@@ -218,5 +213,5 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _add_carry(own: Column, carry: Column) -> Column:
+def _plus(own: Column, carry: Column) -> Column:
     return own + F.coalesce(carry, F.lit(0))

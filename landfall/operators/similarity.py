@@ -50,7 +50,9 @@ def similar_sets(members: DataFrame, owner: str, element: str, threshold: Fracti
 def _with_distinct_set(memberships: DataFrame) -> DataFrame:
     """Each owner with its ``size``, and the lowest owner (``set``) and count of its ``copies``."""
     prints = memberships.groupBy("owner").agg(set_fingerprint("element").alias("print"))
-    distinct = prints.groupBy("print").agg(F.min("owner").alias("set"), F.count("*").alias("copies"))
+    distinct = prints.groupBy("print").agg(
+        F.min("owner").alias("set"), F.count("*").alias("copies")
+    )
     return lookup(prints, distinct, ["print"]).select("owner", "set", "print.size", "copies")
 
 

@@ -17,7 +17,6 @@ from landfall.sources.landing import land_lines
 from landfall.sources.tables import load_table
 from landfall.storage.scratch import scratch_folder
 from landfall.streaming.aggregates import live_table
-from landfall.streaming.runner import drain
 
 _ORIGIN = ("upload_id", "line_no", "pos")
 
@@ -51,8 +50,9 @@ FROM records SEMI JOIN (SELECT * FROM landed_lines WHERE regexp_matches(line, '^
 def json_permissive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed record, with a malformed line's text in ``corrupt_record`` beside its nulls."""
     raw = F.col("raw")
+    corrupt_record = F.when(raw.isNull(), F.col("raw_text")).alias("corrupt_record")
     records = raw_records(load_table(spark, data_dir, "landed_lines"), keep_text=True).select(
-        *_ORIGIN, F.when(raw.isNull(), F.col("raw_text")).alias("corrupt_record"), *typed_fields(raw)
+        *_ORIGIN, corrupt_record, *typed_fields(raw)
     )
     return _in_micros(records, *_ORIGIN, "corrupt_record")
 
@@ -110,7 +110,7 @@ def json_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     land_lines(load_table(spark, data_dir, "landed_lines"), source)
     profile = filled_fields(read_inferred_stream(spark, source))
     job = live_table(profile, ["field"], f"{work}/output", f"{work}/checkpoint")
-    drain(job.writer)
+    job.drain()
     return job.read()
 
 

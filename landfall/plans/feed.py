@@ -24,7 +24,8 @@ names AS (
         list(delay ORDER BY delay) AS ascending
     FROM delays GROUP BY name)
 SELECT * EXCLUDE (ascending),
-    ascending[(records * 50 + 99) // 100] AS p50_us, ascending[(records * 95 + 99) // 100] AS p95_us,
+    ascending[(records * 50 + 99) // 100] AS p50_us,
+    ascending[(records * 95 + 99) // 100] AS p95_us,
     ascending[(records * 99 + 99) // 100] AS p99_us, ascending[records] AS max_us
 FROM names
 """

@@ -22,7 +22,7 @@ from landfall.sources.tables import load_table, load_tables
 from landfall.storage.scratch import scratch_folder
 from landfall.streaming.ingest import ingest_available, running_ingest
 from landfall.streaming.lineage import traced_ingest
-from landfall.streaming.runner import drain
+from landfall.streaming.runner import StreamJob
 from landfall.streaming.service import launch, launch_report
 
 CUTOVER = datetime(2026, 1, 1, tzinfo=UTC)
@@ -32,10 +32,10 @@ REPLAY_INTERVAL = "100 milliseconds"
 
 
 def scratch_settings(spark: SparkSession, **overrides) -> IngestSettings:
-    """Settings with a new source, destination and checkpoint, for replaying weeks of input."""
+    """Settings with a new source, destination and checkpoint on the shared scratch storage."""
     work = scratch_folder(spark, "ingest")
     folders = scratch_folder(spark, "source"), f"{work}/table", f"{work}/checkpoint"
-    return IngestSettings(*folders, cluster_by_date=True, **overrides)
+    return IngestSettings(*folders, **overrides)
 
 
 def stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +71,13 @@ def json_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "name", "value", F.unix_micros("timestamp").alias("event_us")
     )
     folders = {"path": settings.destination, "checkpointLocation": settings.checkpoint}
-    drain(records.writeStream.format("parquet").options(**folders))
-    return spark.read.schema(records.schema).parquet(settings.destination)
+    job = StreamJob(
+        spark,
+        records.writeStream.format("parquet").options(**folders),
+        lambda: spark.read.schema(records.schema).parquet(settings.destination),
+    )
+    job.drain()
+    return job.read()
 
 
 JSON_STREAM_SCAN_SQL = f"""
@@ -147,7 +152,7 @@ def stream_file_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     files = land_uploads(uploads, lines, settings.source)
     cap = min(max(math.ceil(files / 4), 1), DEFAULT_FILE_CAP)
     job = traced_ingest(spark, replace(settings, max_files=cap))
-    drain(job.writer)
+    job.drain()
     upload_id = F.regexp_extract("source_file", r"-?\d+", 0).cast("bigint")
     return (
         job.read()
@@ -245,8 +250,8 @@ FROM events GROUP BY ALL
 
 
 def _ingest_feed(spark: SparkSession, data_dir: str) -> str:
-    settings = scratch_settings(spark)
-    land_records(load_table(spark, data_dir, "feed_records").select(*RECORD_COLUMNS), settings.source)
+    feed, settings = load_table(spark, data_dir, "feed_records"), scratch_settings(spark)
+    land_records(feed.select(*RECORD_COLUMNS), settings.source)
     ingest_available(spark, settings)
     return settings.destination
 

@@ -146,7 +146,7 @@ def backlog_batches(deployments: DataFrame, objects: DataFrame, attempts: DataFr
 def byte_budget_batches(
     deployments: DataFrame, objects: DataFrame, budget: int = BATCH_BYTE_BUDGET
 ) -> DataFrame:
-    """Each source file's batch if batches were filled, oldest file first, up to ``budget`` bytes."""
+    """Each source file's batch if batches took the oldest files up to ``budget`` bytes."""
     files = readable_files(deployments, objects).select("deployment_id", *objects.columns)
     packed = materialize(
         pack_in_order(files, ["deployment_id"], ["modified_at", "path"], "size_bytes", budget)

@@ -150,8 +150,8 @@ def idle_periods(events: DataFrame) -> DataFrame:
     )
     idle_no, idle_at = F.when(is_idle, F.col("event_no")), F.when(is_idle, F.col("received_at"))
     # A stretch and the event that ends it have the same number of interruptions before them.
-    stretches = counted.groupBy("attempt_id", (F.col("interruptions") - interrupts).alias("stretch"))
-    periods = stretches.agg(
+    stretch = F.col("interruptions") - interrupts
+    periods = counted.groupBy("attempt_id", stretch.alias("stretch")).agg(
         F.min(idle_no).alias("first_event_no"),
         F.max(idle_no).alias("last_event_no"),
         F.count(idle_no).alias("idle_events"),

@@ -5,15 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
+from landfall.functions.dates import (
+    MICROS_PER_HOUR,
+    calendar_date,
+    date_parts,
+    micros_between,
+    utc_date,
+)
 from landfall.operators import ordered
-from landfall.operators.enrich import with_date_parts
 from landfall.operators.joins import lookup
 from landfall.schema import DATE_COLUMNS, RECORD_COLUMNS
 from landfall.storage.scratch import materialize
 
 WATERMARK_DELAY_HOURS = (1, 6, 24, 168)
 
+_LEVELS = ["day", "month", "year", "total"]
+
 
 def number_records(feed: DataFrame) -> DataFrame:
     """Add ``row_num``, the position in one global event-time order with undated records last."""
@@ -55,7 +62,9 @@ def lateness_profile(feed: DataFrame) -> DataFrame:
     )
 
 
-def watermark_loss(feed: DataFrame, delay_hours: Sequence[int] = WATERMARK_DELAY_HOURS) -> DataFrame:
+def watermark_loss(
+    feed: DataFrame, delay_hours: Sequence[int] = WATERMARK_DELAY_HOURS
+) -> DataFrame:
     """Per arrival date, the records that a watermark with each delay would drop as late.
 
     A record's front is the greatest event time among all records that landed before it.
@@ -86,25 +95,22 @@ def watermark_loss(feed: DataFrame, delay_hours: Sequence[int] = WATERMARK_DELAY
 def calendar_rollup(feed: DataFrame) -> DataFrame:
     """Totals per day, month, year and overall, with exact counts of distinct records and ids.
 
-    Rows are reduced to one per id and day before they are multiplied by the four levels.
+    Equal records share their day, and an id is counted for a month or year on its first day in it.
+    So every figure adds up from days, and only the daily rows are multiplied by the four levels.
     """
-    copies = with_date_parts(feed.groupBy(*RECORD_COLUMNS).count())
-    per_id_and_day = copies.groupBy("id", *DATE_COLUMNS).agg(
-        F.sum("count").alias("records"),
-        F.count("*").alias("distinct_records"),
-        F.sum(F.col("value") * F.col("count")).alias("value_sum"),
-        F.min("value").alias("value_min"),
-        F.max("value").alias("value_max"),
-    )
-    level = F.lit(["day", "month", "year", "total"])[F.bit_count(F.grouping_id())]
-    rolled_up = per_id_and_day.rollup(*DATE_COLUMNS).agg(
-        level.alias("level"),
-        F.sum("records").alias("records"),
-        F.sum("distinct_records").alias("distinct_records"),
-        F.count_distinct("id").alias("distinct_ids"),
-        F.sum("value_sum").alias("value_sum"),
+    totals = [
+        *(F.sum(name).alias(name) for name in ("records", "distinct_records", "value_sum")),
         F.min("value_min").alias("value_min"),
         F.max("value_max").alias("value_max"),
+    ]
+    new_ids = (F.count_if(f"new_in_{level}").alias(f"new_in_{level}") for level in _LEVELS)
+    per_day = _days_of_each_id(feed).groupBy("date").agg(*totals, *new_ids)
+    level_no = F.bit_count(F.grouping_id())
+    ids = F.array(*(F.sum(f"new_in_{level}") for level in _LEVELS))[level_no]
+    rolled_up = (
+        per_day.withColumns(date_parts(F.col("date")))
+        .rollup(*DATE_COLUMNS)
+        .agg(F.lit(_LEVELS)[level_no].alias("level"), ids.alias("distinct_ids"), *totals)
     )
     counts = ["records", "distinct_records", "distinct_ids"]
     # Spark's rollup of no rows has no total row.
@@ -123,11 +129,11 @@ def top_names_per_day(feed: DataFrame, count: int = 5) -> DataFrame:
     )
     totals = sizes.groupBy("event_date").agg(F.sum("records").alias("total"))
     # Spark applies the rank limit in every task before the shuffle, so a busy date stays small.
-    largest_first = Window.partitionBy("event_date").orderBy(F.desc("records"), "name")
-    leaders = (
-        sizes.where(F.col("name").isNotNull())
-        .withColumn("name_rank", F.row_number().over(largest_first))
-        .where(F.col("name_rank") <= count)
+    # The nameless row ranks last and is dropped afterwards, so both branches share one scan.
+    name = F.col("name")
+    largest_first = Window.partitionBy("event_date").orderBy(name.isNull(), F.desc("records"), name)
+    leaders = sizes.withColumn("name_rank", F.row_number().over(largest_first)).where(
+        (F.col("name_rank") <= count) & name.isNotNull()
     )
     share = F.col("records") / F.col("total")
     return lookup(leaders, totals, ["event_date"]).select(
@@ -135,5 +141,26 @@ def top_names_per_day(feed: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def _days_of_each_id(feed: DataFrame) -> DataFrame:
+    """Totals per id and ``date``, and for each level whether the id is new in it on that date."""
+    date = F.col("date")
+    copies = feed.groupBy(*RECORD_COLUMNS).count()
+    days = copies.groupBy("id", calendar_date(F.col("timestamp")).alias("date")).agg(
+        F.sum("count").alias("records"),
+        F.count("*").alias("distinct_records"),
+        F.sum(F.col("value") * F.col("count")).alias("value_sum"),
+        F.min("value").alias("value_min"),
+        F.max("value").alias("value_max"),
+    )
+    # An id has at most one row per calendar day by now, so a plain window is bounded.
+    in_order = Window.partitionBy("id").orderBy(date)
+    is_first, date_before = F.row_number().over(in_order) == 1, F.lag(date).over(in_order)
+    is_new = {"day": F.lit(True), "total": is_first}
+    for level in ("month", "year"):
+        is_new[level] = is_first | ~F.trunc(date, level).eqNullSafe(F.trunc(date_before, level))
+    has_id = F.col("id").isNotNull()
+    return days.withColumns({f"new_in_{level}": new & has_id for level, new in is_new.items()})
+
+
 def _event_order() -> list[Column | str]:
     return [*ordered.nulls_last("timestamp"), "file_id", "row_no"]

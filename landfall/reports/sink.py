@@ -32,9 +32,10 @@ def committed_records(
     ``days`` keeps the folders from a first to a last date, before any line is parsed. A line that
     is no complete object keeps its row with null fields.
     """
-    files = _with_partition(commits.select("path").distinct())
     if days:
-        files = files.where(partition_date().between(*days))
+        in_range = paths.folder_date(F.col("path")).between(*days)
+        lines, commits = lines.where(in_range), commits.where(in_range)
+    files = _with_partition(commits.select("path").distinct())
     schema = with_audit_fields(RECORD_SCHEMA)
     decoded = decode_object(lookup(lines, files, ["path"]), "line", schema)
     times = {c: F.when(in_calendar(F.col(c)), F.col(c)) for c in ("timestamp", "processed_at")}

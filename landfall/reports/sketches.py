@@ -10,6 +10,7 @@ _HLL_PRECISION = 14
 # A quantile's rank is off by at most 1 / accuracy of its group.
 _QUANTILE_ACCURACY = 1000
 _WEEK_DAYS = 7
+_MERGE_GROUPS = 512
 
 
 def daily_id_sketches(feed: DataFrame) -> DataFrame:
@@ -68,9 +69,19 @@ def frequent_ids(feed: DataFrame, one_in: int = 1000) -> DataFrame:
     qualifies is among its top ``2 * one_in``. A second scan then counts just the candidates.
     """
     ids = feed.select("id").dropna()
-    top = F.call_function("approx_top_k", F.col("id"), F.lit(2 * one_in), F.lit(10 * one_in))
-    candidates = ids.agg(top["item"].alias("ids"), F.count("*").alias("total_records")).select(
-        F.explode("ids").alias("id"), "total_records"
+    tracked, reported = F.lit(10 * one_in), F.lit(2 * one_in)
+    # The tasks' sketches merge in two steps, so that no single task receives them all.
+    merged = ids.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
+        F.call_function("approx_top_k_accumulate", F.col("id"), tracked).alias("sketch"),
+        F.count("*").alias("records"),
+    )
+    overall = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", overall, reported)
+    # The constant key spares the sketch empty partitions, which it cannot combine.
+    candidates = (
+        merged.groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("records").alias("total_records"))
+        .select(F.explode("top.item").alias("id"), "total_records")
     )
     # At most 2 * one_in rows.
     return (

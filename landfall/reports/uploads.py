@@ -58,7 +58,8 @@ def duplicate_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         lookup(contents, repeated, ["content"])
         .where(F.col("upload_id") != F.col("original_upload_id"))
-        .select("upload_id", "original_upload_id", "copies", F.col("content.size").alias("line_count"))
+        .withColumn("line_count", F.col("content.size"))
+        .select("upload_id", "original_upload_id", "copies", "line_count")
     )
 
 

@@ -7,6 +7,8 @@ from landfall.settings import ObjectStore
 SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Spark would otherwise start one task per file just to look up the sizes of a batch's files.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
 }
 

@@ -93,6 +93,8 @@ class IngestSettings:
         time_column: The field whose date decides a record's partition.
         zone: The time zone of the partition dates.
         recursive: Whether files in subfolders of the source are read too.
+        lenient_times: Accept every time that Spark's own parser does, not only ISO-8601 and epoch
+            seconds. It is also faster.
         cluster_by_date: Shuffle each batch by date before writing. It costs a shuffle and saves
             many small files when a batch spans many dates.
     """
@@ -107,6 +109,7 @@ class IngestSettings:
     time_column: str = "timestamp"
     zone: str = "UTC"
     recursive: bool = False
+    lenient_times: bool = False
     cluster_by_date: bool = False
 
     @classmethod
@@ -135,10 +138,16 @@ class IngestSettings:
             max_bytes=max_bytes,
             interval=environment.get("TRIGGER_INTERVAL") or DEFAULT_INTERVAL,
             zone=environment.get("PARTITION_TIME_ZONE") or "UTC",
-            cluster_by_date=environment.get("CLUSTER_BY_DATE", "").lower() == "true",
+            recursive=_is_true(environment.get("RECURSIVE_SOURCE")),
+            lenient_times=_is_true(environment.get("LENIENT_TIMES")),
+            cluster_by_date=_is_true(environment.get("CLUSTER_BY_DATE")),
         )
 
 
 def _parse_cap(text: str) -> int | None:
     match = re.fullmatch(CAP_PATTERN, text)
     return int(match[1]) if match else None
+
+
+def _is_true(text: str | None) -> bool:
+    return (text or "").lower() == "true"

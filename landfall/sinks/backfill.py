@@ -39,15 +39,18 @@ def backfill(records: DataFrame, table: str, first_day: date, last_day: date) ->
     staged = f"{_location(spark, table)}/_backfills/{uuid.uuid4().hex}"
     append_partitioned(enrich(in_range), staged)
     for day in days:
-        values = dict(zip(DATE_COLUMNS, day.isoformat().split("-")))
-        partition = ", ".join(f"{column} = '{value}'" for column, value in values.items())
-        folder = "/".join([staged, *(f"{column}={value}" for column, value in values.items())])
-        hadoop.make_folder(spark, folder)
-        for change in (
-            f"ADD IF NOT EXISTS PARTITION ({partition}) LOCATION :folder",
-            f"PARTITION ({partition}) SET LOCATION :folder",
-        ):
-            spark.sql(f"ALTER TABLE IDENTIFIER(:table) {change}", {"table": table, "folder": folder})
+        _point_partition(spark, table, day, staged)
+
+
+def _point_partition(spark: SparkSession, table: str, day: date, root: str) -> None:
+    """Make the table read ``day`` from that day's folder under ``root``, which may be empty."""
+    values = list(zip(DATE_COLUMNS, day.isoformat().split("-")))
+    partition = ", ".join(f"{column} = '{value}'" for column, value in values)
+    folder = "/".join([root, *(f"{column}={value}" for column, value in values)])
+    hadoop.make_folder(spark, folder)
+    for change in (f"ADD IF NOT EXISTS PARTITION ({partition})", f"PARTITION ({partition}) SET"):
+        statement = f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :folder"
+        spark.sql(statement, {"table": table, "folder": folder})
 
 
 def _location(spark: SparkSession, table: str) -> str:

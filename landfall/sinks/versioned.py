@@ -83,6 +83,8 @@ class KeyedTable:
     def _versions(self, before: int | None) -> dict[int, str]:
         if before is not None:
             versions = _complete_versions(self.spark, self._generation(max(before - 1, 0)))
+            if before > 0 and before - 1 not in versions:
+                raise LookupError(f"{self.root} lacks version {before - 1}, so rows would be lost")
             return {version: folder for version, folder in versions.items() if version < before}
         for generation in reversed(hadoop.glob(self.spark, f"{self.root}/generation-*")):
             if versions := _complete_versions(self.spark, generation):

@@ -34,9 +34,10 @@ def infer_schema(spark: SparkSession, folder: str) -> StructType:
     kind, content = F.col("json_type"), F.col("content")
     given = F.nullif(kind, F.lit("null"))
     is_nested = kind.isin("object", "array")
+    fits_bigint = json_text.integer_literal(content).isNotNull()
     scalar_type = first_label(
         {
-            "BIGINT": F.bool_and(F.when(kind != "null", json_text.integer_literal(content).isNotNull())),
+            "BIGINT": F.bool_and(F.when(given.isNotNull(), fits_bigint)),
             "DOUBLE": F.bool_and(given.isin("integer", "float")),
             "BOOLEAN": F.bool_and(given == "boolean"),
         },
@@ -87,4 +88,5 @@ def filled_fields(records: DataFrame) -> DataFrame:
 
 
 def _parse_type(variant_type: str) -> DataType:
-    return DataType.fromDDL(_VARIANT_WORD.sub(lambda m: _SCHEMA_WORDS.get(m[0], m[0]), variant_type))
+    ddl = _VARIANT_WORD.sub(lambda word: _SCHEMA_WORDS.get(word[0], word[0]), variant_type)
+    return DataType.fromDDL(ddl)

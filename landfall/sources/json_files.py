@@ -22,7 +22,8 @@ def read_json(
     spark: SparkSession, folder: str, schema: StructType = RECORD_SCHEMA, *, recursive: bool = False
 ) -> DataFrame:
     """The records of the files now in ``folder``."""
-    return _read_records(spark, spark.read, folder, schema, recursive)
+    # With a named encoding, Spark keeps an object in a string field as compact JSON.
+    return _read_records(spark.read.option("encoding", "UTF-8"), folder, schema, recursive)
 
 
 def read_json_stream(
@@ -33,14 +34,16 @@ def read_json_stream(
     max_files: int = DEFAULT_FILE_CAP,
     max_bytes: int | None = None,
     recursive: bool = False,
+    lenient_times: bool = False,
 ) -> DataFrame:
     """The records of each file that appears in ``folder``, read once per path.
 
     A micro-batch takes at most ``max_files`` new files, or ``max_bytes`` if that is given. The
-    others wait for later batches.
+    others wait for later batches. ``lenient_times`` leaves times to Spark's own parser, which is
+    faster but also takes ``"2025"`` for a date and ``"12:30"`` for a time today.
     """
     cap = {"maxBytesPerTrigger": max_bytes} if max_bytes else {"maxFilesPerTrigger": max_files}
-    return _read_records(spark, spark.readStream.options(**cap), folder, schema, recursive)
+    return _read_records(spark.readStream.options(**cap), folder, schema, recursive, lenient_times)
 
 
 def load_files(
@@ -56,12 +59,13 @@ def load_files(
     rows = reader.options(recursiveFileLookup=True, pathGlobFilter="[!_.]*").load(folder)
     if recursive:
         return rows
-    path, prefix = F.col("_metadata.file_path"), hadoop.qualify(rows.sparkSession, folder)
-    prefix = prefix.rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    prefix = hadoop.qualify(rows.sparkSession, folder).rstrip("/") + "/"
     is_shallow = F.substring_index(path, "/", prefix.count("/") + 1) == path
     # Spark repeats the test on every row, so the usual case gets a cheaper one first.
     parent_bytes = F.octet_length(path) - F.octet_length(source_file_name())
-    return rows.where(((parent_bytes == len(prefix.encode())) & path.startswith(prefix)) | is_shallow)
+    is_plain_child = (parent_bytes == len(prefix.encode())) & path.startswith(prefix)
+    return rows.where(is_plain_child | is_shallow)
 
 
 def source_file_name() -> Column:
@@ -70,16 +74,13 @@ def source_file_name() -> Column:
 
 
 def _read_records(
-    spark: SparkSession,
     reader: DataFrameReader | DataStreamReader,
     folder: str,
     schema: StructType,
     recursive: bool,
+    lenient_times: bool = False,
 ) -> DataFrame:
-    # An object in a string field is kept as compact JSON. Spark has no reader option for this.
-    spark.conf.set("spark.sql.json.enableExactStringParsing", "false")
-    # Spark's own parser would take "12:30" for a time today, so times are read raw.
-    times = [field.name for field in schema if isinstance(field.dataType, TimestampType)]
+    times = [f.name for f in schema if isinstance(f.dataType, TimestampType) and not lenient_times]
     raw = StructType([StructField(f.name, VariantType()) if f.name in times else f for f in schema])
     reader = reader.format("json").schema(raw).options(timeZone="UTC", **json_text.STRICT_SYNTAX)
     instants = {name: json_text.instant(F.col(f"`{name}`")) for name in times}

@@ -4,6 +4,8 @@ The job reads each path once, so everything here writes under fresh names unless
 Files become visible only when they are complete.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from landfall.functions.dates import MICROS_PER_SECOND, clock_text
 from landfall.functions.json_text import EXACT_ENCODING
 from landfall.functions.paths import file_name
 from landfall.operators.joins import lookup
-from landfall.storage import task_files
+from landfall.storage import hadoop, task_files
 from landfall.storage.folders import map_in_folder
 
 # A source folder gets data files only: no ``_SUCCESS`` and, on a local disk, no checksum files.
@@ -40,10 +42,10 @@ def write_named_files(parts: DataFrame, folder: str) -> int:
     """
     tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = parts.repartition(tasks, "path").sortWithinPartitions("path", "part_no")
-    written = map_in_folder(
-        ordered.select("path", "content"), folder, task_files.write_task, task_files.WRITTEN_DDL
-    )
-    return written.agg(F.sum("files")).first()[0] or 0
+    with hadoop.staging_folder(parts.sparkSession, folder) as staging:
+        task = partial(task_files.write_task, staging=staging)
+        written = map_in_folder(ordered.drop("part_no"), folder, task, task_files.WRITTEN_DDL)
+        return written.agg(F.sum("files")).first()[0] or 0
 
 
 def line_content(line: Column) -> Column:

@@ -24,10 +24,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     frontier, waiting = spark.range(1).select(F.lit("").alias("path")), 1
     levels = []
     while waiting:
-        tasks = min(waiting, spark.sparkContext.defaultParallelism)
-        children = map_in_folder(
-            frontier.repartition(tasks, "path"), folder, task_files.list_task, task_files.LISTING_DDL
-        )
+        spread = frontier.repartition(min(waiting, spark.sparkContext.defaultParallelism), "path")
+        children = map_in_folder(spread, folder, task_files.list_task, task_files.LISTING_DDL)
         seen = Observation()
         counts = F.count_if(kind == "folder").alias("folders"), F.count("error").alias("errors")
         level = materialize(children.observe(seen, *counts))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.storage.scratch import scratch_folder
-from landfall.streaming.runner import StreamJob, drain
+from landfall.streaming.runner import StreamJob
 
 DEFAULT_WAVES = 3
 
@@ -45,5 +45,5 @@ def replay(
     job = define_job(stream, f"{work}/output", f"{work}/checkpoint")
     for wave in arrival_waves(rows, arrival, waves):
         wave.write.mode("append").parquet(source)
-        drain(job.writer)
+        job.drain()
     return job.read()

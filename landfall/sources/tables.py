@@ -3,28 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_SCHEMAS = {
+    # Each file put into a source folder; ``path`` is relative to it.
     "uploads": "upload_id bigint, path string, producer string, landed_at timestamp",
+    # The raw text of those files.
     "landed_lines": "upload_id bigint, line_no int, line string",
+    # A feed that arrives typed; ``file_id`` and ``row_no`` identify a record.
     "feed_records": (
         "file_id bigint, row_no int, landed_at timestamp,"
         " id string, name string, value int, timestamp timestamp"
     ),
+    # The text of a sink's data files, committed or not.
     "sink_lines": "path string, line_no int, line string",
+    # The files that each sink has committed. Whole rows may repeat.
     "sink_commits": (
         "path string, sink_uri string, batch_id bigint, size_bytes bigint, committed_at timestamp"
     ),
+    # A listing of the fleet's buckets; a path ending in ``/`` is a folder marker.
     "store_objects": "path string, size_bytes bigint, modified_at timestamp",
+    # The settings of each installed job, as typed; null means unset.
     "deployments": (
         "deployment_id bigint, job_name string, source_uri string, dest_uri string,"
         " checkpoint_uri string, max_files string, endpoint string, store_region string,"
         " access_key_set boolean, secret_key_set boolean"
     ),
+    # Each container start, as the scheduler saw it.
     "job_attempts": (
         "attempt_id bigint, deployment_id bigint, pod_name string, restart_count int,"
         " started_at timestamp, finished_at timestamp, exit_code int, reason string,"
         " message string, memory_limit_mb int, heap_mb int"
     ),
+    # What each attempt printed. Whole rows may repeat.
     "run_log_lines": "attempt_id bigint, line_no int, line string",
+    # The events of each attempt's streaming query. Whole rows may repeat.
     "listener_events": (
         "attempt_id bigint, event_no int, kind string, received_at timestamp, payload string"
     ),

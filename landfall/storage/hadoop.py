@@ -4,6 +4,8 @@ PySpark has no public API for these, so this module is the only one that reaches
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,8 +55,22 @@ def make_folder(spark: SparkSession, uri: str) -> None:
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new name under ``parent``. It is removed when the application ends."""
-    uri = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    make_folder(spark, uri)
-    file_system, path = _locate(spark, uri)
+    file_system, path = _locate(spark, _make_new_folder(spark, parent, prefix))
     file_system.deleteOnExit(path)
     return file_system.makeQualified(path).toString()
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The name of a new hidden folder under ``parent`` that is removed when the block ends."""
+    file_system, path = _locate(spark, _make_new_folder(spark, parent, ".staging"))
+    try:
+        yield path.getName()
+    finally:
+        file_system.delete(path, True)
+
+
+def _make_new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    uri = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    make_folder(spark, uri)
+    return uri

@@ -78,11 +78,11 @@ def _listing_row(parent: str, child: pafs.FileInfo) -> dict[str, object]:
     return {"kind": kind, "path": parent + child.base_name, "size_bytes": child.size}
 
 
-def write_task(folder: TaskFolder, batches: Batches) -> Batches:
+def write_task(folder: TaskFolder, batches: Batches, staging: str) -> Batches:
     """Write the ``content`` of consecutive rows with the same relative ``path`` as one file.
 
-    A file is written under a hidden name and then renamed, so readers never see part of it and a
-    retried task simply writes it again.
+    A file is written in the subfolder ``staging`` and then moved into place, so readers never see
+    part of it, and a lost task is simply run again.
     """
     file_system, root = folder.open()
     known_parents = set()
@@ -95,7 +95,7 @@ def write_task(folder: TaskFolder, batches: Batches) -> Batches:
         if parent not in known_parents:
             file_system.create_dir(parent)
             known_parents.add(parent)
-        unfinished = f"{parent}/.{uuid.uuid4().hex}.part"
+        unfinished = f"{root}/{staging}/{uuid.uuid4().hex}"
         with file_system.open_output_stream(unfinished, compression=None) as stream:
             for _, chunk in chunks:
                 stream.write(chunk)
@@ -105,11 +105,12 @@ def write_task(folder: TaskFolder, batches: Batches) -> Batches:
 
 
 def _chunks(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each batch's runs of one path, joined so that Python handles no single row."""
     for batch in batches:
         runs = pc.run_end_encode(batch["path"])
         offsets = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
-        content = batch["content"]
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, content), pa.scalar(b"", content.type))
+        parts = pa.ListArray.from_arrays(offsets, batch["content"])
+        joined = pc.binary_join(parts, pa.scalar(b"", batch["content"].type))
         yield from zip(runs.values.to_pylist(), (chunk.as_buffer() for chunk in joined))
 
 

@@ -24,8 +24,7 @@ def live_table(
 ) -> StreamJob:
     """Keep the latest row of a streaming aggregation for each value of ``keys`` in ``output``."""
     table = KeyedTable(aggregated.sparkSession, output, aggregated.schema, keys)
-    writer = for_each_batch(aggregated, checkpoint, table.upsert).outputMode("update")
-    return StreamJob(writer, table.read)
+    return for_each_batch(aggregated, checkpoint, table.upsert, table.read)
 
 
 def hourly_totals(records: DataFrame, output: str, checkpoint: str) -> StreamJob:

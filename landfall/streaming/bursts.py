@@ -34,14 +34,14 @@ def upload_bursts(
     exists = F.col("uploads") > 0
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.agg(F.min("landed_at")).scalar()
-        in_reach = table.read(before=batch_id).where(exists & (F.col("burst_end") >= earliest - gap))
+        earliest = batch.agg(F.min("landed_at")).scalar() - gap
+        in_reach = table.read(before=batch_id).where(exists & (F.col("burst_end") >= earliest))
         table.upsert(_changes(_slots(batch, gap), in_reach, gap), batch_id)
 
     def read() -> DataFrame:
         return table.read().where(exists).withColumn("large", F.col("uploads") >= large_from)
 
-    return StreamJob(for_each_batch(uploads, checkpoint, process), read)
+    return for_each_batch(uploads, checkpoint, process, read)
 
 
 def _slots(uploads: DataFrame, gap: timedelta) -> DataFrame:
@@ -59,7 +59,7 @@ def _slots(uploads: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _changes(new: DataFrame, stored: DataFrame, gap: timedelta) -> DataFrame:
-    """The bursts that ``new`` spans form or extend, and a row of 0 uploads for each one replaced."""
+    """The bursts that ``new`` spans form or extend, and 0 uploads for each one replaced."""
     start, end, is_new = F.col("burst_start"), F.col("burst_end"), F.col("is_new")
     spans = new.withColumn("is_new", F.lit(True)).unionByName(
         stored.withColumn("is_new", F.lit(False))

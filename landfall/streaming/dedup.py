@@ -33,8 +33,8 @@ def deduplicated_ingest(records: DataFrame, output: str, checkpoint: str) -> Str
 
     Records without an id cannot be told apart, so all of them stay.
     """
-    records = records.select(*RECORD_COLUMNS)
+    spark, records = records.sparkSession, records.select(*RECORD_COLUMNS)
     has_id = F.col("id").isNotNull()
     unique = first_copies(records.where(has_id)).unionByName(records.where(~has_id))
     writer = sink_writer(enrich(unique), output, checkpoint, EXACT_ENCODING)
-    return StreamJob(writer, lambda: read_sink(records.sparkSession, output))
+    return StreamJob(spark, writer, lambda: read_sink(spark, output))

@@ -13,7 +13,7 @@ from landfall.settings import IngestSettings
 from landfall.sinks.partitioned import cluster_by_date, sink_writer
 from landfall.sources.json_files import read_json_stream
 from landfall.storage import hadoop
-from landfall.streaming.runner import await_end, supervised
+from landfall.streaming.runner import StreamJob, await_end, supervised
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -31,9 +31,24 @@ def read_source(spark: SparkSession, settings: IngestSettings) -> DataFrame:
         max_files=settings.max_files,
         max_bytes=settings.max_bytes,
         recursive=settings.recursive,
+        lenient_times=settings.lenient_times,
     )
 
 
+def ingest_job(
+    spark: SparkSession, settings: IngestSettings, transform: Transform | None = None
+) -> StreamJob:
+    """The job's definition. ``transform`` is applied to the typed records before enrichment."""
+    records = read_source(spark, settings)
+    if transform:
+        records = transform(records)
+    enriched = enrich(records, settings.time_column, settings.zone)
+    if settings.cluster_by_date:
+        enriched = cluster_by_date(enriched)
+    writer = sink_writer(enriched, settings.destination, settings.checkpoint)
+    return StreamJob(spark, writer, lambda: read_sink(spark, settings.destination, records.schema))
+
+
 def start_ingest(
     spark: SparkSession,
     settings: IngestSettings,
@@ -45,18 +60,11 @@ def start_ingest(
     """Start the job, or resume it where its checkpoint left off.
 
     It triggers every ``settings.interval`` until stopped; a ``bounded`` run drains the files that
-    are there and ends. ``transform`` is applied to the typed records before they are enriched.
+    are there and ends.
     """
     check_checkpoint(spark, settings)
-    records = read_source(spark, settings)
-    if transform:
-        records = transform(records)
-    enriched = enrich(records, settings.time_column, settings.zone)
-    if settings.cluster_by_date:
-        enriched = cluster_by_date(enriched)
-    writer = sink_writer(enriched, settings.destination, settings.checkpoint)
-    trigger = {"availableNow": True} if bounded else {"processingTime": settings.interval}
-    query = writer.trigger(**trigger).start(queryName=name)
+    job = ingest_job(spark, settings, transform)
+    query = job.start(None if bounded else settings.interval, name)
     log_event("STREAMING_QUERY_RUNNING", query_id=query.id, run_id=query.runId, bounded=bounded)
     return query
 
@@ -89,5 +97,6 @@ def check_checkpoint(spark: SparkSession, settings: IngestSettings) -> None:
 
 
 def _last_batch(spark: SparkSession, log_folder: str) -> int:
-    names = (re.search(r"/(\d+)(\.compact)?$", uri) for uri in hadoop.glob(spark, f"{log_folder}/*"))
-    return max((int(name[1]) for name in names if name), default=-1)
+    entries = hadoop.glob(spark, f"{log_folder}/*")
+    numbers = (re.search(r"/(\d+)(\.compact)?$", entry) for entry in entries)
+    return max((int(number[1]) for number in numbers if number), default=-1)

@@ -20,7 +20,7 @@ def traced_ingest(spark: SparkSession, settings: IngestSettings) -> StreamJob:
     def append(batch: DataFrame, batch_id: int) -> None:
         table.append(_in_batch(batch, batch_id), batch_id)
 
-    return StreamJob(for_each_batch(enriched, settings.checkpoint, append), table.read)
+    return for_each_batch(enriched, settings.checkpoint, append, table.read)
 
 
 def _in_batch(records: DataFrame, batch_id: int) -> DataFrame:

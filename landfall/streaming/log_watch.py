@@ -90,4 +90,4 @@ def _watch(
         finally:
             batch.unpersist()
 
-    return StreamJob(for_each_batch(samples, checkpoint, process), findings.read)
+    return for_each_batch(samples, checkpoint, process, findings.read)

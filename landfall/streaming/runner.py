@@ -1,29 +1,66 @@
-"""Running streaming queries to their end, and again after a failure."""
+"""Starting streaming queries, running them to their end, and restarting them after a failure."""
 
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landfall.run_log import log_event
+from landfall.settings import DEFAULT_INTERVAL
+
+# What a query runs with unless the session says otherwise.
+STREAM_DEFAULTS = {
+    # State without a watermark only grows, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # An object in a string field is kept as compact JSON.
+    "spark.sql.json.enableExactStringParsing": "false",
+}
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A streaming job that is defined but not yet running.
+
+    Attributes:
+        writer: The stream with its sink and checkpoint.
+        read: Returns what the job has committed so far.
+    """
 
-
-class StreamJob(NamedTuple):
-    """A streaming job: a ``writer`` to give a trigger and start, and ``read`` for its output."""
-
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
+    def start(
+        self, interval: str | None = DEFAULT_INTERVAL, name: str | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job. Without an ``interval`` it ends once the input is drained."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        # A query copies the session's options as it starts.
+        with _session_defaults(self.spark, STREAM_DEFAULTS):
+            return self.writer.trigger(**trigger).start(queryName=name)
+
+    def drain(self) -> None:
+        """Process the input that is there now, in as many batches as the source's cap requires."""
+        await_end(self.start(interval=None))
+
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A checkpointed writer that calls ``process``, possibly more than once for a batch."""
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    stream: DataFrame,
+    checkpoint: str,
+    process: Callable[[DataFrame, int], None],
+    read: Callable[[], DataFrame],
+) -> StreamJob:
+    """A job that hands the new or changed rows of each batch to ``process``, at least once."""
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return StreamJob(stream.sparkSession, writer.foreachBatch(process), read)
 
 
 @contextmanager
@@ -47,11 +84,6 @@ def await_end(query: StreamingQuery) -> None:
         query.awaitTermination()
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process the input that is there now, in as many batches as the source's cap requires."""
-    await_end(writer.trigger(availableNow=True).start())
-
-
 def run_with_restarts(
     start: Callable[[], StreamingQuery], max_restarts: int
 ) -> list[StreamingQueryException]:
@@ -70,3 +102,15 @@ def run_with_restarts(
             failures.append(failure)
         else:
             return failures
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

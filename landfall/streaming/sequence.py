@@ -34,4 +34,4 @@ def numbered_ingest(records: DataFrame, output: str, checkpoint: str) -> StreamJ
         sizes = batch.groupBy("name").agg(F.count("*").alias("in_batch"))
         counters.upsert(continued(sizes, "issued"), batch_id)
 
-    return StreamJob(for_each_batch(records, checkpoint, process), table.read)
+    return for_each_batch(records, checkpoint, process, table.read)

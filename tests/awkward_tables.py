@@ -229,7 +229,8 @@ def job_attempts() -> list[tuple]:
 
 def run_log_lines() -> list[tuple]:
     def logged(second: int, message: str, level: str = "INFO") -> str:
-        return f"{LATE + timedelta(seconds=second):%Y-%m-%d %H:%M:%S} - m - f.py - {level} - {message}"
+        time = LATE + timedelta(seconds=second)
+        return f"{time:%Y-%m-%d %H:%M:%S} - m - f.py - {level} - {message}"
 
     def memory(second: int, used: str, rss: str = "10.5MB") -> str:
         return logged(second, f"MEMORY_USAGE | memory_rss={rss} | sys_used_pct={used}")
@@ -260,11 +261,11 @@ def run_log_lines() -> list[tuple]:
         "2026-01-01 00:01:07 - - - - - - - dashes",
         "2026-01-01 00:01:08 - m - f.py - INF",
     ]
-    progress = "QUERY_PROGRESS | batch_id={} | input_rate={} | process_rate=1 rows/sec | {}"
+    progress = "QUERY_PROGRESS | batch_id={} | input_rate={} | process_rate=1 rows/sec | {}".format
     second = [
-        logged(0, progress.format(7, "2.50 rows/sec", "desc=a | input_rows=1 | desc=b | input_rows=2")),
-        logged(1, progress.format("9" * 30, "nan rows/sec", "input_rate=3 rows/sec | input_rows=-1")),
-        logged(2, progress.format("+1", "2.50", f"input_rows={2**63 - 1} | input_rows=1")),
+        logged(0, progress(7, "2.50 rows/sec", "desc=a | input_rows=1 | desc=b | input_rows=2")),
+        logged(1, progress("9" * 30, "nan rows/sec", "input_rate=3 rows/sec | input_rows=-1")),
+        logged(2, progress("+1", "2.50", f"input_rows={2**63 - 1} | input_rows=1")),
         logged(3, "S3_LISTING_SUMMARY | total_files=1"),
         logged(3, "S3_LISTING_SUMMARY | total_files="),
         "AccessDeniedException",
@@ -272,8 +273,8 @@ def run_log_lines() -> list[tuple]:
     ]
     rows = numbered(0, first) + numbered(1, second) + [(1, 900_000, "after a long gap")]
     rows += [(88, n * 10_000, memory(n * 16, f"{88 + n}%")) for n in range(1, 5)]
-    for n, tag in enumerate(["S3_PATH_NOT_EXISTS", "S3_LISTING_ERROR", "S3_", "S3_LISTING_SUMMARY"]):
-        rows.append((4 + n, 1, logged(0, f"{tag} | total_files=3")))
+    tags = ["S3_PATH_NOT_EXISTS", "S3_LISTING_ERROR", "S3_", "S3_LISTING_SUMMARY"]
+    rows += [(n, 1, logged(0, f"{tag} | total_files=3")) for n, tag in enumerate(tags, start=4)]
     return rows + rows[::3]
 
 
@@ -290,7 +291,8 @@ def listener_events() -> list[tuple]:
         return "progress", json.dumps(payload | fields)
 
     sources = [
-        {"description": "a", "startOffset": None, "endOffset": {"z": 1, "a": 2}, "numInputRows": 1.0},
+        {"description": "a", "startOffset": None, "endOffset": {"z": 1, "a": 2}},
+        {"numInputRows": 1.0},
         None,
         {"numInputRows": 4, "inputRowsPerSecond": 2},
     ]
@@ -354,7 +356,8 @@ def write_tables(spark, folder: Path, *, empty: bool = False) -> Path:
             (2, midnight + 5 * MINUTE - MICRO, None, None, float("-inf"), "\n"),
             (3, None, 2, "view", None, ""),
         ],
-        "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string",
+        "event_id long, ts timestamp_ntz, user_id long,"
+        " event_type string, value double, props string",
     )
     for name, frame in frames.items():
         pq.write_table(frame.toArrow()[: 0 if empty else None], f"{folder}/{name}.parquet")

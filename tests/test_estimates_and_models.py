@@ -91,7 +91,9 @@ def test_launch_features_know_nothing_of_the_outcome_or_of_later_files(spark):
 
     def features_of_second(attempts, objects):
         features = memory_risk.launch_features(
-            table(spark, "job_attempts", attempts), deployments, table(spark, "store_objects", objects)
+            table(spark, "job_attempts", attempts),
+            deployments,
+            table(spark, "store_objects", objects),
         )
         return features.where("attempt_id = 1").select(*memory_risk.FEATURES).first()
 
@@ -141,7 +143,7 @@ def test_templates_learn_variable_words_and_single_out_an_unknown_failure(spark)
     failures = [f"S3QuotaError: disk {disk} is full after {n} ms" for n, disk in enumerate(disks)]
     endings = [*failures, "java.lang.OutOfMemoryError: Java heap space", "  "]
     tagged = "2026-01-01 00:00:00 - m - f - INFO - APP_START | a=1"
-    lines = [row for n, last in enumerate(endings) for row in numbered(n, [f"up {n}", tagged, last])]
+    lines = [row for n, end in enumerate(endings) for row in numbered(n, [f"up {n}", tagged, end])]
     attempts = [attempt(n, code) for n, code in enumerate([1, 1, 1, 1, 0])]
     templates = mine_templates(
         table(spark, "run_log_lines", lines * 2), table(spark, "job_attempts", attempts)

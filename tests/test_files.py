@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from landfall.sources.landing import upload_files, write_named_files
 from landfall.sources.listing import file_inventory, list_files, summarize_files
@@ -44,8 +43,9 @@ def test_listing_goes_on_after_an_unreadable_folder(tmp_path):
 
 
 def test_a_file_spanning_many_batches_is_written_in_order(spark, tmp_path):
-    content = F.concat(F.col("id").cast("string"), F.lit("é")).cast("binary").alias("content")
-    parts = spark.range(25_000).select(F.lit("a/b.gz").alias("path"), F.expr("-id part_no"), content)
+    parts = spark.range(25_000).selectExpr(
+        "'a/b.gz' AS path", "-id AS part_no", "binary(id || 'é') AS content"
+    )
     assert write_named_files(parts, str(tmp_path)) == 1
     assert [path.name for path in (tmp_path / "a").iterdir()] == ["b.gz"]
     assert (tmp_path / "a/b.gz").read_text() == "".join(f"{n}é" for n in reversed(range(25_000)))

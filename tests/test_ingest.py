@@ -23,7 +23,7 @@ from landfall.streaming.ingest import (
 )
 from landfall.streaming.lineage import traced_ingest
 from landfall.streaming.monitor import read_events, record_events
-from landfall.streaming.runner import await_end, drain, run_with_restarts
+from landfall.streaming.runner import await_end, run_with_restarts
 from tests.support import physical_plan, rows_of
 
 
@@ -78,6 +78,19 @@ def test_the_zone_decides_the_partition(spark, settings):
     assert rows_of(read_sink(spark, settings.destination), "day") == [("04",)]
 
 
+@pytest.mark.parametrize(("lenient", "day"), [(False, None), (True, "05")])
+def test_loose_times_are_read_only_on_request(spark, settings, lenient, day):
+    put(settings, "a.json", 1, "2024-3-5 10:00:00 UTC")
+    ingest_available(spark, replace(settings, lenient_times=lenient))
+    assert rows_of(read_sink(spark, settings.destination), "day") == [(day,)]
+
+
+def test_a_run_leaves_the_session_options_as_they_were(spark, settings):
+    before = spark.conf.getAll
+    ingest_available(spark, settings)
+    assert spark.conf.getAll == before
+
+
 def test_a_restart_reads_new_paths_only(spark, settings):
     put(settings, "a.json", 1)
     ingest_available(spark, settings)
@@ -110,7 +123,7 @@ def test_a_cap_delays_files_and_drops_none(spark, settings, cap):
     for value in range(5):
         put(settings, f"{value}.json", value)
     job = traced_ingest(spark, replace(settings, **cap))
-    drain(job.writer)
+    job.drain()
     batches = job.read().groupBy("batch_id").agg(F.count("*"), F.count_distinct("processed_at"))
     assert rows_of(batches) == [(0, 2, 1), (1, 2, 1), (2, 1, 1)]
     assert rows_of(job.read(), "source_file", "value") == [(f"{n}.json", n) for n in range(5)]
@@ -178,7 +191,8 @@ def test_a_launch_records_its_own_batches(spark, settings, tmp_path):
         put(settings, f"{value}.json", value)
     run = service.launch(spark, replace(settings, max_files=2), f"{tmp_path}/events", bounded=True)
     source_bytes = sum(path.stat().st_size for path in Path(settings.source).iterdir())
-    assert rows_of(service.launch_report(spark, run)) == [(3, source_bytes, 1, 1, "normal", 2, 3, 3)]
+    report = service.launch_report(spark, run)
+    assert rows_of(report) == [(3, source_bytes, 1, 1, "normal", 2, 3, 3)]
     progress = progress_table(read_events(spark, run.events_folder))
     assert rows_of(progress, "batch_id", "end_offset", "input_rows") == [
         (0, '{"logOffset":0}', 2),

@@ -129,8 +129,8 @@ def test_overlapping_pairs(spark, chance):
 
 def test_connected_components(spark, chance):
     chain = chance.sample(range(600), 600)
-    links = [*itertools.pairwise(chain), *((2000, leaf) for leaf in range(1000, 1500)), (7000, 7000)]
-    links += [(5001, 5000), (5000, 5001)]
+    links = [*itertools.pairwise(chain), *((2000, leaf) for leaf in range(1000, 1500))]
+    links += [(5001, 5000), (5000, 5001), (7000, 7000)]
     expected = [(node, 0) for node in range(1, 600)] + [(node, 1000) for node in range(1001, 1500)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
     assert rows_of(found) == [*expected, (2000, 1000), (5001, 5000)]

@@ -116,6 +116,8 @@ def test_a_keyed_table_keeps_its_history_across_snapshots(spark, tmp_path):
     for version, state in enumerate(states):
         assert rows_of(keyed.read(before=version)) == in_order(state.items())
     assert rows_of(keyed.read()) == in_order(states[-1].items())
+    with pytest.raises(LookupError, match="lacks version 8"):
+        keyed.upsert(keyed.read(), 9)
 
 
 def test_merges_commute_repeat_and_survive_a_failure(spark, tmp_path):

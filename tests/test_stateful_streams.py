@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from landfall.plans import streams
 from landfall.sinks.versioned import KeyedTable
-from landfall.sources import replay
+from landfall.sources.replay import replay
 from landfall.sources.tables import TABLE_SCHEMAS, load_table
 from landfall.streaming import aggregates, log_watch
 from landfall.streaming.bursts import upload_bursts
 from landfall.streaming.dedup import deduplicated_ingest
-from landfall.streaming.runner import drain
+from landfall.streaming.runner import StreamJob
 from landfall.streaming.sequence import numbered_ingest
 from tests.support import assert_matches_sql, at, rows_of, run_sql, table
 
@@ -26,7 +26,7 @@ def run_waves(spark, folder, name, define_job, *waves):
     job = define_job(stream, f"{folder}/_output", f"{folder}/_checkpoint")
     for wave in waves:
         table(spark, name, wave).write.mode("append").parquet(str(folder))
-        drain(job.writer)
+        job.drain()
     return job.read()
 
 
@@ -43,7 +43,7 @@ def run_waves(spark, folder, name, define_job, *waves):
 )
 def test_the_order_of_arrival_does_not_matter(spark, generated_tables, name, job, statement):
     rows = load_table(spark, generated_tables, name)
-    result = replay.replay(rows, F.hash(*rows.columns), job, waves=4)
+    result = replay(rows, F.hash(*rows.columns), job, waves=4)
     assert_matches_sql(result, statement, generated_tables)
 
 
@@ -60,7 +60,7 @@ def test_the_order_of_arrival_does_not_matter(spark, generated_tables, name, job
 def test_a_batch_that_crashes_after_writing_counts_once(
     spark, generated_tables, monkeypatch, name, arrival, job, statement
 ):
-    upsert, crashed = KeyedTable.upsert, set()
+    upsert, drain, crashed = KeyedTable.upsert, StreamJob.drain, set()
 
     def upsert_then_crash_once(self, changes, version):
         upsert(self, changes, version)
@@ -68,14 +68,14 @@ def test_a_batch_that_crashes_after_writing_counts_once(
             crashed.add(version)
             raise OSError("made-up crash before the batch is committed")
 
-    def drain_through_crash(writer):
+    def drain_through_crash(self):
         with pytest.raises(StreamingQueryException):
-            drain(writer)
-        drain(writer)
+            drain(self)
+        drain(self)
 
     monkeypatch.setattr(KeyedTable, "upsert", upsert_then_crash_once)
-    monkeypatch.setattr(replay, "drain", drain_through_crash)
-    result = replay.replay(load_table(spark, generated_tables, name), F.expr(arrival), job)
+    monkeypatch.setattr(StreamJob, "drain", drain_through_crash)
+    result = replay(load_table(spark, generated_tables, name), F.expr(arrival), job)
     columns, expected = run_sql(statement, generated_tables)
     assert crashed == {0, 1, 2}
     assert rows_of(result, *columns) == expected
@@ -95,7 +95,8 @@ def test_a_late_upload_joins_two_stored_bursts(spark, tmp_path):
 
 def test_a_line_collected_again_later_raises_no_second_alert(spark, tmp_path):
     def sample(line_no, used):
-        return 1, line_no, f"2026-01-01 00:00:00 - m - f - INFO - MEMORY_USAGE | sys_used_pct={used}%"
+        header = "2026-01-01 00:00:00 - m - f - INFO"
+        return 1, line_no, f"{header} - MEMORY_USAGE | sys_used_pct={used}%"
 
     waves = (
         [sample(1, 50), sample(2, 95)],
