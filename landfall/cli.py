@@ -110,7 +110,7 @@ def _inventory(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _summary(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Show the committed files, bytes and rows of each date of a table."""
+    """Show the committed files, bytes and rows of each date of a JSON table."""
     _deliver(summarize_sink(spark, arguments.table), arguments.output)
 
 

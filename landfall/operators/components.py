@@ -14,7 +14,7 @@ from landfall.storage.scratch import materialize
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map ``node`` to ``component``, the lowest node connected to it.
 
-    Nodes that are the lowest of their own component have no row.
+    Nodes that are the lowest of their own component have no row. Links with a null are ignored.
     """
     edges = materialize(
         links.where(F.col(left) != F.col(right))

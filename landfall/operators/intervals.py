@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import lookup
 from landfall.operators.ordered import nulls_last, running, running_total
 from landfall.storage.scratch import materialize
 
@@ -52,4 +53,4 @@ def overlapping_pairs(
         F.explode(F.sequence(first, F.least(first + _PARTNERS_PER_ROW - 1, last))).alias("number"),
     )
     later = numbered.select(*keys, "number", F.col("interval").alias("later"))
-    return partners.join(later, [*keys, "number"]).drop("number")
+    return lookup(partners, later, [*keys, "number"]).drop("number")

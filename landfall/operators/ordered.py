@@ -11,8 +11,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from landfall.functions.json_text import EXACT_ENCODING
 from landfall.functions.numbers import ceil_div, floor_div
@@ -87,6 +88,16 @@ def greatest_before(value: Column) -> Scan:
     )
 
 
+def least_before(value: Column) -> Scan:
+    """The least ``value`` before the row."""
+    return Scan(
+        within=lambda rows: F.min(value).over(_earlier(rows)),
+        summary=lambda _: F.min(value),
+        across=lambda least, blocks: F.min(least).over(_earlier(blocks)),
+        combine=F.least,
+    )
+
+
 def nulls_last(column: str) -> list[Column]:
     """Order terms that sort ``column`` ascending with its nulls at the end."""
     return [F.col(column).isNull(), F.col(column)]
@@ -100,28 +111,20 @@ def running(
     Null keys form a group, and no keys mean one global order. ``order`` should tell rows apart,
     since equal rows stay in one block.
 
-    Block boundaries are chosen at once from a bounded probe of the order columns, as a range
-    partitioning does. They decide only the balance of the work: every row is processed, and any
+    Block boundaries are chosen right away from a bounded probe of the order columns, as in a range
+    partitioning. They decide only the balance of the work: every row is processed, and any
     boundaries give the same result. ``rows`` is scanned several times, so pass a stored table or
     something as cheap.
     """
     group = F.xxhash64(F.lit(0), *keys)
     place = _place([group, *order])
-    cut_groups, cuts = _choose_cuts(rows, place)
-    large_groups = sorted({first for first, second in pairwise(cut_groups) if first == second})
+    cuts = _choose_cuts(rows, place)
+    large_groups = sorted({cut.group for cut, after in pairwise(cuts) if cut.group == after.group})
     if keys and not large_groups:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
-
-    # A row's block is the number of cuts at or before it. The binary search is unrolled into
-    # projections, which Spark compiles; a lambda would be interpreted.
-    is_large, block = group.isin(large_groups), F.col("_block")
-    blocked = rows.withColumns({"_place": F.when(is_large, place), "_block": F.lit(0)})
-    for power in reversed(range(len(cut_groups).bit_length())):
-        passes = F.get(cuts, block + (2**power - 1)) <= F.col("_place")
-        blocked = blocked.withColumn("_block", block + F.when(passes, 2**power).otherwise(0))
-    blocked = blocked.drop("_place")
-
+    is_large = group.isin(large_groups)
+    blocked = _with_cuts_passed(rows, F.when(is_large, place), cuts)
     # At most one block per cut and one more per large group: under 2 * _MAX_CUTS rows.
     carries = F.broadcast(_carries(blocked.where(is_large), keys, order, scans))
     scanned = _scan_blocks(blocked, keys, order, scans)
@@ -155,8 +158,8 @@ def exact_percentile(value: str, percent: int) -> Column:
     return F.max(F.when(F.col("_rank") == ceil_div(F.col("_size") * percent, 100), F.col(value)))
 
 
-def _choose_cuts(rows: DataFrame, place: Column) -> tuple[list[int], Column]:
-    """A constant array of evenly spaced places, after the list of their groups' hashes."""
+def _choose_cuts(rows: DataFrame, place: Column) -> list[Row]:
+    """At most ``_MAX_CUTS`` evenly spaced places in order, each as ``json`` with its ``group``."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = min(partitions * _BLOCKS_PER_PARTITION, _MAX_CUTS) * _PROBES_PER_BLOCK
     evenly_spaced = F.filter(
@@ -165,8 +168,28 @@ def _choose_cuts(rows: DataFrame, place: Column) -> tuple[list[int], Column]:
     chosen = rows.sample(min(1.0, probes / max(rows.count(), 1)), seed=0).agg(
         F.slice(evenly_spaced, 1, _MAX_CUTS).alias("cuts")
     )
-    groups, cuts = chosen.select("cuts.term_0", F.to_json("cuts", EXACT_ENCODING)).first()
-    return groups, F.from_json(F.lit(cuts), chosen.schema["cuts"].dataType)
+    cut = F.col("cut")
+    return (
+        chosen.select(F.explode("cuts").alias("cut"))
+        .select(cut["term_0"].alias("group"), F.to_json(cut, EXACT_ENCODING).alias("json"))
+        .collect()
+    )
+
+
+def _with_cuts_passed(rows: DataFrame, place: Column, cuts: list[Row]) -> DataFrame:
+    """Add ``_block``, the number of cuts at or before ``place``; 0 if that is null.
+
+    Each level of the binary search is a projection, which Spark compiles; a lambda would be
+    interpreted.
+    """
+    block = F.col("_block")
+    rows = rows.withColumns({"_place": place, "_block": F.lit(0)})
+    places = ArrayType(rows.schema["_place"].dataType)
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = ",".join(cut.json for cut in cuts[2**level - 1 :: 2 ** (level + 1)])
+        passes = F.get(F.from_json(F.lit(f"[{pivots}]"), places), block) <= F.col("_place")
+        rows = rows.withColumn("_block", 2 * block + F.when(passes, 1).otherwise(0))
+    return rows.drop("_place")
 
 
 def _carries(

@@ -120,10 +120,12 @@ def _page_entries(exits: DataFrame, keys: Sequence[str], page_rows: int) -> Data
             (F.col("_hops") + F.col("_onward._hops")).alias("_hops"),
         )
 
-    links = exits.drop("_page")
-    from_first = links.where(F.col("_position") == 1).withColumns(
-        {"_exit": F.col("_position"), "_hops": F.lit(0)}
-    )
+    firsts = exits.where(F.col("_position") == 1).drop("_page")
+    from_first = firsts.withColumns({"_exit": F.col("_position"), "_hops": F.lit(0)})
+    # Chains merge quickly, so few positions are the exit of any. Only those can be entries.
+    targets = exits.select(*keys, F.col("_exit").alias("_position")).distinct()
+    reachable = lookup(exits.drop("_page"), targets, [*keys, "_position"], "left_semi")
+    links = materialize(reachable.unionByName(firsts))
     while not links.isEmpty():
         from_first = materialize(from_first.unionByName(follow(from_first, links)))
         links = materialize(follow(links, links))

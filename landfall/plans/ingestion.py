@@ -7,7 +7,6 @@ from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from landfall.functions.dates import partition_date, utc_date
 from landfall.functions.numbers import is_finite
@@ -20,7 +19,7 @@ from landfall.sources.landing import land_lines, land_records, land_uploads, lat
 from landfall.sources.replay import arrival_waves
 from landfall.sources.tables import load_table, load_tables
 from landfall.storage.scratch import scratch_folder
-from landfall.streaming.ingest import ingest_available, running_ingest
+from landfall.streaming.ingest import ingest_available, ingest_job, running_ingest
 from landfall.streaming.lineage import traced_ingest
 from landfall.streaming.runner import StreamJob
 from landfall.streaming.service import launch, launch_report
@@ -121,10 +120,10 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = F.col("landed_at") < CUTOVER
     for run_no, arrived in enumerate((is_early, ~is_early), start=1):
         land_uploads(latest_per_path(filled.where(arrived)), lines, settings.source)
-        ingest_available(spark, settings, methodcaller("withColumn", "run_no", F.lit(run_no)))
-    schema = StructType([*settings.schema, StructField("run_no", IntegerType())])
+        job = ingest_job(spark, settings, methodcaller("withColumn", "run_no", F.lit(run_no)))
+        job.drain()
     return (
-        read_sink(spark, settings.destination, schema)
+        job.read()
         .groupBy("run_no", *DATE_COLUMNS)
         .agg(F.count("*").alias("records"), F.sum("value").alias("value_sum"))
     )

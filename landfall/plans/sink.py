@@ -50,8 +50,8 @@ WHERE {sql.PARTITION_DATE} BETWEEN '{READ_DAYS[0]}' AND '{READ_DAYS[1]}'
 
 def sink_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the committed lines into a few large files per partition, and measure the copy."""
-    lines = reports.committed_lines(*_lines_and_commits(spark, data_dir))
-    return compact(lines, f"{scratch_folder(spark, 'compacted')}/sinks")
+    destination = f"{scratch_folder(spark, 'compacted')}/sinks"
+    return compact(*_lines_and_commits(spark, data_dir), destination)
 
 
 # Everything but ``crc_sum``, for which DuckDB has no function, and ``files_after``.

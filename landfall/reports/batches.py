@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import millis_between, utc_date
 from landfall.functions.labels import first_label
 from landfall.operators.asof import asof_join
+from landfall.operators.joins import lookup
 from landfall.operators.ordered import exact_percentile, previous, ranked, running
 from landfall.reports.attempts import has_failed
 from landfall.reports.events import working_batches
@@ -17,7 +18,7 @@ from landfall.storage.scratch import materialize
 def deployment_batches(attempts: DataFrame, events: DataFrame, *required: str) -> DataFrame:
     """:func:`~landfall.reports.events.working_batches` of known attempts, with their deployment."""
     owners = attempts.select("attempt_id", "deployment_id")
-    return working_batches(events, *required).join(owners, "attempt_id")
+    return lookup(working_batches(events, *required), owners, ["attempt_id"])
 
 
 def batch_continuity(attempts: DataFrame, events: DataFrame) -> DataFrame:

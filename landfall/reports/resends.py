@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.components import connected_components
 from landfall.operators.joins import lookup
+from landfall.operators.ordered import least_before, running
 from landfall.operators.similarity import similar_sets
 from landfall.schema import RECORD_COLUMNS
 
@@ -19,13 +20,12 @@ def resend_families(feed: DataFrame) -> DataFrame:
     Only records with an id and a timestamp link files. Each file is linked to the lowest file that
     has the same record, so a record in ``n`` files makes ``n - 1`` links and not all pairs.
     """
-    holdings = feed.dropna(subset=["id", "timestamp"]).select(*RECORD_COLUMNS, "file_id")
-    shared = (
-        holdings.groupBy(*RECORD_COLUMNS)
-        .agg(F.min("file_id").alias("first_file"), F.max("file_id").alias("last_file"))
-        .where(F.col("first_file") < F.col("last_file"))
+    links = running(
+        feed.dropna(subset=["id", "timestamp"]),
+        RECORD_COLUMNS,
+        ["file_id", "row_no"],
+        first_file=least_before(F.col("file_id")),
     )
-    links = lookup(holdings, shared, RECORD_COLUMNS)
     components = connected_components(links, "file_id", "first_file").toDF("file_id", "family_id")
     files = (
         feed.groupBy("file_id")

@@ -19,11 +19,6 @@ from landfall.schema import DATE_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA, with_au
 from landfall.storage.scratch import materialize
 
 
-def committed_lines(lines: DataFrame, commits: DataFrame) -> DataFrame:
-    """The lines of committed files."""
-    return lookup(lines, commits.select("path").distinct(), ["path"], "left_semi")
-
-
 def committed_records(
     lines: DataFrame, commits: DataFrame, days: tuple[date, date] | None = None
 ) -> DataFrame:

@@ -1,19 +1,43 @@
-"""The Spark session of the command line. Library functions take the caller's session instead."""
+"""Session options. Library functions take the caller's session and leave it as they found it."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from landfall.settings import ObjectStore
 
-SESSION_OPTIONS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+STREAM_DEFAULTS = {
+    # State without a watermark only grows, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Spark would otherwise start one task per file just to look up the sizes of a batch's files.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    "spark.ui.enabled": "false",
+    # A hot key in a batch's joins is split even at the price of one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An object in a string field is kept as compact JSON.
+    "spark.sql.json.enableExactStringParsing": "false",
 }
 
 
 def build_session(store: ObjectStore, app_name: str = "landfall") -> SparkSession:
     """A session that can reach ``store``. Master and resources are left to ``spark-submit``."""
-    options = SESSION_OPTIONS | store.spark_options()
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    options = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map=options | store.spark_options()).getOrCreate()
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Within the block, apply those of ``STREAM_DEFAULTS`` that the session does not set itself."""
+    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, STREAM_DEFAULTS[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -84,7 +84,7 @@ class IngestSettings:
 
     Attributes:
         source: The folder watched for JSON files.
-        destination: The root of the date-partitioned JSON table.
+        destination: The root of the date-partitioned table.
         checkpoint: Where progress is kept. It belongs to one destination for good.
         max_files: The most new files that one micro-batch takes.
         max_bytes: If set, batches are capped by bytes instead of by files.
@@ -95,6 +95,7 @@ class IngestSettings:
         recursive: Whether files in subfolders of the source are read too.
         lenient_times: Accept every time that Spark's own parser does, not only ISO-8601 and epoch
             seconds. It is also faster.
+        sink_format: The file format of the table, such as ``json`` or ``parquet``.
         cluster_by_date: Shuffle each batch by date before writing. It costs a shuffle and saves
             many small files when a batch spans many dates.
     """
@@ -110,6 +111,7 @@ class IngestSettings:
     zone: str = "UTC"
     recursive: bool = False
     lenient_times: bool = False
+    sink_format: str = "json"
     cluster_by_date: bool = False
 
     @classmethod
@@ -140,6 +142,7 @@ class IngestSettings:
             zone=environment.get("PARTITION_TIME_ZONE") or "UTC",
             recursive=_is_true(environment.get("RECURSIVE_SOURCE")),
             lenient_times=_is_true(environment.get("LENIENT_TIMES")),
+            sink_format=environment.get("SINK_FORMAT") or "json",
             cluster_by_date=_is_true(environment.get("CLUSTER_BY_DATE")),
         )
 

@@ -15,8 +15,10 @@ TARGET_FILE_BYTES = 128 * MIB
 _FOLDER_COLUMNS = ("sink", *DATE_COLUMNS)
 
 
-def compact(lines: DataFrame, destination: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Copy ``lines`` (``path``, ``line_no``, ``line``) into files of about ``target_bytes``.
+def compact(
+    lines: DataFrame, commits: DataFrame, destination: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Copy the ``lines`` of the paths in ``commits`` into files of about ``target_bytes``.
 
     ``destination`` must not exist. Each old sink root becomes ``destination/sink=<digest>``, with
     the same date folders below it. A large folder is spread over as many tasks as it gets files.
@@ -25,9 +27,14 @@ def compact(lines: DataFrame, destination: str, target_bytes: int = TARGET_FILE_
     lines, bytes, sum of CRC-32s and files.
     """
     folder, line = F.col("folder"), F.col("line")
-    old_files = lines.groupBy("path").agg(F.sum(F.octet_length(line) + 1).alias("bytes"))
-    layout = materialize(
-        old_files.groupBy(paths.parent_folder(F.col("path")).alias("folder"))
+    old_files = materialize(
+        lines.groupBy("path")
+        .agg(F.sum(F.octet_length(line) + 1).alias("bytes"))
+        .join(commits.select("path").distinct(), "path", "left_semi")
+        .withColumn("folder", paths.parent_folder(F.col("path")))
+    )
+    layout = (
+        old_files.groupBy(folder)
         .agg(
             F.count("*").alias("files_before"),
             ceil_div(F.sum("bytes"), target_bytes).alias("files"),
@@ -35,7 +42,7 @@ def compact(lines: DataFrame, destination: str, target_bytes: int = TARGET_FILE_
         .withColumn("sink", F.md5(F.regexp_replace(folder, paths.DATE_FOLDERS + r"\z", "/dates")))
         .withColumns(paths.partition_values(F.concat(folder, F.lit("part"))))
     )
-    placed = lines.withColumn("folder", paths.parent_folder(F.col("path"))).join(layout, "folder")
+    placed = lookup(lines, lookup(old_files, layout, ["folder"]), ["path"])
     file_no = F.pmod(F.xxhash64("path", "line_no"), F.col("files"))
     rewritten = placed.repartition(folder, file_no).select("line", *_FOLDER_COLUMNS)
     rewritten.write.partitionBy(*_FOLDER_COLUMNS).text(destination)

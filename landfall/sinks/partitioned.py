@@ -1,6 +1,6 @@
 """The date-partitioned JSON table that ingestion appends to."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +18,17 @@ def cluster_by_date(records: DataFrame) -> DataFrame:
 
 
 def sink_writer(
-    records: DataFrame, root: str, checkpoint: str, encoding: Mapping[str, str] = SINK_ENCODING
+    records: DataFrame, root: str, checkpoint: str, file_format: str = "json"
 ) -> DataStreamWriter:
     """Append an enriched stream under ``year=/month=/day=`` folders, each row exactly once.
 
-    There is no watermark, so a late row is appended to its old partition.
+    There is no watermark, so a late row is appended to its old partition. JSON omits null fields
+    and keeps times to the millisecond.
     """
     return (
-        records.writeStream.format("json")
+        records.writeStream.format(file_format)
         .outputMode("append")
-        .options(path=root, checkpointLocation=checkpoint, **encoding)
+        .options(path=root, checkpointLocation=checkpoint, **SINK_ENCODING)
         .partitionBy(*DATE_COLUMNS)
     )
 
@@ -38,13 +39,15 @@ def append_partitioned(records: DataFrame, root: str) -> None:
     writer.partitionBy(*DATE_COLUMNS).json(root)
 
 
-def read_sink(spark: SparkSession, root: str, schema: StructType = RECORD_SCHEMA) -> DataFrame:
+def read_sink(
+    spark: SparkSession, root: str, schema: StructType = RECORD_SCHEMA, file_format: str = "json"
+) -> DataFrame:
     """Read back a table whose input had ``schema``.
 
     Always read a stream's table at its root: only there does Spark follow the commit log and leave
     out the files of failed batches.
     """
-    return spark.read.schema(with_date_fields(with_audit_fields(schema))).json(root)
+    return spark.read.schema(with_date_fields(with_audit_fields(schema))).load(root, file_format)
 
 
 def read_lines(
@@ -60,7 +63,7 @@ def read_lines(
 
 
 def summarize_sink(spark: SparkSession, root: str) -> DataFrame:
-    """The committed files, bytes and rows of each date of a table. No line is parsed."""
+    """The committed files, bytes and rows of each date of a JSON table. No line is parsed."""
     lines = read_lines(spark, root)
     files = lines.groupBy(*DATE_COLUMNS, "_metadata.file_path", "_metadata.file_size").count()
     return files.groupBy(*DATE_COLUMNS).agg(

@@ -36,5 +36,5 @@ def deduplicated_ingest(records: DataFrame, output: str, checkpoint: str) -> Str
     spark, records = records.sparkSession, records.select(*RECORD_COLUMNS)
     has_id = F.col("id").isNotNull()
     unique = first_copies(records.where(has_id)).unionByName(records.where(~has_id))
-    writer = sink_writer(enrich(unique), output, checkpoint, EXACT_ENCODING)
+    writer = sink_writer(enrich(unique), output, checkpoint).options(**EXACT_ENCODING)
     return StreamJob(spark, writer, lambda: read_sink(spark, output))

@@ -1,19 +1,18 @@
 """The ingest job: new JSON files in, audit and date columns added, date-partitioned JSON out."""
 
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.enrich import enrich
-from landfall.run_log import log_event
 from landfall.settings import IngestSettings
-from landfall.sinks.partitioned import cluster_by_date, sink_writer
+from landfall.sinks.partitioned import cluster_by_date, read_sink, sink_writer
 from landfall.sources.json_files import read_json_stream
 from landfall.storage import hadoop
-from landfall.streaming.runner import StreamJob, await_end, supervised
+from landfall.streaming.runner import StreamJob, supervised
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -39,48 +38,30 @@ def ingest_job(
     spark: SparkSession, settings: IngestSettings, transform: Transform | None = None
 ) -> StreamJob:
     """The job's definition. ``transform`` is applied to the typed records before enrichment."""
+    check_checkpoint(spark, settings)
     records = read_source(spark, settings)
     if transform:
         records = transform(records)
     enriched = enrich(records, settings.time_column, settings.zone)
     if settings.cluster_by_date:
         enriched = cluster_by_date(enriched)
-    writer = sink_writer(enriched, settings.destination, settings.checkpoint)
-    return StreamJob(spark, writer, lambda: read_sink(spark, settings.destination, records.schema))
-
-
-def start_ingest(
-    spark: SparkSession,
-    settings: IngestSettings,
-    *,
-    bounded: bool = False,
-    transform: Transform | None = None,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Start the job, or resume it where its checkpoint left off.
-
-    It triggers every ``settings.interval`` until stopped; a ``bounded`` run drains the files that
-    are there and ends.
-    """
-    check_checkpoint(spark, settings)
-    job = ingest_job(spark, settings, transform)
-    query = job.start(None if bounded else settings.interval, name)
-    log_event("STREAMING_QUERY_RUNNING", query_id=query.id, run_id=query.runId, bounded=bounded)
-    return query
+    table, file_format = settings.destination, settings.sink_format
+    writer = sink_writer(enriched, table, settings.checkpoint, file_format)
+    return StreamJob(spark, writer, lambda: read_sink(spark, table, records.schema, file_format))
 
 
 def ingest_available(
     spark: SparkSession, settings: IngestSettings, transform: Transform | None = None
 ) -> None:
     """Ingest the files that have not been read yet, and return when they are committed."""
-    await_end(start_ingest(spark, settings, bounded=True, transform=transform))
+    ingest_job(spark, settings, transform).drain()
 
 
-@contextmanager
-def running_ingest(spark: SparkSession, settings: IngestSettings) -> Iterator[StreamingQuery]:
-    """Keep the job running on its interval trigger for the length of the block."""
-    with supervised(start_ingest(spark, settings)) as query:
-        yield query
+def running_ingest(
+    spark: SparkSession, settings: IngestSettings
+) -> AbstractContextManager[StreamingQuery]:
+    """Keep the job running on its interval trigger for the length of a ``with`` block."""
+    return supervised(ingest_job(spark, settings).start(settings.interval))
 
 
 def check_checkpoint(spark: SparkSession, settings: IngestSettings) -> None:

@@ -64,28 +64,24 @@ def _watch(
     samples: DataFrame, find: Callable[[DataFrame], DataFrame], output: str, checkpoint: str
 ) -> StreamJob:
     """Append what ``find`` makes of the samples, each given the struct ``previous``."""
-    spark = samples.sparkSession
-    sample = F.struct(*samples.drop("attempt_id").columns)
+    spark, keys = samples.sparkSession, ["attempt_id"]
+    sample = F.struct(*samples.drop(*keys).columns)
     findings = AppendTable(spark, output, find(samples.withColumn("previous", sample)).schema)
     last_seen = KeyedTable(
-        spark, f"{checkpoint}/last_seen", samples.schema, ["attempt_id"], precedence=["line_no"]
+        spark, f"{checkpoint}/last_seen", samples.schema, keys, precedence=["line_no"]
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            carried = last_seen.read(before=batch_id).select("attempt_id", sample.alias("carried"))
-            paired = running_by_sequence(
-                batch.distinct(), ["attempt_id"], ["line_no"], previous=previous(sample)
-            )
-            is_unseen = F.col("carried").isNull() | (F.col("line_no") > F.col("carried.line_no"))
-            # A sample starts with its line number, so the greater struct is the later line.
-            continued = (
-                lookup(paired, carried, ["attempt_id"], "left")
-                .where(is_unseen)
-                .withColumn("previous", F.greatest("previous", "carried"))
-            )
-            findings.append(find(continued), batch_id)
+            carried = last_seen.read(before=batch_id)
+            continued = batch.unionByName(carried).distinct()
+            paired = running_by_sequence(continued, keys, ["line_no"], previous=previous(sample))
+            # Lines up to the carried one were judged in an earlier batch.
+            judged = carried.select(*keys, F.col("line_no").alias("judged_until"))
+            is_new = F.coalesce(F.col("line_no") > F.col("judged_until"), F.lit(True))
+            new = lookup(find(paired), judged, keys, "left").where(is_new).drop("judged_until")
+            findings.append(new, batch_id)
             last_seen.upsert(batch, batch_id)
         finally:
             batch.unpersist()

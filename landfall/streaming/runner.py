@@ -10,20 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landfall.run_log import log_event
+from landfall.session import stream_defaults
 from landfall.settings import DEFAULT_INTERVAL
 
-# What a query runs with unless the session says otherwise.
-STREAM_DEFAULTS = {
-    # State without a watermark only grows, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # An object in a string field is kept as compact JSON.
-    "spark.sql.json.enableExactStringParsing": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -44,12 +33,15 @@ class StreamJob:
         """Start or resume the job. Without an ``interval`` it ends once the input is drained."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # A query copies the session's options as it starts.
-        with _session_defaults(self.spark, STREAM_DEFAULTS):
-            return self.writer.trigger(**trigger).start(queryName=name)
+        with stream_defaults(self.spark):
+            query = self.writer.trigger(**trigger).start(queryName=name)
+        log_event("STREAMING_QUERY_RUNNING", query_id=query.id, trigger_interval=interval)
+        return query
 
     def drain(self) -> None:
         """Process the input that is there now, in as many batches as the source's cap requires."""
-        await_end(self.start(interval=None))
+        with stream_defaults(self.spark):
+            await_end(self.start(interval=None))
 
 
 def for_each_batch(
@@ -102,15 +94,3 @@ def run_with_restarts(
             failures.append(failure)
         else:
             return failures
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from landfall.reports.events import run_totals
 from landfall.run_log import log_event
+from landfall.session import stream_defaults
 from landfall.settings import IngestSettings
 from landfall.sinks.partitioned import read_sink
 from landfall.sources.listing import list_files, log_totals
-from landfall.streaming.ingest import start_ingest
+from landfall.streaming.ingest import ingest_job
 from landfall.streaming.monitor import read_events, record_events
 from landfall.streaming.runner import await_end
 
@@ -45,14 +46,15 @@ def launch(
     )
     source_files, source_bytes = _measure_source(spark, settings.source)
     name = f"ingest_{attempt_id}"
-    with record_events(spark, name, events_folder, attempt_id):
-        await_end(start_ingest(spark, settings, bounded=bounded, name=name))
+    with stream_defaults(spark), record_events(spark, name, events_folder, attempt_id):
+        await_end(ingest_job(spark, settings).start(None if bounded else settings.interval, name))
     return Launch(settings, events_folder, attempt_id, source_files, source_bytes)
 
 
 def launch_report(spark: SparkSession, run: Launch) -> DataFrame:
     """One row that sets the listing and the recorded progress beside the rows in the sink."""
-    sink_rows = read_sink(spark, run.settings.destination, run.settings.schema).count()
+    job = run.settings
+    sink_rows = read_sink(spark, job.destination, job.schema, job.sink_format).count()
     return run_totals(read_events(spark, run.events_folder, run.attempt_id)).select(
         F.lit(run.source_files).cast("bigint").alias("source_files"),
         F.lit(run.source_bytes).cast("bigint").alias("source_bytes"),

@@ -11,7 +11,7 @@ from landfall.sources.landing import upload_files, write_named_files
 from landfall.sources.listing import file_inventory, list_files, summarize_files
 from landfall.sources.synthetic import generate_records, land_workload
 from landfall.storage import hadoop, scratch
-from landfall.storage.task_files import TaskFolder, list_task
+from landfall.storage.task_files import TaskFolder, list_task, write_task
 from tests.support import at, rows_of
 
 PARTS = "path string, part_no int, content binary"
@@ -51,6 +51,16 @@ def test_a_file_spanning_many_batches_is_written_in_order(spark, tmp_path):
     assert (tmp_path / "a/b.gz").read_text() == "".join(f"{n}é" for n in reversed(range(25_000)))
 
 
+def test_a_task_that_dies_in_a_file_leaves_nothing_behind(spark, tmp_path):
+    def dying_input():
+        yield pa.RecordBatch.from_pydict({"path": ["a.json"], "content": [b"first half"]})
+        raise OSError("made-up loss of an executor")
+
+    with hadoop.staging_folder(spark, str(tmp_path)) as staging, pytest.raises(OSError):
+        list(write_task(TaskFolder(f"file:{tmp_path}"), dying_input(), staging))
+    assert list(tmp_path.iterdir()) == []
+
+
 @pytest.mark.parametrize("path", ["../escape", "/absolute", "a//b", ""])
 def test_a_path_cannot_leave_its_folder(spark, tmp_path, path):
     with pytest.raises(PythonException, match="inside the folder"):

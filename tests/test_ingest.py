@@ -18,8 +18,8 @@ from landfall.streaming import service
 from landfall.streaming.ingest import (
     CheckpointMismatchError,
     ingest_available,
+    ingest_job,
     running_ingest,
-    start_ingest,
 )
 from landfall.streaming.lineage import traced_ingest
 from landfall.streaming.monitor import read_events, record_events
@@ -91,6 +91,15 @@ def test_a_run_leaves_the_session_options_as_they_were(spark, settings):
     assert spark.conf.getAll == before
 
 
+def test_a_parquet_table_clustered_by_date_gets_one_file_per_date(spark, settings):
+    for value in range(4):
+        put(settings, f"{value}.json", value)
+    job = ingest_job(spark, replace(settings, sink_format="parquet", cluster_by_date=True))
+    job.drain()
+    assert rows_of(job.read(), "value", "month") == [(value, "03") for value in range(4)]
+    assert len(list(Path(settings.destination).rglob("*.parquet"))) == 1
+
+
 def test_a_restart_reads_new_paths_only(spark, settings):
     put(settings, "a.json", 1)
     ingest_available(spark, settings)
@@ -164,7 +173,7 @@ def test_restarts_are_counted_and_limited(spark, settings):
     faults = iter([fail_on(1)] * 3)
 
     def start():
-        return start_ingest(spark, settings, bounded=True, transform=next(faults, None))
+        return ingest_job(spark, settings, next(faults, None)).start(interval=None)
 
     with pytest.raises(StreamingQueryException):
         run_with_restarts(start, max_restarts=1)
@@ -218,8 +227,8 @@ def test_recording_keeps_to_its_query_and_ends_with_a_failure(spark, settings, t
     put(other, "a.json", 1)
     with pytest.raises(StreamingQueryException), record_events(spark, "watched", folder, 5):
         ingest_available(spark, other)
-        await_end(start_ingest(spark, settings, bounded=True, transform=fail_on(1), name="watched"))
-    await_end(start_ingest(spark, settings, bounded=True, name="watched"))
+        await_end(ingest_job(spark, settings, fail_on(1)).start(interval=None, name="watched"))
+    await_end(ingest_job(spark, settings).start(interval=None, name="watched"))
     events = read_events(spark, folder)
     assert events.count() == 2
     assert rows_of(lifecycle_table(events), "event", "name", "status") == [
@@ -233,7 +242,7 @@ def test_idle_events_are_recorded(spark, settings, tmp_path, session_options, ca
     caplog.set_level(logging.INFO, "landfall")
     folder, deadline = f"{tmp_path}/events", time.monotonic() + 60
     with record_events(spark, "idler", folder, 1):
-        query = start_ingest(spark, replace(settings, interval="100 milliseconds"), name="idler")
+        query = ingest_job(spark, settings).start("100 milliseconds", name="idler")
         while "QUERY_IDLE" not in caplog.text and time.monotonic() < deadline:
             time.sleep(0.05)
         query.stop()

@@ -68,7 +68,7 @@ def test_compaction_keeps_every_line_and_splits_a_large_folder(spark, tmp_path,
     folder = "s3a://out/t/year=2025/month=03/day=01/"
     texts = [f"é{n % 300:07d}" for n in range(400)]
     lines = table(spark, "sink_lines", ((f"{folder}{n % 50}", n, t) for n, t in enumerate(texts)))
-    (report,) = compact(lines, f"{tmp_path}/new", target_bytes=1000).collect()
+    (report,) = compact(lines, lines.select("path"), f"{tmp_path}/new", 1000).collect()
     files = list(tmp_path.glob("new/*/year=2025/month=03/day=01/part-*"))
     assert sorted(line for path in files for line in path.read_text().splitlines()) == sorted(texts)
     assert 1 < len(files) <= 4
