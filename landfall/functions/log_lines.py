@@ -53,15 +53,13 @@ def field_value(pieces: Column, key: str) -> Column:
 def field_map(pieces: Column) -> Column:
     """The ``key=value`` pieces after the first as a map, in which a key's first value wins."""
     assignments = F.filter(pieces, lambda piece, index: (index > 0) & piece.contains("="))
-    keys = F.transform(assignments, lambda piece: F.substring_index(piece, "=", 1))
-    values = F.transform(assignments, lambda piece: F.substr(piece, F.instr(piece, "=") + 1))
-
-    def first_values(found: Column) -> Column:
-        distinct = F.array_distinct(found["keys"])
-        firsts = F.transform(
-            distinct, lambda key: found["values"][F.array_position(found["keys"], key) - 1]
-        )
-        is_unique = F.size(distinct) == F.size(found["keys"])
-        return F.map_from_arrays(distinct, F.when(is_unique, found["values"]).otherwise(firsts))
-
-    return with_value(F.struct(keys.alias("keys"), values.alias("values")), first_values)
+
+    def entry(piece: Column) -> Column:
+        value = F.substr(piece, F.instr(piece, "=") + 1)
+        return F.struct(F.substring_index(piece, "=", 1).alias("key"), value.alias("value"))
+
+    def first_of_each_key(entries: Column) -> Column:
+        keys = entries["key"]
+        return F.filter(entries, lambda one, index: F.array_position(keys, one["key"]) == index + 1)
+
+    return F.map_from_entries(with_value(F.transform(assignments, entry), first_of_each_key))

@@ -113,10 +113,12 @@ def calendar_rollup(feed: DataFrame) -> DataFrame:
         .agg(F.lit(_LEVELS)[level_no].alias("level"), ids.alias("distinct_ids"), *totals)
     )
     counts = ["records", "distinct_records", "distinct_ids"]
-    # Spark's rollup of no rows has no total row.
-    total = feed.sparkSession.range(1).select(F.lit("total").alias("level"))
+    # Spark's rollup of no rows has no total row, so an empty one is merged in.
+    empty_total = feed.sparkSession.range(1).select(F.lit("total").alias("level"))
     return (
-        rolled_up.join(total, "level", "full")
+        rolled_up.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy("level", *DATE_COLUMNS)
+        .agg(F.sum("distinct_ids").alias("distinct_ids"), *totals)
         .fillna(0, counts)
         .select("level", *DATE_COLUMNS, *counts, "value_sum", "value_min", "value_max")
     )

@@ -8,11 +8,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from landfall.functions import json_text
 from landfall.functions.labels import first_label
-from landfall.operators.decode import object_fields, raw_records
+from landfall.operators.decode import object_fields
 from landfall.settings import DEFAULT_FILE_CAP
 from landfall.sources.json_files import load_files
 
@@ -59,13 +59,15 @@ def read_inferred_stream(
     """A stream of the objects in ``folder``, typed by the files that are there at the start.
 
     The fields are in one struct, ``record``, because a session that ignores case cannot have both
-    ``id`` and ``ID`` as columns. Malformed lines are left out.
+    ``id`` and ``ID`` as columns. Malformed lines are left out, and a later value that does not fit
+    its field is null.
     """
     schema = infer_schema(spark, folder)
     reader = spark.readStream.format("text").option("maxFilesPerTrigger", max_files)
     lines = load_files(reader, folder).toDF("line")
-    objects = raw_records(lines, StructType(), keep_text=True).where(F.col("raw").isNotNull())
-    return objects.select(F.from_json("raw_text", schema, json_text.STRICT_SYNTAX).alias("record"))
+    is_well_formed = json_text.parse_objects(F.col("line"), StructType()).isNotNull()
+    records = F.from_json("line", ArrayType(schema), json_text.STRICT_SYNTAX)
+    return lines.where(is_well_formed).select(F.explode(records).alias("record"))
 
 
 def filled_fields(records: DataFrame) -> DataFrame:

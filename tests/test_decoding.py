@@ -9,6 +9,7 @@ from landfall.operators.documents import document_records
 from landfall.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from landfall.sources import inference
 from landfall.sources.json_files import read_json
+from landfall.streaming.aggregates import live_table
 from tests.support import at, in_order, numbered, rows_of, table
 
 NULLS = (None, None, None, None)
@@ -97,6 +98,16 @@ def test_inference_merges_nested_types_and_tells_cases_apart(spark, tmp_path):
     )
 
 
+def test_a_later_value_that_does_not_fit_the_inferred_type_nulls_only_itself(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"a":1,"b":1}')
+    records = inference.read_inferred_stream(spark, str(tmp_path))
+    (tmp_path / "b.json").write_text('{"a":"x","b":2}\n[{"a":"x","b":3},{"a":4,"b":4}]')
+    profile = inference.filled_fields(records)
+    job = live_table(profile, ["field"], f"{tmp_path}/_output", f"{tmp_path}/_checkpoint")
+    job.drain()
+    assert rows_of(job.read()) == [("a", "bigint", 2), ("b", "bigint", 4)]
+
+
 def test_inference_refuses_keys_that_carry_data(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(inference, "MAX_FIELDS", 2)
     (tmp_path / "a.json").write_text('{"a":1,"b":1,"c":1}')

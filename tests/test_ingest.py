@@ -11,9 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from landfall.operators.enrich import enrich
 from landfall.reports.events import lifecycle_table, progress_table
 from landfall.settings import IngestSettings
-from landfall.sinks.partitioned import read_sink, summarize_sink
+from landfall.sinks.partitioned import read_sink, sink_writer, summarize_sink
 from landfall.streaming import service
 from landfall.streaming.ingest import (
     CheckpointMismatchError,
@@ -181,6 +182,16 @@ def test_restarts_are_counted_and_limited(spark, settings):
     assert values(spark, settings) == [1]
 
 
+def test_the_checkpoint_of_a_plain_spark_file_stream_can_be_taken_over(spark, settings):
+    put(settings, "a.json", 1)
+    plain = enrich(spark.readStream.schema(settings.schema).json(settings.source))
+    writer = sink_writer(plain, settings.destination, settings.checkpoint)
+    await_end(writer.trigger(availableNow=True).start())
+    put(settings, "b.json", 2)
+    ingest_available(spark, settings)
+    assert values(spark, settings) == [1, 2]
+
+
 def test_a_lost_checkpoint_is_refused(spark, settings):
     put(settings, "a.json", 1)
     ingest_available(spark, settings)

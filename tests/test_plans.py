@@ -1,14 +1,16 @@
 """Every plan against its SQL statement, on generated, hand-made and empty tables."""
 
+import re
 import sys
 
 import pytest
 
 from landfall.plans import decoding, ingestion, sink
 from landfall.plans.catalog import all_plans
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 PLANS = all_plans()
+UNSCALABLE_STEP = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 # The plans whose statement leaves out some columns. Other tests cover those columns.
 PARTLY_STATED = {
@@ -39,7 +41,9 @@ def test_plan_matches_its_sql(spark, name, data_dir):
     plan = PLANS[name]
     module = sys.modules[plan.__module__]
     statement, unstated = PARTLY_STATED.get(name) or (getattr(module, f"{name.upper()}_SQL"), [])
-    assert_matches_sql(plan(spark, str(data_dir)), statement, data_dir, unstated)
+    result = plan(spark, str(data_dir))
+    assert not UNSCALABLE_STEP.search(physical_plan(result))
+    assert_matches_sql(result, statement, data_dir, unstated)
 
 
 @pytest.mark.parametrize("name", sorted(NOT_STATED))
