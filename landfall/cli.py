@@ -8,13 +8,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans.catalog import all_plans
+from landfall.reports.events import progress_table
+from landfall.reports.logs import log_errors
 from landfall.run_log import configure_logging, log_event
 from landfall.session import build_session
 from landfall.settings import IngestSettings, ObjectStore, SettingsError
+from landfall.sinks.array_split import split_arrays
 from landfall.sinks.partitioned import summarize_sink
 from landfall.sources.landing import upload_files
 from landfall.sources.listing import file_inventory
 from landfall.sources.synthetic import RECORDS_PER_FILE, land_workload
+from landfall.sources.text_files import read_numbered_lines
+from landfall.streaming.monitor import read_events
+from landfall.streaming.runner import run_with_restarts
 from landfall.streaming.service import launch
 
 
@@ -50,7 +56,9 @@ def parse_arguments(
         command.set_defaults(execute=execute)
         return command
 
-    add("ingest", _ingest).add_argument("--once", action="store_true", help="drain and end")
+    ingest = add("ingest", _ingest)
+    ingest.add_argument("--once", action="store_true", help="drain the source and end")
+    ingest.add_argument("--max-restarts", type=int, default=0, help="restarts after failed batches")
 
     upload = add("upload", _upload)
     upload.add_argument("origin", help="a file or folder that the executors can read")
@@ -65,6 +73,12 @@ def parse_arguments(
 
     add("inventory", _inventory, result).add_argument("folder")
     add("summary", _summary, result).add_argument("table")
+    add("errors", _errors, result).add_argument("folder", help="one log file per attempt")
+    add("progress", _progress, result).add_argument("folder", help="the recorded query events")
+
+    split = add("split-arrays", _split_arrays)
+    split.add_argument("origin")
+    split.add_argument("folder")
 
     run = add("run", _run, result)
     run.add_argument("plan", choices=sorted(all_plans()), metavar="plan", help="%(choices)s")
@@ -83,7 +97,10 @@ def parse_arguments(
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the ingest service that the environment describes."""
-    launch(spark, arguments.settings, arguments.events_folder, bounded=arguments.once)
+    run_with_restarts(
+        lambda: launch(spark, arguments.settings, arguments.events_folder, bounded=arguments.once),
+        arguments.max_restarts,
+    )
 
 
 def _upload(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -114,6 +131,24 @@ def _summary(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(summarize_sink(spark, arguments.table), arguments.output)
 
 
+def _errors(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show every logged error with its traceback and exception class."""
+    lines = read_numbered_lines(spark, arguments.folder, "attempt_id")
+    files = lines.select("attempt_id", "path").distinct()
+    _deliver(log_errors(lines.drop("path")).join(files, "attempt_id"), arguments.output)
+
+
+def _progress(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show the rows, rates and offsets of every recorded batch."""
+    _deliver(progress_table(read_events(spark, arguments.folder)), arguments.output)
+
+
+def _split_arrays(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the elements of one-line arrays into another folder as small JSON Lines files."""
+    lines = read_numbered_lines(spark, arguments.origin, "upload_id")
+    log_event("ARRAYS_SPLIT", files=split_arrays(lines, arguments.folder), path=arguments.folder)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named plan over a folder of operational tables."""
     _deliver(all_plans()[arguments.plan](spark, arguments.data_dir), arguments.output)

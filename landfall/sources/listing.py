@@ -15,7 +15,7 @@ from landfall.storage.scratch import materialize
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path`` and ``size_bytes`` of every file under ``folder``, at any depth.
+    """The relative ``path``, ``size_bytes`` and ``modified_at`` of every file under ``folder``.
 
     Hidden and empty files are included. The tree is listed level by level, with the folders of one
     level spread over the cluster. A folder that is missing or unreadable is logged and skipped.
@@ -31,11 +31,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         level = materialize(children.observe(seen, *counts))
         if seen.get["errors"]:
             _log_errors(level, folder)
-        levels.append(level.where(kind == "file").select("path", "size_bytes"))
+        levels.append(level.where(kind == "file").select("path", "size_bytes", "modified_at"))
         frontier, waiting = level.where(kind == "folder").select("path"), seen.get["folders"]
     return reduce(DataFrame.unionByName, levels)
 
 
+def list_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """The same listing with full paths, as the reports over ``store_objects`` take it."""
+    prefix = F.lit(folder.rstrip("/") + "/")
+    return list_files(spark, folder).withColumn("path", F.concat(prefix, "path"))
+
+
 def number_files(files: DataFrame) -> DataFrame:
     """Add ``file_num``, from 1 in code point order of ``path``."""
     return running(files, [], ["path"], file_num=row_number())

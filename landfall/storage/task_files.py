@@ -28,9 +28,15 @@ Batches = Iterator[pa.RecordBatch]
 S3_SCHEMES = ("s3", "s3a")
 _READ_BYTES = 4 * 2**20
 
-LISTING_DDL = "kind string, path string, size_bytes bigint, error string"
+LISTING_DDL = "kind string, path string, size_bytes bigint, modified_at timestamp, error string"
 _LISTING_SCHEMA = pa.schema(
-    {"kind": pa.string(), "path": pa.string(), "size_bytes": pa.int64(), "error": pa.string()}
+    {
+        "kind": pa.string(),
+        "path": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "error": pa.string(),
+    }
 )
 WRITTEN_DDL = "files bigint"
 DIGEST_DDL = "path string, size_bytes bigint, content_sha256 string"
@@ -74,8 +80,12 @@ def list_task(folder: TaskFolder, batches: Batches) -> Batches:
 def _listing_row(parent: str, child: pafs.FileInfo) -> dict[str, object]:
     if child.type == pafs.FileType.Directory:
         return {"kind": "folder", "path": f"{parent}{child.base_name}/"}
-    kind = "file" if child.is_file else "other"
-    return {"kind": kind, "path": parent + child.base_name, "size_bytes": child.size}
+    return {
+        "kind": "file" if child.is_file else "other",
+        "path": parent + child.base_name,
+        "size_bytes": child.size,
+        "modified_at": child.mtime,
+    }
 
 
 def write_task(folder: TaskFolder, batches: Batches, staging: str) -> Batches:

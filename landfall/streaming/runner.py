@@ -77,9 +77,9 @@ def await_end(query: StreamingQuery) -> None:
 
 
 def run_with_restarts(
-    start: Callable[[], StreamingQuery], max_restarts: int
+    run: Callable[[], object], max_restarts: int
 ) -> list[StreamingQueryException]:
-    """Run a query to its end, starting it again after each of up to ``max_restarts`` failures.
+    """Call ``run``, which runs a query to its end, again after up to ``max_restarts`` failures.
 
     On the same checkpoint a restart redoes the unfinished batch. Returns the failures that were
     overcome; one more is raised.
@@ -87,7 +87,7 @@ def run_with_restarts(
     failures = []
     while True:
         try:
-            await_end(start())
+            run()
         except StreamingQueryException as failure:
             if len(failures) >= max_restarts:
                 raise

@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 from landfall.sources.landing import upload_files, write_named_files
 from landfall.sources.listing import file_inventory, list_files, summarize_files
 from landfall.sources.synthetic import generate_records, land_workload
+from landfall.sources.text_files import read_numbered_lines
 from landfall.storage import hadoop, scratch
 from landfall.storage.task_files import TaskFolder, list_task, write_task
 from tests.support import at, rows_of
@@ -86,6 +87,18 @@ def test_workload_files_are_bounded_and_hold_every_copy(spark, tmp_path, layout)
     assert found == sorted(list(range(25)) * 7)
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, session_options):
+    session_options(
+        {"spark.sql.files.maxPartitionBytes": "3k", "spark.sql.files.openCostInBytes": "1"}
+    )
+    lengths = {"long.log": 5000, "short.log": 3, "empty.log": 0}
+    for name, length in lengths.items():
+        (tmp_path / name).write_text("".join(f"{n + 1}\n" for n in range(length)))
+    lines = read_numbered_lines(spark, str(tmp_path), "attempt_id")
+    assert all(int(line) == line_no for line_no, line in rows_of(lines, "line_no", "line"))
+    assert rows_of(lines.groupBy("attempt_id").count(), "count") == [(3,), (5000,)]
+
+
 def test_generated_records(spark):
     assert rows_of(generate_records(spark, 2))[1] == ("id_1", "name_1", 1, at("2024-01-01"))
 

@@ -12,9 +12,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from landfall.operators.enrich import enrich
+from landfall.reports.deployments import checkpoint_audit
 from landfall.reports.events import lifecycle_table, progress_table
 from landfall.settings import IngestSettings
 from landfall.sinks.partitioned import read_sink, sink_writer, summarize_sink
+from landfall.sources.listing import list_objects
 from landfall.streaming import service
 from landfall.streaming.ingest import (
     CheckpointMismatchError,
@@ -25,7 +27,7 @@ from landfall.streaming.ingest import (
 from landfall.streaming.lineage import traced_ingest
 from landfall.streaming.monitor import read_events, record_events
 from landfall.streaming.runner import await_end, run_with_restarts
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, table
 
 
 def settings_in(folder: Path) -> IngestSettings:
@@ -173,12 +175,12 @@ def test_restarts_are_counted_and_limited(spark, settings):
     put(settings, "a.json", 1)
     faults = iter([fail_on(1)] * 3)
 
-    def start():
-        return ingest_job(spark, settings, next(faults, None)).start(interval=None)
+    def run():
+        ingest_available(spark, settings, next(faults, None))
 
     with pytest.raises(StreamingQueryException):
-        run_with_restarts(start, max_restarts=1)
-    assert len(run_with_restarts(start, max_restarts=1)) == 1
+        run_with_restarts(run, max_restarts=1)
+    assert len(run_with_restarts(run, max_restarts=1)) == 1
     assert values(spark, settings) == [1]
 
 
@@ -199,6 +201,15 @@ def test_a_lost_checkpoint_is_refused(spark, settings):
         ingest_available(spark, replace(settings, checkpoint=f"{settings.checkpoint}-new"))
 
 
+def test_the_checkpoint_audit_understands_real_folders(spark, settings, tmp_path):
+    put(settings, "a.json", 1)
+    ingest_available(spark, settings)
+    checkpoints = enumerate([settings.checkpoint, f"{settings.checkpoint}-lost"])
+    rows = [(n, "job", None, settings.destination, state, *[None] * 5) for n, state in checkpoints]
+    audit = checkpoint_audit(table(spark, "deployments", rows), list_objects(spark, str(tmp_path)))
+    assert rows_of(audit) == [(0, 0, 0, 0, "ok"), (1, None, None, 0, "sink_ahead")]
+
+
 def test_reading_one_date_prunes_the_other_partitions(spark, settings):
     put(settings, "a.json", 1)
     ingest_available(spark, settings)

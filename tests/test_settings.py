@@ -11,7 +11,7 @@ import pytest
 import landfall
 from landfall.cli import parse_arguments
 from landfall.reports.deployments import resolve_settings
-from landfall.reports.logs import log_errors, log_events, logged_progress
+from landfall.reports.logs import log_events, logged_progress
 from landfall.settings import IngestSettings, ObjectStore, SettingsError
 from landfall.storage.folders import task_folder
 from tests.awkward_tables import deployments as awkward_deployments
@@ -112,9 +112,9 @@ def test_the_service_runs_from_its_environment_and_its_log_can_be_analysed(spark
 
 def test_the_service_logs_a_failure_and_exits_with_an_error(spark, tmp_path):
     assert run_service(tmp_path).returncode == 1
-    ((event, exception),) = rows_of(
-        log_errors(logged_lines(spark, tmp_path)), "event", "exception_class"
-    )
+    run_command(spark, "errors", tmp_path, "--output", tmp_path / "errors")
+    errors = spark.read.parquet(f"{tmp_path}/errors")
+    ((event, exception),) = rows_of(errors, "event", "exception_class")
     assert event == "APP_ERROR"
     assert exception.endswith("AnalysisException")
 
@@ -124,12 +124,15 @@ def test_the_commands_work_together(spark, tmp_path):
     run_command(spark, "generate", staged, "--records", 5, "--layout", "array")
     run_command(spark, "upload", staged, source)
     run_command(spark, "upload", staged, source)
+    run_command(spark, "split-arrays", staged, source)
     folders = dict(zip(FOLDERS, map(str, (source, sink, tmp_path / "state"))))
     run_command(spark, "ingest", "--once", environment=folders)
     run_command(spark, "inventory", source, "--output", tmp_path / "files")
     run_command(spark, "summary", sink, "--output", tmp_path / "dates")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/files"), "file_num") == [(1,), (2,)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/dates"), "month", "row_count") == [("01", 10)]
+    run_command(spark, "progress", tmp_path / "state/events", "--output", tmp_path / "batches")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/batches"), "input_rows") == [(15,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/files"), "file_num") == [(1,), (2,), (3,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/dates"), "month", "row_count") == [("01", 15)]
 
 
 def test_a_plan_runs_by_name(spark, awkward_tables, capsys):
