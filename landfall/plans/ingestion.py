@@ -16,11 +16,11 @@ from landfall.settings import DEFAULT_FILE_CAP, IngestSettings
 from landfall.sinks.partitioned import read_sink
 from landfall.sources.json_files import read_json_stream
 from landfall.sources.landing import land_lines, land_records, land_uploads, latest_per_path
-from landfall.sources.replay import arrival_waves
 from landfall.sources.tables import load_table, load_tables
 from landfall.storage.scratch import scratch_folder
 from landfall.streaming.ingest import ingest_available, ingest_job, running_ingest
 from landfall.streaming.lineage import traced_ingest
+from landfall.streaming.replay import arrival_waves
 from landfall.streaming.runner import StreamJob
 from landfall.streaming.service import launch, launch_report
 

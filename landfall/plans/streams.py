@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from landfall.plans import shared_sql as sql
 from landfall.schema import RECORD_COLUMNS
-from landfall.sources.replay import replay
 from landfall.sources.tables import load_table
 from landfall.streaming import aggregates, log_watch
 from landfall.streaming.bursts import upload_bursts
 from landfall.streaming.dedup import deduplicated_ingest
+from landfall.streaming.replay import replay
 from landfall.streaming.sequence import numbered_ingest
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per name and hour of event time, late records included."""
-    feed = load_table(spark, data_dir, "feed_records")
+    feed = _arrivals(spark, data_dir, "name", "value", "timestamp")
     return replay(feed, F.unix_micros("landed_at"), aggregates.hourly_totals)
 
 
@@ -30,7 +30,7 @@ FROM feed_records WHERE timestamp IS NOT NULL GROUP BY ALL
 
 def stream_sliding_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving files and records in sliding fifteen-minute windows."""
-    feed = load_table(spark, data_dir, "feed_records")
+    feed = _arrivals(spark, data_dir, "row_no", "timestamp")
     return replay(feed, F.unix_micros("landed_at"), aggregates.sliding_load)
 
 
@@ -47,7 +47,7 @@ FROM windows GROUP BY window_start
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sink of an ingest that lets each identified record through only once."""
-    feed = load_table(spark, data_dir, "feed_records")
+    feed = _arrivals(spark, data_dir, *RECORD_COLUMNS)
     return replay(feed, F.unix_micros("landed_at"), deduplicated_ingest).select(*RECORD_COLUMNS)
 
 
@@ -61,7 +61,7 @@ SELECT * FROM records WHERE id IS NULL
 
 def stream_name_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each name's latest value and running totals."""
-    feed = load_table(spark, data_dir, "feed_records")
+    feed = _arrivals(spark, data_dir, "file_id", "row_no", "name", "value", "timestamp")
     return replay(feed, F.unix_micros("landed_at"), aggregates.name_state)
 
 
@@ -80,7 +80,7 @@ FROM feed_records LEFT JOIN latest USING (name) WHERE name IS NOT NULL GROUP BY
 def stream_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free sequence number per name that continues across batches and restarts."""
     key = ("file_id", "row_no", "name")
-    feed = load_table(spark, data_dir, "feed_records").select(*key, "landed_at")
+    feed = _arrivals(spark, data_dir, *key)
     return replay(feed, F.unix_micros("landed_at"), numbered_ingest).select(*key, "seq_no")
 
 
@@ -126,7 +126,8 @@ FROM samples WHERE used_pct IS NOT NULL QUALIFY used_pct >= 90 AND coalesce(prev
 
 def stream_heartbeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stalls that show as pauses in the memory line which attempts print every five seconds."""
-    job = partial(log_watch.heartbeat_gaps, attempts=load_table(spark, data_dir, "job_attempts"))
+    load_attempts = partial(load_table, spark, data_dir, "job_attempts")
+    job = partial(log_watch.heartbeat_gaps, load_attempts=load_attempts)
     return replay(load_table(spark, data_dir, "run_log_lines"), F.col("line_no"), job)
 
 
@@ -159,3 +160,8 @@ SELECT body ->> '$.runId' AS run_id,
          ELSE 'normal' END AS state
 FROM query_events WHERE run_id IS NOT NULL GROUP BY run_id
 """
+
+
+def _arrivals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The feed's arrival times and just the ``columns`` that a job needs replayed."""
+    return load_table(spark, data_dir, "feed_records").select("landed_at", *columns)

@@ -57,9 +57,9 @@ def read_lines(
     reader = spark.read.schema(", ".join(f"{c} string" for c in ("line", *partition_columns)))
     if hadoop.glob(spark, f"{root}/{partition_columns[0]}=*"):
         return reader.text(root, lineSep="\n")
-    # The text source rejects partition columns until there are folders for them.
+    # The table is empty, and the text source rejects partition columns that have no folders.
     no_folders = dict.fromkeys(partition_columns, F.lit(None).cast("string"))
-    return reader.schema("line string").text(root).withColumns(no_folders)
+    return reader.schema("line string").text(root).withColumns(no_folders).limit(0)
 
 
 def summarize_sink(spark: SparkSession, root: str) -> DataFrame:

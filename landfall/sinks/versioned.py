@@ -59,7 +59,10 @@ class KeyedTable:
     snapshot_every: int = 32
 
     def upsert(self, changes: DataFrame, version: int) -> None:
-        """Store ``changes`` on top of the versions before ``version``."""
+        """Store ``changes`` on top of the versions before ``version``.
+
+        Without a ``precedence``, ``changes`` must have at most one row per key.
+        """
         if version % self.snapshot_every == 0 and (stored := self._versions(before=version)):
             newer = changes.withColumn("_version", F.lit(version))
             changes = self._winners(self._scan(stored).unionByName(newer))

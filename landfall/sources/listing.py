@@ -3,7 +3,7 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.numbers import GIB, MIB, in_units, with_thousands
@@ -26,13 +26,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     while waiting:
         spread = frontier.repartition(min(waiting, spark.sparkContext.defaultParallelism), "path")
         children = map_in_folder(spread, folder, task_files.list_task, task_files.LISTING_DDL)
-        seen = Observation()
-        counts = F.count_if(kind == "folder").alias("folders"), F.count("error").alias("errors")
-        level = materialize(children.observe(seen, *counts))
-        if seen.get["errors"]:
-            _log_errors(level, folder)
+        level = materialize(children)
         levels.append(level.where(kind == "file").select("path", "size_bytes", "modified_at"))
-        frontier, waiting = level.where(kind == "folder").select("path"), seen.get["folders"]
+        frontier = level.where(kind == "folder").select("path")
+        waiting = _count_folders_and_log_errors(level, folder)
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -93,15 +90,12 @@ def file_digests(files: DataFrame, folder: str) -> DataFrame:
     return map_in_folder(paths, folder, task_files.digest_task, task_files.DIGEST_DDL)
 
 
-def _log_errors(level: DataFrame, folder: str) -> None:
-    """Log each kind of failure in a level once, with its count and one example."""
-    failures = level.where(F.col("error").isNotNull()).groupBy("kind")
-    examples = failures.agg(F.count("*"), F.min("path"), F.min_by("error", "path"))
-    for kind, folders, path, error in examples.collect():
-        log_event(
-            "S3_PATH_NOT_EXISTS" if kind == "missing" else "S3_LISTING_ERROR",
-            level=logging.WARNING,
-            path=f"{folder.rstrip('/')}/{path}",
-            folders=folders,
-            error=error,
-        )
+def _count_folders_and_log_errors(level: DataFrame, folder: str) -> int:
+    """The subfolders found in a level. Each kind of failure is logged once, with one example."""
+    others = level.where(F.col("kind") != "file")
+    kinds = others.groupBy("kind").agg(F.count("*"), F.min("error")).collect()
+    for kind, count, error in kinds:
+        if error:
+            tag = "S3_PATH_NOT_EXISTS" if kind == "missing" else "S3_LISTING_ERROR"
+            log_event(tag, level=logging.WARNING, path=folder, folders=count, error=error)
+    return sum(count for kind, count, _ in kinds if kind == "folder")

@@ -38,15 +38,18 @@ def heartbeat_gaps(
     lines: DataFrame,
     output: str,
     checkpoint: str,
-    attempts: DataFrame,
+    load_attempts: Callable[[], DataFrame],
     silence_seconds: int = SILENCE_SECONDS,
 ) -> StreamJob:
-    """One row per pause of more than ``silence_seconds`` between an attempt's memory lines."""
+    """One row per pause of more than ``silence_seconds`` between an attempt's memory lines.
+
+    ``load_attempts`` is called for each batch, so that attempts started since are known.
+    """
     heartbeats = memory_lines(lines).select("attempt_id", "line_no", "logged_at")
-    pods = attempts.select("attempt_id", "deployment_id", "pod_name")
     gap = F.unix_seconds("logged_at") - F.unix_seconds("previous.logged_at")
 
     def stalls(paired: DataFrame) -> DataFrame:
+        pods = load_attempts().select("attempt_id", "deployment_id", "pod_name")
         return lookup(paired.where(gap > silence_seconds), pods, ["attempt_id"], "left").select(
             "attempt_id",
             "line_no",

@@ -53,13 +53,13 @@ def launch(
 
 def launch_report(spark: SparkSession, run: Launch) -> DataFrame:
     """One row that sets the listing and the recorded progress beside the rows in the sink."""
-    job = run.settings
-    sink_rows = read_sink(spark, job.destination, job.schema, job.sink_format).count()
+    settings = run.settings
+    sink = read_sink(spark, settings.destination, settings.schema, settings.sink_format)
     return run_totals(read_events(spark, run.events_folder, run.attempt_id)).select(
         F.lit(run.source_files).cast("bigint").alias("source_files"),
         F.lit(run.source_bytes).cast("bigint").alias("source_bytes"),
         "*",
-        F.lit(sink_rows).cast("bigint").alias("sink_rows"),
+        F.lit(sink.count()).cast("bigint").alias("sink_rows"),
     )
 
 

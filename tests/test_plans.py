@@ -1,5 +1,6 @@
 """Every plan against its SQL statement, on generated, hand-made and empty tables."""
 
+import math
 import re
 import sys
 
@@ -7,7 +8,7 @@ import pytest
 
 from landfall.plans import decoding, ingestion, sink
 from landfall.plans.catalog import all_plans
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, rows_of, run_sql
 
 PLANS = all_plans()
 UNSCALABLE_STEP = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
@@ -50,3 +51,11 @@ def test_plan_matches_its_sql(spark, name, data_dir):
 def test_plan_without_sql_has_a_unique_first_column(spark, name, data_dir):
     keys = [row[0] for row in PLANS[name](spark, str(data_dir)).collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_the_file_cap_plan_drains_its_backlog_in_four_capped_batches(spark, generated_tables):
+    _, [(files,)] = run_sql("SELECT count(DISTINCT upload_id) FROM landed_lines", generated_tables)
+    taken = ingestion.stream_file_cap(spark, generated_tables)
+    batches = dict(rows_of(taken.groupBy("batch_id").count()))
+    assert list(batches) == [0, 1, 2, 3]
+    assert max(batches.values()) <= math.ceil(files / 4)

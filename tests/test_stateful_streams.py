@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from landfall.plans import streams
 from landfall.sinks.versioned import KeyedTable
-from landfall.sources.replay import replay
 from landfall.sources.tables import TABLE_SCHEMAS, load_table
 from landfall.streaming import aggregates, log_watch
 from landfall.streaming.bursts import upload_bursts
 from landfall.streaming.dedup import deduplicated_ingest
+from landfall.streaming.replay import replay
 from landfall.streaming.runner import StreamJob
 from landfall.streaming.sequence import numbered_ingest
 from tests.support import assert_matches_sql, at, rows_of, run_sql, table
