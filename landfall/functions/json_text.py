@@ -39,7 +39,6 @@ _SHORT_FORMS = {
     rf"^({_MINUTE})({_OFFSET}?)\z": "$1:00$2",
     rf"^({_SECOND})\z": "$1Z",
 }
-_MAX_EPOCH_SECONDS = (2**63 - 1) // 10**6
 _VERBATIM_DEPTH = 16
 
 
@@ -128,12 +127,9 @@ def instant(raw: Column) -> Column:
     text = completed = raw.cast("string")
     for short_form, full_form in _SHORT_FORMS.items():
         completed = F.regexp_replace(completed, short_form, full_form)
-    seconds = integer_literal(raw)
-    fits = seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
+    from_seconds = F.timestamp_micros(F.try_multiply(integer_literal(raw), F.lit(10**6)))
     # The commonest form comes first, so most rows skip the others.
-    return F.coalesce(
-        _full_instant(text), F.timestamp_seconds(F.when(fits, seconds)), _full_instant(completed)
-    )
+    return F.coalesce(_full_instant(text), from_seconds, _full_instant(completed))
 
 
 def encode(*fields: str) -> Column:

@@ -59,7 +59,9 @@ def field_map(pieces: Column) -> Column:
         return F.struct(F.substring_index(piece, "=", 1).alias("key"), value.alias("value"))
 
     def first_of_each_key(entries: Column) -> Column:
-        keys = entries["key"]
-        return F.filter(entries, lambda one, index: F.array_position(keys, one["key"]) == index + 1)
+        def firsts(keys: Column) -> Column:
+            return F.filter(entries, lambda one, at: F.array_position(keys, one["key"]) == at + 1)
+
+        return with_value(entries["key"], firsts)
 
     return F.map_from_entries(with_value(F.transform(assignments, entry), first_of_each_key))

@@ -86,12 +86,14 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
     words = F.split("shape", " ")
     anchor = F.get(F.array_remove(words, WILDCARD), 0)
     slot = ["length", "anchor", "position"]
-    placed = shapes.select(
+    # Columns selected beside a generator would be computed again for every word.
+    messages = shapes.select(
         F.md5("shape").alias("shape_id"),
         F.size(words).alias("length"),
-        anchor.alias("anchor"),
-        F.posexplode(words).alias("position", "word"),
+        F.xxhash64(anchor).alias("anchor"),
+        words.alias("words"),
     )
+    placed = messages.select("*", F.posexplode("words").alias("position", "word")).drop("words")
     variable = (
         placed.groupBy(*slot)
         .agg(F.count_distinct("word").alias("variants"))

@@ -70,7 +70,7 @@ def daily_throughput(attempts: DataFrame, events: DataFrame) -> DataFrame:
 def batch_memory_change(events: DataFrame, lines: DataFrame) -> DataFrame:
     """Each batch with its attempt's memory use just before it started and just after it ended."""
     readings = memory_lines(lines).select("attempt_id", "line_no", "logged_at", "used_pct")
-    samples = materialize(readings).where(F.col("used_pct").isNotNull())
+    samples = materialize(readings.distinct()).where(F.col("used_pct").isNotNull())
     start = F.unix_micros("batch_start")
     end = start + F.col("duration_ms") * 1000
     matched = working_batches(events, "batch_start", "duration_ms")

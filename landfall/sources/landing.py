@@ -38,7 +38,7 @@ def write_named_files(parts: DataFrame, folder: str) -> int:
     """Write one file per relative ``path``: its binary ``content`` in the order of ``part_no``.
 
     A file's parts are sorted with spilling and streamed out, never held in memory together.
-    Returns the number of files.
+    Like any upload, it takes the place of a file at the same path. Returns the number of files.
     """
     tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = parts.repartition(tasks, "path").sortWithinPartitions("path", "part_no")

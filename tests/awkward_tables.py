@@ -43,6 +43,7 @@ JSON_LINES = [
     '[{"timestamp":0},{"timestamp":-1},{"timestamp":1764655328},{"timestamp":1764655328.5}]',
     '[{"id":"ms","timestamp": 1764655328123},{"timestamp":"1764655328123"}]',
     '{"timestamp":-1764655328123}',
+    '{"id":"beyond 64 bits","timestamp":1764655328123456789}',
     '{"id":"cut","value":"x","na',
     '[{"id":"a"},{"id":"cut',
     '{"id":"a","value":tru}',

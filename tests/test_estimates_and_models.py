@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.models import memory_risk
 from landfall.models.anomalies import attempt_signals, score_attempts
-from landfall.models.log_templates import mine_templates
+from landfall.models.log_templates import learn_templates, mine_templates
 from landfall.models.volume_forecast import forecast_hours
 from landfall.plans import feed as feed_plans
 from landfall.plans import models as model_plans
@@ -155,6 +155,12 @@ def test_templates_learn_variable_words_and_single_out_an_unknown_failure(spark)
     ]
 
 
+def test_a_very_long_message_is_learned_whole(spark):
+    shapes = [("word " * 50_000 + last,) for last in "abc"]
+    templates = learn_templates(spark.createDataFrame(shapes, "shape string"))
+    assert set(rows_of(templates, "template")) == {("word " * 50_000 + "<*>",)}
+
+
 def test_a_leak_stands_out_while_the_attempt_still_runs(spark):
     def memory_log(mb_per_minute):
         header = "2026-01-01 00:{:02d}:00 - m - f - INFO - MEMORY_USAGE | memory_rss={}MB"
