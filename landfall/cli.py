@@ -20,7 +20,7 @@ from landfall.sources.listing import file_inventory
 from landfall.sources.synthetic import RECORDS_PER_FILE, land_workload
 from landfall.sources.text_files import read_numbered_lines
 from landfall.streaming.monitor import read_events
-from landfall.streaming.runner import run_with_restarts
+from landfall.streaming.runner import run_with_restarts, stop_on_signals
 from landfall.streaming.service import launch
 
 
@@ -97,10 +97,12 @@ def parse_arguments(
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the ingest service that the environment describes."""
-    run_with_restarts(
-        lambda: launch(spark, arguments.settings, arguments.events_folder, bounded=arguments.once),
-        arguments.max_restarts,
-    )
+    settings, events_folder = arguments.settings, arguments.events_folder
+    with stop_on_signals() as stop:
+        run_with_restarts(
+            lambda: launch(spark, settings, events_folder, bounded=arguments.once, stop=stop),
+            arguments.max_restarts,
+        )
 
 
 def _upload(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup
 from landfall.operators.ordered import nulls_last, running, running_total
+from landfall.session import shuffle_partitions
 from landfall.storage.scratch import materialize
 
 _PARTNERS_PER_ROW = 1024
@@ -46,7 +47,8 @@ def overlapping_pairs(
     stretches = numbered.where(last > F.col("number")).withColumn(
         "first_partner", F.explode(F.sequence(F.col("number") + 1, last, F.lit(_PARTNERS_PER_ROW)))
     )
-    partitions = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A fixed count keeps Spark from merging these few rows into one task before they expand.
+    partitions = shuffle_partitions(intervals.sparkSession)
     partners = stretches.repartition(partitions, *keys, "number", "first_partner").select(
         *keys,
         F.col("interval").alias("earlier"),

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 from landfall.functions.json_text import EXACT_ENCODING
 from landfall.functions.numbers import ceil_div, floor_div
 from landfall.operators.joins import lookup
+from landfall.session import shuffle_partitions
 
 SEQUENCE_BLOCK_ROWS = 8192
 
@@ -160,7 +161,7 @@ def exact_percentile(value: str, percent: int) -> Column:
 
 def _choose_cuts(rows: DataFrame, place: Column) -> list[Row]:
     """At most ``_MAX_CUTS`` evenly spaced places in order, each as ``json`` with its ``group``."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     probes = min(partitions * _BLOCKS_PER_PARTITION, _MAX_CUTS) * _PROBES_PER_BLOCK
     evenly_spaced = F.filter(
         F.sort_array(F.collect_list(place)), lambda _, index: (index + 1) % _PROBES_PER_BLOCK == 0

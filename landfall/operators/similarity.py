@@ -15,6 +15,7 @@ from landfall.functions.fingerprints import set_fingerprint
 from landfall.functions.numbers import ceil_div
 from landfall.operators.joins import lookup
 from landfall.operators.ordered import row_number, running
+from landfall.session import shuffle_partitions
 from landfall.storage.scratch import materialize
 
 _COPIES_PER_BUCKET = 256
@@ -113,7 +114,8 @@ def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     def side(name: str) -> DataFrame:
         return tiles.toDF(*(f"{column}_{name}" for column in tiles.columns))
 
-    partitions = int(owners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A fixed count keeps Spark from merging these few rows into one task before they expand.
+    partitions = shuffle_partitions(owners.sparkSession)
     return (
         set_pairs.join(side("a"), "set_a")
         .join(side("b"), "set_b")

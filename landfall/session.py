@@ -30,6 +30,11 @@ def build_session(store: ObjectStore, app_name: str = "landfall") -> SparkSessio
     return builder.config(map=options | store.spark_options()).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Within the block, apply those of ``STREAM_DEFAULTS`` that the session does not set itself."""

@@ -13,6 +13,7 @@ from landfall.functions.dates import MICROS_PER_SECOND, clock_text
 from landfall.functions.json_text import EXACT_ENCODING
 from landfall.functions.paths import file_name
 from landfall.operators.joins import lookup
+from landfall.session import shuffle_partitions
 from landfall.storage import hadoop, task_files
 from landfall.storage.folders import map_in_folder
 
@@ -40,7 +41,7 @@ def write_named_files(parts: DataFrame, folder: str) -> int:
     A file's parts are sorted with spilling and streamed out, never held in memory together.
     Like any upload, it takes the place of a file at the same path. Returns the number of files.
     """
-    tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(parts.sparkSession)
     ordered = parts.repartition(tasks, "path").sortWithinPartitions("path", "part_no")
     with hadoop.staging_folder(parts.sparkSession, folder) as staging:
         task = partial(task_files.write_task, staging=staging)

@@ -1,6 +1,8 @@
 """Starting streaming queries, running them to their end, and restarting them after a failure."""
 
 import logging
+import signal
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +15,8 @@ from landfall.run_log import log_event
 from landfall.session import stream_defaults
 from landfall.settings import DEFAULT_INTERVAL
 
+_STOP_CHECK_SECONDS = 1
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -70,10 +74,25 @@ def supervised(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def await_end(query: StreamingQuery) -> None:
-    """Wait until the query ends, fails or is stopped."""
+def await_end(query: StreamingQuery, stop: threading.Event | None = None) -> None:
+    """Wait until the query ends or fails, or stop it once ``stop`` is set."""
     with supervised(query):
-        query.awaitTermination()
+        while not query.awaitTermination(_STOP_CHECK_SECONDS):
+            if stop and stop.is_set():
+                break
+
+
+@contextmanager
+def stop_on_signals() -> Iterator[threading.Event]:
+    """An event that SIGINT and SIGTERM set within the block. For the main thread only."""
+    stop = threading.Event()
+    numbers = (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in numbers}
+    try:
+        yield stop
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
 
 
 def run_with_restarts(

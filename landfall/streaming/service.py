@@ -1,6 +1,7 @@
 """One launch of the ingest service: announce it, list the source, and ingest under observation."""
 
 import logging
+import threading
 import time
 from dataclasses import dataclass
 
@@ -30,9 +31,17 @@ class Launch:
 
 
 def launch(
-    spark: SparkSession, settings: IngestSettings, events_folder: str, *, bounded: bool = False
+    spark: SparkSession,
+    settings: IngestSettings,
+    events_folder: str,
+    *,
+    bounded: bool = False,
+    stop: threading.Event | None = None,
 ) -> Launch:
-    """Run the ingest job until it is stopped, fails or, if ``bounded``, has drained the source."""
+    """Run the ingest job until it fails, ``stop`` is set or, if ``bounded``, the source is drained.
+
+    The query's events and the listing of the source are kept in ``events_folder``.
+    """
     attempt_id = time.time_ns() // 1000
     log_event(
         "STREAMING_CONFIG",
@@ -44,10 +53,12 @@ def launch(
         max_bytes_per_trigger=settings.max_bytes,
         trigger_interval=settings.interval,
     )
-    source_files, source_bytes = _measure_source(spark, settings.source)
+    listing = _listing_folder(events_folder, attempt_id)
+    source_files, source_bytes = _record_listing(spark, settings.source, listing)
     name = f"ingest_{attempt_id}"
     with stream_defaults(spark), record_events(spark, name, events_folder, attempt_id):
-        await_end(ingest_job(spark, settings).start(None if bounded else settings.interval, name))
+        query = ingest_job(spark, settings).start(None if bounded else settings.interval, name)
+        await_end(query, stop)
     return Launch(settings, events_folder, attempt_id, source_files, source_bytes)
 
 
@@ -63,11 +74,22 @@ def launch_report(spark: SparkSession, run: Launch) -> DataFrame:
     )
 
 
-def _measure_source(spark: SparkSession, source: str) -> tuple[int | None, int | None]:
-    """The listing only informs, so no failure of it may keep the job from starting."""
-    log_event("S3_LISTING_START", path=source)
+def read_listing(spark: SparkSession, events_folder: str, attempt_id: int) -> DataFrame:
+    """The files that were in the source when an attempt was launched."""
+    return spark.read.parquet(_listing_folder(events_folder, attempt_id))
+
+
+def _listing_folder(events_folder: str, attempt_id: int) -> str:
+    return f"{events_folder.rstrip('/')}/_listings/{attempt_id}"
+
+
+def _record_listing(spark: SparkSession, source: str, folder: str) -> tuple[int | None, int | None]:
+    """Store the source's listing and return its files and bytes. A failure is only logged."""
+    log_event("S3_LISTING_START", path=source, stored_in=folder)
     try:
-        totals = log_totals(list_files(spark, source))
+        files = list_files(spark, source)
+        files.write.parquet(folder)
+        totals = log_totals(files)
     except Exception as failure:
         log_event("S3_LISTING_ERROR", level=logging.ERROR, path=source, error=failure)
         return None, None

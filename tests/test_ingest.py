@@ -224,6 +224,8 @@ def test_a_launch_records_its_own_batches(spark, settings, tmp_path):
     source_bytes = sum(path.stat().st_size for path in Path(settings.source).iterdir())
     report = service.launch_report(spark, run)
     assert rows_of(report) == [(3, source_bytes, 1, 1, "normal", 2, 3, 3)]
+    listing = service.read_listing(spark, run.events_folder, run.attempt_id)
+    assert rows_of(listing, "path") == [("0.json",), ("1.json",), ("2.json",)]
     progress = progress_table(read_events(spark, run.events_folder))
     assert rows_of(progress, "batch_id", "end_offset", "input_rows") == [
         (0, '{"logOffset":0}', 2),

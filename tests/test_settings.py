@@ -4,6 +4,9 @@ import json
 import os
 import subprocess
 import sys
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -26,16 +29,24 @@ def run_command(spark, *argv, environment=None):
     arguments.execute(spark, arguments)
 
 
-def run_service(folder: Path) -> subprocess.CompletedProcess:
+@contextmanager
+def service(folder: Path, *options: str) -> Iterator[subprocess.Popen]:
     folders = dict(zip(FOLDERS, (f"file://{folder}/{name}" for name in ("in", "out", "state"))))
-    return subprocess.run(
-        [sys.executable, "-m", "landfall", "ingest", "--once"],
+    process = subprocess.Popen(
+        [sys.executable, "-m", "landfall", "ingest", *options],
         cwd=Path(landfall.__file__).parents[1],
         env=os.environ | folders | KEYS | {"LOG_FILE": f"{folder}/run.log"},
-        capture_output=True,
+        stdout=subprocess.PIPE,
+        stderr=subprocess.STDOUT,
         text=True,
-        timeout=300,
     )
+    watchdog = threading.Timer(300, process.kill)
+    watchdog.start()
+    try:
+        yield process
+    finally:
+        watchdog.cancel()
+        process.kill()
 
 
 def logged_lines(spark, folder: Path):
@@ -94,14 +105,19 @@ def test_bad_settings_are_refused_before_a_session_starts(capsys):
     assert "no_dest, bad_byte_cap" in capsys.readouterr().err
 
 
-def test_the_service_runs_from_its_environment_and_its_log_can_be_analysed(spark, tmp_path):
+def test_the_service_runs_until_stopped_and_its_log_can_be_analysed(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.json").write_text('[{"id":"a","timestamp":"2024-01-01T00:00:00Z"},{}]')
-    finished = run_service(tmp_path)
-    assert finished.returncode == 0, finished.stderr
+    printed = ""
+    with service(tmp_path) as process:
+        for line in process.stdout:
+            printed += line
+            if "QUERY_PROGRESS" in line:
+                process.terminate()
+        assert process.wait() == 0, printed
     (written,) = (tmp_path / "out").glob("year=2024/month=01/day=01/*.json")
     assert json.loads(written.read_text())["id"] == "a"
-    assert "made-up" not in finished.stdout + finished.stderr
+    assert "made-up" not in printed
     lines = logged_lines(spark, tmp_path)
     assert rows_of(logged_progress(lines), "batch_id", "sources", "input_rows") == [(0, 1, 2)]
     fields = dict(rows_of(log_events(lines), "event", "fields"))
@@ -111,7 +127,9 @@ def test_the_service_runs_from_its_environment_and_its_log_can_be_analysed(spark
 
 
 def test_the_service_logs_a_failure_and_exits_with_an_error(spark, tmp_path):
-    assert run_service(tmp_path).returncode == 1
+    with service(tmp_path, "--once") as process:
+        process.communicate()
+    assert process.returncode == 1
     run_command(spark, "errors", tmp_path, "--output", tmp_path / "errors")
     errors = spark.read.parquet(f"{tmp_path}/errors")
     ((event, exception),) = rows_of(errors, "event", "exception_class")
