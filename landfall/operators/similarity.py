@@ -1,11 +1,16 @@
-"""Exact Jaccard self-join by prefix filtering.
+"""Jaccard self-join by prefix filtering.
 
 See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008). With each
 set sorted from its rarest element on, two similar sets must share one of their first few elements.
 Common elements sort last, so they create no candidates. Candidates are then checked on their whole
 sets. Equal sets are searched once, however many copies there are.
+
+This finds every pair that shares an element held by at most ``_CROWD`` distinct sets. Sets made
+almost wholly of commoner elements would all meet in the same buckets, so they meet by MinHash bands
+instead, which miss about 3 in 1,000 of the pairs right at the threshold and fewer above it.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -19,15 +24,19 @@ from landfall.session import shuffle_partitions
 from landfall.storage.scratch import materialize
 
 _COPIES_PER_BUCKET = 256
+_CROWD = 1024
+_BANDS = 32
+# A band gets as many hashes as leave a pair at the threshold this chance of agreeing in it.
+_BAND_AGREEMENT = Fraction(1, 6)
 
 
 def similar_sets(members: DataFrame, owner: str, element: str, threshold: Fraction) -> DataFrame:
-    """All pairs of owners whose sets of non-null elements have at least the given similarity.
+    """The pairs of owners whose sets of non-null elements have at least the given similarity.
 
-    Returns ``owner_a < owner_b``, the number of ``shared`` elements and the ``similarity``.
+    Returns ``owner_a < owner_b``, the exact number of ``shared`` elements and the ``similarity``.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
+    if not _BAND_AGREEMENT <= threshold <= 1:
+        raise ValueError(f"the threshold must be between {_BAND_AGREEMENT} and 1")
     memberships = materialize(
         members.select(F.col(owner).alias("owner"), F.col(element).alias("element"))
         .where(F.col("element").isNotNull())
@@ -44,7 +53,8 @@ def similar_sets(members: DataFrame, owner: str, element: str, threshold: Fracti
         F.col("size").alias("shared"),
         F.lit(1.0).alias("similarity"),
     )
-    similar = _verified(_candidates(elements, threshold), elements, threshold)
+    candidates = _candidates(_tokens(elements, threshold), threshold)
+    similar = _verified(candidates, elements, threshold)
     return _owner_pairs(equal.unionByName(similar), owners)
 
 
@@ -65,7 +75,30 @@ def _shared_elements(elements: DataFrame) -> DataFrame:
     frequencies = elements.groupBy("element").agg(F.count("*").alias("frequency"))
     shared = materialize(lookup(elements, frequencies.where(F.col("frequency") > 1), ["element"]))
     from_the_end = [-F.col("frequency"), "element"]
-    return running(shared, ["set"], from_the_end, remaining=row_number()).drop("frequency")
+    return running(shared, ["set"], from_the_end, remaining=row_number())
+
+
+def _tokens(elements: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``token`` values by which sets meet: rare elements, and bands of the crowded ones."""
+    place = ["set", "size", "remaining"]
+    is_rare = F.col("frequency") <= _CROWD
+    crowded = elements.where(~is_rare)
+    tails = crowded.groupBy("set", "size").agg(F.max("remaining").alias("remaining"))
+    hashes_per_band = int(math.log(_BAND_AGREEMENT, min(threshold, 0.9)))
+    minima = (F.min(F.xxhash64("band", F.lit(n), "element")) for n in range(hashes_per_band))
+    bands = (
+        lookup(crowded.select("set", "element"), tails.where(_has_left(threshold)), ["set"])
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .groupBy(*place, "band")
+        .agg(F.xxhash64(*minima).alias("token"))
+    )
+    rare = elements.where(is_rare).select(*place, F.xxhash64("element").alias("token"))
+    return rare.unionByName(materialize(bands.drop("band")))
+
+
+def _has_left(share: Fraction) -> Column:
+    """Whether the ``remaining`` elements are at least ``share`` of their set."""
+    return F.col("remaining") * share.denominator >= F.col("size") * share.numerator
 
 
 def _reaches(shared: Column, threshold: Fraction) -> Column:
@@ -74,18 +107,17 @@ def _reaches(shared: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= union * threshold.numerator
 
 
-def _candidates(elements: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs, smaller set first, that meet early enough for the rest to reach the threshold."""
 
     def leading(side: str, share: Fraction) -> DataFrame:
-        enough_left = F.col("remaining") * share.denominator >= F.col("size") * share.numerator
         renamed = {name: f"{name}_{side}" for name in ("set", "size", "remaining")}
-        return elements.where(enough_left).withColumnsRenamed(renamed)
+        return tokens.where(_has_left(share)).withColumnsRenamed(renamed)
 
     smaller_first = F.array("size_a", "set_a") < F.array("size_b", "set_b")
     return (
         leading("a", 2 * threshold / (1 + threshold))
-        .join(leading("b", threshold), "element")
+        .join(leading("b", threshold), "token")
         .where(smaller_first & _reaches(F.least("remaining_a", "remaining_b"), threshold))
         .select("set_a", "size_a", "set_b", "size_b")
         .distinct()

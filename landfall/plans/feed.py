@@ -137,7 +137,7 @@ WINDOW family AS (PARTITION BY family_id)
 
 
 def near_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of files that carry nearly the same ids."""
+    """The pairs of files that carry nearly the same ids."""
     return resends.near_duplicate_files(_feed(spark, data_dir))
 
 

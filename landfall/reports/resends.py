@@ -42,6 +42,6 @@ def resend_families(feed: DataFrame) -> DataFrame:
 def near_duplicate_files(
     feed: DataFrame, threshold: Fraction = NEAR_DUPLICATE_SIMILARITY
 ) -> DataFrame:
-    """Every pair of files whose sets of ids have a Jaccard similarity of at least ``threshold``."""
+    """The pairs of files whose sets of ids have a Jaccard similarity of at least ``threshold``."""
     pairs = similar_sets(feed, "file_id", "id", threshold)
     return pairs.toDF("file_a", "file_b", "shared_ids", "similarity")

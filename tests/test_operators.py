@@ -136,9 +136,8 @@ def test_connected_components(spark, chance):
     assert rows_of(found) == [*expected, (2000, 1000), (5001, 5000)]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
-def test_similar_sets(spark, chance, monkeypatch, threshold):
-    monkeypatch.setattr(similarity, "_COPIES_PER_BUCKET", 3)
+def similar_pairs(spark, chance, threshold):
+    """The pairs that the operator finds among perturbed copies, and those that brute force does."""
     seeds = [chance.sample(range(150), chance.randrange(1, 25)) for _ in range(25)]
     sets = [{-1, *(e for e in chance.choice(seeds) if chance.random() < 0.93)} for _ in range(250)]
     expected = [
@@ -148,7 +147,24 @@ def test_similar_sets(spark, chance, monkeypatch, threshold):
     ]
     rows = [(owner, element) for owner, found in enumerate(sets) for element in [*found, -1, None]]
     members = spark.createDataFrame(rows, "file long, item int")
-    assert rows_of(similarity.similar_sets(members, "file", "item", threshold)) == expected
+    return rows_of(similarity.similar_sets(members, "file", "item", threshold)), expected
+
+
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
+def test_similar_sets(spark, chance, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "_COPIES_PER_BUCKET", 3)
+    found, expected = similar_pairs(spark, chance, threshold)
+    assert found == expected
+
+
+@pytest.mark.parametrize("crowd", [1, 12])
+def test_similar_sets_of_crowded_elements(spark, chance, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "_CROWD", crowd)
+    found, expected = similar_pairs(spark, chance, Fraction(4, 5))
+    missed = set(expected) - set(found)
+    assert found == [pair for pair in expected if pair not in missed]
+    assert all(pair[-1] < 1 for pair in missed)
+    assert len(missed) <= 0.01 * len(expected)
 
 
 @pytest.mark.parametrize(("budget", "page_rows"), [(100, 1000), (100, 16), (5000, 7)])
