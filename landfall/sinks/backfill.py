@@ -2,7 +2,8 @@
 
 The new partitions are written beside the old ones and the catalog is then pointed at them. Unlike
 an overwrite in place, readers never meet a half-written date, a date without new rows is emptied
-too, and the old files remain for going back.
+too, and the old files remain for going back. Read the table by its name: its root folder still
+shows the old files.
 """
 
 import uuid

@@ -14,7 +14,7 @@ class LatestRecords:
 
     Because the rows decide and not the order of the loads, merging a load again or out of order
     changes nothing. Each merge writes a new snapshot, so a merge that stops halfway leaves the
-    previous one in place. Raise ``snapshot_every`` when loads are small next to the table.
+    previous one in place. Create the table with a higher ``snapshot_every`` if loads are small.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, snapshot_every: int = 1):

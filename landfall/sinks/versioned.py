@@ -49,6 +49,7 @@ class KeyedTable:
         keys: The columns that identify a row; nulls are equal.
         precedence: Columns whose greatest value wins among the rows of a key. The later version
             wins a tie, and so always if there are none.
+        snapshot_every: The versions per generation. It is fixed for the life of the table.
     """
 
     spark: SparkSession
@@ -63,7 +64,8 @@ class KeyedTable:
 
         Without a ``precedence``, ``changes`` must have at most one row per key.
         """
-        if version % self.snapshot_every == 0 and (stored := self._versions(before=version)):
+        stored = self._versions(before=version)
+        if stored and version % self.snapshot_every == 0:
             newer = changes.withColumn("_version", F.lit(version))
             changes = self._winners(self._scan(stored).unionByName(newer))
         elif self.precedence:

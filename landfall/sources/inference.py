@@ -1,7 +1,8 @@
 """Inferring a schema from JSON files, for a feed that has none declared.
 
-Spark's own inference fails on keys that differ only in case and learns from cut-off lines. This
-one is a single aggregation over every well-formed object.
+Spark's own inference loses data: it merges keys that differ only in case, drops keys that hold
+empty objects, and ignores empty strings. This one is a single aggregation over every well-formed
+object.
 """
 
 import re

@@ -2,6 +2,7 @@
 
 import uuid
 import zlib
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -118,6 +119,8 @@ def test_a_keyed_table_keeps_its_history_across_snapshots(spark, tmp_path):
     assert rows_of(keyed.read()) == in_order(states[-1].items())
     with pytest.raises(LookupError, match="lacks version 8"):
         keyed.upsert(keyed.read(), 9)
+    with pytest.raises(LookupError, match="lacks version 6"):
+        replace(keyed, snapshot_every=32).upsert(keyed.read(), 7)
 
 
 def test_merges_commute_repeat_and_survive_a_failure(spark, tmp_path):
