@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup
-from landfall.storage.scratch import materialize
+from landfall.storage.scratch import WorkTables
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -16,13 +16,15 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     Nodes that are the lowest of their own component have no row. Links with a null are ignored.
     """
-    edges = materialize(
+    tables = WorkTables()
+    edges = tables.write(
         links.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
         .distinct()
     )
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = tables.write(_small_star(_large_star(edges)))
+        tables.drop(keep_last=1)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -1,7 +1,7 @@
 """Session options. Library functions take the caller's session and leave it as they found it."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,13 +36,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Within the block, apply those of ``STREAM_DEFAULTS`` that the session does not set itself."""
-    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``defaults`` that the session does not set itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            spark.conf.set(key, STREAM_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         yield
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, streams start with ``STREAM_DEFAULTS``."""
+    return session_defaults(spark, STREAM_DEFAULTS)

@@ -43,8 +43,8 @@ def write_named_files(parts: DataFrame, folder: str) -> int:
     """
     tasks = shuffle_partitions(parts.sparkSession)
     ordered = parts.repartition(tasks, "path").sortWithinPartitions("path", "part_no")
-    with hadoop.staging_folder(parts.sparkSession, folder) as staging:
-        task = partial(task_files.write_task, staging=staging)
+    with hadoop.TemporaryFolder(parts.sparkSession, folder, ".staging") as staging:
+        task = partial(task_files.write_task, staging=staging.name)
         written = map_in_folder(ordered.drop("part_no"), folder, task, task_files.WRITTEN_DDL)
         return written.agg(F.sum("files")).first()[0] or 0
 

@@ -4,8 +4,7 @@ PySpark has no public API for these, so this module is the only one that reaches
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -53,24 +52,24 @@ def make_folder(spark: SparkSession, uri: str) -> None:
         raise OSError(f"cannot make the folder {uri}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new name under ``parent``. It is removed when the application ends."""
-    file_system, path = _locate(spark, _make_new_folder(spark, parent, prefix))
-    file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+class TemporaryFolder:
+    """A folder with a new name under ``parent``. It lasts at most as long as the application."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._path = _locate(spark, f"{parent.rstrip('/')}/{self.name}")
+        self.uri = self._file_system.makeQualified(self._path).toString()
+        if not self._file_system.mkdirs(self._path):
+            raise OSError(f"cannot make the folder {self.uri}")
+        self._file_system.deleteOnExit(self._path)
 
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """The name of a new hidden folder under ``parent`` that is removed when the block ends."""
-    file_system, path = _locate(spark, _make_new_folder(spark, parent, ".staging"))
-    try:
-        yield path.getName()
-    finally:
-        file_system.delete(path, True)
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
+    def __enter__(self) -> Self:
+        return self
 
-def _make_new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    uri = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    make_folder(spark, uri)
-    return uri
+    def __exit__(self, *_: object) -> None:
+        self.remove()

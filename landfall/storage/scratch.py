@@ -1,32 +1,70 @@
 """Working folders and intermediate tables on the storage that the whole cluster shares."""
 
 import tempfile
+from contextlib import AbstractContextManager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.storage import hadoop
+from landfall.session import session_defaults
+from landfall.storage.hadoop import TemporaryFolder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return hadoop.make_temporary_folder(spark, _shared_root(spark), f"landfall-{label}")
+    return _new_folder(spark, label).uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
     This cuts the lineage, survives the loss of executors, and gives later joins a measured size.
+    The table lasts as long as the application.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return WorkTables().write(rows)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark gives up the shuffle files of each action as soon as it ends."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_defaults(spark, {setting: "true"})
+
+
+class WorkTables:
+    """Intermediate tables that go as soon as they have served, or when a ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: list[TemporaryFolder] = []
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to a new folder on shared storage and read them back."""
+        spark = rows.sparkSession
+        folder = _new_folder(spark, "table")
+        self._folders.append(folder)
+        with freeing_shuffles(spark):
+            rows.write.mode("append").parquet(folder.uri, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(folder.uri)
+
+    def drop(self, keep_last: int = 0) -> None:
+        """Remove the tables written so far, except for the ``keep_last`` newest."""
+        while len(self._folders) > keep_last:
+            self._folders.pop(0).remove()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.drop()
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_root(spark), f"landfall-{label}")
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")

@@ -57,8 +57,8 @@ def test_a_task_that_dies_in_a_file_leaves_nothing_behind(spark, tmp_path):
         yield pa.RecordBatch.from_pydict({"path": ["a.json"], "content": [b"first half"]})
         raise OSError("made-up loss of an executor")
 
-    with hadoop.staging_folder(spark, str(tmp_path)) as staging, pytest.raises(OSError):
-        list(write_task(TaskFolder(f"file:{tmp_path}"), dying_input(), staging))
+    with hadoop.TemporaryFolder(spark, str(tmp_path), ".stage") as staging, pytest.raises(OSError):
+        list(write_task(TaskFolder(f"file:{tmp_path}"), dying_input(), staging.name))
     assert list(tmp_path.iterdir()) == []
 
 
@@ -108,7 +108,7 @@ def test_scratch_space_is_on_the_storage_that_the_cluster_names(monkeypatch):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    monkeypatch.setattr(hadoop, "make_temporary_folder", lambda _, parent, prefix: parent)
+    monkeypatch.setattr(scratch, "TemporaryFolder", lambda _, root, name: SimpleNamespace(uri=root))
     named = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
     assert scratch.scratch_folder(named, "x") == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
