@@ -3,9 +3,12 @@
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``benchmark`` (``item_id``, ``text``)
 and ``labels`` (``doc_id``, ``toxic``). Every query gives one row per document. Long outputs are
 reported as SHA-256 digests, so that two runs are cheap to compare. Models leave out a fixed fold of
-the documents, marked ``held_out``, on which they can be judged.
+the documents, marked ``held_out``, on which they can be judged. Where DuckDB can state a result, the
+statement follows its query.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +23,11 @@ from landfall.llm.spans import total_length
 from landfall.llm.substring_dedup import remove_repeated_words
 from landfall.llm.suffix_array import remove_repeated_bytes
 from landfall.llm.toxicity import fit_toxicity_model, score_toxicity
+from landfall.llm.words import WORD_PATTERN
 from landfall.sources.tables import load_table, load_tables
 
+_LOWER_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. Null does not."""
@@ -73,6 +79,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Everything but ``held_out`` and the learned ``score``. It needs a function ``crc32``.
+UNIGRAM_SCORES_SQL = f"""
+WITH tokens AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 <> 2 AS trains,
+        unnest(regexp_extract_all({_LOWER_SQL}, '{WORD_PATTERN}') || ['']) AS token
+    FROM documents),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE trains GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known, any_value(n) AS train_tokens,
+    sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, with the verdicts of the base and the current policy."""
     return apply_policy(build_ledger(load_table(spark, data_dir, "documents"))).select(
@@ -89,6 +109,28 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Everything but the verdict of the current policy.
+TEXT_MEASUREMENTS_SQL = f"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '{WORD_PATTERN}') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{WORD_PATTERN}')]
+            AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, pos, list(word) OVER (
+        PARTITION BY doc_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS pos FROM split)),
+repeated AS (
+    FROM windows WHERE len(phrase) = 3 QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+covered AS (SELECT doc_id, count(DISTINCT pos + range) AS n FROM repeated, range(3) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of three lines that occur earlier."""
     return dedup_lines(load_table(spark, data_dir, "documents")).select(
@@ -96,6 +138,27 @@ def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+TEXT_WITHOUT_REPEATED_LINES_SQL = f"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS pos
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)),
+runs AS (
+    SELECT doc_id, pos AS first, max(pos) OVER ahead AS last, list(line) OVER ahead AS run
+    FROM lines WHERE regexp_matches(line, '{WORD_PATTERN}')
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
+later AS (
+    FROM runs WHERE len(run) = 3
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1),
+cut AS (SELECT DISTINCT doc_id, unnest(range(first, last + 1)) AS pos, true AS goes FROM later),
+marked AS (
+    SELECT *, goes AND lag(goes) OVER (PARTITION BY doc_id ORDER BY pos) IS NULL AS opens
+    FROM lines LEFT JOIN cut USING (doc_id, pos))
+SELECT doc_id, count(pos) AS n_lines, count(goes) AS n_removed, count(*) FILTER (opens) AS n_spans,
+    string_agg(line, chr(10) ORDER BY pos) FILTER (goes IS NULL) AS text
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 13-word windows of benchmark items."""
     item_ids = F.sort_array(F.col("item_ids").cast("array<string>"))
@@ -109,6 +172,31 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_ALPHANUMERIC_WORDS_SQL = rf"regexp_extract_all({_LOWER_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+BENCHMARK_OVERLAP_SQL = f"""
+WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS_SQL} AS words FROM documents),
+items AS (
+    SELECT item_id, {_ALPHANUMERIC_WORDS_SQL} AS words, least(len(words), 13) AS size
+    FROM benchmark WHERE size > 0),
+windows AS (
+    SELECT item_id, unnest([words[i + 1:i + size] FOR i IN range(len(words) - size + 1)]) AS phrase
+    FROM items),
+onward AS (
+    SELECT doc_id, pos, list(word) OVER (
+        PARTITION BY doc_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS pos FROM docs)),
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(pos, pos + size)) AS hit
+    FROM (SELECT *, ahead[:size] AS phrase FROM onward, (SELECT DISTINCT size FROM items))
+    JOIN windows USING (phrase) WHERE len(phrase) = size)
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+
 def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice anywhere."""
     return remove_repeated_bytes(load_table(spark, data_dir, "documents")).select(
@@ -142,5 +230,22 @@ def repeated_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+WORDS_WITHOUT_EARLIER_WINDOWS_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(parts) AS word, generate_subscripts(parts, 1) AS pos
+    FROM (SELECT doc_id, regexp_extract_all(text, '{WORD_PATTERN}') AS parts FROM documents)),
+windows AS (
+    SELECT doc_id, pos, list(word) OVER (
+        PARTITION BY doc_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS phrase
+    FROM words),
+later AS (
+    FROM windows WHERE len(phrase) = 13 QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)),
+cut AS (SELECT DISTINCT doc_id, pos + range AS pos, true AS goes FROM later, range(13))
+SELECT doc_id, count(pos) AS n_words, count(goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY pos) FILTER (goes IS NULL), '')) AS kept_sha256
+FROM documents LEFT JOIN words USING (doc_id) LEFT JOIN cut USING (doc_id, pos) GROUP BY doc_id
+"""
+
+
 def _digest(value: Column | str) -> Column:
     return F.sha2(value, 256)
