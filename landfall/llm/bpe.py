@@ -2,7 +2,8 @@
 
 The symbols of all distinct words of a batch lie in one flat array. In each round, every word merges
 its lowest-ranked pair; ranks are found by binary search over the sorted pair keys. The tokenizer
-file's own normaliser and splitter cut the text into words, so their Unicode tables apply exactly.
+file's own normaliser and splitter cut all but the plainest text into words, so that their Unicode
+tables apply exactly.
 """
 
 import json
@@ -42,6 +43,10 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
+# After a space, these lower-case letters are one word as they stand, and need no normaliser.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_STOPS = ".,;:!?"
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -98,6 +103,7 @@ class BytePairCodec:
 
     normalizer: Normalizer | None
     splitter: PreTokenizer
+    keeps_spaces: bool
     added_ids: dict[str, int]
     symbol_ids: np.ndarray
     last_symbol_ids: np.ndarray
@@ -115,9 +121,8 @@ class BytePairCodec:
         added_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
         def symbol_ids(suffix: str) -> np.ndarray:
-            ids = np.zeros(ord(max(byte_of)) + 1, np.int32)
-            ids[list(map(ord, byte_of))] = [vocabulary[symbol + suffix] for symbol in byte_of]
-            return ids
+            in_order = sorted(byte_of, key=byte_of.get)
+            return np.array([vocabulary[symbol + suffix] for symbol in in_order], np.int32)
 
         def spelling(token: str) -> bytes:
             literal = spec["decoder"] is None or token in added_ids
@@ -127,6 +132,7 @@ class BytePairCodec:
         return cls(
             tokenizer.normalizer,
             tokenizer.pre_tokenizer,
+            _keeps_spaces(tokenizer),
             added_ids,
             symbol_ids(""),
             symbol_ids(spec["model"]["end_of_word_suffix"] or ""),
@@ -139,8 +145,14 @@ class BytePairCodec:
         """The list of token ids of each text."""
         chunks, text_offsets = _chunks(texts)
         chunks = chunks.dictionary_encode()
-        by_chunk = self._encode_chunks(chunks.dictionary.to_pylist())
-        tokens, offsets = elements_of(by_chunk.take(chunks.indices))
+        distinct = chunks.dictionary
+        as_text = distinct.view(pa.large_string())
+        plain = np.asarray(pc.match_substring_regex(as_text, f"^ [{_PLAIN_LETTERS}]+$"))
+        plain_words = pc.binary_replace_slice(distinct.filter(plain), 0, 1 - self.keeps_spaces, "")
+        others = self._encode_chunks(distinct.filter(~plain).to_pylist())
+        by_chunk = pa.concat_arrays([others, self._encode_words(*bytes_of(plain_words))])
+        place = np.where(plain, len(others) + np.cumsum(plain), np.cumsum(~plain)) - 1
+        tokens, offsets = elements_of(by_chunk.take(place[chunks.indices.to_numpy()]))
         return lists_of(tokens, offsets[text_offsets])
 
     def decode(self, token_ids: pa.Array) -> list[str]:
@@ -160,26 +172,22 @@ class BytePairCodec:
         sequence, chunk_offsets = [], [0]
         for chunk in chunks:
             for place, part in enumerate(around_added(chunk.decode(errors="replace"))):
-                for word in [(part,)] if place % 2 else self._words(part):
+                for word in [(part,)] if place % 2 else _words(self.normalizer, self.splitter, part):
                     sequence.append(numbers.setdefault(word, len(numbers)))
             chunk_offsets.append(len(sequence))
 
         by_added = pa.array([[number] for number in self.added_ids.values()], pa.list_(pa.int32()))
-        by_word = self._encode_words(list(numbers)[len(by_added) :])
+        words = list(numbers)[len(by_added) :]
+        data = "".join(words).translate(str.maketrans(_byte_alphabet())).encode("latin-1")
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        by_word = self._encode_words(np.frombuffer(data, np.uint8), offsets_of(lengths))
         in_order = pa.concat_arrays([by_added, by_word]).take(pa.array(sequence, pa.int64()))
         tokens, offsets = elements_of(in_order)
         return lists_of(tokens, offsets[chunk_offsets])
 
-    def _words(self, text: str) -> list[str]:
-        if self.normalizer is not None:
-            text = self.normalizer.normalize_str(text)
-        return [word for word, _ in self.splitter.pre_tokenize_str(text)]
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
-        symbols, last = self.symbol_ids[codes], offsets[1:] - 1
-        symbols[last] = self.last_symbol_ids[codes[last]]
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        symbols, last = self.symbol_ids[data], offsets[1:] - 1
+        symbols[last] = self.last_symbol_ids[data[last]]
         return lists_of(*self.merges.merge(symbols, offsets))
 
 
@@ -236,15 +244,35 @@ def _require_supported(spec: dict) -> None:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
+def _words(normalizer: Normalizer | None, splitter: PreTokenizer, text: str) -> list[str]:
+    """The words of a text, spelled in the symbols of the byte alphabet."""
+    if normalizer is not None:
+        text = normalizer.normalize_str(text)
+    return [word for word, _ in splitter.pre_tokenize_str(text)]
+
+
+def _keeps_spaces(tokenizer: Tokenizer) -> bool:
+    """Whether a word keeps the space before it. Also confirms how plain words and stops split."""
+    found = _words(tokenizer.normalizer, tokenizer.pre_tokenizer, f"a {_PLAIN_LETTERS}{_STOPS} a")
+    words = [bytes(map(_byte_alphabet().get, word)).decode() for word in found]
+    if [word.lstrip() for word in words] != ["a", _PLAIN_LETTERS, _STOPS, "a"]:
+        raise ValueError("the tokenizer must split at spaces and stops, and keep accents")
+    return words[1].startswith(" ")
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows no white space, where no word can continue.
+    """Cut texts where no word can continue. Returns the chunks and the offsets of the texts.
 
-    Chunks repeat a lot and are encoded independently. Returns them with the offsets of the texts.
+    That is before a space that follows no white space, and between a letter and a stop. Chunks
+    repeat a lot and are encoded independently.
     """
     data, offsets = bytes_of(texts)
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     wide = (data[spaces - 1] >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
+    for stop in _STOPS.encode():
+        is_cut[1:-1] |= data[1:] == stop
+    is_cut[1:] &= (data >= ord("a")) & (data <= ord("z"))
     is_cut[offsets] = is_cut[spaces[(data[spaces - 1] > ord(" ")) & ~wide]] = True
     cuts = np.flatnonzero(is_cut)
     return strings_of(data, cuts), np.searchsorted(cuts, offsets)

@@ -14,7 +14,7 @@ from landfall.llm.vocabularies import WORD_BPE, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 TRICKY = [
-    *"aaa 's 'LL ΑΣ İ é ́ 12 ²½ <|endoftext|> <|startoftext|> <|ENDOFTEXT|> </w> !!".split(),
+    *"aaa 's 'LL ΑΣ İ é ́ 12 ²½ <|endoftext|> <|startoftext|> <|ENDOFTEXT|> </w> !! . a, ßéÿ ÷".split(),
     *" \n\t\x1c\x85\xa0  　",
 ]
 
