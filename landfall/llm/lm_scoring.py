@@ -69,7 +69,7 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame,
-    classes: int = 32,
+    classes: int = 16,
     hash_bits: int = 14,
     listed_tokens: int = 2**18,
     steps: int = 4,

@@ -37,6 +37,8 @@ class MaxEntModel:
     @classmethod
     def untrained(cls, masses: np.ndarray, hash_bits: int) -> Self:
         """The model that predicts the square ``masses`` whatever the history."""
+        if len(masses) % 2:
+            raise ValueError("the number of classes must be even")
         by_factor = np.vstack((masses.sum(axis=1), masses))
         log_priors = np.log(by_factor / by_factor.sum(axis=1, keepdims=True)).astype(np.float32)
         rows = 2 * len(TEMPLATES) << hash_bits
@@ -51,15 +53,19 @@ class MaxEntModel:
 
     def learn(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
         """Take one pass of minibatch gradient steps over the sequences, in place."""
-        width = self.weights.shape[1]
-        flat, columns = self.weights.reshape(-1), np.arange(width)
+        # Scattered adding is the costly step, and as complex numbers it moves two weights at once.
+        pairs = self.weights.shape[1] // 2
+        flat = self.weights.view(np.complex64).reshape(-1)
+        columns = np.tile(np.arange(pairs), _BATCH_TOKENS)
         for _, rows, prior, target in self._batches(symbols, offsets):
             gradient = self._softmax(rows, prior)
             gradient[np.arange(len(target)), target] -= 1
             np.add.at(self.used, rows.ravel(), np.float32(1))
             for feature in rows:
                 step = gradient * (-_RATE / (_PATIENCE + self.used[feature]))[:, None]
-                np.add.at(flat, (width * feature[:, None] + columns).ravel(), step.ravel())
+                places = np.repeat(pairs * feature, pairs)
+                places += columns[: len(places)]
+                np.add.at(flat, places, step.view(np.complex64).ravel())
 
     def _softmax(self, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
         scores = self.log_priors.take(prior, 0)
