@@ -1,13 +1,8 @@
-"""Jaccard self-join by prefix filtering.
+"""Jaccard self-join by MinHash bands, checked exactly.
 
-See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008). With each
-set sorted from its rarest element on, two similar sets must share one of their first few elements.
-Common elements sort last, so they create no candidates. Candidates are then checked on their whole
-sets. Equal sets are searched once, however many copies there are.
-
-This finds every pair that shares an element held by at most ``_CROWD`` distinct sets. Sets made
-almost wholly of commoner elements would all meet in the same buckets, so they meet by MinHash bands
-instead, which miss about 3 in 1,000 of the pairs right at the threshold and fewer above it.
+Equal sets are searched once, however many copies there are. Distinct sets become candidates when
+they agree in a band, and candidates are checked on their whole sets. The method is the same at every
+size: it misses about 3 in 1,000 of the pairs right at the threshold, and fewer above it.
 """
 
 import math
@@ -19,12 +14,10 @@ from pyspark.sql import functions as F
 from landfall.functions.fingerprints import set_fingerprint
 from landfall.functions.numbers import ceil_div
 from landfall.operators.joins import lookup
-from landfall.operators.ordered import row_number, running
 from landfall.session import shuffle_partitions
 from landfall.storage.scratch import materialize
 
 _COPIES_PER_BUCKET = 256
-_CROWD = 1024
 _BANDS = 32
 # A band gets as many hashes as leave a pair at the threshold this chance of agreeing in it.
 _BAND_AGREEMENT = Fraction(1, 6)
@@ -44,17 +37,16 @@ def similar_sets(members: DataFrame, owner: str, element: str, threshold: Fracti
     )
     owners = materialize(_with_distinct_set(memberships))
     sets = owners.where(F.col("owner") == F.col("set"))
-    elements = materialize(
-        _shared_elements(memberships.join(sets, "owner").select("set", "size", "element"))
-    )
+    elements = memberships.join(sets, "owner").select("set", "size", "element")
+    shareable = materialize(_in_several_sets(elements))
     equal = sets.where(F.col("copies") > 1).select(
         F.col("set").alias("set_a"),
         F.col("set").alias("set_b"),
         F.col("size").alias("shared"),
         F.lit(1.0).alias("similarity"),
     )
-    candidates = _candidates(_tokens(elements, threshold), threshold)
-    similar = _verified(candidates, elements, threshold)
+    candidates = _candidates(materialize(_bands(elements, shareable, threshold)), threshold)
+    similar = _verified(candidates, shareable, threshold)
     return _owner_pairs(equal.unionByName(similar), owners)
 
 
@@ -67,38 +59,30 @@ def _with_distinct_set(memberships: DataFrame) -> DataFrame:
     return lookup(prints, distinct, ["print"]).select("owner", "set", "print.size", "copies")
 
 
-def _shared_elements(elements: DataFrame) -> DataFrame:
-    """The elements found in several sets, each with the number ``remaining`` from it on.
+def _in_several_sets(elements: DataFrame) -> DataFrame:
+    """The elements that could be part of an intersection."""
+    repeated = elements.groupBy("element").count().where("count > 1").select("element")
+    return lookup(elements, repeated, ["element"])
 
-    An element of just one set would sort first and can match nothing, so it needs no row.
-    """
-    frequencies = elements.groupBy("element").agg(F.count("*").alias("frequency"))
-    shared = materialize(lookup(elements, frequencies.where(F.col("frequency") > 1), ["element"]))
-    from_the_end = [-F.col("frequency"), "element"]
-    return running(shared, ["set"], from_the_end, remaining=row_number())
-
-
-def _tokens(elements: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``token`` values by which sets meet: rare elements, and bands of the crowded ones."""
-    place = ["set", "size", "remaining"]
-    is_rare = F.col("frequency") <= _CROWD
-    crowded = elements.where(~is_rare)
-    tails = crowded.groupBy("set", "size").agg(F.max("remaining").alias("remaining"))
+
+def _bands(elements: DataFrame, shareable: DataFrame, threshold: Fraction) -> DataFrame:
+    """A ``token`` per band for each set with enough ``shareable`` elements to have a partner."""
+    counts = shareable.groupBy("set", "size").agg(F.count("*").alias("shareable"))
+    hashed = elements.select("set", F.xxhash64("element").alias("hash"))
     hashes_per_band = int(math.log(_BAND_AGREEMENT, min(threshold, 0.9)))
-    minima = (F.min(F.xxhash64("band", F.lit(n), "element")) for n in range(hashes_per_band))
-    bands = (
-        lookup(crowded.select("set", "element"), tails.where(_has_left(threshold)), ["set"])
+    minima = (F.min(F.xxhash64("band", F.lit(n), "hash")) for n in range(hashes_per_band))
+    return (
+        lookup(hashed, counts.where(_can_share(threshold)), ["set"])
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .groupBy(*place, "band")
+        .groupBy(*counts.columns, "band")
         .agg(F.xxhash64(*minima).alias("token"))
+        .drop("band")
     )
-    rare = elements.where(is_rare).select(*place, F.xxhash64("element").alias("token"))
-    return rare.unionByName(materialize(bands.drop("band")))
 
 
-def _has_left(share: Fraction) -> Column:
-    """Whether the ``remaining`` elements are at least ``share`` of their set."""
-    return F.col("remaining") * share.denominator >= F.col("size") * share.numerator
+def _can_share(part: Fraction) -> Column:
+    """Whether the ``shareable`` elements are at least ``part`` of their set."""
+    return F.col("shareable") * part.denominator >= F.col("size") * part.numerator
 
 
 def _reaches(shared: Column, threshold: Fraction) -> Column:
@@ -108,17 +92,17 @@ def _reaches(shared: Column, threshold: Fraction) -> Column:
 
 
 def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs, smaller set first, that meet early enough for the rest to reach the threshold."""
+    """Pairs, smaller set first, that agree in a band and could reach the threshold."""
 
-    def leading(side: str, share: Fraction) -> DataFrame:
-        renamed = {name: f"{name}_{side}" for name in ("set", "size", "remaining")}
-        return tokens.where(_has_left(share)).withColumnsRenamed(renamed)
+    def side(name: str, part: Fraction) -> DataFrame:
+        renamed = {column: f"{column}_{name}" for column in ("set", "size", "shareable")}
+        return tokens.where(_can_share(part)).withColumnsRenamed(renamed)
 
     smaller_first = F.array("size_a", "set_a") < F.array("size_b", "set_b")
     return (
-        leading("a", 2 * threshold / (1 + threshold))
-        .join(leading("b", threshold), "token")
-        .where(smaller_first & _reaches(F.least("remaining_a", "remaining_b"), threshold))
+        side("a", 2 * threshold / (1 + threshold))
+        .join(side("b", threshold), "token")
+        .where(smaller_first & _reaches(F.least("shareable_a", "shareable_b"), threshold))
         .select("set_a", "size_a", "set_b", "size_b")
         .distinct()
     )
