@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.sinks.versioned import KeyedTable
+from landfall.sinks.versioned import SNAPSHOT_EVERY, KeyedTable
 
 _NEWEST = ("timestamp", "landed_at", "file_id", "row_no")
 
@@ -13,11 +13,17 @@ class LatestRecords:
     """The newest row of each id: by ``timestamp`` (null is oldest), then by arrival.
 
     Because the rows decide and not the order of the loads, merging a load again or out of order
-    changes nothing. Each merge writes a new snapshot, so a merge that stops halfway leaves the
-    previous one in place. Create the table with a higher ``snapshot_every`` if loads are small.
+    changes nothing. A merge writes only its own rows, and counts only once it is complete. Every
+    ``snapshot_every``-th merge rewrites the table, which keeps reads short.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, snapshot_every: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
         self._latest = KeyedTable(spark, f"{root}/latest", schema, ["id"], _NEWEST, snapshot_every)
         self._set_aside = KeyedTable(spark, f"{root}/without_id", schema, ["file_id", "row_no"])
 

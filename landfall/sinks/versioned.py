@@ -10,13 +10,17 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from landfall.operators.joins import lookup
 from landfall.storage import hadoop
 
+SNAPSHOT_EVERY = 32
+
 _VERSION_FOLDER = r"/(\d{12})-[0-9a-f]{32}/[^/]*$"
+_KEY_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,8 @@ class KeyedTable:
 
     Versions count from 0 without gaps. Most store only their changes. Every ``snapshot_every``-th
     stores the whole table and starts a new generation folder, so a read touches one generation and
-    older ones can be left to the store's expiry rules.
+    older ones can be left to the store's expiry rules. Files are sorted by a hash bucket of the key,
+    so that a scan for a few keys can skip the rest.
 
     Attributes:
         keys: The columns that identify a row; nulls are equal.
@@ -57,7 +62,7 @@ class KeyedTable:
     schema: StructType | str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
-    snapshot_every: int = 32
+    snapshot_every: int = SNAPSHOT_EVERY
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Store ``changes`` on top of the versions before ``version``.
@@ -70,7 +75,8 @@ class KeyedTable:
             changes = self._winners(self._scan(stored).unionByName(newer))
         elif self.precedence:
             changes = self._winners(changes.withColumn("_version", F.lit(version)))
-        _write_version(changes, self._generation(version), version)
+        in_order = changes.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
+        _write_version(in_order, self._generation(version), version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those as they were just ``before`` a version."""
@@ -78,6 +84,15 @@ class KeyedTable:
         rows = self._scan(versions)
         return self._winners(rows) if len(versions) > 1 else rows.drop("_version")
 
+    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, for the keys in ``wanted``. Other buckets do not leave the scan."""
+        versions = self._versions(before)
+        if not versions:
+            return self._scan(versions).drop("_version")
+        buckets = [bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
+        keys = wanted.select(*self.keys).distinct()
+        return self._winners(lookup(self._scan(versions, buckets), keys, self.keys, "left_semi"))
+
     def next_version(self) -> int:
         """The version that follows the last complete one."""
         return max(self._versions(before=None), default=-1) + 1
@@ -96,10 +111,19 @@ class KeyedTable:
                 return versions
         return {}
 
-    def _scan(self, versions: dict[int, str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*versions.values())
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(_KEY_BUCKETS))
+
+    def _scan(self, versions: dict[int, str], buckets: Sequence[int] | None = None) -> DataFrame:
+        fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        stored = StructType([*fields, StructField("_bucket", IntegerType())])
+        rows = self.spark.read.schema(stored).parquet(*versions.values())
+        if buckets is not None:
+            # Rows written before there were buckets have none.
+            listed = ", ".join(map(str, buckets)) or "NULL"
+            rows = rows.where(f"_bucket IN ({listed}) OR _bucket IS NULL")
         version = F.regexp_extract("_metadata.file_path", _VERSION_FOLDER, 1).cast("bigint")
-        return rows.withColumn("_version", version)
+        return rows.withColumn("_version", version).drop("_bucket")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         columns = rows.drop("_version").columns

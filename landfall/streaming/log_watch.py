@@ -77,7 +77,7 @@ def _watch(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            carried = last_seen.read(before=batch_id)
+            carried = last_seen.read_keys(batch, before=batch_id)
             continued = batch.unionByName(carried).distinct()
             paired = running_by_sequence(continued, keys, ["line_no"], previous=previous(sample))
             # Lines up to the carried one were judged in an earlier batch.

@@ -21,7 +21,7 @@ def numbered_ingest(records: DataFrame, output: str, checkpoint: str) -> StreamJ
     table = AppendTable(spark, output, records.withColumn("seq_no", F.lit(0).cast("bigint")).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        before = counters.read(before=batch_id)
+        before = counters.read_keys(batch, before=batch_id)
 
         def continued(counts: DataFrame, into: str) -> DataFrame:
             total = F.col("in_batch") + F.zeroifnull("issued")
