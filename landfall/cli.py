@@ -1,26 +1,29 @@
 """The command line: ``python -m landfall`` or ``spark-submit landfall/__main__.py``."""
 
 import argparse
-import logging
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans.catalog import all_plans
 from landfall.reports.events import progress_table
-from landfall.reports.logs import log_errors
-from landfall.run_log import configure_logging, log_event
+from landfall.reports.logs import launch_diagnosis, log_errors
+from landfall.run_log import configure_logging, log_event, logging_failure
 from landfall.session import build_session
-from landfall.settings import IngestSettings, ObjectStore, SettingsError
+from landfall.settings import DEFAULT_INTERVAL, IngestSettings, ObjectStore, SettingsError
 from landfall.sinks.array_split import split_arrays
 from landfall.sinks.partitioned import summarize_sink
+from landfall.sinks.upkeep import sink_upkeep
+from landfall.sources.json_files import read_json
 from landfall.sources.landing import upload_files
 from landfall.sources.listing import file_inventory
 from landfall.sources.synthetic import RECORDS_PER_FILE, land_workload
 from landfall.sources.text_files import read_numbered_lines
+from landfall.streaming.columnar import columnar_follower
+from landfall.streaming.healing import is_replayed, replay_lost_records
 from landfall.streaming.monitor import read_events
-from landfall.streaming.runner import run_with_restarts, stop_on_signals
+from landfall.streaming.runner import await_end, run_with_restarts, stop_on_signals
 from landfall.streaming.service import launch
 
 
@@ -33,10 +36,8 @@ def main(argv: Sequence[str] | None = None, environment: Mapping[str, str] = os.
     log_event("AWS_AUTH", method=store.auth_method, region=store.region)
     spark = build_session(store)
     try:
-        arguments.execute(spark, arguments)
-    except Exception as failure:
-        log_event("APP_ERROR", level=logging.ERROR, error=type(failure).__name__)
-        raise
+        with logging_failure():
+            arguments.execute(spark, arguments)
     finally:
         spark.stop()
         log_event("SPARK_SESSION_STOPPED")
@@ -75,6 +76,20 @@ def parse_arguments(
     add("summary", _summary, result).add_argument("table")
     add("errors", _errors, result).add_argument("folder", help="one log file per attempt")
     add("progress", _progress, result).add_argument("folder", help="the recorded query events")
+    add("diagnose", _diagnose, result).add_argument("folder", help="one log file per attempt")
+
+    upkeep = add("upkeep", _upkeep, result)
+    upkeep.add_argument("source", help="the JSON files that the table was ingested from")
+    upkeep.add_argument("table")
+    upkeep.add_argument("compacted", help="a new folder for the compacted copy")
+
+    add("heal", _heal).add_argument("name", help="a replay of the same name lands only once")
+
+    follow = add("follow", _follow)
+    follow.add_argument("table")
+    follow.add_argument("columnar_table")
+    follow.add_argument("checkpoint")
+    follow.add_argument("--once", action="store_true", help="catch up and end")
 
     split = add("split-arrays", _split_arrays)
     split.add_argument("origin")
@@ -85,7 +100,7 @@ def parse_arguments(
     run.add_argument("data_dir")
 
     arguments = parser.parse_args(argv)
-    if arguments.command == "ingest":
+    if arguments.command in ("ingest", "heal"):
         try:
             arguments.settings = IngestSettings.from_environment(environment)
         except SettingsError as error:
@@ -107,7 +122,7 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _upload(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy files into a source folder under fresh time-stamped names."""
-    files = upload_files(spark, arguments.origin, arguments.folder)
+    files = upload_files(spark, arguments.origin, arguments.folder).count()
     log_event("FILES_UPLOADED", files=files, path=arguments.folder)
 
 
@@ -135,9 +150,33 @@ def _summary(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _errors(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Show every logged error with its traceback and exception class."""
-    lines = read_numbered_lines(spark, arguments.folder, "attempt_id")
-    files = lines.select("attempt_id", "path").distinct()
-    _deliver(log_errors(lines.drop("path")).join(files, "attempt_id"), arguments.output)
+    _deliver(_log_report(spark, arguments.folder, log_errors), arguments.output)
+
+
+def _diagnose(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show what each launch read, how it ended and why."""
+    _deliver(_log_report(spark, arguments.folder, launch_diagnosis), arguments.output)
+
+
+def _upkeep(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Audit a JSON table, reconcile it with its source, and write a compacted copy."""
+    sent = read_json(spark, arguments.source)
+    _deliver(sink_upkeep(sent, arguments.table, arguments.compacted), arguments.output)
+
+
+def _heal(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Land the source's records that the service's table lacks. Let the service catch up first."""
+    settings = arguments.settings
+    originals = read_json(spark, settings.source, recursive=settings.recursive).where(~is_replayed())
+    lost = replay_lost_records(originals, settings, arguments.name)
+    log_event("RECORDS_REPLAYED", distinct_records=lost.count(), path=settings.source)
+
+
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Keep a Parquet copy of a JSON table up to date."""
+    job = columnar_follower(spark, arguments.table, arguments.columnar_table, arguments.checkpoint)
+    with stop_on_signals() as stop:
+        await_end(job.start(None if arguments.once else DEFAULT_INTERVAL), stop)
 
 
 def _progress(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -156,6 +195,14 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(all_plans()[arguments.plan](spark, arguments.data_dir), arguments.output)
 
 
+def _log_report(
+    spark: SparkSession, folder: str, report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    lines = read_numbered_lines(spark, folder, "attempt_id")
+    files = lines.select("attempt_id", "path").distinct()
+    return report(lines.drop("path")).join(files, "attempt_id")
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from landfall.functions.binding import with_value
+from landfall.functions.dates import from_utc_wall_clock
 
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 SINK_ENCODING = {"timeZone": "UTC", "ignoreNullFields": "true"}
@@ -32,14 +33,9 @@ STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 _DATE = r"(?:\d{4}|[+-]\d{4,6})-\d\d-\d\d"
 _MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
-_SECOND = rf"{_MINUTE}:\d\d(?:\.\d+)?"
+_SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_SHORT_FORMS = {
-    rf"^({_DATE})\z": "$1T00:00:00",
-    rf"^({_MINUTE})({_OFFSET}?)\z": "$1:00$2",
-    rf"^({_SECOND})\z": "$1Z",
-}
-_VERBATIM_DEPTH = 16
+_UP_TO_BRACE = rf'\G(?:{STRING_TOKEN}|[^"{{}}]++)*+[{{}}]'
 
 
 def is_blank(text: Column) -> Column:
@@ -85,18 +81,26 @@ def parse_objects(text: Column, element: DataType) -> Column:
 def element_texts(array_text: Column) -> Column:
     """The text of each object in a well-formed array of objects.
 
-    Elements are cut out as they stand, so numbers keep every digit. Only an array nested too
-    deeply for the pattern is parsed and rendered again.
+    Elements are cut out as they stand, at any depth of nesting, so numbers keep every digit. The
+    text is split after each brace outside strings, and an element ends where half of the braces so
+    far are closing ones.
     """
-    pattern = "(?!)"
-    for _ in range(_VERBATIM_DEPTH):
-        pattern = rf'\{{(?:{STRING_TOKEN}|[^"{{}}]++|{pattern})*+\}}'
-    verbatim = F.regexp_extract_all(array_text, F.lit(rf"\G[\s\[,]*+({pattern})"), 1)
-    count, rendered = F.json_array_length(array_text), F.from_json(array_text, "array<string>")
-    return with_value(verbatim, lambda cut: F.when(F.size(cut) == count, cut).otherwise(rendered))
 
+    def elements(parts: Column) -> Column:
+        numbers = F.transform(parts, lambda part, index: F.when(part.endswith("}"), index + 1))
+        ends = F.filter(F.array_compact(numbers), lambda braces, closed: braces == 2 * (closed + 1))
+
+        def element(ends: Column, index: Column) -> Column:
+            start = F.coalesce(F.get(ends, index - 1), F.lit(0))
+            text = F.array_join(F.slice(parts, start + 1, ends[index] - start), "")
+            return F.ltrim(text, F.lit("[, \t\r\n"))
+
+        return with_value(ends, lambda ends: F.transform(ends, lambda _, at: element(ends, at)))
 
-def convert(raw: Column, declared: DataType) -> Column:
+    return with_value(F.regexp_extract_all(array_text, F.lit(_UP_TO_BRACE), 0), elements)
+
+
+def convert(raw: Column, declared: DataType, lenient_times: bool = False) -> Column:
     """A raw value as its declared type; null if it is a value of another kind."""
     if _is_text(declared):
         return raw.cast("string")
@@ -106,9 +110,10 @@ def convert(raw: Column, declared: DataType) -> Column:
         is_number = F.schema_of_variant(raw).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
         return F.when(is_number, raw.try_cast(declared))
     if isinstance(declared, TimestampType):
-        return instant(raw)
+        return F.coalesce(instant(raw), _loose_instant(raw)) if lenient_times else instant(raw)
     if isinstance(declared, StructType):
-        return F.struct(*(_convert_member(raw, field) for field in declared))
+        members = (_convert_member(raw, field) for field in declared)
+        return F.when(is_present(raw), F.struct(*members))
     return raw.try_cast(declared)
 
 
@@ -124,12 +129,18 @@ def integer_literal(raw: Column) -> Column:
 
 def instant(raw: Column) -> Column:
     """A variant as a timestamp: ISO-8601 text (UTC without an offset), a date, or epoch seconds."""
-    text = completed = raw.cast("string")
-    for short_form, full_form in _SHORT_FORMS.items():
-        completed = F.regexp_replace(completed, short_form, full_form)
-    from_seconds = F.timestamp_micros(F.try_multiply(integer_literal(raw), F.lit(10**6)))
-    # The commonest form comes first, so most rows skip the others.
-    return F.coalesce(_full_instant(text), from_seconds, _full_instant(completed))
+    text = raw.cast("string")
+    with_seconds = F.regexp_replace(text, f"^{_MINUTE}", "$0:00")
+    # The commonest form comes first, so most rows take one test and one parse.
+    return (
+        F.when(text.rlike(rf"^{_MINUTE}{_SECONDS}{_OFFSET}\z"), text.try_cast("timestamp"))
+        .when(
+            text.rlike(rf"^(?:{_MINUTE}(?:{_SECONDS})?|{_DATE})\z"),
+            from_utc_wall_clock(text.try_cast("timestamp_ntz")),
+        )
+        .when(text.rlike(rf"^{_MINUTE}{_OFFSET}\z"), with_seconds.try_cast("timestamp"))
+        .otherwise(F.timestamp_micros(F.try_multiply(integer_literal(raw), F.lit(10**6))))
+    )
 
 
 def encode(*fields: str) -> Column:
@@ -137,8 +148,9 @@ def encode(*fields: str) -> Column:
     return F.to_json(F.struct(*fields), SINK_ENCODING)
 
 
-def _full_instant(text: Column) -> Column:
-    return F.try_to_timestamp(F.regexp_extract(text, rf"^{_SECOND}{_OFFSET}\z", 0))
+def _loose_instant(raw: Column) -> Column:
+    wrapped = F.to_json(F.struct(raw.alias("at")))
+    return F.from_json(wrapped, "at timestamp", {"timeZone": "UTC"})["at"]
 
 
 def _convert_member(raw: Column, field: StructField) -> Column:

@@ -16,6 +16,11 @@ def as_folder(uri: Column) -> Column:
     return F.when(uri.endswith("/"), uri).when(uri != "", F.concat(uri, F.lit("/")))
 
 
+def unescaped(path: Column) -> Column:
+    """A path from Spark's ``_metadata`` column as it is spelled in the store."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def file_name(path: Column) -> Column:
     """The text after the last ``/``; empty for a folder marker."""
     return F.substring_index(path, "/", -1)

@@ -34,9 +34,11 @@ def raw_records(
     )
 
 
-def typed_fields(raw: Column, schema: StructType = RECORD_SCHEMA) -> list[Column]:
+def typed_fields(
+    raw: Column, schema: StructType = RECORD_SCHEMA, lenient_times: bool = False
+) -> list[Column]:
     """The declared fields of a raw record."""
-    return [json_text.convert(raw[f.name], f.dataType).alias(f.name) for f in schema]
+    return [json_text.convert(raw[f.name], f.dataType, lenient_times).alias(f.name) for f in schema]
 
 
 def decode_lines(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:

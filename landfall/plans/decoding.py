@@ -11,7 +11,7 @@ from landfall.schema import DATE_COLUMNS, RECORD_COLUMNS
 from landfall.sinks.array_split import PIECE_RECORDS, describe_pieces, split_arrays
 from landfall.sinks.quarantine import route_records
 from landfall.sinks.repair import repair_timestamps
-from landfall.sources.inference import filled_fields, read_inferred_stream
+from landfall.sources.inference import describe_fields, filled_fields, read_inferred_stream
 from landfall.sources.json_files import read_json
 from landfall.sources.landing import land_lines
 from landfall.sources.tables import load_table
@@ -108,10 +108,10 @@ def json_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed lines with an inferred schema; give each field's type and filled count."""
     source, work = scratch_folder(spark, "source"), scratch_folder(spark, "job")
     land_lines(load_table(spark, data_dir, "landed_lines"), source)
-    profile = filled_fields(read_inferred_stream(spark, source))
-    job = live_table(profile, ["field"], f"{work}/output", f"{work}/checkpoint")
+    records = read_inferred_stream(spark, source)
+    job = live_table(filled_fields(records), ["field"], f"{work}/output", f"{work}/checkpoint")
     job.drain()
-    return job.read()
+    return describe_fields(records.schema["record"].dataType, job.read())
 
 
 JSON_INFERRED_SCAN_SQL = f"""

@@ -1,13 +1,19 @@
 """Checking each deployment's settings and folders, and planning the batches of its backlog."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans import shared_sql as sql
+from landfall.reports import delivery
 from landfall.reports import deployments as reports
 from landfall.reports.store import folder_sizes, stored_files
 from landfall.sources.listing import number_files, with_size_units
 from landfall.sources.tables import load_table, load_tables
 
+RETENTION_CUTOFF = datetime(2026, 1, 12, tzinfo=UTC)
+
+_DELIVERY_TABLES = ("deployments", "store_objects", "sink_commits", "checkpoint_files")
 _FILE_CAP_SQL = """CASE WHEN max_files IS NULL THEN 20000
     ELSE nullif(try_cast(regexp_extract(max_files, '^ *([0-9]+) *$', 1) AS INTEGER), 0) END"""
 
@@ -171,5 +177,59 @@ FROM walk
 """
 
 
+def source_file_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source file has come on its way through a checkpoint into a sink."""
+    return delivery.file_delivery(*load_tables(spark, data_dir, *_DELIVERY_TABLES))
+
+
+_CHECKPOINT_ENTRIES_SQL = r"""
+entries AS (
+    SELECT path, regexp_replace(path, '[a-z]+/\d+$', '') AS state, split_part(path, '/', -2) AS log,
+        split_part(path, '/', -1)::BIGINT AS n
+    FROM store_objects WHERE regexp_matches(path, '/(offsets|commits)/\d{1,18}$')),
+done AS (SELECT state, max(n) AS last_done FROM entries WHERE log = 'commits' GROUP BY state)"""
+
+SOURCE_FILE_DELIVERY_SQL = f"""
+WITH {sql.SOURCE_FILES}, {_CHECKPOINT_ENTRIES_SQL}
+SELECT deployment_id, f.path, t.batch_id, t.taken_at::TIMESTAMP AS taken_at, CASE
+        WHEN t.batch_id IS NULL THEN 'unread'
+        WHEN NOT coalesce(max(last_done) >= t.batch_id, false) THEN 'unfinished'
+        WHEN count(c.path) = 0 THEN 'no_output'
+        WHEN bool_or(o.size_bytes IS DISTINCT FROM c.size_bytes) THEN 'damaged'
+        WHEN max(f.modified_at) > t.taken_at THEN 'overwritten' ELSE 'delivered' END AS status
+FROM source_files f
+LEFT JOIN checkpoint_files t
+    ON t.path = f.path AND {sql.folder("t.checkpoint_uri")} = {sql.folder("f.checkpoint_uri")}
+LEFT JOIN done ON state = {sql.folder("f.checkpoint_uri")}
+LEFT JOIN sink_commits c ON c.batch_id = t.batch_id AND c.committed_at >= t.taken_at
+    AND {sql.folder("c.sink_uri")} = {sql.folder("f.dest_uri")}
+LEFT JOIN store_objects o ON o.path = c.path
+GROUP BY deployment_id, f.path, t.batch_id, t.taken_at
+"""
+
+
+def retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old source files, stray output and checkpoint entries that can safely expire."""
+    return delivery.expirable(*load_tables(spark, data_dir, *_DELIVERY_TABLES), RETENTION_CUTOFF)
+
+
+RETENTION_PLAN_SQL = f"""
+WITH {_CHECKPOINT_ENTRIES_SQL}
+SELECT path, CASE
+        WHEN path IN (
+            SELECT path FROM ({SOURCE_FILE_DELIVERY_SQL})
+            GROUP BY path HAVING bool_and(status = 'delivered')) THEN 'source'
+        WHEN {sql.IS_DATA_FILE} AND EXISTS (
+            FROM sink_commits c WHERE c.committed_at > o.modified_at AND c.sink_uri =
+                regexp_replace(o.path, 'year=[^/]+/month=[^/]+/day=[^/]+/[^/]+$', '')) THEN 'stray'
+        WHEN path IN (
+            SELECT path FROM entries JOIN done USING (state)
+            WHERE n <= last_done - {delivery.KEPT_BATCHES}) THEN 'checkpoint' END AS kind,
+    size_bytes, modified_at::TIMESTAMP AS modified_at
+FROM store_objects o ANTI JOIN sink_commits USING (path)
+WHERE kind IS NOT NULL AND o.modified_at < '{RETENTION_CUTOFF}'
+"""
+
+
 def _deployments_and_objects(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return load_tables(spark, data_dir, "deployments", "store_objects")

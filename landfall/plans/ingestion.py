@@ -226,7 +226,9 @@ FROM records
 def ingest_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest a feed with its own schema and time column, and total what landed on each day."""
     events = load_table(spark, data_dir, "events")
-    settings = scratch_settings(spark, schema=events.schema, time_column="ts")
+    settings = scratch_settings(
+        spark, schema=events.schema, time_column="ts", cluster_by_date=True
+    )
     land_records(events, settings.source)
     ingest_available(spark, settings)
     value = F.col("value")
@@ -257,7 +259,9 @@ def _ingest_feed(spark: SparkSession, data_dir: str) -> str:
 
 def _ingest_while_landing(feed: DataFrame, waves: list[DataFrame]) -> DataFrame:
     spark = feed.sparkSession
-    settings = scratch_settings(spark, schema=feed.schema, interval=REPLAY_INTERVAL)
+    settings = scratch_settings(
+        spark, schema=feed.schema, interval=REPLAY_INTERVAL, cluster_by_date=True
+    )
     with running_ingest(spark, settings) as query:
         for wave in waves:
             land_records(wave, settings.source)

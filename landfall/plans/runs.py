@@ -25,7 +25,8 @@ SELECT attempt_id, event_no, n::INTEGER AS source_no, body ->> '$.runId' AS run_
     {sql.number_at("body", "inputRowsPerSecond")} AS input_rate,
     {sql.number_at("body", "processedRowsPerSecond")} AS process_rate,
     body ->> '$.sink.description' AS sink, sources[n] ->> '$.description' AS source,
-    sources[n] ->> '$.startOffset' AS start_offset, sources[n] ->> '$.endOffset' AS end_offset,
+    nullif((sources[n] -> '$.startOffset')::VARCHAR, 'null') AS start_offset,
+    nullif((sources[n] -> '$.endOffset')::VARCHAR, 'null') AS end_offset,
     {sql.integer_at("sources[n]", "numInputRows")} AS input_rows,
     {sql.number_at("sources[n]", "inputRowsPerSecond")} AS source_input_rate
 FROM per_source

@@ -1,6 +1,5 @@
 """Reading, auditing and maintaining the tables that ingest jobs have written."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +7,19 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import date_parts, partition_date
 from landfall.plans import shared_sql as sql
-from landfall.plans.ingestion import CUTOVER
+from landfall.plans.ingestion import CUTOVER, scratch_settings
 from landfall.reports import sink as reports
 from landfall.reports.store import small_files
 from landfall.schema import RECORD_COLUMNS
-from landfall.sinks.backfill import backfill, create_table
+from landfall.sinks.backfill import backfill
 from landfall.sinks.compaction import compact
 from landfall.sinks.latest import LatestRecords
+from landfall.sinks.partitioned import append_partitioned, read_sink
+from landfall.sources.landing import land_records
 from landfall.sources.tables import load_table, load_tables
-from landfall.storage.scratch import materialize, scratch_folder
+from landfall.storage.scratch import scratch_folder
+from landfall.streaming.healing import replay_lost_records, replay_outcome
+from landfall.streaming.ingest import ingest_available
 
 READ_DAYS = (date(2025, 12, 3), date(2025, 12, 9))
 BACKFILL_DAYS = (date(2025, 12, 8), date(2025, 12, 21))
@@ -99,6 +102,26 @@ FROM sides GROUP BY 1, 2, 3, 4 HAVING source_copies <> sink_copies
 """
 
 
+def lost_record_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the sink, have its ingest job append the copies that it lost, and count them."""
+    feed = load_table(spark, data_dir, "feed_records")
+    sent, written = reports.reconciliation_sides(feed, *_lines_and_commits(spark, data_dir))
+    settings = scratch_settings(spark, cluster_by_date=True)
+    land_records(written, settings.source)
+    ingest_available(spark, settings)
+    lost = replay_lost_records(sent, settings, name="reconciliation")
+    ingest_available(spark, settings)
+    return replay_outcome(lost, read_sink(spark, settings.destination))
+
+
+LOST_RECORD_REPLAY_SQL = f"""
+SELECT id, name, value, timestamp, source_copies, sink_copies AS copies_before,
+    source_copies - sink_copies AS replayed, source_copies AS copies_after,
+    {sql.in_calendar("timestamp")}::DATE AS event_date
+FROM ({SOURCE_SINK_RECONCILIATION_SQL}) WHERE problem = 'lost'
+"""
+
+
 def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions across the fleet that frequent triggers have broken into too many files."""
     return small_files(load_table(spark, data_dir, "store_objects"))
@@ -133,18 +156,15 @@ def batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the committed sink into a table, rebuild two weeks of it from the feed, and total it."""
     committed = reports.committed_records(*_lines_and_commits(spark, data_dir))
     starting = committed.drop("path", "line_no").withColumns(date_parts(partition_date()))
-    table = f"landfall_backfill_{uuid.uuid4().hex}"
-    create_table(starting, table, f"{scratch_folder(spark, 'backfill')}/table")
-    try:
-        feed = load_table(spark, data_dir, "feed_records").select(*RECORD_COLUMNS)
-        backfill(feed, table, *BACKFILL_DAYS)
-        totals = materialize(
-            spark.table(table)
-            .groupBy(partition_date().alias("event_date"))
-            .agg(F.count("*").alias("records"), F.sum("value").alias("value_sum"))
-        )
-    finally:
-        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+    root = scratch_folder(spark, "backfill")
+    append_partitioned(starting, root)
+    feed = load_table(spark, data_dir, "feed_records").select(*RECORD_COLUMNS)
+    backfill(feed, root, *BACKFILL_DAYS)
+    totals = (
+        read_sink(spark, root)
+        .groupBy(partition_date().alias("event_date"))
+        .agg(F.count("*").alias("records"), F.sum("value").alias("value_sum"))
+    )
     rebuilt = F.coalesce(F.col("event_date").between(*BACKFILL_DAYS), F.lit(False))
     return totals.withColumn("rebuilt", rebuilt)
 

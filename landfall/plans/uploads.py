@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.plans import shared_sql as sql
+from landfall.plans.ingestion import scratch_settings
 from landfall.reports import uploads as reports
 from landfall.schema import RECORD_COLUMNS
 from landfall.sources import listing
@@ -14,6 +15,7 @@ from landfall.sources.landing import land_uploads, land_with_stamps, latest_per_
 from landfall.sources.synthetic import land_workload
 from landfall.sources.tables import load_table, load_tables
 from landfall.storage.scratch import scratch_folder
+from landfall.streaming.lineage import confirmed_upload
 
 WORKLOAD_COPIES = 20
 
@@ -64,6 +66,30 @@ FROM latest JOIN contents USING (upload_id)
 """
 
 
+def upload_and_confirm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload every file of the restored folder, ingest the copies, and confirm what arrived."""
+    uploads, lines = _uploads_and_lines(spark, data_dir)
+    origin = scratch_folder(spark, "origin")
+    land_uploads(latest_per_path(uploads), lines, origin)
+    return confirmed_upload(spark, origin, scratch_settings(spark, cluster_by_date=True))
+
+
+# Everything but ``stored_name``, which holds the time of the upload.
+CONFIRMED_UPLOADS_SQL = f"""
+WITH {_CONTENTS_SQL}, {sql.RECORDS},
+latest AS (
+    SELECT path, last(upload_id ORDER BY landed_at, upload_id) AS upload_id
+    FROM uploads GROUP BY ALL),
+counts AS (
+    SELECT upload_id, count(*) AS n, count(day) AS dated, count(DISTINCT day) AS days
+    FROM (SELECT upload_id, {sql.in_calendar("timestamp")}::DATE AS day FROM records) GROUP BY ALL)
+SELECT path, strlen(content) AS size_bytes, sha256(content) AS content_sha256,
+    coalesce(n, 0) AS records, coalesce(n - dated, 0) AS undated,
+    coalesce(days, 0) AS dated_partitions
+FROM latest JOIN contents USING (upload_id) LEFT JOIN counts USING (upload_id)
+"""
+
+
 def synthetic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land a load test as large as the feed, as copies of array files, and count it back."""
     count = math.ceil(load_table(spark, data_dir, "feed_records").count() / WORKLOAD_COPIES)

@@ -62,7 +62,15 @@ def progress_table(events: DataFrame) -> DataFrame:
         F.col("sink.description").alias("sink"),
         F.posexplode_outer(F.from_json("sources", "array<string>")).alias("index", "source"),
     )
-    return decode_object(per_source, "source", _SOURCE).select(
+    offsets = F.from_json("source", "startOffset variant, endOffset variant")
+
+    def offset_json(name: str) -> Column:
+        """A text field loses the quotes of a string, which the variant still has."""
+        offset = F.col("offsets")[name]
+        is_string = F.schema_of_variant(offset) == "STRING"
+        return F.when(is_string, F.to_json(offset)).otherwise(F.col(name))
+
+    return decode_object(per_source.withColumn("offsets", offsets), "source", _SOURCE).select(
         "attempt_id",
         "event_no",
         F.zeroifnull(F.col("index") + 1).alias("source_no"),
@@ -72,8 +80,8 @@ def progress_table(events: DataFrame) -> DataFrame:
         "process_rate",
         "sink",
         F.col("description").alias("source"),
-        F.col("startOffset").alias("start_offset"),
-        F.col("endOffset").alias("end_offset"),
+        offset_json("startOffset").alias("start_offset"),
+        offset_json("endOffset").alias("end_offset"),
         F.col("numInputRows").alias("input_rows"),
         F.col("inputRowsPerSecond").alias("source_input_rate"),
     )

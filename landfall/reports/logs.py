@@ -3,6 +3,8 @@
 A log collector may deliver a line twice; every report counts it once.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from landfall.functions.labels import first_label
 from landfall.functions.log_lines import field_value, field_values
 from landfall.functions.numbers import is_digits, parse_digits, parse_quantity
 from landfall.operators.ordered import previous, running_by_sequence
+from landfall.reports.attempts import signature_matches
 
 _EXCEPTION_CLASS = r"(?<![\w$.])([\w$.]++)(?<=Error|Exception):"
 
@@ -110,6 +113,43 @@ def logged_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
+def launch_diagnosis(lines: DataFrame) -> DataFrame:
+    """What each attempt read, how it ended and why, from nothing but its own log.
+
+    ``sources_without_rate`` and ``listing_flagged`` tell whether that log is complete.
+    """
+    pieces = F.col("pieces")
+
+    def last(tag: str, key: str) -> Column:
+        return F.max_by(F.col("fields")[key], F.when(F.col("event") == tag, F.col("line_no")))
+
+    def per_attempt(rows: DataFrame, **figures: Column) -> DataFrame:
+        return rows.groupBy("attempt_id").agg(*(c.alias(name) for name, c in figures.items()))
+
+    signatures = {name: F.bool_or(c) for name, c in signature_matches(F.col("line")).items()}
+    # A source's own rate comes after its description and before the next one.
+    keys = F.filter(pieces, lambda piece: piece.rlike("^(?:desc|input_rate)="))
+    order = F.array_join(F.transform(keys, lambda piece: F.left(piece, F.lit(1))), "")
+    unrated = F.regexp_count(order, F.lit("d(?!i)"))
+    figures = [
+        per_attempt(logged_progress(lines), input_rows=F.sum("input_rows")),
+        per_attempt(_tagged(lines, "QUERY_PROGRESS").distinct(), sources_without_rate=F.sum(unrated)),
+        per_attempt(logged_inventory(lines), listing_flagged=F.bool_or(F.col("status") != "ok")),
+        per_attempt(
+            log_events(lines),
+            end_status=last("QUERY_TERMINATED", "status"),
+            exception=last("QUERY_TERMINATED", "exception"),
+            query_error=last("STREAMING_QUERY_FAILED", "error"),
+            app_error=last("APP_ERROR", "error"),
+        ),
+        per_attempt(lines, failure_class=first_label(signatures)),
+    ]
+    joined = reduce(lambda left, right: left.join(right, "attempt_id", "full"), figures)
+    has_error = F.coalesce("exception", "query_error", "app_error").isNotNull()
+    ended = joined.withColumn("end_status", F.coalesce("end_status", F.when(has_error, "failed")))
+    return ended.fillna({"input_rows": 0, "sources_without_rate": 0, "listing_flagged": False})
+
+
 def memory_lines(lines: DataFrame) -> DataFrame:
     """The periodic memory lines with their figures, null where unreadable. Repeats stay."""
     return _tagged(lines, "MEMORY_USAGE").select(

@@ -18,6 +18,8 @@ from landfall.operators.joins import lookup
 from landfall.schema import DATE_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA, with_audit_fields
 from landfall.storage.scratch import materialize
 
+_SINK_FIELDS = with_audit_fields(RECORD_SCHEMA)
+
 
 def committed_records(
     lines: DataFrame, commits: DataFrame, days: tuple[date, date] | None = None
@@ -31,10 +33,14 @@ def committed_records(
         in_range = paths.folder_date(F.col("path")).between(*days)
         lines, commits = lines.where(in_range), commits.where(in_range)
     files = _with_partition(commits.select("path").distinct())
-    schema = with_audit_fields(RECORD_SCHEMA)
-    decoded = decode_object(lookup(lines, files, ["path"]), "line", schema)
+    decoded = decode_sink_lines(lookup(lines, files, ["path"]))
+    return decoded.select("path", "line_no", *_SINK_FIELDS.names, *DATE_COLUMNS)
+
+
+def decode_sink_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by the six fields of a sink record. Times outside the calendar are null."""
     times = {c: F.when(in_calendar(F.col(c)), F.col(c)) for c in ("timestamp", "processed_at")}
-    return decoded.withColumns(times).select("path", "line_no", *schema.names, *DATE_COLUMNS)
+    return decode_object(lines, "line", _SINK_FIELDS).withColumns(times).drop("is_object")
 
 
 def partition_summary(lines: DataFrame, commits: DataFrame) -> DataFrame:
@@ -85,21 +91,32 @@ def partition_gaps(commits: DataFrame) -> DataFrame:
 def reconcile(feed: DataFrame, lines: DataFrame, commits: DataFrame) -> DataFrame:
     """The records that the sink holds less or more often than the source sent them.
 
-    The source counts up to the sink's last processing time, and times compare at the sink's
-    precision of milliseconds.
+    The source counts up to the sink's last processing time.
     """
-    in_millis = {"timestamp": floor_to_millis(F.col("timestamp"))}
-    written = materialize(
-        committed_records(lines, commits).select(*RECORD_COLUMNS, "processed_at")
-    )
+    return unequal_copies(*reconciliation_sides(feed, lines, commits))
+
+
+def reconciliation_sides(
+    feed: DataFrame, lines: DataFrame, commits: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The records sent until the sink's last processing time, and those that the sink holds."""
+    written = materialize(committed_records(lines, commits).select(*RECORD_COLUMNS, "processed_at"))
     horizon = written.agg(F.max("processed_at")).scalar()
     sent = feed.where(F.coalesce(F.col("landed_at") <= horizon, F.lit(True)))
+    return sent.select(*RECORD_COLUMNS), written.select(*RECORD_COLUMNS)
+
+
+def unequal_copies(sent: DataFrame, written: DataFrame) -> DataFrame:
+    """The distinct records that were ``written`` less or more often than they were ``sent``.
+
+    Times compare at the sink's precision of milliseconds.
+    """
     both = sent.select(*RECORD_COLUMNS, F.lit(False).alias("in_sink")).unionByName(
         written.select(*RECORD_COLUMNS, F.lit(True).alias("in_sink"))
     )
     source_copies, sink_copies = F.col("source_copies"), F.col("sink_copies")
     return (
-        both.withColumns(in_millis)
+        both.withColumn("timestamp", floor_to_millis(F.col("timestamp")))
         .groupBy(*RECORD_COLUMNS)
         .agg(
             F.count_if(~F.col("in_sink")).alias("source_copies"),

@@ -1,14 +1,22 @@
 """The service's own log lines, in the form that :mod:`landfall.reports.logs` analyses."""
 
 import logging
+import re
 import sys
 import time
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+
+from pyspark.sql import SparkSession
+
+from landfall.storage.hadoop import TextWriter
 
 # Header of a log line. The message after it is ``TAG | key=value | key=value``.
 LINE_FORMAT = "%(asctime)s - %(name)s - %(filename)s - %(levelname)s - %(message)s"
 TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
+_CREDENTIALS_IN_URI = re.compile(r"(?<=://)[^\s/:@]+:[^\s/@]+@")
+
 _logger = logging.getLogger("landfall")
 
 
@@ -17,22 +25,59 @@ def log_event(
 ) -> None:
     """Log one line with ``fields`` and then ``groups``, whose keys may repeat.
 
-    An error is followed by the traceback being handled, if any.
+    A value shows its first line. An error is followed by the traceback being handled, if any.
     """
-    pieces = (f"{key}={value}" for group in (fields, *groups) for key, value in group.items())
+    pieces = (
+        f"{key}={_first_line(value)}" for group in (fields, *groups) for key, value in group.items()
+    )
     message = " | ".join([tag, *pieces])
     failure = sys.exc_info()[1] if level >= logging.ERROR else None
     _logger.log(level, message, exc_info=failure, stacklevel=2)
 
 
+@contextmanager
+def logging_failure() -> Iterator[None]:
+    """Log the error that ends the block, with its text and traceback, and raise it again."""
+    try:
+        yield
+    except Exception as failure:
+        error = f"{type(failure).__name__}: {_first_line(failure)}"
+        log_event("APP_ERROR", level=logging.ERROR, error=error)
+        raise
+
+
 def configure_logging(log_file: str | None = None) -> None:
     """Send the service's lines, with UTC times, to standard output and optionally to a file."""
-    formatter = logging.Formatter(LINE_FORMAT, TIME_FORMAT)
-    formatter.converter = time.gmtime
     handlers: list[logging.Handler] = [logging.StreamHandler(sys.stdout)]
     if log_file:
         handlers.append(logging.FileHandler(log_file, encoding="utf-8"))
     for handler in handlers:
-        handler.setFormatter(formatter)
+        handler.setFormatter(_Formatter(LINE_FORMAT, TIME_FORMAT))
     _logger.handlers = handlers
     _logger.setLevel(logging.INFO)
+
+
+@contextmanager
+def logging_to(spark: SparkSession, uri: str) -> Iterator[None]:
+    """Within the block, also write the service's lines to a new file that Spark can read back."""
+    with closing(TextWriter(spark, uri)) as writer:
+        handler, level = logging.StreamHandler(writer), _logger.level
+        handler.setFormatter(_Formatter(LINE_FORMAT, TIME_FORMAT))
+        _logger.addHandler(handler)
+        _logger.setLevel(logging.INFO)
+        try:
+            yield
+        finally:
+            _logger.removeHandler(handler)
+            _logger.setLevel(level)
+
+
+class _Formatter(logging.Formatter):
+    converter = time.gmtime
+
+    def format(self, record: logging.LogRecord) -> str:
+        return _CREDENTIALS_IN_URI.sub("***@", super().format(record))
+
+
+def _first_line(value: object) -> str:
+    return str(value).strip().partition("\n")[0]

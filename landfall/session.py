@@ -18,8 +18,6 @@ STREAM_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # A hot key in a batch's joins is split even at the price of one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # An object in a string field is kept as compact JSON.
-    "spark.sql.json.enableExactStringParsing": "false",
 }
 
 

@@ -92,9 +92,10 @@ class IngestSettings:
         schema: The declared fields of a record.
         time_column: The field whose date decides a record's partition.
         zone: The time zone of the partition dates.
-        recursive: Whether files in subfolders of the source are read too.
+        recursive: Whether files in subfolders of the source are read too. It cannot be turned on
+            for a checkpoint that has run without it.
         lenient_times: Accept every time that Spark's own parser does, not only ISO-8601 and epoch
-            seconds. It is also faster.
+            seconds.
         sink_format: The file format of the table, such as ``json`` or ``parquet``.
         cluster_by_date: Shuffle each batch by date before writing. It costs a shuffle and saves
             many small files when a batch spans many dates.

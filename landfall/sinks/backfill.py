@@ -1,59 +1,23 @@
-"""Rebuilding a range of dates in a catalog table of date-partitioned JSON.
+"""Rebuilding a range of dates of a date-partitioned JSON table."""
 
-The new partitions are written beside the old ones and the catalog is then pointed at them. Unlike
-an overwrite in place, readers never meet a half-written date, a date without new rows is emptied
-too, and the old files remain for going back. Read the table by its name: its root folder still
-shows the old files.
-"""
-
-import uuid
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.json_text import SINK_ENCODING
 from landfall.operators.enrich import enrich
-from landfall.schema import DATE_COLUMNS
-from landfall.sinks.partitioned import append_partitioned, cluster_by_date
-from landfall.storage import hadoop
-
+from landfall.sinks.partitioned import replace_dates
 
-def create_table(records: DataFrame, table: str, root: str) -> None:
-    """Write enriched ``records`` under ``root`` and register them as the external ``table``."""
-    writer = cluster_by_date(records).write.format("json").options(path=root, **SINK_ENCODING)
-    writer.partitionBy(*DATE_COLUMNS).saveAsTable(table)
 
-
-def backfill(records: DataFrame, table: str, first_day: date, last_day: date) -> None:
+def backfill(records: DataFrame, root: str, first_day: date, last_day: date) -> None:
     """Make the partitions from ``first_day`` to ``last_day`` hold exactly those ``records``.
 
-    The records get the same audit and date columns as in the stream. Other partitions and their
-    files are not touched, and a second run gives the same table.
+    The records get the same audit and date columns as in the stream. All dates of the range change
+    at once, and one without records becomes empty. Other partitions are not touched, a second run
+    gives the same table, and a stream can go on appending to it.
     """
-    spark = records.sparkSession
-    days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
-    if not days:
+    if last_day < first_day:
         raise ValueError("the range ends before it starts")
-    start, end = (datetime.combine(day, time(), UTC) for day in (days[0], days[-1] + timedelta(1)))
+    start, end = (datetime.combine(day, time(), UTC) for day in (first_day, last_day + timedelta(1)))
     in_range = records.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-    staged = f"{_location(spark, table)}/_backfills/{uuid.uuid4().hex}"
-    append_partitioned(enrich(in_range), staged)
-    for day in days:
-        _point_partition(spark, table, day, staged)
-
-
-def _point_partition(spark: SparkSession, table: str, day: date, root: str) -> None:
-    """Make the table read ``day`` from that day's folder under ``root``, which may be empty."""
-    values = list(zip(DATE_COLUMNS, day.isoformat().split("-")))
-    partition = ", ".join(f"{column} = '{value}'" for column, value in values)
-    folder = "/".join([root, *(f"{column}={value}" for column, value in values)])
-    hadoop.make_folder(spark, folder)
-    for change in (f"ADD IF NOT EXISTS PARTITION ({partition})", f"PARTITION ({partition}) SET"):
-        statement = f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :folder"
-        spark.sql(statement, {"table": table, "folder": folder})
-
-
-def _location(spark: SparkSession, table: str) -> str:
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table})
-    return details.where(F.col("col_name") == "Location").first()["data_type"].rstrip("/")
+    replace_dates(enrich(in_range), root, first_day, last_day)

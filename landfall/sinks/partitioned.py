@@ -1,13 +1,17 @@
 """The date-partitioned JSON table that ingestion appends to."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from landfall.functions.dates import partition_date
 from landfall.functions.json_text import SINK_ENCODING
+from landfall.functions.paths import unescaped
 from landfall.schema import DATE_COLUMNS, RECORD_SCHEMA, with_audit_fields, with_date_fields
 from landfall.storage import hadoop
 
@@ -39,15 +43,62 @@ def append_partitioned(records: DataFrame, root: str) -> None:
     writer.partitionBy(*DATE_COLUMNS).json(root)
 
 
+def replace_dates(records: DataFrame, root: str, first_day: date, last_day: date) -> None:
+    """Make enriched ``records`` the whole content of a range of dates of a JSON table.
+
+    They go to a new folder under ``root``, whose name tells the readers here which rows it stands
+    in for: those of its dates that were processed no later than the newest there now. So rows that
+    a stream appends afterwards still show. The folder counts only once it is complete, and no old
+    file is changed.
+    """
+    spark = records.sparkSession
+    replaced = read_sink(spark, root).where(partition_date().between(first_day, last_day))
+    newest = replaced.agg(F.max(F.unix_micros("processed_at"))).first()[0] or 0
+    number = len(_replacements(spark, root))
+    name = f"{number:012d}_{first_day}_{last_day}_{newest}_{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/_replacements/{name}"
+    append_partitioned(records, folder)
+    hadoop.write_text(spark, f"{folder}/_COMPLETE", "")
+
+
 def read_sink(
     spark: SparkSession, root: str, schema: StructType = RECORD_SCHEMA, file_format: str = "json"
 ) -> DataFrame:
-    """Read back a table whose input had ``schema``.
+    """Read back a table whose input had ``schema``, with its replaced dates as they are now.
 
     Always read a stream's table at its root: only there does Spark follow the commit log and leave
     out the files of failed batches.
     """
-    return spark.read.schema(with_date_fields(with_audit_fields(schema))).load(root, file_format)
+    reader = spark.read.schema(with_date_fields(with_audit_fields(schema))).format(file_format)
+    return _current_rows(spark, root, reader.load, F.col("processed_at"))
+
+
+def committed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each current ``line`` of a JSON table, with its date texts and its file's path and size."""
+
+    def read(folder: str) -> DataFrame:
+        file = F.col("_metadata")
+        return read_lines(spark, folder).select(
+            "*", unescaped(file["file_path"]).alias("path"), file["file_size"].alias("size_bytes")
+        )
+
+    processed_at = F.from_json("line", "processed_at timestamp")["processed_at"]
+    return _current_rows(spark, root, read, processed_at)
+
+
+def committed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that a stream has committed at ``root``, shaped like ``sink_commits``.
+
+    Spark finds them in the sink's own log, and no content is read. ``batch_id`` is not known.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return files.select(
+        unescaped(F.col("_metadata.file_path")).alias("path"),
+        F.lit(f"{hadoop.qualify(spark, root)}/").alias("sink_uri"),
+        F.lit(None).cast("bigint").alias("batch_id"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_modification_time").alias("committed_at"),
+    )
 
 
 def read_lines(
@@ -63,11 +114,27 @@ def read_lines(
 
 
 def summarize_sink(spark: SparkSession, root: str) -> DataFrame:
-    """The committed files, bytes and rows of each date of a JSON table. No line is parsed."""
-    lines = read_lines(spark, root)
-    files = lines.groupBy(*DATE_COLUMNS, "_metadata.file_path", "_metadata.file_size").count()
+    """The committed files, bytes and rows of each date of a JSON table."""
+    files = committed_lines(spark, root).groupBy(*DATE_COLUMNS, "path", "size_bytes").count()
     return files.groupBy(*DATE_COLUMNS).agg(
         F.count("*").alias("files"),
-        F.sum("file_size").alias("size_bytes"),
+        F.sum("size_bytes").alias("size_bytes"),
         F.sum("count").alias("row_count"),
     )
+
+
+def _replacements(spark: SparkSession, root: str) -> list[str]:
+    markers = hadoop.glob(spark, f"{root}/_replacements/*/_COMPLETE")
+    return [marker.removesuffix("/_COMPLETE") for marker in markers]
+
+
+def _current_rows(
+    spark: SparkSession, root: str, read: Callable[[str], DataFrame], processed_at: Column
+) -> DataFrame:
+    rows = read(root)
+    for folder in _replacements(spark, root):
+        first_day, last_day, newest, _ = folder.split("_")[-4:]
+        in_range = partition_date().between(*map(date.fromisoformat, (first_day, last_day)))
+        came_later = F.unix_micros(processed_at) > int(newest)
+        rows = rows.where(~in_range.eqNullSafe(True) | came_later).unionByName(read(folder))
+    return rows

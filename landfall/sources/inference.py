@@ -5,53 +5,56 @@ empty objects, and ignores empty strings. This one is a single aggregation over
 object.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from landfall.functions import json_text
 from landfall.functions.labels import first_label
 from landfall.operators.decode import object_fields
 from landfall.settings import DEFAULT_FILE_CAP
-from landfall.sources.json_files import load_files
-
-MAX_FIELDS = 10_000
+from landfall.sources.json_files import load_lines
 
-# Spark's names for the type of a variant, where they differ from those of a schema.
-_SCHEMA_WORDS = {"OBJECT<": "STRUCT<", "VOID": "STRING"}
-_VARIANT_WORD = re.compile(r"`[^`]*`|OBJECT<|\bVOID\b(?!:)")
+# The type that each kind of field is read as. Nested values stay variants, so that the schema does
+# not grow with objects whose keys are data.
+_TYPES = {
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "struct": MapType(StringType(), VariantType()),
+    "array": ArrayType(VariantType()),
+    "string": StringType(),
+}
 
 
 def infer_schema(spark: SparkSession, folder: str) -> StructType:
     """The top-level keys of all objects in ``folder``, each with the type that fits its values.
 
     Integers give BIGINT and widen to DOUBLE. Mixed kinds and keys that are always null give STRING,
-    and times are not recognised. More than ``MAX_FIELDS`` keys are an error, since keys that carry
-    data cannot become columns.
+    and times are not recognised. Objects and arrays hold variants.
     """
-    fields = object_fields(load_files(spark.read.format("text"), folder).toDF("line"))
-    kind, content = F.col("json_type"), F.col("content")
-    given = F.nullif(kind, F.lit("null"))
-    is_nested = kind.isin("object", "array")
-    fits_bigint = json_text.integer_literal(content).isNotNull()
-    scalar_type = first_label(
-        {
-            "BIGINT": F.bool_and(F.when(given.isNotNull(), fits_bigint)),
-            "DOUBLE": F.bool_and(given.isin("integer", "float")),
-            "BOOLEAN": F.bool_and(given == "boolean"),
-        },
-        otherwise="STRING",
-    )
-    field_type = F.when(
-        F.bool_and(given == "object") | F.bool_and(given == "array"),
-        F.schema_of_variant_agg(F.when(is_nested, content)),
-    ).otherwise(scalar_type)
-    found = fields.groupBy("field").agg(field_type).orderBy("field").take(MAX_FIELDS + 1)
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"{folder} has more than {MAX_FIELDS} distinct keys")
-    return StructType([StructField(name, _parse_type(text)) for name, text in found])
+    given = F.nullif("json_type", F.lit("null"))
+    fits_bigint = json_text.integer_literal(F.col("content")).isNotNull()
+    kinds = {
+        "bigint": F.bool_and(F.when(given.isNotNull(), fits_bigint)),
+        "double": F.bool_and(given.isin("integer", "float")),
+        "boolean": F.bool_and(given == "boolean"),
+        "struct": F.bool_and(given == "object"),
+        "array": F.bool_and(given == "array"),
+    }
+    fields = object_fields(load_lines(spark.read, folder))
+    found = fields.groupBy("field").agg(first_label(kinds, otherwise="string")).collect()
+    return StructType([StructField(name, _TYPES[kind]) for name, kind in sorted(found)])
 
 
 def read_inferred_stream(
@@ -64,32 +67,22 @@ def read_inferred_stream(
     its field is null.
     """
     schema = infer_schema(spark, folder)
-    reader = spark.readStream.format("text").option("maxFilesPerTrigger", max_files)
-    lines = load_files(reader, folder).toDF("line")
+    lines = load_lines(spark.readStream.option("maxFilesPerTrigger", max_files), folder)
     is_well_formed = json_text.parse_objects(F.col("line"), StructType()).isNotNull()
     records = F.from_json("line", ArrayType(schema), json_text.STRICT_SYNTAX)
     return lines.where(is_well_formed).select(F.explode(records).alias("record"))
 
 
 def filled_fields(records: DataFrame) -> DataFrame:
-    """Each field of ``record`` with its kind of type and the number of records that fill it."""
-    schema = records.schema["record"].dataType
-    kinds = [field.dataType.simpleString().partition("<")[0] for field in schema]
-    # Fields are taken by position, as their names may differ only in case.
-    columns = records.select(F.inline(F.array("record"))).toDF(*map(str, range(len(schema))))
-    filled = F.array(*(F.col(name).isNotNull() for name in columns.columns)).cast("array<boolean>")
-    return (
-        columns.select(F.posexplode(filled).alias("position", "filled"))
-        .groupBy("position")
-        .agg(F.count_if("filled").alias("filled_records"))
-        .select(
-            F.lit(schema.names).cast("array<string>")[F.col("position")].alias("field"),
-            F.lit(kinds).cast("array<string>")[F.col("position")].alias("inferred_type"),
-            "filled_records",
-        )
-    )
-
-
-def _parse_type(variant_type: str) -> DataType:
-    ddl = _VARIANT_WORD.sub(lambda word: _SCHEMA_WORDS.get(word[0], word[0]), variant_type)
-    return DataType.fromDDL(ddl)
+    """Each ``field`` that some ``record`` fills, and the number of records that do."""
+    filled = F.json_object_keys(F.to_json("record", json_text.SINK_ENCODING))
+    fields = records.select(F.explode(filled).alias("field"))
+    return fields.groupBy("field").agg(F.count("*").alias("filled_records"))
+
+
+def describe_fields(schema: StructType, filled: DataFrame) -> DataFrame:
+    """Every field of an inferred schema with its kind and its count from :func:`filled_fields`."""
+    kinds = {data_type: kind for kind, data_type in _TYPES.items()}
+    rows = [(field.name, kinds[field.dataType]) for field in schema]
+    fields = filled.sparkSession.createDataFrame(rows, "field string, inferred_type string")
+    return fields.join(filled, "field", "left").fillna({"filled_records": 0})

@@ -1,29 +1,29 @@
 """Reading a folder of JSON files with a declared schema, once or as a stream.
 
-Spark's JSON source does the parsing, set up to follow the rules of
-:func:`landfall.operators.decode.decode_lines`: a line is an object or an array of objects, a bad
-field nulls only itself, and a malformed line is one all-null record. It is about twice as fast and
-more forgiving in two cases: it ignores text after a complete object or array, and it may count a
-syntax error inside a nested value as a bad field.
+Files are read as lines and decoded by :mod:`landfall.operators.decode`, so a file, a stream and a
+column of text all give the same records.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType, TimestampType, VariantType
+from pyspark.sql.types import StructType
 
-from landfall.functions import json_text
+from landfall.functions.paths import unescaped
+from landfall.operators.decode import raw_records, typed_fields
 from landfall.schema import RECORD_SCHEMA
 from landfall.settings import DEFAULT_FILE_CAP
 from landfall.storage import hadoop
 
+# By default a stream skips files a week older than the newest, and forgets paths after that time.
+_NO_EXPIRY = "365000d"
+
 
 def read_json(
     spark: SparkSession, folder: str, schema: StructType = RECORD_SCHEMA, *, recursive: bool = False
 ) -> DataFrame:
     """The records of the files now in ``folder``."""
-    # With a named encoding, Spark keeps an object in a string field as compact JSON.
-    return _read_records(spark.read.option("encoding", "UTF-8"), folder, schema, recursive)
+    return _records(load_lines(spark.read, folder, recursive), schema)
 
 
 def read_json_stream(
@@ -36,27 +36,29 @@ def read_json_stream(
     recursive: bool = False,
     lenient_times: bool = False,
 ) -> DataFrame:
-    """The records of each file that appears in ``folder``, read once per path.
+    """The records of each file that appears in ``folder``, read once per path whatever its age.
 
     A micro-batch takes at most ``max_files`` new files, or ``max_bytes`` if that is given. The
-    others wait for later batches. ``lenient_times`` leaves times to Spark's own parser, which is
-    faster but also takes ``"2025"`` for a date and ``"12:30"`` for a time today.
+    others wait for later batches. ``lenient_times`` also accepts what Spark's own time parser
+    does, which takes ``"2025"`` for a date and ``"12:30"`` for a time today.
     """
     cap = {"maxBytesPerTrigger": max_bytes} if max_bytes else {"maxFilesPerTrigger": max_files}
-    return _read_records(spark.readStream.options(**cap), folder, schema, recursive, lenient_times)
+    lines = load_lines(spark.readStream.options(**cap), folder, recursive)
+    return _records(lines, schema, lenient_times)
 
 
-def load_files(
+def load_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, recursive: bool = False
 ) -> DataFrame:
-    """Load the visible files directly in ``folder`` or, if ``recursive``, at any depth.
+    """Each ``line`` of the visible files directly in ``folder`` or, if ``recursive``, below it.
 
     Spark is always asked for a recursive lookup, and deeper files are then pruned unread. Its
     default lookup cannot be trusted with names that producers choose: one file such as
     ``report[1].json`` makes a stream read the rest of that batch twice, and one subfolder such as
     ``retry=1`` hides every file beside it.
     """
-    rows = reader.options(recursiveFileLookup=True, pathGlobFilter="[!_.]*").load(folder)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="[!_.]*", maxFileAge=_NO_EXPIRY)
+    rows = reader.schema("line string").text(folder, lineSep="\n")
     if recursive:
         return rows
     path = F.col("_metadata.file_path")
@@ -69,19 +71,9 @@ def load_files(
 
 
 def source_file_name() -> Column:
-    """The name, URL-encoded, of the file that a row was read from."""
-    return F.col("_metadata.file_name")
+    """The name of the file that a row was read from."""
+    return unescaped(F.col("_metadata.file_name"))
 
 
-def _read_records(
-    reader: DataFrameReader | DataStreamReader,
-    folder: str,
-    schema: StructType,
-    recursive: bool,
-    lenient_times: bool = False,
-) -> DataFrame:
-    times = [f.name for f in schema if isinstance(f.dataType, TimestampType) and not lenient_times]
-    raw = StructType([StructField(f.name, VariantType()) if f.name in times else f for f in schema])
-    reader = reader.format("json").schema(raw).options(timeZone="UTC", **json_text.STRICT_SYNTAX)
-    instants = {name: json_text.instant(F.col(f"`{name}`")) for name in times}
-    return load_files(reader, folder, recursive).withColumns(instants)
+def _records(lines: DataFrame, schema: StructType, lenient_times: bool = False) -> DataFrame:
+    return raw_records(lines, schema).select(typed_fields(F.col("raw"), schema, lenient_times))

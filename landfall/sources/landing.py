@@ -4,6 +4,8 @@ The job reads each path once, so everything here writes under fresh names unless
 Files become visible only when they are complete.
 """
 
+import time
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +13,15 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import MICROS_PER_SECOND, clock_text
 from landfall.functions.json_text import EXACT_ENCODING
+from landfall.functions.numbers import floor_div
 from landfall.functions.paths import file_name
 from landfall.operators.joins import lookup
+from landfall.operators.ordered import row_number, running
 from landfall.session import shuffle_partitions
+from landfall.sources.listing import list_files
 from landfall.storage import hadoop, task_files
-from landfall.storage.folders import map_in_folder
+from landfall.storage.folders import map_in_folder, task_folder
+from landfall.storage.scratch import materialize
 
 # A source folder gets data files only: no ``_SUCCESS`` and, on a local disk, no checksum files.
 DATA_FILES_ONLY = {
@@ -43,10 +49,7 @@ def write_named_files(parts: DataFrame, folder: str) -> int:
     """
     tasks = shuffle_partitions(parts.sparkSession)
     ordered = parts.repartition(tasks, "path").sortWithinPartitions("path", "part_no")
-    with hadoop.TemporaryFolder(parts.sparkSession, folder, ".staging") as staging:
-        task = partial(task_files.write_task, staging=staging.name)
-        written = map_in_folder(ordered.drop("part_no"), folder, task, task_files.WRITTEN_DDL)
-        return written.agg(F.sum("files")).first()[0] or 0
+    return _run_writers(ordered.drop("part_no"), folder, task_files.write_task)
 
 
 def line_content(line: Column) -> Column:
@@ -73,10 +76,13 @@ def latest_per_path(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy("path").agg(latest).select("path", "latest.*")
 
 
-def stamped_name(path: Column, at: Column) -> Column:
-    """``yyyyMMdd_HHmmss_<nine digits of fraction>_<file name>``, with the time in UTC."""
+def stamped_name(path: Column, at: Column, extra_nanos: Column | int = 0) -> Column:
+    """``yyyyMMdd_HHmmss_<nine digits of fraction>_<file name>``, with the time in UTC.
+
+    ``extra_nanos``, below 1,000, gives the digits that a timestamp cannot hold.
+    """
     second = F.translate(F.substring(clock_text(at), 1, 19), " -:", "_")
-    nanos = F.pmod(F.unix_micros(at), F.lit(MICROS_PER_SECOND)) * 1000
+    nanos = F.pmod(F.unix_micros(at), F.lit(MICROS_PER_SECOND)) * 1000 + extra_nanos
     return F.format_string("%s_%09d_%s", second, nanos, file_name(path))
 
 
@@ -91,14 +97,37 @@ def land_with_stamps(uploads: DataFrame, lines: DataFrame, folder: str) -> DataF
     return stored
 
 
-def upload_files(spark: SparkSession, origin: str, folder: str) -> int:
-    """Copy a file, or the visible non-empty files of a folder, under names stamped with now.
+def upload_files(spark: SparkSession, origin: str, folder: str) -> DataFrame:
+    """Copy a file, or every file under a folder, directly into ``folder``, stamped with now.
 
-    Each file is read whole, so it must be under 2 GiB. Returns the number of files.
+    Nested, hidden and empty files are included. Only paths are shuffled and the bytes are streamed,
+    so a file may have any size. Files of one name are stamped a nanosecond apart. Returns each
+    relative ``path`` with its ``stored_name``.
     """
-    files = spark.read.format("binaryFile").load(origin)
-    name = file_name(F.col("path"))
-    if not files.groupBy(name).count().where(F.col("count") > 1).isEmpty():
-        raise ValueError(f"{origin} holds several files with the same name")
-    stamped = stamped_name(F.col("path"), F.current_timestamp()).alias("path")
-    return write_named_files(files.select(stamped, F.lit(0).alias("part_no"), "content"), folder)
+    if hadoop.is_file(spark, origin):
+        origin, _, name = hadoop.qualify(spark, origin).rpartition("/")
+        files = spark.range(1).select(F.lit(name).alias("path"))
+    else:
+        files = list_files(spark, origin)
+    path = F.col("path")
+    numbered = running(files.withColumn("name", file_name(path)), ["name"], ["path"], n=row_number())
+    nanos = F.col("n") + time.time_ns()
+    stored_name = stamped_name(path, F.timestamp_micros(floor_div(nanos, 1000)), nanos % 1000)
+    copies = materialize(numbered.select(path, stored_name.alias("stored_name")))
+    copy_files(copies, f"{origin}/", folder)
+    return copies
+
+
+def copy_files(files: DataFrame, origin: str, folder: str) -> int:
+    """Copy each ``path`` under ``origin`` to its ``stored_name`` in ``folder``. Returns the count."""
+    spark = files.sparkSession
+    copy = partial(task_files.copy_task, origin=task_folder(spark, origin))
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "path")
+    return _run_writers(spread, folder, copy)
+
+
+def _run_writers(rows: DataFrame, folder: str, task: Callable) -> int:
+    with hadoop.TemporaryFolder(rows.sparkSession, folder, ".staging") as staging:
+        staged = partial(task, staging=staging.name)
+        written = map_in_folder(rows, folder, staged, task_files.WRITTEN_DDL)
+        return written.agg(F.sum("files")).first()[0] or 0

@@ -1,7 +1,7 @@
 """Listing a folder tree with Spark tasks, without reading any file."""
 
+import itertools
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +11,35 @@ from landfall.operators.ordered import row_number, running
 from landfall.run_log import log_event
 from landfall.storage import task_files
 from landfall.storage.folders import map_in_folder
-from landfall.storage.scratch import materialize
+from landfall.storage.scratch import scratch_folder
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, keep_in: str | None = None) -> DataFrame:
     """The relative ``path``, ``size_bytes`` and ``modified_at`` of every file under ``folder``.
 
-    Hidden and empty files are included. The tree is listed level by level, with the folders of one
-    level spread over the cluster. A folder that is missing or unreadable is logged and skipped.
+    Hidden and empty files are included. The tree is listed level by level. The folders of a level,
+    and then the files whose sizes must be looked up, are spread over the cluster. A folder that is
+    missing or unreadable is logged and skipped. The listing is stored in the new folder ``keep_in``,
+    where :func:`stored_listing` finds it again, or else in scratch space.
     """
-    kind = F.col("kind")
-    frontier, waiting = spark.range(1).select(F.lit("").alias("path")), 1
-    levels = []
-    while waiting:
-        spread = frontier.repartition(min(waiting, spark.sparkContext.defaultParallelism), "path")
-        children = map_in_folder(spread, folder, task_files.list_task, task_files.LISTING_DDL)
-        level = materialize(children)
-        levels.append(level.where(kind == "file").select("path", "size_bytes", "modified_at"))
-        frontier = level.where(kind == "folder").select("path")
-        waiting = _count_folders_and_log_errors(level, folder)
-    return reduce(DataFrame.unionByName, levels)
+    keep_in = keep_in or scratch_folder(spark, "listing")
+    tasks, schema = spark.sparkContext.defaultParallelism, task_files.LISTING_DDL
+    frontier = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    for depth in itertools.count():
+        names = map_in_folder(frontier, folder, task_files.list_task, schema)
+        level = map_in_folder(names.repartition(tasks, "path"), folder, task_files.size_task, schema)
+        level.write.parquet(f"{keep_in}/depth={depth}")
+        level = spark.read.schema(schema).parquet(f"{keep_in}/depth={depth}")
+        if not (waiting := _count_folders_and_log_errors(level, folder)):
+            break
+        frontier = level.where("kind = 'folder'").repartition(min(waiting, tasks), "path")
+    return stored_listing(spark, keep_in)
+
+
+def stored_listing(spark: SparkSession, kept_in: str) -> DataFrame:
+    """The files of a listing that :func:`list_files` has stored."""
+    entries = spark.read.schema(task_files.LISTING_DDL).parquet(kept_in)
+    return entries.where("kind = 'file'").select("path", "size_bytes", "modified_at")
 
 
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,9 +77,9 @@ def summarize_files(files: DataFrame) -> DataFrame:
 
 
 def log_totals(files: DataFrame) -> Row:
-    """Log the summary of a listing and return it."""
+    """Log the totals of a listing and return them. The files themselves stay in their table."""
     totals = summarize_files(files).first()
-    log_event("S3_LISTING_SUMMARY", **totals.asDict())
+    log_event("LISTING_TOTALS", **totals.asDict())
     return totals
 
 

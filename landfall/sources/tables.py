@@ -38,6 +38,8 @@ TABLE_SCHEMAS = {
     "listener_events": (
         "attempt_id bigint, event_no int, kind string, received_at timestamp, payload string"
     ),
+    # The source files that each checkpoint has assigned to a batch. Whole rows may repeat.
+    "checkpoint_files": "checkpoint_uri string, path string, batch_id bigint, taken_at timestamp",
 }
 
 

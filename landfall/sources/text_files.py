@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup
-from landfall.sources.json_files import load_files
+from landfall.sources.json_files import load_lines
 from landfall.storage.scratch import materialize
 
 
@@ -15,11 +15,11 @@ def read_numbered_lines(spark: SparkSession, folder: str, file_id: str) -> DataF
     A large file is read by many tasks; only the line counts of its splits are put in order.
     """
     lines = materialize(
-        load_files(spark.read.format("text"), folder, recursive=True).select(
+        load_lines(spark.read, folder, recursive=True).select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line"),
+            F.rtrim("line", F.lit("\r")).alias("line"),
         )
     )
     splits = lines.groupBy("path", "split").agg(F.count("*").alias("n"), F.max("row").alias("last"))

@@ -15,6 +15,7 @@ _S3_OPTIONS = {
     "access_key": "fs.s3a.access.key",
     "secret_key": "fs.s3a.secret.key",
     "session_token": "fs.s3a.session.token",
+    "role_arn": "fs.s3a.assumed.role.arn",
 }
 
 
@@ -23,6 +24,9 @@ def task_folder(spark: SparkSession, uri: str) -> TaskFolder:
     if uri.partition(":")[0] not in S3_SCHEMES:
         return TaskFolder(hadoop.qualify(spark, uri))
     options = {option: hadoop.setting(spark, key) for option, key in _S3_OPTIONS.items()}
+    if options["role_arn"]:
+        # Arrow assumes a role with the machine's own credentials, and refuses keys beside it.
+        options |= dict.fromkeys(["access_key", "secret_key", "session_token"])
     return TaskFolder(uri, {option: value for option, value in options.items() if value})
 
 

@@ -4,6 +4,7 @@ PySpark has no public API for these, so this module is the only one that reaches
 """
 
 import uuid
+from contextlib import closing
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -35,21 +36,32 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def is_file(spark: SparkSession, uri: str) -> bool:
+    """Whether ``uri``, taken literally, names a file."""
+    file_system, path = _locate(spark, uri)
+    return file_system.isFile(path)
+
+
 def write_text(spark: SparkSession, uri: str, text: str) -> None:
     """Write a small new file. An existing one is an error."""
-    file_system, path = _locate(spark, uri)
-    stream = file_system.create(path, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(TextWriter(spark, uri)) as writer:
+        writer.write(text)
 
 
-def make_folder(spark: SparkSession, uri: str) -> None:
-    """Make a folder and its parents, unless it exists."""
-    file_system, path = _locate(spark, uri)
-    if not file_system.mkdirs(path):
-        raise OSError(f"cannot make the folder {uri}")
+class TextWriter:
+    """A new UTF-8 file, open for writing. An existing one is an error."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        file_system, path = _locate(spark, uri)
+        self._stream = file_system.create(path, False)
+
+    def write(self, text: str) -> None:
+        """Append ``text``."""
+        self._stream.write(text.encode())
+
+    def close(self) -> None:
+        """Complete the file."""
+        self._stream.close()
 
 
 class TemporaryFolder:

@@ -9,10 +9,11 @@ from __future__ import annotations
 import hashlib
 import itertools
 import operator
+import os
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 S3_SCHEMES = ("s3", "s3a")
+LISTING_PAGE_ROWS = 4096
 _READ_BYTES = 4 * 2**20
 
 LISTING_DDL = "kind string, path string, size_bytes bigint, modified_at timestamp, error string"
@@ -62,42 +64,75 @@ class TaskFolder:
 def list_task(folder: TaskFolder, batches: Batches) -> Batches:
     """List the direct children of each relative ``path`` (empty, or ending in ``/``).
 
-    Rows have kind ``file`` or ``folder``. A path that cannot be listed gives one row of kind
-    ``missing`` or ``unreadable`` instead.
+    Rows have kind ``file`` or ``folder`` and come in batches of bounded size. Where a size costs a
+    call of its own, it is left to :func:`size_task`. A path that cannot be listed gives one row of
+    kind ``missing`` or ``unreadable``.
     """
     file_system, root = folder.open()
+    parents = (parent for batch in batches for parent in batch["path"].to_pylist())
+    rows = (row for parent in parents for row in _children(file_system, root, parent))
+    for page in itertools.batched(rows, LISTING_PAGE_ROWS):
+        yield pa.RecordBatch.from_pylist(page, schema=_LISTING_SCHEMA)
+
+
+def size_task(folder: TaskFolder, batches: Batches) -> Batches:
+    """Look up the files that :func:`list_task` left without a size. One that is gone is ``other``."""
+    file_system, root = folder.open()
     for batch in batches:
-        for parent in batch["path"].to_pylist():
-            try:
-                children = file_system.get_file_info(pafs.FileSelector(f"{root}/{parent}"))
-                rows = [_listing_row(parent, child) for child in children]
-            except OSError as error:
-                kind = "missing" if isinstance(error, FileNotFoundError) else "unreadable"
-                rows = [{"kind": kind, "path": parent, "error": str(error)}]
-            yield pa.RecordBatch.from_pylist(rows, schema=_LISTING_SCHEMA)
-
-
-def _listing_row(parent: str, child: pafs.FileInfo) -> dict[str, object]:
-    if child.type == pafs.FileType.Directory:
-        return {"kind": "folder", "path": f"{parent}{child.base_name}/"}
-    return {
-        "kind": "file" if child.is_file else "other",
-        "path": parent + child.base_name,
-        "size_bytes": child.size,
-        "modified_at": child.mtime,
-    }
+        unsized = pc.and_(pc.equal(batch["kind"], "file"), batch["size_bytes"].is_null())
+        yield batch.filter(pc.invert(unsized)).cast(_LISTING_SCHEMA)
+        paths = batch["path"].filter(unsized).to_pylist()
+        found = file_system.get_file_info([f"{root}/{path}" for path in paths])
+        yield pa.RecordBatch.from_pylist(list(map(_listing_row, paths, found)), _LISTING_SCHEMA)
+
+
+def _children(file_system: pafs.FileSystem, root: str, parent: str) -> Iterator[dict[str, object]]:
+    try:
+        if isinstance(file_system, pafs.LocalFileSystem):
+            with os.scandir(f"{root}/{parent}") as entries:
+                for entry in entries:
+                    kind, ending = ("folder", "/") if entry.is_dir() else ("file", "")
+                    yield {"kind": kind, "path": parent + entry.name + ending}
+        else:
+            for child in file_system.get_file_info(pafs.FileSelector(f"{root}/{parent}")):
+                yield _listing_row(parent + child.base_name, child)
+    except OSError as error:
+        kind = "missing" if isinstance(error, FileNotFoundError) else "unreadable"
+        yield {"kind": kind, "path": parent, "error": str(error)}
+
+
+def _listing_row(path: str, found: pafs.FileInfo) -> dict[str, object]:
+    if found.type == pafs.FileType.Directory:
+        return {"kind": "folder", "path": f"{path}/"}
+    kind = "file" if found.is_file else "other"
+    return {"kind": kind, "path": path, "size_bytes": found.size, "modified_at": found.mtime}
 
 
 def write_task(folder: TaskFolder, batches: Batches, staging: str) -> Batches:
-    """Write the ``content`` of consecutive rows with the same relative ``path`` as one file.
+    """Write the ``content`` of consecutive rows with the same relative ``path`` as one file."""
+    by_path = itertools.groupby(_chunks(batches), key=operator.itemgetter(0))
+    yield _store(folder, staging, ((path, (chunk for _, chunk in run)) for path, run in by_path))
+
 
-    A file is written in the subfolder ``staging`` and then moved into place, so readers never see
-    part of it, and a lost task is simply run again.
+def copy_task(folder: TaskFolder, batches: Batches, staging: str, origin: TaskFolder) -> Batches:
+    """Copy each relative ``path`` under ``origin`` to its ``stored_name``, a block at a time."""
+    file_system, root = origin.open()
+    rows = (row for batch in batches for row in batch.to_pylist())
+    files = ((row["stored_name"], _blocks(file_system, f"{root}/{row['path']}")) for row in rows)
+    yield _store(folder, staging, files)
+
+
+def _store(
+    folder: TaskFolder, staging: str, files: Iterable[tuple[str, Iterable[bytes]]]
+) -> pa.RecordBatch:
+    """Write each file in the subfolder ``staging``, then move it into place. Gives their number.
+
+    So readers never see part of a file, and a lost task is simply run again.
     """
     file_system, root = folder.open()
     known_parents = set()
-    files = 0
-    for path, chunks in itertools.groupby(_chunks(batches), key=operator.itemgetter(0)):
+    count = 0
+    for path, chunks in files:
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} does not name a file inside the folder")
         target = f"{root}/{path}"
@@ -107,11 +142,17 @@ def write_task(folder: TaskFolder, batches: Batches, staging: str) -> Batches:
             known_parents.add(parent)
         unfinished = f"{root}/{staging}/{uuid.uuid4().hex}"
         with file_system.open_output_stream(unfinished, compression=None) as stream:
-            for _, chunk in chunks:
+            for chunk in chunks:
                 stream.write(chunk)
         file_system.move(unfinished, target)
-        files += 1
-    yield pa.RecordBatch.from_pydict({"files": [files]})
+        count += 1
+    return pa.RecordBatch.from_pydict({"files": [count]})
+
+
+def _blocks(file_system: pafs.FileSystem, path: str) -> Iterator[bytes]:
+    with file_system.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(_READ_BYTES):
+            yield block
 
 
 def _chunks(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
@@ -131,10 +172,9 @@ def digest_task(folder: TaskFolder, batches: Batches) -> Batches:
         sizes, digests = [], []
         for path in batch["path"].to_pylist():
             size, digest = 0, hashlib.sha256()
-            with file_system.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                while chunk := stream.read(_READ_BYTES):
-                    size += len(chunk)
-                    digest.update(chunk)
+            for block in _blocks(file_system, f"{root}/{path}"):
+                size += len(block)
+                digest.update(block)
             sizes.append(size)
             digests.append(digest.hexdigest())
         yield pa.RecordBatch.from_arrays(

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.enrich import enrich
@@ -16,14 +17,18 @@ from landfall.streaming.runner import StreamJob, supervised
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Spark counts a batch's input in lines; this observed metric counts its records.
+RECORDS_METRIC = "decoded_records"
+
 
 class CheckpointMismatchError(RuntimeError):
-    """The destination holds batches that the checkpoint does not know."""
+    """Going on from this checkpoint would silently lose rows."""
 
 
 def read_source(spark: SparkSession, settings: IngestSettings) -> DataFrame:
     """The stream of typed records that ``settings`` describe."""
-    return read_json_stream(
+    _pin_source_depth(spark, settings)
+    records = read_json_stream(
         spark,
         settings.source,
         settings.schema,
@@ -32,6 +37,7 @@ def read_source(spark: SparkSession, settings: IngestSettings) -> DataFrame:
         recursive=settings.recursive,
         lenient_times=settings.lenient_times,
     )
+    return records.observe(RECORDS_METRIC, F.count("*").alias("records"))
 
 
 def ingest_job(
@@ -77,6 +83,19 @@ def check_checkpoint(spark: SparkSession, settings: IngestSettings) -> None:
         )
 
 
+def _pin_source_depth(spark: SparkSession, settings: IngestSettings) -> None:
+    """Refuse to turn recursive: Spark has marked the nested files as seen without reading them."""
+    marker = f"{settings.checkpoint.rstrip('/')}/top-level-only"
+    is_pinned = hadoop.is_file(spark, marker)
+    if settings.recursive and is_pinned:
+        raise CheckpointMismatchError(
+            f"{settings.checkpoint} has passed over the subfolders of {settings.source};"
+            " ingest them with a job of their own"
+        )
+    if not settings.recursive and not is_pinned:
+        hadoop.write_text(spark, marker, "")
+
+
 def _last_batch(spark: SparkSession, log_folder: str) -> int:
     entries = hadoop.glob(spark, f"{log_folder}/*")
     numbers = (re.search(r"/(\d+)(\.compact)?$", entry) for entry in entries)

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.dates import partition_date
 from landfall.operators.enrich import enrich
 from landfall.settings import IngestSettings
 from landfall.sinks.versioned import AppendTable
 from landfall.sources.json_files import source_file_name
-from landfall.streaming.ingest import read_source
+from landfall.sources.listing import file_digests
+from landfall.streaming.ingest import ingest_job, read_source
 from landfall.streaming.runner import StreamJob, for_each_batch
 
 
 def traced_ingest(spark: SparkSession, settings: IngestSettings) -> StreamJob:
     """The ingest job with a Parquet destination that also has ``source_file`` and ``batch_id``."""
-    records = read_source(spark, settings).withColumn("source_file", source_file_name())
+    records = _with_source_file(read_source(spark, settings))
     enriched = enrich(records, settings.time_column, settings.zone)
     table = AppendTable(spark, settings.destination, _in_batch(enriched, 0).schema)
 
@@ -23,5 +25,37 @@ def traced_ingest(spark: SparkSession, settings: IngestSettings) -> StreamJob:
     return for_each_batch(enriched, settings.checkpoint, append, table.read)
 
 
+def confirmed_upload(spark: SparkSession, origin: str, settings: IngestSettings) -> DataFrame:
+    """Upload the files under ``origin``, ingest them, and show per file what reached the sink.
+
+    The sink's records get a ``source_file``. Sizes and digests are read from the stored copies, and
+    the counts from the committed sink. The job must not be running elsewhere.
+    """
+    copies = upload_files(spark, origin, settings.source)
+    job = ingest_job(spark, settings, _with_source_file)
+    job.drain()
+    counts = {
+        "records": F.count("*"),
+        "undated": F.count_if(partition_date().isNull()),
+        "dated_partitions": F.count_distinct(partition_date()),
+    }
+    arrived = (
+        job.read()
+        .groupBy(F.col("source_file").alias("stored_name"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    stored = file_digests(copies.select(F.col("stored_name").alias("path")), settings.source)
+    return (
+        copies.join(stored.withColumnRenamed("path", "stored_name"), "stored_name")
+        .join(arrived, "stored_name", "left")
+        .fillna(0, list(counts))
+        .select("path", "stored_name", "size_bytes", "content_sha256", *counts)
+    )
+
+
+def _with_source_file(records: DataFrame) -> DataFrame:
+    return records.withColumn("source_file", source_file_name())
+
+
 def _in_batch(records: DataFrame, batch_id: int) -> DataFrame:
     return records.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -15,11 +15,13 @@ from pyspark.sql.streaming.listener import (
     QueryStartedEvent,
     QueryTerminatedEvent,
     StreamingQueryListener,
+    StreamingQueryProgress,
 )
 
 from landfall.run_log import log_event
 from landfall.sources.tables import TABLE_SCHEMAS
 from landfall.storage import hadoop
+from landfall.streaming.ingest import RECORDS_METRIC
 
 _LAST_EVENT_TIMEOUT_SECONDS = 60
 
@@ -73,26 +75,27 @@ class _Recorder(StreamingQueryListener):
             log_event("QUERY_STARTED", query_id=event.id, run_id=event.runId, name=event.name)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        batch = event.progress
-        if batch.runId != self._run_id:
+        if event.progress.runId != self._run_id:
             return
-        self._store("progress", batch.json)
+        batch = _in_records(event.progress)
+        self._store("progress", json.dumps(batch))
         sources = [
             {
-                "desc": source.description,
-                "start_offset": source.startOffset,
-                "end_offset": source.endOffset,
-                "input_rows": source.numInputRows,
+                "desc": source["description"],
+                "start_offset": json.dumps(source["startOffset"], separators=(",", ":")),
+                "end_offset": json.dumps(source["endOffset"], separators=(",", ":")),
+                "input_rows": source["numInputRows"],
+                "input_rate": _rate(source.get("inputRowsPerSecond")),
             }
-            for source in batch.sources
+            for source in batch["sources"]
         ]
         log_event(
             "QUERY_PROGRESS",
             *sources,
-            batch_id=batch.batchId,
-            input_rate=_rate(batch.inputRowsPerSecond),
-            process_rate=_rate(batch.processedRowsPerSecond),
-            sink=batch.sink.description,
+            batch_id=batch["batchId"],
+            input_rate=_rate(batch.get("inputRowsPerSecond")),
+            process_rate=_rate(batch.get("processedRowsPerSecond")),
+            sink=batch["sink"]["description"],
         )
 
     def onQueryIdle(self, event: QueryIdleEvent) -> None:
@@ -105,8 +108,11 @@ class _Recorder(StreamingQueryListener):
             return
         try:
             self._store("terminated", _payload(event, exception=event.exception))
-            status = "failed" if event.exception else "normal"
-            log_event("QUERY_TERMINATED", query_id=event.id, status=status)
+            if event.exception:
+                ending = {"level": logging.ERROR, "status": "failed", "exception": event.exception}
+            else:
+                ending = {"status": "normal"}
+            log_event("QUERY_TERMINATED", query_id=event.id, **ending)
         finally:
             self._ended.set()
 
@@ -115,15 +121,28 @@ class _Recorder(StreamingQueryListener):
             log_event("QUERY_END_NOT_RECORDED", level=logging.WARNING, run_id=self._run_id)
 
     def _store(self, kind: str, payload: str) -> None:
-        event_no = next(self._event_numbers)
+        event_no, now = next(self._event_numbers), datetime.now(UTC)
         row = {
             "attempt_id": self._attempt_id,
             "event_no": event_no,
             "kind": kind,
-            "received_at": datetime.now(UTC).isoformat(),
+            "received_at": now.isoformat(),
             "payload": payload,
         }
-        hadoop.write_text(self._session, f"{self._folder}/{event_no:010d}.json", json.dumps(row))
+        path = f"{self._folder}/{now.date()}/{event_no:010d}.json"
+        hadoop.write_text(self._session, path, json.dumps(row))
+
+
+def _in_records(progress: StreamingQueryProgress) -> dict:
+    """The progress as JSON values. The ingest job's rows and rates count records, not lines."""
+    batch = json.loads(progress.json)
+    observed, lines = progress.observedMetrics.get(RECORDS_METRIC), batch["numInputRows"]
+    if observed and lines:
+        for figures in (batch, *batch["sources"]):
+            figures["numInputRows"] = observed["records"]
+            for rate in figures.keys() & {"inputRowsPerSecond", "processedRowsPerSecond"}:
+                figures[rate] *= observed["records"] / lines
+    return batch
 
 
 def _payload(event: QueryStartedEvent | QueryIdleEvent | QueryTerminatedEvent, **fields) -> str:

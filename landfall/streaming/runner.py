@@ -67,8 +67,7 @@ def supervised(query: StreamingQuery) -> Iterator[StreamingQuery]:
         if failure := query.exception():
             raise failure
     except StreamingQueryException as failure:
-        summary = str(failure).partition("\n")[0]
-        log_event("STREAMING_QUERY_FAILED", level=logging.ERROR, query_id=query.id, error=summary)
+        log_event("STREAMING_QUERY_FAILED", level=logging.ERROR, query_id=query.id, error=failure)
         raise
     finally:
         query.stop()

@@ -13,8 +13,8 @@ from landfall.run_log import log_event
 from landfall.session import stream_defaults
 from landfall.settings import IngestSettings
 from landfall.sinks.partitioned import read_sink
-from landfall.sources.listing import list_files, log_totals
-from landfall.streaming.ingest import ingest_job
+from landfall.sources.listing import list_files, log_totals, stored_listing
+from landfall.streaming.ingest import Transform, ingest_job
 from landfall.streaming.monitor import read_events, record_events
 from landfall.streaming.runner import await_end
 
@@ -37,10 +37,13 @@ def launch(
     *,
     bounded: bool = False,
     stop: threading.Event | None = None,
+    transform: Transform | None = None,
+    inventory: DataFrame | None = None,
 ) -> Launch:
     """Run the ingest job until it fails, ``stop`` is set or, if ``bounded``, the source is drained.
 
-    The query's events and the listing of the source are kept in ``events_folder``.
+    The query's events and the listing of the source are kept in ``events_folder``. For a source too
+    large to list at every start, pass the store's own ``inventory`` of it, with ``size_bytes``.
     """
     attempt_id = time.time_ns() // 1000
     log_event(
@@ -54,11 +57,11 @@ def launch(
         trigger_interval=settings.interval,
     )
     listing = _listing_folder(events_folder, attempt_id)
-    source_files, source_bytes = _record_listing(spark, settings.source, listing)
+    source_files, source_bytes = _record_listing(spark, settings.source, listing, inventory)
     name = f"ingest_{attempt_id}"
     with stream_defaults(spark), record_events(spark, name, events_folder, attempt_id):
-        query = ingest_job(spark, settings).start(None if bounded else settings.interval, name)
-        await_end(query, stop)
+        job = ingest_job(spark, settings, transform)
+        await_end(job.start(None if bounded else settings.interval, name), stop)
     return Launch(settings, events_folder, attempt_id, source_files, source_bytes)
 
 
@@ -76,20 +79,20 @@ def launch_report(spark: SparkSession, run: Launch) -> DataFrame:
 
 def read_listing(spark: SparkSession, events_folder: str, attempt_id: int) -> DataFrame:
     """The files that were in the source when an attempt was launched."""
-    return spark.read.parquet(_listing_folder(events_folder, attempt_id))
+    return stored_listing(spark, _listing_folder(events_folder, attempt_id))
 
 
 def _listing_folder(events_folder: str, attempt_id: int) -> str:
     return f"{events_folder.rstrip('/')}/_listings/{attempt_id}"
 
 
-def _record_listing(spark: SparkSession, source: str, folder: str) -> tuple[int | None, int | None]:
+def _record_listing(
+    spark: SparkSession, source: str, folder: str, inventory: DataFrame | None
+) -> tuple[int | None, int | None]:
     """Store the source's listing and return its files and bytes. A failure is only logged."""
-    log_event("S3_LISTING_START", path=source, stored_in=folder)
+    log_event("LISTING_START", path=source, stored_in=folder)
     try:
-        files = list_files(spark, source)
-        files.write.parquet(folder)
-        totals = log_totals(files)
+        totals = log_totals(list_files(spark, source, folder) if inventory is None else inventory)
     except Exception as failure:
         log_event("S3_LISTING_ERROR", level=logging.ERROR, path=source, error=failure)
         return None, None

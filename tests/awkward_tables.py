@@ -205,6 +205,13 @@ def store_objects() -> list[tuple]:
     return [(path, size, LATE) for path, size in sizes.items()] + [("s3a://in/drop/z", 7, EARLY)]
 
 
+def checkpoint_files() -> list[tuple]:
+    batches = {"f0": (0, LATE), "f1": (1, LATE), "f2": (0, EARLY), "f3": (10, LATE), "z": (0, EARLY)}
+    batches |= {"f4": (0, LATE + MINUTE), "gone": (0, LATE)}
+    rows = [("s3a://state/a/", f"s3a://in/drop/{name}", *taken) for name, taken in batches.items()]
+    return rows + rows[:2]
+
+
 def job_attempts() -> list[tuple]:
     runs = [
         (0, 0, 1, 137, "Error", None),
@@ -344,6 +351,7 @@ def write_tables(spark, folder: Path, *, empty: bool = False) -> Path:
             job_attempts,
             run_log_lines,
             listener_events,
+            checkpoint_files,
         )
     }
     rows["uploads"], rows["landed_lines"] = uploads_and_lines()

@@ -1,5 +1,7 @@
 """The decoding rules, spelled out by hand. The damaged JSON is made up for these tests."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +9,11 @@ from landfall.functions import json_text
 from landfall.operators.decode import decode_lines
 from landfall.operators.documents import document_records
 from landfall.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from landfall.settings import IngestSettings
 from landfall.sources import inference
 from landfall.sources.json_files import read_json
 from landfall.streaming.aggregates import live_table
+from landfall.streaming.ingest import ingest_job
 from tests.support import at, in_order, numbered, rows_of, table
 
 NULLS = (None, None, None, None)
@@ -30,6 +34,12 @@ CASES = [
     ('{"timestamp":"2024-02-29"}', [(None, None, None, at("2024-02-29"))]),
     ('{"timestamp":1709618828}', [(None, None, None, at("2024-03-05T06:07:08"))]),
     ('{"id":"a","timestamp":"12:30"}', [("a", None, None, None)]),
+    ('{"timestamp":"2024-01-01T05:45+0545"}', [(None, None, None, at("2024-01-01"))]),
+    ('{"id":"a"},', [NULLS]),
+    ('{"id":"a"}, 2', [NULLS]),
+    ('{"id":"a","name":{"b":1,},"value":1}', [NULLS]),
+    ('{"id":"a",\r"value":1}\r', [("a", None, 1, None)]),
+    ("\f", []),
 ]
 
 
@@ -48,12 +58,13 @@ def test_columns_and_files_decode_alike(spark, tmp_path, line, records):
     assert from_file(spark, line, tmp_path) == in_order(records)
 
 
-@pytest.mark.parametrize(
-    "line", ['{"id":"a"},', '{"id":"a"}, 2', '{"id":"a","name":{"b":1,},"value":null}']
-)
-def test_the_file_source_salvages_what_the_strict_decoder_rejects(spark, tmp_path, line):
-    assert from_column(spark, line) == [NULLS]
-    assert from_file(spark, line, tmp_path) == [("a", None, None, None)]
+def test_the_ingest_job_decodes_alike(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/all.json").write_text("".join(f"{line}\n" for line, _ in CASES))
+    job = ingest_job(spark, IngestSettings(*(f"{tmp_path}/{name}" for name in ("in", "out", "state"))))
+    job.drain()
+    expected = in_order(record for _, records in CASES for record in records)
+    assert rows_of(job.read(), *RECORD_COLUMNS) == expected
 
 
 def test_encoded_records_decode_to_themselves(spark):
@@ -71,7 +82,7 @@ def test_encoded_records_decode_to_themselves(spark):
     "elements",
     [
         ['{ "a": 0.12345678901234567890123, "b": 1e400 }', r'{"a":"},{\"","b":[{"c":{}}]}', "{}"],
-        ['{"a":' * 40 + "1" + "}" * 40, "{}"],
+        ['{"a":' * 40 + "1" + "}" * 40, '{"n": 12345678901234567890.1234567891, "e": 1e400}'],
         ['{"a":"' + r"x\"" * 200_000 + '"}'],
     ],
     ids=["verbatim", "deep", "long"],
@@ -89,12 +100,11 @@ def test_a_document_longer_than_one_block_keeps_its_order(spark):
     assert rows_of(records, "pos", "value") == [(n, n) for n in range(count)]
 
 
-def test_inference_merges_nested_types_and_tells_cases_apart(spark, tmp_path):
+def test_inference_keeps_nested_keys_out_of_the_schema_and_tells_cases_apart(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"id":1,"site":{"hall":1,"VOID":null},"tags":[]}\n{"cut":1,')
     (tmp_path / "b.json").write_text('[{"id":1.5,"ID":true,"site":{"a b":"x"},"tags":["t"]}]')
     assert inference.infer_schema(spark, str(tmp_path)).simpleString() == (
-        "struct<ID:boolean,id:double,site:struct<VOID:string,a b:string,hall:bigint>,"
-        "tags:array<string>>"
+        "struct<ID:boolean,id:double,site:map<string,variant>,tags:array<variant>>"
     )
 
 
@@ -105,11 +115,17 @@ def test_a_later_value_that_does_not_fit_the_inferred_type_nulls_only_itself(spa
     profile = inference.filled_fields(records)
     job = live_table(profile, ["field"], f"{tmp_path}/_output", f"{tmp_path}/_checkpoint")
     job.drain()
-    assert rows_of(job.read()) == [("a", "bigint", 2), ("b", "bigint", 4)]
+    assert rows_of(job.read()) == [("a", 2), ("b", 4)]
 
 
-def test_inference_refuses_keys_that_carry_data(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_FIELDS", 2)
-    (tmp_path / "a.json").write_text('{"a":1,"b":1,"c":1}')
-    with pytest.raises(ValueError, match="distinct keys"):
-        inference.infer_schema(spark, str(tmp_path))
+def test_inference_takes_any_number_of_keys(spark, tmp_path):
+    fields = {f"k{n:05d}": n or None for n in range(10_001)}
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.json").write_text(json.dumps(fields))
+    records = inference.read_inferred_stream(spark, f"{tmp_path}/in")
+    filled = inference.filled_fields(records)
+    job = live_table(filled, ["field"], f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+    job.drain()
+    assert rows_of(inference.describe_fields(records.schema["record"].dataType, job.read())) == [
+        (name, "bigint", 1) if value else (name, "string", 0) for name, value in fields.items()
+    ]

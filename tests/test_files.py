@@ -12,7 +12,7 @@ from landfall.sources.listing import file_inventory, list_files, summarize_files
 from landfall.sources.synthetic import generate_records, land_workload
 from landfall.sources.text_files import read_numbered_lines
 from landfall.storage import hadoop, scratch
-from landfall.storage.task_files import TaskFolder, list_task, write_task
+from landfall.storage.task_files import LISTING_PAGE_ROWS, TaskFolder, list_task, write_task
 from tests.support import at, rows_of
 
 PARTS = "path string, part_no int, content binary"
@@ -31,6 +31,19 @@ def test_the_inventory_includes_hidden_empty_and_nested_files(spark, tmp_path):
     ]
 
 
+def test_a_large_flat_folder_is_listed_in_pages_and_sized_by_many_tasks(spark, tmp_path):
+    flat, count = tmp_path / "flat", LISTING_PAGE_ROWS + 10
+    flat.mkdir()
+    for n in range(count):
+        (flat / f"{n:05d}").write_bytes(b"x" * (n % 1000 == 0))
+    root = pa.RecordBatch.from_pydict({"path": [""]})
+    pages = list(list_task(TaskFolder(f"file:{flat}"), iter([root])))
+    assert [page["size_bytes"].null_count for page in pages] == [LISTING_PAGE_ROWS, 10]
+    files = list_files(spark, str(flat))
+    assert rows_of(files, "path", "size_bytes") == [(f"{n:05d}", n % 1000 == 0) for n in range(count)]
+    assert len(files.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
 def test_a_missing_folder_gives_a_warning_and_no_files(spark, tmp_path, caplog):
     assert rows_of(summarize_files(list_files(spark, f"{tmp_path}/none"))) == [(0, 0, 0.0, 0.0)]
     assert "S3_PATH_NOT_EXISTS" in caplog.text
@@ -76,6 +89,16 @@ def test_uploading_again_stores_the_same_bytes_under_a_new_name(spark, tmp_path)
     assert stored == [("_a b.json", b"\xff{}\r\n")] * 2
 
 
+def test_every_file_of_a_folder_is_uploaded_under_a_name_of_its_own(spark, tmp_path):
+    contents = {"empty": b"", "_hidden": b"1", ".dot": b"2", "a/x[1]": b"3", "x[1]": b"4" * 9_000_000}
+    (tmp_path / "origin/a").mkdir(parents=True)
+    for name, content in contents.items():
+        (tmp_path / "origin" / name).write_bytes(content)
+    copies = rows_of(upload_files(spark, f"{tmp_path}/origin", f"{tmp_path}/in"))
+    assert {path: (tmp_path / "in" / name).read_bytes() for path, name in copies} == contents
+    assert len(list((tmp_path / "in").iterdir())) == len(contents)
+
+
 @pytest.mark.parametrize("layout", ["array", "lines"])
 def test_workload_files_are_bounded_and_hold_every_copy(spark, tmp_path, layout):
     land_workload(spark, str(tmp_path), 25, copies=7, layout=layout, records_per_file=10)
@@ -113,3 +136,11 @@ def test_scratch_space_is_on_the_storage_that_the_cluster_names(monkeypatch):
     assert scratch.scratch_folder(named, "x") == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(cluster_session({}), "x")
+
+
+def test_work_tables_go_once_they_have_served(spark):
+    with scratch.WorkTables() as tables:
+        old, new = (tables.write(spark.range(1)).inputFiles()[0] for _ in range(2))
+        tables.drop(keep_last=1)
+        assert (hadoop.is_file(spark, old), hadoop.is_file(spark, new)) == (False, True)
+    assert not hadoop.is_file(spark, new)

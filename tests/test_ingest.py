@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 import time
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from landfall.operators.enrich import enrich
 from landfall.reports.deployments import checkpoint_audit
 from landfall.reports.events import lifecycle_table, progress_table
+from landfall.reports.logs import launch_diagnosis
+from landfall.run_log import log_event, logging_failure, logging_to
 from landfall.settings import IngestSettings
 from landfall.sinks.partitioned import read_sink, sink_writer, summarize_sink
 from landfall.sources.listing import list_objects
+from landfall.sources.text_files import read_numbered_lines
 from landfall.streaming import service
 from landfall.streaming.ingest import (
     CheckpointMismatchError,
@@ -123,6 +127,24 @@ def test_odd_names_neither_repeat_nor_hide_other_files(spark, tmp_path, recursiv
     assert values(spark, settings) == read
 
 
+def test_the_age_of_a_file_does_not_matter(spark, settings):
+    def put_aged(name, value, days):
+        put(settings, name, value)
+        os.utime(Path(settings.source, name), (0, time.time() - days * 86_400))
+
+    for name, value, days in [("a", 1, 60), ("b", 2, 0), ("old", 3, 30), ("a", 4, 0)]:
+        put_aged(f"{name}.json", value, days)
+        ingest_available(spark, settings)
+    assert values(spark, settings) == [1, 2, 3]
+
+
+def test_a_checkpoint_that_passed_over_subfolders_cannot_turn_recursive(spark, settings):
+    put(settings, "sub/a.json", 1)
+    ingest_available(spark, settings)
+    with pytest.raises(CheckpointMismatchError, match="subfolders"):
+        ingest_available(spark, replace(settings, recursive=True))
+
+
 def test_the_source_may_be_a_pattern(spark, settings):
     put(settings, "a.json", 1)
     put(settings, "b.csv", 2)
@@ -245,6 +267,31 @@ def test_a_failed_listing_does_not_stop_a_launch(spark, settings, tmp_path, monk
     assert values(spark, settings) == [1]
 
 
+def test_launches_are_diagnosed_from_their_own_logs(spark, settings, tmp_path):
+    def serve(value):
+        Path(settings.source, f"{value}.json").write_text(json.dumps([{"value": value}] * 3))
+        with logging_to(spark, f"{tmp_path}/logs/{value}.log"), logging_failure():
+            # The credentials are made up for the test.
+            log_event("NOTE", path="s3a://made-up-key:made-up-secret@bucket/in")
+            service.launch(spark, settings, f"{tmp_path}/events", bounded=True, transform=fail_on(2))
+
+    serve(1)
+    with pytest.raises(StreamingQueryException):
+        serve(2)
+    found = launch_diagnosis(read_numbered_lines(spark, f"{tmp_path}/logs", "attempt_id"))
+    failed, clean = rows_of(found.drop("attempt_id"))
+    assert clean == (3, 0, False, "normal", None, None, None, None)
+    assert failed[:4] == (0, 0, False, "failed")
+    assert all("is not true" in error for error in failed[4:7])
+    assert "made-up" not in (tmp_path / "logs/1.log").read_text()
+
+
+def test_a_launch_can_take_the_inventory_of_the_store(spark, settings, tmp_path):
+    inventory = spark.createDataFrame([(5,), (7,)], "size_bytes long")
+    run = service.launch(spark, settings, f"{tmp_path}/events", bounded=True, inventory=inventory)
+    assert (run.source_files, run.source_bytes) == (2, 12)
+
+
 def test_recording_keeps_to_its_query_and_ends_with_a_failure(spark, settings, tmp_path):
     other, folder = settings_in(tmp_path / "other"), f"{tmp_path}/events"
     put(settings, "a.json", 1)

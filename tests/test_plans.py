@@ -5,8 +5,10 @@ import re
 import sys
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from landfall.plans import decoding, ingestion, sink
+from landfall.plans import decoding, ingestion, sink, uploads
 from landfall.plans.catalog import all_plans
 from tests.support import assert_matches_sql, physical_plan, rows_of, run_sql
 
@@ -20,6 +22,7 @@ PARTLY_STATED = {
     "monitored_ingest_run": (ingestion.LAUNCH_TOTALS_SQL, ["source_files", "batches"]),
     "json_quarantine": (decoding.DAMAGE_REASONS_SQL, ["raw_text"]),
     "sink_compaction": (sink.COMMITTED_FOLDER_TOTALS_SQL, ["crc_sum", "files_after"]),
+    "upload_and_confirm": (uploads.CONFIRMED_UPLOADS_SQL, ["stored_name"]),
 }
 # Estimates and learned models, whose accuracy other tests cover.
 NOT_STATED = {
@@ -37,6 +40,25 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_tables")
 
 
+@pytest.fixture(autouse=True)
+def guard_inner_steps(monkeypatch, request):
+    """Also inspect what a plan writes on its way, and the last batch of each of its streams."""
+    if "generated" not in request.node.name:
+        return
+    make_writer, stop = DataFrameWriter.__init__, StreamingQuery.stop
+
+    def inspect_write(writer, frame):
+        assert not UNSCALABLE_STEP.search(physical_plan(frame))
+        make_writer(writer, frame)
+
+    def inspect_stream(query):
+        stop(query)
+        assert not UNSCALABLE_STEP.search(query._jsq.explainInternal(False))
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", inspect_write)
+    monkeypatch.setattr(StreamingQuery, "stop", inspect_stream)
+
+
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - NOT_STATED))
 def test_plan_matches_its_sql(spark, name, data_dir):
     plan = PLANS[name]

@@ -122,7 +122,7 @@ def test_the_service_runs_until_stopped_and_its_log_can_be_analysed(spark, tmp_p
     assert rows_of(logged_progress(lines), "batch_id", "sources", "input_rows") == [(0, 1, 2)]
     fields = dict(rows_of(log_events(lines), "event", "fields"))
     assert fields["AWS_AUTH"]["method"] == "access_keys"
-    assert fields["S3_LISTING_SUMMARY"]["total_files"] == "1"
+    assert fields["LISTING_TOTALS"]["total_files"] == "1"
     assert fields["QUERY_TERMINATED"]["status"] == "normal"
 
 
@@ -148,6 +148,11 @@ def test_the_commands_work_together(spark, tmp_path):
     run_command(spark, "inventory", source, "--output", tmp_path / "files")
     run_command(spark, "summary", sink, "--output", tmp_path / "dates")
     run_command(spark, "progress", tmp_path / "state/events", "--output", tmp_path / "batches")
+    run_command(spark, "heal", "nothing-lost", environment=folders)
+    run_command(spark, "follow", sink, tmp_path / "columns", tmp_path / "follower", "--once")
+    run_command(spark, "upkeep", source, sink, tmp_path / "compact", "--output", tmp_path / "upkeep")
+    assert spark.read.parquet(f"{tmp_path}/columns").count() == 15
+    assert rows_of(spark.read.parquet(f"{tmp_path}/upkeep"), "records", "unmatched") == [(15, 0)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/batches"), "input_rows") == [(15,)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/files"), "file_num") == [(1,), (2,), (3,)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/dates"), "month", "row_count") == [("01", 15)]

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from landfall.operators.enrich import enrich
 from landfall.schema import RECORD_SCHEMA
 from landfall.sinks.array_split import split_arrays
-from landfall.sinks.backfill import backfill, create_table
+from landfall.sinks.backfill import backfill
 from landfall.sinks.compaction import compact
 from landfall.sinks.latest import LatestRecords
-from landfall.sinks.partitioned import read_sink
+from landfall.sinks.partitioned import append_partitioned, read_sink, summarize_sink
 from landfall.sinks.quarantine import route_records
 from landfall.sinks.repair import repair_timestamps
 from landfall.sinks.versioned import AppendTable, KeyedTable
 from tests.awkward_tables import feed_records
-from tests.support import at, in_order, numbered, rows_of, table
+from tests.support import at, in_order, numbered, physical_plan, rows_of, table
 
 PAIRS = "key string, value int"
 
@@ -82,16 +82,17 @@ def test_a_backfill_replaces_its_range_and_touches_no_file(spark, tmp_path):
         rows = [("a", "n", value, at(f"2025-12-0{day}")) for day, value in values_by_day]
         return spark.createDataFrame(rows, RECORD_SCHEMA)
 
-    name = f"records_{uuid.uuid4().hex}"
-    create_table(enrich(records([(1, 1), (2, 2), (3, 3)])), name, f"{tmp_path}/a table")
+    root = f"{tmp_path}/a table"
+    append_partitioned(enrich(records([(1, 1), (2, 2), (3, 3)])), root)
     old_files = {path: path.read_bytes() for path in tmp_path.rglob("*.json")}
     for _ in range(2):
         feed = records([(1, 10), (2, 20), (2, 20), (4, 40), (5, 50)])
-        backfill(feed, name, date(2025, 12, 2), date(2025, 12, 4))
-        assert rows_of(spark.table(name), "day", "value", "processing_status") == [
+        backfill(feed, root, date(2025, 12, 2), date(2025, 12, 4))
+        assert rows_of(read_sink(spark.newSession(), root), "day", "value", "processing_status") == [
             (day, value, "processed")
             for day, value in [("01", 1), ("02", 20), ("02", 20), ("04", 40)]
         ]
+    assert rows_of(summarize_sink(spark, root), "day", "row_count") == [("01", 1), ("02", 2), ("04", 1)]
     assert all(path.read_bytes() == content for path, content in old_files.items())
     assert [path.name for path in tmp_path.iterdir()] == ["a table"]
 
@@ -123,6 +124,20 @@ def test_a_keyed_table_keeps_its_history_across_snapshots(spark, tmp_path):
         replace(keyed, snapshot_every=32).upsert(keyed.read(), 7)
 
 
+def test_a_small_batch_neither_shuffles_nor_rewrites_a_large_state(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    state = spark.range(200_000).selectExpr("string(nullif(id, 0)) AS key", "int(id) AS value")
+    keyed.upsert(state, 0)
+    batch = spark.createDataFrame([(str(n) if n else None, -n) for n in range(10)], PAIRS)
+    keyed.upsert(batch.where("value < -4"), 1)
+
+    found = keyed.read_keys(batch)
+    assert dict(rows_of(found)) == {str(n) if n else None: n if n < 5 else -n for n in range(10)}
+    assert "PushedFilters: [Or(In(_bucket" in physical_plan(found)
+    (changes,) = tmp_path.glob(f"*/{1:012d}-*")
+    assert spark.read.parquet(str(changes)).count() == 5
+
+
 def test_merges_commute_repeat_and_survive_a_failure(spark, tmp_path):
     feed = table(spark, "feed_records", feed_records())
     first, second = feed.where("file_id < 3"), feed.where("file_id >= 3")
