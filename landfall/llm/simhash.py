@@ -174,7 +174,8 @@ def _compare_tiles(max_distance: int, tiles: pa.RecordBatch) -> Iterator[Columns
     sides = (elements_of(tiles[side]) for side in ("residents", "visitors"))
     links = []
     for residents, visitors in zip(*(np.split(flat.to_numpy(), at[1:-1]) for flat, at in sides)):
-        rows, columns = np.nonzero(np.bitwise_count(residents[:, None] ^ visitors) <= max_distance)
+        distances = np.bitwise_count((residents[:, None] ^ visitors).view(np.uint64))
+        rows, columns = np.nonzero(distances <= max_distance)
         nodes = np.concatenate((residents, visitors))
         links.append(_spanning_forest(nodes, rows, columns + len(residents)))
     nodes, ends = np.unique(np.hstack(links).ravel(), return_inverse=True)
