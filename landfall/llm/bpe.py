@@ -10,6 +10,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from typing import Self
 
@@ -32,9 +33,13 @@ from landfall.llm.arrays import (
     run_offsets,
     strings_of,
 )
-from landfall.llm.tasks import MIB, Columns, id_and_text, map_slices
+from landfall.llm.tasks import MIB, Columns, id_and_text, map_slices, slices
 from landfall.llm.vocabularies import WORD_BPE, vocabulary_path
 
+_ENCODED_DDL = "doc_id long, token_ids array<int>"
+_DECODED_DDL = f"{_ENCODED_DDL}, text string"
+_SLICE_BYTES = 8 * MIB
+_SLICE_TOKENS = 2**19
 _NO_MERGE = np.iinfo(np.int32).max
 
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 upwards.
@@ -197,11 +202,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     No special token is put in, but one that the text spells out gets its own id. A null or empty
     text has no tokens. Ids are only carried along, so they may be null or repeated.
     """
-
-    def encode(rows: pa.RecordBatch) -> Iterator[Columns]:
-        yield {"doc_id": rows["doc_id"], "token_ids": codec.encode(rows["text"])}
-
-    return map_slices(id_and_text(docs), encode, "doc_id long, token_ids array<int>", size=8 * MIB)
+    return map_slices(id_and_text(docs), partial(_encode, codec), _ENCODED_DDL, size=_SLICE_BYTES)
 
 
 def decode_tokens(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -210,14 +211,28 @@ def decode_tokens(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     Special tokens are spelled out. A tokenizer without a decoder joins its tokens by one space.
     Null and unknown ids are skipped, and a null list gives the empty text.
     """
+    rows = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
+    return map_slices(rows, partial(_decode, codec), _DECODED_DDL, "token_ids", _SLICE_TOKENS)
 
-    def decode(rows: pa.RecordBatch) -> Iterator[Columns]:
-        ids = rows["token_ids"]
-        yield {"doc_id": rows["doc_id"], "token_ids": ids, "text": codec.decode(ids)}
 
-    rows = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    schema = "doc_id long, token_ids array<int>, text string"
-    return map_slices(rows, decode, schema, column="token_ids", size=MIB // 2)
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """:func:`decode_tokens` of :func:`encode_texts`, in one pass and one Python worker."""
+
+    def round_trip(rows: pa.RecordBatch) -> Iterator[Columns]:
+        for encoded in _encode(codec, rows):
+            for part in slices(pa.record_batch(encoded), "token_ids", _SLICE_TOKENS):
+                yield from _decode(codec, part)
+
+    return map_slices(id_and_text(docs), round_trip, _DECODED_DDL, size=_SLICE_BYTES)
+
+
+def _encode(codec: BytePairCodec, rows: pa.RecordBatch) -> Iterator[Columns]:
+    yield {"doc_id": rows["doc_id"], "token_ids": codec.encode(rows["text"])}
+
+
+def _decode(codec: BytePairCodec, rows: pa.RecordBatch) -> Iterator[Columns]:
+    ids = rows["token_ids"]
+    yield {"doc_id": rows["doc_id"], "token_ids": ids, "text": codec.decode(ids)}
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.bpe import BytePairCodec, decode_tokens, encode_texts
+from landfall.llm.bpe import BytePairCodec, encode_and_decode
 from landfall.llm.decontamination import benchmark_overlap
 from landfall.llm.language_id import fit_language_identifier, identify_languages
 from landfall.llm.line_dedup import dedup_lines
@@ -43,7 +43,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Each document's ``token_ids``, their number, and digests of them and of their decoding."""
-    return decode_tokens(encode_texts(docs, codec), codec).select(
+    return encode_and_decode(docs, codec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from landfall.llm.bpe import BytePairCodec, decode_tokens, encode_texts
+from landfall.llm.bpe import BytePairCodec, decode_tokens, encode_and_decode, encode_texts
 from landfall.llm.vocabularies import WORD_BPE, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -44,7 +44,8 @@ def test_whole_tables_are_encoded_and_decoded(spark, tokenizers):
     for (doc_id, text), row in zip(rows, found, strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert row == {"doc_id": doc_id, "token_ids": ids, "text": library.decode(ids, False)}
-    assert decode_tokens(encode_texts(docs.limit(0), codec), codec).isEmpty()
+    assert by_id(encode_and_decode(docs, codec)) == found
+    assert encode_and_decode(docs.limit(0), codec).isEmpty()
 
 
 def test_a_byte_level_round_trip_is_exact():
