@@ -154,7 +154,7 @@ marked AS (
     SELECT *, goes AND lag(goes) OVER (PARTITION BY doc_id ORDER BY pos) IS NULL AS opens
     FROM lines LEFT JOIN cut USING (doc_id, pos))
 SELECT doc_id, count(pos) AS n_lines, count(goes) AS n_removed, count(*) FILTER (opens) AS n_spans,
-    string_agg(line, chr(10) ORDER BY pos) FILTER (goes IS NULL) AS text
+    coalesce(string_agg(line, chr(10) ORDER BY pos) FILTER (goes IS NULL), min(text[:0])) AS text
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
 
@@ -213,8 +213,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = load_tables(spark, data_dir, "documents", "labels")
     held_out = in_fold(5, 0)
     training = docs.where(~held_out)
-    labelled = training.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    model = fit_toxicity_model(labelled, fit_language_identifier(training))
+    model = fit_toxicity_model(training, labels.where(~held_out), fit_language_identifier(training))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", "lang_pred"
     )

@@ -18,7 +18,7 @@ from landfall.llm.language_id import UNDETERMINED, LanguageIdentifier
 from landfall.llm.sampling import sample_by_label
 from landfall.llm.tasks import MIB, Columns, id_and_text, map_slices, slices
 from landfall.llm.text_cnn import STEM_BYTES, HashedTexts, TextCnn, sigmoid
-from landfall.storage.scratch import freeing_shuffles
+from landfall.storage.scratch import WorkTables
 
 _FOLDS = 3
 # Moving a threshold by one unit of log odds must save this many mistakes on the sample.
@@ -35,32 +35,31 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    labelled: DataFrame, identifier: LanguageIdentifier, sample_bytes: int = 8 * MIB
+    docs: DataFrame,
+    labels: DataFrame,
+    identifier: LanguageIdentifier,
+    sample_docs: int = 4000,
+    sample_bytes: int = 8 * MIB,
 ) -> ToxicityModel:
-    """Learn from the ``text`` and ``toxic`` (0 or 1) of the rows that have both.
+    """Learn from the documents that have a text, and in ``labels`` a ``toxic`` of 0 or 1.
 
-    About ``sample_bytes`` of whole texts per label are fitted on, and equal texts count once. A
-    language with few labels keeps a threshold close to the common one. Without labels, or without
-    toxic ones, every text scores low.
+    Per label, at most ``sample_docs`` documents are chosen by hash, and of those about
+    ``sample_bytes`` of whole texts are fitted on. Equal texts count once. A language with few labels
+    keeps a threshold close to the common one. Without toxic labels, every text scores low.
     """
-    rows = labelled.select("text", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
-    with freeing_shuffles(labelled.sparkSession):
-        sample, strata = sample_by_label(rows, "toxic", sample_bytes)
-        texts, labels, languages = _collect_sample(sample, identifier)
-
-    fold, unseen_logits = np.arange(len(texts)) % _FOLDS, np.zeros(len(texts))
-    for held_out in (fold == number for number in range(_FOLDS)):
-        network = TextCnn.fit(texts[~held_out], labels[~held_out])
-        unseen_logits[held_out] = network.logits(texts[held_out])
-
-    rates = {stratum.label: stratum.rate for stratum in strata}
-    weights = np.array([max(rates.values()) / rates[label] for label in labels])
-    common = calibrate(unseen_logits, labels, weights, 0.0)
-    thresholds = {
-        language: calibrate(unseen_logits, labels, weights * (languages == language), common)
-        for language in [*identifier.languages, UNDETERMINED]
-    }
-    return ToxicityModel(TextCnn.fit(texts, labels), identifier, thresholds)
+    known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropna()
+    totals = dict(known.groupBy("toxic").count().collect())
+    clean, toxic = (
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(sample_docs)
+        for label in (0, 1)
+    )
+    with WorkTables() as tables:
+        labelled = tables.write(id_and_text(docs).join(F.broadcast(clean.union(toxic)), "doc_id"))
+        sample, _ = sample_by_label(labelled, "toxic", sample_bytes)
+        texts, targets, languages = _collect_sample(sample, identifier)
+    # The sample is richer in toxic texts than the corpus, which calibration must make up for.
+    weights = np.array([totals[label] for label in targets]) / np.bincount(targets)[targets]
+    return _fit(texts, targets, weights / weights.min(initial=np.inf), languages, identifier)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -92,6 +91,26 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray, prior
     return float(prior + shifts[np.argmin(mistakes + _THRESHOLD_STIFFNESS * shifts**2)])
 
 
+def _fit(
+    texts: HashedTexts,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    languages: np.ndarray,
+    identifier: LanguageIdentifier,
+) -> ToxicityModel:
+    fold, unseen_logits = np.arange(len(texts)) % _FOLDS, np.zeros(len(texts))
+    for held_out in (fold == number for number in range(_FOLDS)):
+        network = TextCnn.fit(texts[~held_out], labels[~held_out])
+        unseen_logits[held_out] = network.logits(texts[held_out])
+
+    common = calibrate(unseen_logits, labels, weights, 0.0)
+    thresholds = {
+        language: calibrate(unseen_logits, labels, weights * (languages == language), common)
+        for language in [*identifier.languages, UNDETERMINED]
+    }
+    return ToxicityModel(TextCnn.fit(texts, labels), identifier, thresholds)
+
+
 def _collect_sample(
     sample: DataFrame, identifier: LanguageIdentifier
 ) -> tuple[HashedTexts, np.ndarray, np.ndarray]:

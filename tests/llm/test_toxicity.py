@@ -32,7 +32,9 @@ def identifier(spark):
 @pytest.fixture(scope="module")
 def model(spark, identifier):
     rows = [*examples(range(80)), (None, None, 1), ("unlabelled", "en", None), ("", "en", 0)]
-    return fit_toxicity_model(documents(spark, rows + rows[:1] * 100, LABELLED), identifier)
+    rows = [(doc_id, *row) for doc_id, row in enumerate(rows + rows[:1] * 100)]
+    docs = documents(spark, [*rows, rows[0], (None, "no id", "en", 1)], f"doc_id long, {LABELLED}")
+    return fit_toxicity_model(docs, docs, identifier)
 
 
 def test_unseen_texts_are_classified(spark, model):
@@ -54,7 +56,8 @@ def test_odd_rows_get_low_scores(spark, model):
 
 
 def test_without_labels_nothing_is_toxic(spark, identifier):
-    model = fit_toxicity_model(documents(spark, [], LABELLED), identifier)
+    nothing = documents(spark, [], f"doc_id long, {LABELLED}")
+    model = fit_toxicity_model(nothing, nothing, identifier)
     assert score_toxicity(documents(spark, [(1, "grobnax")]), model).first().predicted == 0
 
 
