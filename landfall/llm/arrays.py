@@ -14,6 +14,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_HALF = np.uint64(2**32 - 1)
+_GATHER_BYTES = 2**16
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -164,7 +165,12 @@ def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Spans of bytes as Arrow binary strings."""
-    return strings_of(data[ranges(starts, lengths)], offsets_of(lengths))
+    offsets = offsets_of(lengths)
+    gathered = np.empty(offsets[-1], np.uint8)
+    # The indices take sixteen times the room of the bytes, so they are made a portion at a time.
+    for part in portions(lengths, _GATHER_BYTES):
+        gathered[offsets[part.start] : offsets[part.stop]] = data[ranges(starts[part], lengths[part])]
+    return strings_of(gathered, offsets)
 
 
 def elements_of(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -99,7 +99,7 @@ def remove_repeated_bytes(
     """
     spans = repeated_byte_spans(docs, min_bytes, bucket_bytes)
     schema = f"doc_id long, n_bytes long, spans {SPANS_DDL}, kept binary"
-    return map_slices(with_spans(id_and_text(docs), spans), _cut, schema)
+    return map_slices(with_spans(id_and_text(docs), spans), _cut, schema, size=MIB)
 
 
 def _passes(band: int) -> Iterator[tuple[int, int]]:

@@ -97,3 +97,5 @@ def _results(task: Task, rows: pa.RecordBatch, output: pa.Schema) -> Iterator[pa
         batch = pa.RecordBatch.from_pydict(columns, schema=output)
         if batch.num_rows:
             yield batch
+    # Workers are reused, and Arrow would keep their largest need for as long as they live.
+    pa.default_memory_pool().release_unused()
