@@ -169,7 +169,8 @@ def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.
     gathered = np.empty(offsets[-1], np.uint8)
     # The indices take sixteen times the room of the bytes, so they are made a portion at a time.
     for part in portions(lengths, _GATHER_BYTES):
-        gathered[offsets[part.start] : offsets[part.stop]] = data[ranges(starts[part], lengths[part])]
+        indices = ranges(starts[part], lengths[part])
+        gathered[offsets[part.start] : offsets[part.stop]] = data[indices]
     return strings_of(gathered, offsets)
 
 

@@ -177,8 +177,8 @@ class BytePairCodec:
         sequence, chunk_offsets = [], [0]
         for chunk in chunks:
             for place, part in enumerate(around_added(chunk.decode(errors="replace"))):
-                for word in [(part,)] if place % 2 else _words(self.normalizer, self.splitter, part):
-                    sequence.append(numbers.setdefault(word, len(numbers)))
+                own = [(part,)] if place % 2 else _words(self.normalizer, self.splitter, part)
+                sequence += [numbers.setdefault(word, len(numbers)) for word in own]
             chunk_offsets.append(len(sequence))
 
         by_added = pa.array([[number] for number in self.added_ids.values()], pa.list_(pa.int32()))

@@ -2,8 +2,8 @@
 
 The anchors are the words of the perfect Hamming code of length 31, whose covering radius is 1: each
 31-bit string has exactly one *home* anchor within one bit. If two strings differ in at most ``t``
-bits, each is within ``1 + t`` of the other's home. So a string visits every anchor within the radius
-plus the threshold, and meets there those for which that anchor is home.
+bits, each is within ``1 + t`` of the other's home. So a string visits every anchor within the
+radius plus the threshold, and meets there those for which that anchor is home.
 See Afrati et al., "Fuzzy Joins Using MapReduce" (ICDE 2012).
 
 One code over all 64 bits would need thousands of visits for a distance of 4. The code is therefore
@@ -45,12 +45,12 @@ class AnchorCover:
     def visits(self, fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Per half: which fingerprint visits, the anchor, and whether that is its home."""
         for half, (flips, offsets) in enumerate(self._balls):
-            strings = fingerprints >> 32 * half & 2**CODE_BITS - 1
+            strings = (fingerprints >> (32 * half)) & (2**CODE_BITS - 1)
             syndrome = syndromes(strings)
             counts = np.diff(offsets)[syndrome]
             visitor = np.repeat(np.arange(len(strings)), counts)
             flipped = flips[ranges(offsets[syndrome], counts)]
-            anchor = (strings[visitor] ^ flipped) | half << CODE_BITS
+            anchor = (strings[visitor] ^ flipped) | (half << CODE_BITS)
             yield visitor, anchor, np.bitwise_count(flipped) <= COVERING_RADIUS
 
 

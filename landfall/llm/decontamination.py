@@ -2,8 +2,9 @@
 
 Every window of words keeps the lowest hash among its k-grams as a fingerprint, in documents and
 benchmark items alike. A shared window therefore always yields a shared fingerprint. The two sides
-are joined on fingerprints, and each hit is extended word by word in both directions, which makes the
-result exact. See Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
+are joined on fingerprints, and each hit is extended word by word in both directions, which makes
+the result exact. See Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting"
+(2003).
 
 Texts are read once and never shuffled. A filter of fixed size keeps nearly all fingerprints of the
 documents out of the join; the benchmark itself may be of any size.
@@ -40,9 +41,9 @@ def benchmark_overlap(
 
     Per row: ``doc_id``, ``n_words``, the ``spans`` and number ``n_hit`` of words inside a window,
     the sorted ``item_ids`` that those windows belong to, and whether the row is ``contaminated``:
-    hit in ``max_percent`` of its words or more. Null texts have no words and match nothing. Rows are
-    judged alone, so ids may be null or repeated. A repeated item is listed once, and an item with a
-    null id hits words without being listed.
+    hit in ``max_percent`` of its words or more. Null texts have no words and match nothing. Rows
+    are judged alone, so ids may be null or repeated. A repeated item is listed once, and an item
+    with a null id hits words without being listed.
     """
     with WorkTables() as tables:
         item_marks = tables.write(_item_marks(benchmark, window_words))

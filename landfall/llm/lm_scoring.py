@@ -1,12 +1,13 @@
 """Scoring texts with a language model that is learned from the whole corpus.
 
 Tokens are the lower-cased words and one end mark per text. Each token belongs to a symbol of the
-:mod:`landfall.llm.maxent` model: the most frequent tokens have one each, and the others share symbols
-by their endings. The model predicts the symbol from the history; a token's share of its symbol is its
-add-one count. So every word of the corpus has its own probability, and the probabilities sum to one.
+:mod:`landfall.llm.maxent` model: the most frequent tokens have one each, and the others share
+symbols by their endings. The model predicts the symbol from the history; a token's share of its
+symbol is its add-one count. So every word of the corpus has its own probability, and the
+probabilities sum to one.
 
-Training takes one pass over all texts, in steps. In each step, many shards descend the gradient from
-the current weights, and their updates are averaged on the cluster. The weights and the list of
+Training takes one pass over all texts, in steps. In each step, many shards descend the gradient
+from the current weights, and their updates are averaged on the cluster. The weights and the list of
 frequent tokens have a fixed size; the counts of all other tokens stay in a table and are joined.
 """
 
@@ -112,7 +113,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     task = partial(_score, model.lexicon, model.predictor, np.log10(model.symbol_masses))
     schema = (
-        "doc_id long, n_tokens long, symbol_score double, listed_score double, unlisted array<binary>"
+        "doc_id long, n_tokens long, symbol_score double, listed_score double,"
+        " unlisted array<binary>"
     )
     scored = map_slices(id_and_text(docs), task, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))

@@ -1,8 +1,8 @@
 """A maximum-entropy model of the next symbol, on hashed n-gram and skip-gram features.
 
 The symbols form a square of classes by members, and the softmax is factored accordingly:
-``P(symbol | history) = P(class | history) * P(member | class, history)``. Each feature hashes to one
-row of weights for either factor, so a token touches only a few short rows.
+``P(symbol | history) = P(class | history) * P(member | class, history)``. Each feature hashes to
+one row of weights for either factor, so a token touches only a few short rows.
 See Mikolov et al., "Strategies for Training Large Scale Neural Network Language Models" (2011).
 """
 
@@ -41,8 +41,8 @@ class MaxEntModel:
             raise ValueError("the number of classes must be even")
         by_factor = np.vstack((masses.sum(axis=1), masses))
         log_priors = np.log(by_factor / by_factor.sum(axis=1, keepdims=True)).astype(np.float32)
-        rows = 2 * len(TEMPLATES) << hash_bits
-        return cls(log_priors, np.zeros((rows, len(masses)), np.float32), np.zeros(rows, np.float32))
+        weights = np.zeros((2 * len(TEMPLATES) * 2**hash_bits, len(masses)), np.float32)
+        return cls(log_priors, weights, np.zeros(len(weights), np.float32))
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each symbol, given those before it in its sequence."""
@@ -92,5 +92,5 @@ class MaxEntModel:
             batch = slice(start, start + _BATCH_TOKENS)
             for first_rows, (prior, target) in zip(regions, factors):
                 keys = (contexts[:, batch] * (width + 1) + prior[batch]).astype(np.uint64)
-                hashed = (keys * GOLDEN >> 65 - region.bit_length()).view(np.int64)
+                hashed = ((keys * GOLDEN) >> (65 - region.bit_length())).view(np.int64)
                 yield batch, first_rows + hashed, prior[batch], target[batch]

@@ -1,8 +1,8 @@
 """Heuristic quality rules, kept in a bitmask ledger. Everything here is a Spark expression.
 
 The texts are read once, to take the measurements and evaluate every rule. The ledger stores the
-measurements and one failure bit per rule. Policies and ablations then need only the ledger: a policy
-is two bit tests, and an ablation aggregates the few distinct masks.
+measurements and one failure bit per rule. Policies and ablations then need only the ledger: a
+policy is two bit tests, and an ablation aggregates the few distinct masks.
 """
 
 from collections.abc import Iterable, Sequence

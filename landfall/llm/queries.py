@@ -1,10 +1,10 @@
 """Each operator applied, with its production settings, to a folder of corpus tables.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``benchmark`` (``item_id``, ``text``)
-and ``labels`` (``doc_id``, ``toxic``). Every query gives one row per document. Long outputs are
-reported as SHA-256 digests, so that two runs are cheap to compare. Models leave out a fixed fold of
-the documents, marked ``held_out``, on which they can be judged. Where DuckDB can state a result, the
-statement follows its query.
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``benchmark`` (``item_id``,
+``text``) and ``labels`` (``doc_id``, ``toxic``). Every query gives one row per document. Long
+outputs are reported as SHA-256 digests, so that two runs are cheap to compare. Models leave out a
+fixed fold of the documents, marked ``held_out``, on which they can be judged. Where DuckDB can
+state a result, the statement follows its query.
 """
 
 from string import ascii_lowercase, ascii_uppercase

@@ -5,8 +5,8 @@
 2. Split the suffixes of those passages by prefixes of variable length: a prefix grows by one word
    for as long as too many suffixes share it. The prefixes are dealt into groups that fit in memory.
    See Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree Construction" (VLDB 2011).
-3. Build each group's subtrees, as deep as one window. An internal node of that depth is a repeat, and
-   its leaves outside the lowest document are the later copies.
+3. Build each group's subtrees, as deep as one window. An internal node of that depth is a repeat,
+   and its leaves outside the lowest document are the later copies.
 4. Chain the copies that overlap in a document into maximal repeats, and cut those out.
 
 A window that is too common even at full length is spread over all groups; each reports its lowest
@@ -14,7 +14,7 @@ document, and those are compared afterwards. Hashes and samples only steer the p
 trees are built on the words themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -120,8 +120,8 @@ def remove_repeated_words(
     return cut.withColumn("kept", F.col("kept").cast("string"))
 
 
-def _plan(rows: DataFrame, sample: partial, group_size: int, keys_per_record: int) -> _Plan:
-    """Size the groups from ``sample(step, rows)``, which gives the keys of one record in ``step``."""
+def _plan(rows: DataFrame, sample: Callable, group_size: int, keys_per_record: int) -> _Plan:
+    """Size the groups from ``sample(step, rows)``, the keys of one record in ``step``."""
     step = max(group_size // _SAMPLES_PER_GROUP, 1)
     with WorkTables() as tables:
         keys = map_slices(rows, partial(sample, step), "key long", size=MIB)

@@ -1,8 +1,8 @@
 """Removing every long repeated byte string, by a range-partitioned suffix sort.
 
 Each pass has the same shape. Splitters drawn from a sample range-partition the suffixes by their
-leading bytes, every bucket sorts its own by multikey quicksort and compares neighbours, and what lies
-at a bucket's two ends is handed on to be compared across the boundary.
+leading bytes, every bucket sorts its own by multikey quicksort and compares neighbours, and what
+lies at a bucket's two ends is handed on to be compared across the boundary.
 
 Moving each suffix with a whole window would multiply the corpus by the window's length. So windows
 are grouped into the blocks of :mod:`landfall.llm.suffix_blocks`, about one per 130 bytes:
@@ -12,8 +12,8 @@ are grouped into the blocks of :mod:`landfall.llm.suffix_blocks`, about one per
    whose core may continue in the next bucket. These are narrowed and go into the next pass.
 3. When the blocks are single suffixes, compare the ends of the buckets with each other.
 
-Ties are broken by position, so any number of copies spreads over as many buckets as it needs. Hashes
-only choose where blocks are cut; every match is made on the bytes themselves.
+Ties are broken by position, so any number of copies spreads over as many buckets as it needs.
+Hashes only choose where blocks are cut; every match is made on the bytes themselves.
 """
 
 from collections.abc import Iterator
@@ -57,14 +57,16 @@ def repeated_byte_spans(
 ) -> DataFrame:
     """``doc_id`` and the maximal ``spans`` of repeated UTF-8 bytes, for the documents with any.
 
-    A byte is repeated if it lies in a string of ``min_bytes`` that also starts anywhere else, in any
-    document. Overlaps count and no copy is spared. Matches never cross documents. A repeated row is
-    a copy like any other; a row with a null id is not compared. A task sorts about ``bucket_bytes``.
+    A byte is repeated if it lies in a string of ``min_bytes`` that also starts anywhere else, in
+    any document. Overlaps count and no copy is spared. Matches never cross documents. A repeated
+    row is a copy like any other; a row with a null id is not compared. A task sorts about
+    ``bucket_bytes``.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    band = 1 << max(2 * min_bytes // 3, 1).bit_length() - 1
+    # The widest power of two that leaves a third of the window as the core.
+    band = 2 ** (max(2 * min_bytes // 3, 1).bit_length() - 1)
     capacity = max(bucket_bytes // (min_bytes + band), 1)
 
     with WorkTables() as tables:
@@ -76,11 +78,11 @@ def repeated_byte_spans(
 
         is_span = F.col("bytes").isNull()
         spans = result.where(is_span)
-        for band, next_band in _passes(band):
+        for width, next_width in _passes(band):
             blocks = result.where(~is_span)
-            core = F.substring("bytes", F.col("core") + 1, min_bytes - band + 1)
+            core = F.substring("bytes", F.col("core") + 1, min_bytes - width + 1)
             buckets = _by_range(blocks, capacity, core, F.xxhash64("bytes"), "doc_id", "start")
-            sort = partial(_sort_blocks, min_bytes, band, next_band, capacity)
+            sort = partial(_sort_blocks, min_bytes, width, next_width, capacity)
             result = tables.write(map_buckets(buckets, sort, _BLOCKS_DDL))
             spans = spans.union(result.where(is_span))
 
@@ -94,8 +96,8 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the bytes ``kept``.
 
-    See :func:`repeated_byte_spans` for what goes. ``kept`` is binary because a span may end inside a
-    character. A null text counts as empty, and a row with a null id keeps everything.
+    See :func:`repeated_byte_spans` for what goes. ``kept`` is binary because a span may end inside
+    a character. A null text counts as empty, and a row with a null id keeps everything.
     """
     spans = repeated_byte_spans(docs, min_bytes, bucket_bytes)
     schema = f"doc_id long, n_bytes long, spans {SPANS_DDL}, kept binary"
@@ -105,7 +107,9 @@ def remove_repeated_bytes(
 def _passes(band: int) -> Iterator[tuple[int, int]]:
     """The band of each pass and of the next. The last pass sorts single suffixes."""
     while band > 1:
-        yield band, (band := max(band // _NARROWING, 1))
+        narrower = max(band // _NARROWING, 1)
+        yield band, narrower
+        band = narrower
     yield 1, 1
 
 

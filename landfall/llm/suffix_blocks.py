@@ -2,11 +2,12 @@
 
 A block holds up to ``band`` consecutive windows of a text. All of them contain the block's *core*:
 the leading ``window - band + 1`` bytes of the suffix that stands for the block. Blocks are cut by
-content, so two equal windows always lie in blocks with equal cores, and those sort next to each other.
+content, so two equal windows always lie in blocks with equal cores, and those sort next to each
+other.
 
-After sorting, a block that equals a neighbour is repeated in all its windows, and a block whose core
-no neighbour shares is repeated in none. Any other is cut into narrower blocks with longer cores and
-sorted again. At a band of one, the core is the whole window and nothing is left open.
+After sorting, a block that equals a neighbour is repeated in all its windows, and a block whose
+core no neighbour shares is repeated in none. Any other is cut into narrower blocks with longer
+cores and sorted again. At a band of one, the core is the whole window and nothing is left open.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ BLOCK = np.dtype(
 
 
 class Comparison(NamedTuple):
-    """The blocks newly ``found`` repeated, one of each ``distinct`` block, and its core's number."""
+    """The blocks newly ``found`` repeated, each ``distinct`` block, and its core's number."""
 
     found: "Blocks"
     distinct: "Blocks"

@@ -12,9 +12,9 @@ from landfall.llm.arrays import offsets_of, ranges, run_offsets
 class SuffixTree:
     """A compact trie of suffixes that are cut off at one length.
 
-    ``leaves`` lists the suffixes in tree order. Internal node ``n`` spells ``depth[n]`` symbols, hangs
-    under ``parent[n]`` (-1 for the top one), and has the ``size[n]`` leaves from ``start[n]`` below
-    it. A node stands wherever suffixes part ways, or end together.
+    ``leaves`` lists the suffixes in tree order. Internal node ``n`` spells ``depth[n]`` symbols,
+    hangs under ``parent[n]`` (-1 for the top one), and has the ``size[n]`` leaves from ``start[n]``
+    below it. A node stands wherever suffixes part ways, or end together.
     """
 
     leaves: np.ndarray

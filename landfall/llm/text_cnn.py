@@ -1,8 +1,8 @@
 """A convolutional text classifier in numpy: hashed embeddings, filters, max pooling, one logit.
 
-See Kim, "Convolutional Neural Networks for Sentence Classification" (EMNLP 2014). A word's vector is
-the sum of the hashed embeddings of the word and of its stems, so that inflected forms share what is
-learned about any of them.
+See Kim, "Convolutional Neural Networks for Sentence Classification" (EMNLP 2014). A word's vector
+is the sum of the hashed embeddings of the word and of its stems, so that inflected forms share what
+is learned about any of them.
 """
 
 from dataclasses import dataclass
@@ -118,7 +118,7 @@ class TextCnn:
         return dense, texts.buckets[words[words >= 0]], by_input[words >= 0]
 
     def _embed(self, texts: HashedTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word vectors with zeros between the texts, the word at each row, and the texts' bounds."""
+        """Word vectors with zeros between texts, the word at each row, and the texts' bounds."""
         counts, gap = np.diff(texts.offsets), _REACH - 1
         bounds = offsets_of(counts + gap)
         word_at = np.full(bounds[-1] + gap, -1)

@@ -1,8 +1,8 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
 The network of :mod:`landfall.llm.text_cnn` is fitted on a bounded sample. Thresholds are calibrated
-on predictions for texts that the predicting network has not seen. A text's language is predicted from
-the text too, so a score depends on nothing but the text. Scoring shuffles nothing.
+on predictions for texts that the predicting network has not seen. A text's language is predicted
+from the text too, so a score depends on nothing but the text. Scoring shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -44,8 +44,8 @@ def fit_toxicity_model(
     """Learn from the documents that have a text, and in ``labels`` a ``toxic`` of 0 or 1.
 
     Per label, at most ``sample_docs`` documents are chosen by hash, and of those about
-    ``sample_bytes`` of whole texts are fitted on. Equal texts count once. A language with few labels
-    keeps a threshold close to the common one. Without toxic labels, every text scores low.
+    ``sample_bytes`` of whole texts are fitted on. Equal texts count once. A language with few
+    labels keeps a threshold close to the common one. Without toxic labels, every text scores low.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropna()
     totals = dict(known.groupBy("toxic").count().collect())

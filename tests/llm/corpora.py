@@ -41,7 +41,7 @@ def prose(seed: int, words: int, language: str = "en") -> str:
 
 
 def patchwork(seed: int, count: int, units: list[str], glue: str, longest: int) -> list[str]:
-    """Texts of random ``units`` mixed with stretches, up to ``longest``, of a few shared sources."""
+    """Texts of random ``units`` mixed with stretches, up to ``longest``, of shared sources."""
     draw = random.Random(seed)
     sources = [draw.choices(units, k=2 * longest) for _ in range(4)]
     texts = []

@@ -14,7 +14,8 @@ from landfall.llm.vocabularies import WORD_BPE, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 TRICKY = [
-    *"aaa 's 'LL ΑΣ İ é ́ 12 ²½ <|endoftext|> <|startoftext|> <|ENDOFTEXT|> </w> !! . a, ßéÿ ÷".split(),
+    *"aaa 's 'LL ΑΣ İ é ́ 12 ²½ !! . a, ßéÿ ÷".split(),
+    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> </w>".split(),
     *" \n\t\x1c\x85\xa0  　",
 ]
 
@@ -38,7 +39,7 @@ def test_any_text_is_encoded_and_decoded_like_the_library(tokenizers, parts):
 
 def test_whole_tables_are_encoded_and_decoded(spark, tokenizers):
     codec, library = tokenizers
-    rows = [(None, "no id"), *enumerate([*ODD_TEXTS, prose(1, 40_000)]), (99, "twice"), (99, "twice")]
+    rows = [(None, "no id"), *enumerate([*ODD_TEXTS, prose(1, 40_000)]), *[(99, "twice")] * 2]
     docs = documents(spark, rows)
     found = by_id(decode_tokens(encode_texts(docs, codec), codec))
     for (doc_id, text), row in zip(rows, found, strict=True):

@@ -50,8 +50,8 @@ def test_every_shared_window_is_found(spark, vocabulary):
 
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = prose(1, 13)
-    rows = [(1, None), (2, prose(1, 12)), (3, f"{item} {prose(2, 248)}"), (4, f"{item} {prose(2, 247)}")]
-    docs = documents(spark, rows)
+    texts = [None, prose(1, 12), f"{item} {prose(2, 248)}", f"{item} {prose(2, 247)}"]
+    docs = documents(spark, enumerate(texts))
     assert by_id(drop_contaminated(docs, documents(spark, [(1, item)], ITEMS))) == by_id(docs)[:3]
 
 

@@ -88,7 +88,8 @@ def test_the_filter_keeps_wanted_languages_and_all_columns(spark, model):
 
 
 def test_without_labels_nothing_is_identified_and_no_real_text_is_rejected(spark):
-    docs = documents(spark, [(1, "word", None), (2, "1", None)], "doc_id long, text string, lang string")
+    rows = [(1, "word", None), (2, "1", None)]
+    docs = documents(spark, rows, "doc_id long, text string, lang string")
     model = fit_language_identifier(docs, TRIE)
     assert [row["lang_pred"] for row in by_id(identify_languages(docs, model))] == ["und", "und"]
     assert by_id(keep_identified(docs, model)) == by_id(docs)[:1]

@@ -46,8 +46,8 @@ def test_close_fingerprints_always_meet_at_a_home(distance):
     cover, draw = AnchorCover(distance), random.Random(distance)
     for _ in range(200):
         bits = draw.getrandbits(64)
-        meet = False
-        for who, anchor, home in cover.visits(np.array([signed(bits), flipped(draw, bits, distance)])):
+        pair, meet = np.array([signed(bits), flipped(draw, bits, distance)]), False
+        for who, anchor, home in cover.visits(pair):
             assert who[home].tolist() == [0, 1]
             assert not syndromes(anchor % 2**CODE_BITS).any()
             meet |= anchor[home][0] in anchor[who == 1]
@@ -57,10 +57,11 @@ def test_close_fingerprints_always_meet_at_a_home(distance):
 def test_crowded_anchors_are_tiled_without_losing_a_link(spark):
     draw = random.Random(1)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(3))]
-    values = sorted({flipped(draw, bits, draw.randint(1, 6)) for bits in centres for _ in range(120)})
+    values = sorted({flipped(draw, bits, draw.randint(1, 6)) for bits in centres * 120})
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     links = fingerprint_links(table, tile_size=8).collect()
-    expected = lowest_reachable(values, (pair for pair in combinations(values, 2) if is_close(*pair)))
+    close = (pair for pair in combinations(values, 2) if is_close(*pair))
+    expected = lowest_reachable(values, close)
     assert lowest_reachable(values, links) == expected
     assert 5 < len(set(expected)) < len(values) / 2
 
@@ -78,7 +79,8 @@ def test_groups_match_all_pairs(spark):
 
 def test_one_row_of_each_group_stays(spark):
     one, other = prose(1, 60), prose(2, 60)
-    docs = documents(spark, [(None, one), (2, one), (2, one), (3, other), (4, None), (5, ""), (7, one)])
+    rows = [(None, one), (2, one), (2, one), (3, other), (4, None), (5, ""), (7, one)]
+    docs = documents(spark, rows)
     assert by_id(drop_near_duplicates(docs)) == by_id(docs)[2:5]
 
 

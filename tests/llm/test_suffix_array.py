@@ -10,7 +10,8 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, patchwork, prose, run
 
 def brute_force(rows, size):
     def windows(doc_id, data):
-        return [] if doc_id is None else [data[at : at + size] for at in range(len(data) - size + 1)]
+        starts = range(0 if doc_id is None else len(data) - size + 1)
+        return [data[at : at + size] for at in starts]
 
     rows = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     counts = Counter(window for row in rows for window in windows(*row))
@@ -24,7 +25,8 @@ def brute_force(rows, size):
 
 
 @pytest.mark.parametrize(
-    "size, letters, bucket_bytes", [(400, "abcé", 20_000), (24, "ab", 4_000), (2, "aé語xyz\0", 30_000)]
+    "size, letters, bucket_bytes",
+    [(400, "abcé", 20_000), (24, "ab", 4_000), (2, "aé語xyz\0", 30_000)],
 )
 def test_every_repeated_byte_is_removed_across_many_buckets(spark, size, letters, bucket_bytes):
     passage = prose(1, size)[: size + 9]

@@ -44,7 +44,8 @@ def test_unseen_texts_are_classified(spark, model):
     found = by_id(score_toxicity(documents(spark, enumerate(texts)), model))
     assert tuple(row["predicted"] for row in found) == labels
     assert tuple(row["lang_pred"] for row in found) == languages
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in found)
+    assert all(0 <= row["score"] <= 1 for row in found)
+    assert all(row["predicted"] == (row["score"] >= 0.5) for row in found)
 
 
 def test_odd_rows_get_low_scores(spark, model):
