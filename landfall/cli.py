@@ -167,8 +167,10 @@ def _upkeep(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _heal(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Land the source's records that the service's table lacks. Let the service catch up first."""
     settings = arguments.settings
-    originals = read_json(spark, settings.source, recursive=settings.recursive).where(~is_replayed())
-    lost = replay_lost_records(originals, settings, arguments.name)
+    sent = read_json(
+        spark, settings.source, recursive=settings.recursive, lenient_times=settings.lenient_times
+    )
+    lost = replay_lost_records(sent.where(~is_replayed()), settings, arguments.name)
     log_event("RECORDS_REPLAYED", distinct_records=lost.count(), path=settings.source)
 
 

@@ -1,8 +1,8 @@
 """Jaccard self-join by MinHash bands, checked exactly.
 
 Equal sets are searched once, however many copies there are. Distinct sets become candidates when
-they agree in a band, and candidates are checked on their whole sets. The method is the same at every
-size: it misses about 3 in 1,000 of the pairs right at the threshold, and fewer above it.
+they agree in a band, and candidates are checked on their whole sets. The method is the same at
+every size: it misses about 3 in 1,000 of the pairs right at the threshold, and fewer above it.
 """
 
 import math

@@ -27,8 +27,8 @@ def file_delivery(
 
     A file is ``unread`` if no batch has it, and ``unfinished`` if its batch is not done. It has
     ``no_output`` if the sink committed nothing for that batch since, as when it skipped a number
-    that it knew. It is ``damaged`` if some of that output is gone or changed, ``overwritten`` if the
-    file itself changed after it was taken, and otherwise ``delivered``.
+    that it knew. It is ``damaged`` if some of that output is gone or changed, ``overwritten`` if
+    the file itself changed after it was taken, and otherwise ``delivered``.
     """
     checkpoint = paths.as_folder(F.col("checkpoint_uri")).alias("checkpoint")
     sink = paths.as_folder(F.col("dest_uri")).alias("sink")
@@ -102,9 +102,8 @@ def expirable(
 
 def _with_checkpoint_entry(objects: DataFrame) -> DataFrame:
     """Add ``checkpoint``, ``log`` and ``batch_no`` to a checkpoint's entries; nulls to the rest."""
-    checkpoint, log, number = (
-        F.nullif(F.regexp_extract("path", _CHECKPOINT_ENTRY, group), F.lit("")) for group in (1, 2, 3)
-    )
+    groups = (F.regexp_extract("path", _CHECKPOINT_ENTRY, group) for group in (1, 2, 3))
+    checkpoint, log, number = (F.nullif(group, F.lit("")) for group in groups)
     parts = {"checkpoint": checkpoint, "log": log, "batch_no": number.cast("bigint")}
     return objects.withColumns(parts)
 

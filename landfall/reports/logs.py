@@ -131,9 +131,10 @@ def launch_diagnosis(lines: DataFrame) -> DataFrame:
     keys = F.filter(pieces, lambda piece: piece.rlike("^(?:desc|input_rate)="))
     order = F.array_join(F.transform(keys, lambda piece: F.left(piece, F.lit(1))), "")
     unrated = F.regexp_count(order, F.lit("d(?!i)"))
+    progress = _tagged(lines, "QUERY_PROGRESS").distinct()
     figures = [
         per_attempt(logged_progress(lines), input_rows=F.sum("input_rows")),
-        per_attempt(_tagged(lines, "QUERY_PROGRESS").distinct(), sources_without_rate=F.sum(unrated)),
+        per_attempt(progress, sources_without_rate=F.sum(unrated)),
         per_attempt(logged_inventory(lines), listing_flagged=F.bool_or(F.col("status") != "ok")),
         per_attempt(
             log_events(lines),

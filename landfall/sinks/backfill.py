@@ -18,6 +18,7 @@ def backfill(records: DataFrame, root: str, first_day: date, last_day: date) ->
     """
     if last_day < first_day:
         raise ValueError("the range ends before it starts")
-    start, end = (datetime.combine(day, time(), UTC) for day in (first_day, last_day + timedelta(1)))
+    start = datetime.combine(first_day, time(), UTC)
+    end = datetime.combine(last_day + timedelta(days=1), time(), UTC)
     in_range = records.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
     replace_dates(enrich(in_range), root, first_day, last_day)

@@ -18,8 +18,8 @@ from landfall.storage.scratch import materialize
 def sink_upkeep(sent: DataFrame, root: str, compacted: str) -> DataFrame:
     """One row per UTC date of the sink at ``root``, which should hold exactly the records ``sent``.
 
-    It gives the date's committed and stray files, its records, the distinct records whose counts are
-    ``unmatched``, the days missing before it, and what its copy in the new folder ``compacted``
+    It gives the date's committed and stray files, its records, the distinct records whose counts
+    are ``unmatched``, the days missing before it, and what its copy in the new folder ``compacted``
     holds. Everything is learned from the sink itself, which is only read.
     """
     spark, path = sent.sparkSession, F.col("path")

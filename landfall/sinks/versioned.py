@@ -47,8 +47,8 @@ class KeyedTable:
 
     Versions count from 0 without gaps. Most store only their changes. Every ``snapshot_every``-th
     stores the whole table and starts a new generation folder, so a read touches one generation and
-    older ones can be left to the store's expiry rules. Files are sorted by a hash bucket of the key,
-    so that a scan for a few keys can skip the rest.
+    older ones can be left to the store's expiry rules. Files are sorted by a hash bucket of the
+    key, so that a scan for a few keys can skip the rest.
 
     Attributes:
         keys: The columns that identify a row; nulls are equal.

@@ -20,10 +20,15 @@ _NO_EXPIRY = "365000d"
 
 
 def read_json(
-    spark: SparkSession, folder: str, schema: StructType = RECORD_SCHEMA, *, recursive: bool = False
+    spark: SparkSession,
+    folder: str,
+    schema: StructType = RECORD_SCHEMA,
+    *,
+    recursive: bool = False,
+    lenient_times: bool = False,
 ) -> DataFrame:
     """The records of the files now in ``folder``."""
-    return _records(load_lines(spark.read, folder, recursive), schema)
+    return _records(load_lines(spark.read, folder, recursive), schema, lenient_times)
 
 
 def read_json_stream(
@@ -57,8 +62,8 @@ def load_lines(
     ``report[1].json`` makes a stream read the rest of that batch twice, and one subfolder such as
     ``retry=1`` hides every file beside it.
     """
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="[!_.]*", maxFileAge=_NO_EXPIRY)
-    rows = reader.schema("line string").text(folder, lineSep="\n")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="[!_.]*")
+    rows = reader.option("maxFileAge", _NO_EXPIRY).schema("line string").text(folder, lineSep="\n")
     if recursive:
         return rows
     path = F.col("_metadata.file_path")

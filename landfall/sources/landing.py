@@ -110,7 +110,8 @@ def upload_files(spark: SparkSession, origin: str, folder: str) -> DataFrame:
     else:
         files = list_files(spark, origin)
     path = F.col("path")
-    numbered = running(files.withColumn("name", file_name(path)), ["name"], ["path"], n=row_number())
+    named = files.withColumn("name", file_name(path))
+    numbered = running(named, ["name"], ["path"], n=row_number())
     nanos = F.col("n") + time.time_ns()
     stored_name = stamped_name(path, F.timestamp_micros(floor_div(nanos, 1000)), nanos % 1000)
     copies = materialize(numbered.select(path, stored_name.alias("stored_name")))
@@ -119,7 +120,7 @@ def upload_files(spark: SparkSession, origin: str, folder: str) -> DataFrame:
 
 
 def copy_files(files: DataFrame, origin: str, folder: str) -> int:
-    """Copy each ``path`` under ``origin`` to its ``stored_name`` in ``folder``. Returns the count."""
+    """Copy each ``path`` under ``origin`` to its ``stored_name`` in ``folder``; count them."""
     spark = files.sparkSession
     copy = partial(task_files.copy_task, origin=task_folder(spark, origin))
     spread = files.repartition(spark.sparkContext.defaultParallelism, "path")

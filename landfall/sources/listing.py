@@ -19,16 +19,17 @@ def list_files(spark: SparkSession, folder: str, keep_in: str | None = None) ->
 
     Hidden and empty files are included. The tree is listed level by level. The folders of a level,
     and then the files whose sizes must be looked up, are spread over the cluster. A folder that is
-    missing or unreadable is logged and skipped. The listing is stored in the new folder ``keep_in``,
-    where :func:`stored_listing` finds it again, or else in scratch space.
+    missing or unreadable is logged and skipped. The listing is stored in the new folder
+    ``keep_in``, where :func:`stored_listing` finds it again, or else in scratch space.
     """
     keep_in = keep_in or scratch_folder(spark, "listing")
     tasks, schema = spark.sparkContext.defaultParallelism, task_files.LISTING_DDL
     frontier = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     for depth in itertools.count():
         names = map_in_folder(frontier, folder, task_files.list_task, schema)
-        level = map_in_folder(names.repartition(tasks, "path"), folder, task_files.size_task, schema)
-        level.write.parquet(f"{keep_in}/depth={depth}")
+        spread = names.repartition(tasks, "path")
+        sized = map_in_folder(spread, folder, task_files.size_task, schema)
+        sized.write.parquet(f"{keep_in}/depth={depth}")
         level = spark.read.schema(schema).parquet(f"{keep_in}/depth={depth}")
         if not (waiting := _count_folders_and_log_errors(level, folder)):
             break

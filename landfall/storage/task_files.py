@@ -76,7 +76,7 @@ def list_task(folder: TaskFolder, batches: Batches) -> Batches:
 
 
 def size_task(folder: TaskFolder, batches: Batches) -> Batches:
-    """Look up the files that :func:`list_task` left without a size. One that is gone is ``other``."""
+    """Look up the files that :func:`list_task` left unsized. One that is gone is ``other``."""
     file_system, root = folder.open()
     for batch in batches:
         unsized = pc.and_(pc.equal(batch["kind"], "file"), batch["size_bytes"].is_null())

@@ -206,8 +206,8 @@ def store_objects() -> list[tuple]:
 
 
 def checkpoint_files() -> list[tuple]:
-    batches = {"f0": (0, LATE), "f1": (1, LATE), "f2": (0, EARLY), "f3": (10, LATE), "z": (0, EARLY)}
-    batches |= {"f4": (0, LATE + MINUTE), "gone": (0, LATE)}
+    batches = {"f0": (0, LATE), "f1": (1, LATE), "f2": (0, EARLY), "f3": (10, LATE)}
+    batches |= {"z": (0, EARLY), "f4": (0, LATE + MINUTE), "gone": (0, LATE)}
     rows = [("s3a://state/a/", f"s3a://in/drop/{name}", *taken) for name, taken in batches.items()]
     return rows + rows[:2]
 

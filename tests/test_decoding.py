@@ -61,7 +61,8 @@ def test_columns_and_files_decode_alike(spark, tmp_path, line, records):
 def test_the_ingest_job_decodes_alike(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/all.json").write_text("".join(f"{line}\n" for line, _ in CASES))
-    job = ingest_job(spark, IngestSettings(*(f"{tmp_path}/{name}" for name in ("in", "out", "state"))))
+    settings = IngestSettings(*(f"{tmp_path}/{name}" for name in ("in", "out", "state")))
+    job = ingest_job(spark, settings)
     job.drain()
     expected = in_order(record for _, records in CASES for record in records)
     assert rows_of(job.read(), *RECORD_COLUMNS) == expected

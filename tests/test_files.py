@@ -40,7 +40,8 @@ def test_a_large_flat_folder_is_listed_in_pages_and_sized_by_many_tasks(spark, t
     pages = list(list_task(TaskFolder(f"file:{flat}"), iter([root])))
     assert [page["size_bytes"].null_count for page in pages] == [LISTING_PAGE_ROWS, 10]
     files = list_files(spark, str(flat))
-    assert rows_of(files, "path", "size_bytes") == [(f"{n:05d}", n % 1000 == 0) for n in range(count)]
+    expected = [(f"{n:05d}", int(n % 1000 == 0)) for n in range(count)]
+    assert rows_of(files, "path", "size_bytes") == expected
     assert len(files.inputFiles()) == spark.sparkContext.defaultParallelism
 
 
@@ -90,7 +91,8 @@ def test_uploading_again_stores_the_same_bytes_under_a_new_name(spark, tmp_path)
 
 
 def test_every_file_of_a_folder_is_uploaded_under_a_name_of_its_own(spark, tmp_path):
-    contents = {"empty": b"", "_hidden": b"1", ".dot": b"2", "a/x[1]": b"3", "x[1]": b"4" * 9_000_000}
+    contents = {"empty": b"", "_hidden": b"1", ".dot": b"2", "a/x[1]": b"3"}
+    contents["x[1]"] = b"4" * 9_000_000
     (tmp_path / "origin/a").mkdir(parents=True)
     for name, content in contents.items():
         (tmp_path / "origin" / name).write_bytes(content)

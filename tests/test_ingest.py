@@ -268,12 +268,14 @@ def test_a_failed_listing_does_not_stop_a_launch(spark, settings, tmp_path, monk
 
 
 def test_launches_are_diagnosed_from_their_own_logs(spark, settings, tmp_path):
+    events = f"{tmp_path}/events"
+
     def serve(value):
         Path(settings.source, f"{value}.json").write_text(json.dumps([{"value": value}] * 3))
         with logging_to(spark, f"{tmp_path}/logs/{value}.log"), logging_failure():
             # The credentials are made up for the test.
             log_event("NOTE", path="s3a://made-up-key:made-up-secret@bucket/in")
-            service.launch(spark, settings, f"{tmp_path}/events", bounded=True, transform=fail_on(2))
+            service.launch(spark, settings, events, bounded=True, transform=fail_on(2))
 
     serve(1)
     with pytest.raises(StreamingQueryException):

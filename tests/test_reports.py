@@ -47,7 +47,9 @@ def test_partition_summary(spark):
     lines = [row for path, count in files.items() for row in numbered(path, [""] * count)]
     listed = [*list(files)[:4], f"{DAY}/no lines"]
     commits = [(path, "out/", n, 10**n, second(n)) for n, path in enumerate(listed)] * 2
-    found = partition_summary(table(spark, "sink_lines", lines), table(spark, "sink_commits", commits))
+    found = partition_summary(
+        table(spark, "sink_lines", lines), table(spark, "sink_commits", commits)
+    )
     assert rows_of(found) == [
         ("out/", None, None, None, 2, 1100, 12, second(3)),
         ("out/", "2025", "03", "01", 2, 11, 3, second(1)),
@@ -74,7 +76,10 @@ def test_reconciliation_counts_the_source_up_to_the_last_processing_time(spark):
         return json.dumps({"id": name, **times})
 
     arrivals = [("even", 0), ("even", 0), ("lost", 0), ("lost", 60), ("later", 60.000001)]
-    feed = [(n, 1, second(s), name, None, None, second(0.001999)) for n, (name, s) in enumerate(arrivals)]
+    feed = [
+        (file_id, 1, second(landed), name, None, None, second(0.001999))
+        for file_id, (name, landed) in enumerate(arrivals)
+    ]
     lines = numbered(f"{DAY}/a", map(line, ["even", "even", "lost", "later"]))
     found = reconcile(
         table(spark, "feed_records", feed),
@@ -100,7 +105,9 @@ def test_failure_triage(spark):
     ]
     lines = numbered(1, ["403 Forbidden"]) + numbered(2, ["fine", "403 Forbidden", "403 Forbidden"])
     lines += numbered(5, ["ClassNotFoundException", "\tat OutOfMemoryError"]) * 2
-    found = failure_triage(table(spark, "job_attempts", attempts), table(spark, "run_log_lines", lines))
+    found = failure_triage(
+        table(spark, "job_attempts", attempts), table(spark, "run_log_lines", lines)
+    )
     assert rows_of(found) == [
         (1, 1, "memory", None, 2),
         (2, 1, "access_denied", 2, 1),
@@ -133,16 +140,17 @@ def test_delivery_and_what_may_expire(spark):
     # Per source file: when it was modified, and the batch that took it at second 10.
     sources = {"a": (10, 0), "b": (11, 0), "c": (0, 1), "d": (0, 2), "e": (0, 13), "f": (0, None)}
     objects = [(f"in/{name}", 1, second(modified)) for name, (modified, _) in sources.items()]
-    objects += [(f"state/{name}", 1, second(0)) for name in ("commits/12", "commits/3", "offsets/2")]
-    objects += [(f"{DAY}/{name}", 1, second(s)) for name, s in [(0, 0), (1, 0), ("x", 11), ("y", 12)]]
-    objects += [("shared/a", 1, second(0))]
-    taken = [("state/", f"in/{name}", n, second(10)) for name, (_, n) in sources.items() if name < "f"]
+    entries = ["state/commits/12", "state/commits/3", "state/offsets/2"]
+    objects += [(path, 1, second(0)) for path in (*entries, f"{DAY}/0", f"{DAY}/1", "shared/a")]
+    objects += [(f"{DAY}/x", 1, second(11)), (f"{DAY}/y", 1, second(12))]
+    taken = [("state/", f"in/{name}", sources[name][1], second(10)) for name in "abcde"]
     # Batch 0 lost a file in an earlier life, batch 1 has the wrong size, batch 2 was skipped.
     outputs = [(0, 0, 1, 10), ("gone", 0, 1, 9), (1, 1, 2, 12), (2, 2, 1, 9)]
+    commits = [(f"{DAY}/{name}", "out/", n, size, second(s)) for name, n, size, s in outputs]
     tables = (
         deployments(spark, ("in", "out", "state"), ("shared", "out", "state/"), ("shared", "", "")),
         table(spark, "store_objects", objects),
-        table(spark, "sink_commits", [(f"{DAY}/{f}", "out/", n, b, second(s)) for f, n, b, s in outputs]),
+        table(spark, "sink_commits", commits),
         table(spark, "checkpoint_files", [*taken, *taken, ("state/", "shared/a", 0, second(10))]),
     )
     assert rows_of(file_delivery(*tables), "deployment_id", "path", "status") == [

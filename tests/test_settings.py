@@ -150,7 +150,7 @@ def test_the_commands_work_together(spark, tmp_path):
     run_command(spark, "progress", tmp_path / "state/events", "--output", tmp_path / "batches")
     run_command(spark, "heal", "nothing-lost", environment=folders)
     run_command(spark, "follow", sink, tmp_path / "columns", tmp_path / "follower", "--once")
-    run_command(spark, "upkeep", source, sink, tmp_path / "compact", "--output", tmp_path / "upkeep")
+    run_command(spark, "upkeep", source, sink, tmp_path / "copy", "--output", tmp_path / "upkeep")
     assert spark.read.parquet(f"{tmp_path}/columns").count() == 15
     assert rows_of(spark.read.parquet(f"{tmp_path}/upkeep"), "records", "unmatched") == [(15, 0)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/batches"), "input_rows") == [(15,)]

@@ -88,11 +88,13 @@ def test_a_backfill_replaces_its_range_and_touches_no_file(spark, tmp_path):
     for _ in range(2):
         feed = records([(1, 10), (2, 20), (2, 20), (4, 40), (5, 50)])
         backfill(feed, root, date(2025, 12, 2), date(2025, 12, 4))
-        assert rows_of(read_sink(spark.newSession(), root), "day", "value", "processing_status") == [
+        rebuilt = read_sink(spark.newSession(), root)
+        assert rows_of(rebuilt, "day", "value", "processing_status") == [
             (day, value, "processed")
             for day, value in [("01", 1), ("02", 20), ("02", 20), ("04", 40)]
         ]
-    assert rows_of(summarize_sink(spark, root), "day", "row_count") == [("01", 1), ("02", 2), ("04", 1)]
+    summary = summarize_sink(spark, root)
+    assert rows_of(summary, "day", "row_count") == [("01", 1), ("02", 2), ("04", 1)]
     assert all(path.read_bytes() == content for path, content in old_files.items())
     assert [path.name for path in tmp_path.iterdir()] == ["a table"]
 
