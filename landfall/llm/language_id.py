@@ -78,12 +78,14 @@ def fit_language_identifier(
     pieces: PieceTrie | None = None,
     sample_bytes: int = 8 * MIB,
     iterations: int = 3,
+    longest_word: int = 1024,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of the rows that have both.
 
     Each language is fitted on about ``sample_bytes`` of whole texts, chosen by hash, or on all of
-    them if it has less. Equal texts count once. The priors come from all rows. With nothing to
-    learn from, the identifier knows no language.
+    them if it has less. Equal texts count once, and nothing is learned from a blob of more than
+    ``longest_word`` bytes without white space. The priors come from all rows. With nothing to learn
+    from, the identifier knows no language.
     """
     trie = pieces or load_pieces()
     sample, strata = sample_by_label(labelled, "lang", sample_bytes)
@@ -94,6 +96,7 @@ def fit_language_identifier(
     model = LanguageIdentifier(trie, languages, uniform, np.log(documents) - np.log(sum(documents)))
     with WorkTables() as tables:
         counted = map_slices(sample, _count_words, "lang string, word binary, n long")
+        counted = counted.where(F.octet_length("word") <= longest_word)
         words = tables.write(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")))
         for _ in range(iterations):
             model = replace(model, log_probs=_log_probabilities(_piece_counts(words, model)))

@@ -45,6 +45,7 @@ from landfall.storage.scratch import WorkTables, materialize
 
 _LEAD_BYTES = 32
 _NARROWING = 16
+_SCAN_BYTES = 2**17
 
 _PLACES_DDL = "doc_id long, first int, stop int, core int"
 # The bytes ``start:stop`` of a document. With ``bytes`` it is a block to sort, whose suffix begins
@@ -124,7 +125,7 @@ def _places_with_shared_lead(
     """Per document: the ``places`` of the blocks whose suffix may start like another."""
     lead = min(_LEAD_BYTES, window - band + 1)
     task = partial(_leads, window, band, lead)
-    suffixes = tables.write(map_slices(texts, task, f"lead binary, {_PLACES_DDL}", size=MIB // 8))
+    suffixes = tables.write(map_slices(texts, task, f"lead binary, {_PLACES_DDL}"))
     buckets = _by_range(suffixes, bucket_bytes // (2 * _LEAD_BYTES) + 1, "lead", "doc_id", "core")
     shared = tables.write(map_buckets(buckets, partial(_sort_leads, lead), _PLACES_DDL))
     tables.drop(keep_last=1)
@@ -135,17 +136,17 @@ def _places_with_shared_lead(
 def _leads(window: int, band: int, lead: int, rows: pa.RecordBatch) -> Iterator[Columns]:
     """Cut the texts into blocks: the runs of windows that choose the same suffix."""
     data, offsets = bytes_of(rows["text"])
-    grams = eight_bytes(data) << np.uint64(8 * max(8 - lead, 0))
-    grams *= GOLDEN
-    text, core, first, stop = winnow(grams, offsets, window, band)
-    if len(text):
-        leads = sliding_window_view(data, lead)[core]
+    for base in range(0, len(data) - window + 1, _SCAN_BYTES):
+        part, bounds = data[base : base + _SCAN_BYTES + window - 1], offsets - base
+        grams = eight_bytes(part) << np.uint64(8 * max(8 - lead, 0))
+        text, core, first, stop = winnow(grams * GOLDEN, bounds.clip(0, len(part)), window, band)
+        leads = sliding_window_view(part, lead)[core]
         yield {
             "lead": strings_of(leads.ravel(), lead * np.arange(len(core) + 1)),
             "doc_id": rows["doc_id"].take(text),
-            "first": first - offsets[text],
-            "stop": stop - offsets[text],
-            "core": core - offsets[text],
+            "first": first - bounds[text],
+            "stop": stop - bounds[text],
+            "core": core - bounds[text],
         }
 
 

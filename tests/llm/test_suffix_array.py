@@ -44,11 +44,11 @@ def test_every_repeated_byte_is_removed_across_many_buckets(spark, size, letters
 def test_the_length_is_exact_and_matches_stay_inside_documents(spark):
     long, short, split = prose(1, 99)[:400], prose(2, 99)[:399], prose(3, 200)[:600]
     texts = [f"1{long}2", f"3{long}4", f"1{short}2", f"3{short}4", split[:300], split[300:], split]
-    texts += ["z" * 400, "y" * 401, prose(4, 30_000)]
+    texts += ["z" * 400, "y" * 401, prose(4, 30_000), prose(4, 29_000)[777:]]
     rows = [(None, long), *enumerate(texts), (99, prose(5, 99)), (99, prose(5, 99))]
     found = by_id(remove_repeated_bytes(documents(spark, rows)))
     assert found == list(brute_force(rows, 400))
-    assert [row["doc_id"] for row in found if row["spans"]] == [0, 1, 8, 99, 99]
+    assert [row["doc_id"] for row in found if row["spans"]] == [0, 1, 8, 9, 10, 99, 99]
 
 
 def test_an_empty_table_stays_empty(spark):
