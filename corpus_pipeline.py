@@ -6,7 +6,6 @@ works on everything that the stage before it kept. All but the last return the c
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall.llm.bpe import BytePairCodec
 from landfall.llm.decontamination import drop_contaminated
