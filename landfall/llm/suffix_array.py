@@ -5,7 +5,7 @@ leading bytes, every bucket sorts its own by multikey quicksort and compares nei
 lies at a bucket's two ends is handed on to be compared across the boundary.
 
 Moving each suffix with a whole window would multiply the corpus by the window's length. So windows
-are grouped into the blocks of :mod:`landfall.llm.suffix_blocks`, about one per 130 bytes:
+are grouped into the blocks of :mod:`landfall.llm.suffix_blocks`, about one per 100 bytes:
 
 1. Sort the suffixes of all blocks by a short lead. Most are unique and end here.
 2. Fetch the bytes of the others and sort them in full. A bucket decides all blocks except those
@@ -17,6 +17,7 @@ Hashes only choose where blocks are cut; every match is made on the bytes themse
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -40,7 +41,7 @@ from landfall.llm.arrays import (
 from landfall.llm.multikey_sort import multikey_quicksort, shared_prefixes
 from landfall.llm.spans import SPANS_DDL, inside_spans, merge_spans, with_spans
 from landfall.llm.suffix_blocks import Blocks
-from landfall.llm.tasks import MIB, Columns, id_and_text, map_buckets, map_slices
+from landfall.llm.tasks import MIB, Columns, Task, id_and_text, map_buckets, map_slices
 from landfall.storage.scratch import WorkTables, materialize
 
 _LEAD_BYTES = 32
@@ -53,26 +54,51 @@ _PLACES_DDL = "doc_id long, first int, stop int, core int"
 _BLOCKS_DDL = "doc_id long, start int, stop int, core int, known boolean, bytes binary"
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """How a pass is spread out, which never affects the result.
+
+    Attributes:
+        size: About how many bytes are sorted in memory at once.
+        max_ranges: The most ranges that splitters are sampled for. If more buckets are needed, each
+            range is laid out in order on disk and cut into several.
+    """
+
+    size: int = 12 * MIB
+    max_ranges: int = 20_000
+
+    def map(
+        self, table: DataFrame, row_bytes: int, order: list[Column | str], task: Task, schema: str
+    ) -> DataFrame:
+        """Apply ``task`` to each bucket of a stored table, range-partitioned by ``order``."""
+        capacity = self.size // row_bytes + 1
+        needed = table.count() // capacity + 1
+        ranges = table.repartitionByRange(min(needed, self.max_ranges), *order)
+        if needed <= self.max_ranges:
+            return map_buckets(ranges, task, schema)
+        return map_buckets(ranges.sortWithinPartitions(*order), task, schema, capacity)
+
+
 def repeated_byte_spans(
-    docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 12 * MIB
+    docs: DataFrame, min_bytes: int = 400, buckets: Buckets = Buckets()
 ) -> DataFrame:
     """``doc_id`` and the maximal ``spans`` of repeated UTF-8 bytes, for the documents with any.
 
     A byte is repeated if it lies in a string of ``min_bytes`` that also starts anywhere else, in
     any document. Overlaps count and no copy is spared. Matches never cross documents. A repeated
-    row is a copy like any other; a row with a null id is not compared. A task sorts about
-    ``bucket_bytes``.
+    row is a copy like any other; a row with a null id is not compared.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     # The widest power of two that leaves a third of the window as the core.
     band = 2 ** (max(2 * min_bytes // 3, 1).bit_length() - 1)
-    capacity = max(bucket_bytes // (min_bytes + band), 1)
+    block_bytes = min_bytes + band
+    capacity = buckets.size // block_bytes + 1
 
     with WorkTables() as tables:
         with WorkTables() as first_pass:
-            places = _places_with_shared_lead(texts, min_bytes, band, bucket_bytes, first_pass)
+            places = _places_with_shared_lead(texts, min_bytes, band, buckets, first_pass)
             fetch = partial(_fetch_blocks, min_bytes, band, capacity)
             wanted = texts.join(places.hint("shuffle_hash"), "doc_id")
             result = tables.write(map_slices(wanted, fetch, _BLOCKS_DDL, size=MIB))
@@ -82,9 +108,9 @@ def repeated_byte_spans(
         for width, next_width in _passes(band):
             blocks = result.where(~is_span)
             core = F.substring("bytes", F.col("core") + 1, min_bytes - width + 1)
-            buckets = _by_range(blocks, capacity, core, F.xxhash64("bytes"), "doc_id", "start")
+            order = [core, F.xxhash64("bytes"), "doc_id", "start"]
             sort = partial(_sort_blocks, min_bytes, width, next_width, capacity)
-            result = tables.write(map_buckets(buckets, sort, _BLOCKS_DDL))
+            result = tables.write(buckets.map(blocks, block_bytes, order, sort, _BLOCKS_DDL))
             spans = spans.union(result.where(is_span))
 
         ends = result.where(~is_span)
@@ -93,14 +119,14 @@ def repeated_byte_spans(
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 12 * MIB
+    docs: DataFrame, min_bytes: int = 400, buckets: Buckets = Buckets()
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the bytes ``kept``.
 
     See :func:`repeated_byte_spans` for what goes. ``kept`` is binary because a span may end inside
     a character. A null text counts as empty, and a row with a null id keeps everything.
     """
-    spans = repeated_byte_spans(docs, min_bytes, bucket_bytes)
+    spans = repeated_byte_spans(docs, min_bytes, buckets)
     schema = f"doc_id long, n_bytes long, spans {SPANS_DDL}, kept binary"
     return map_slices(with_spans(id_and_text(docs), spans), _cut, schema, size=MIB)
 
@@ -114,20 +140,15 @@ def _passes(band: int) -> Iterator[tuple[int, int]]:
     yield 1, 1
 
 
-def _by_range(table: DataFrame, capacity: int, *order: Column | str) -> DataFrame:
-    """Range-partition a stored table by sampled splitters, about ``capacity`` rows to a bucket."""
-    return table.repartitionByRange(table.count() // capacity + 1, *order)
-
-
 def _places_with_shared_lead(
-    texts: DataFrame, window: int, band: int, bucket_bytes: int, tables: WorkTables
+    texts: DataFrame, window: int, band: int, buckets: Buckets, tables: WorkTables
 ) -> DataFrame:
     """Per document: the ``places`` of the blocks whose suffix may start like another."""
     lead = min(_LEAD_BYTES, window - band + 1)
     task = partial(_leads, window, band, lead)
     suffixes = tables.write(map_slices(texts, task, f"lead binary, {_PLACES_DDL}"))
-    buckets = _by_range(suffixes, bucket_bytes // (2 * _LEAD_BYTES) + 1, "lead", "doc_id", "core")
-    shared = tables.write(map_buckets(buckets, partial(_sort_leads, lead), _PLACES_DDL))
+    order, sort = ["lead", "doc_id", "core"], partial(_sort_leads, lead)
+    shared = tables.write(buckets.map(suffixes, 2 * _LEAD_BYTES, order, sort, _PLACES_DDL))
     tables.drop(keep_last=1)
     place = F.struct("first", "stop", "core")
     return shared.groupBy("doc_id").agg(F.collect_set(place).alias("places"))

@@ -3,6 +3,7 @@
 A task is a generator: it takes Arrow rows and yields dicts of output columns.
 """
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -57,12 +58,19 @@ def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def map_buckets(rows: DataFrame, task: Task, schema: str) -> DataFrame:
-    """Apply ``task`` to each whole partition, which the caller has sized to fit in memory."""
+def map_buckets(rows: DataFrame, task: Task, schema: str, size: int = sys.maxsize) -> DataFrame:
+    """Apply ``task`` to each whole partition, or to its consecutive runs of ``size`` rows."""
     output = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if gathered := list(batches):
+        gathered, room = [], size
+        for batch in batches:
+            while len(batch) > room:
+                yield from _results(task, pa.concat_batches([*gathered, batch[:room]]), output)
+                gathered, batch, room = [], batch[room:], size
+            gathered.append(batch)
+            room -= len(batch)
+        if room < size:
             yield from _results(task, pa.concat_batches(gathered), output)
 
     return rows.mapInArrow(run, schema)

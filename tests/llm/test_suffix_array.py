@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from landfall.llm.suffix_array import remove_repeated_bytes
+from landfall.llm.suffix_array import Buckets, remove_repeated_bytes
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, patchwork, prose, runs_of
 
 
@@ -25,10 +25,15 @@ def brute_force(rows, size):
 
 
 @pytest.mark.parametrize(
-    "size, letters, bucket_bytes",
-    [(400, "abcé", 20_000), (24, "ab", 4_000), (2, "aé語xyz\0", 30_000)],
+    "size, letters, buckets",
+    [
+        (400, "abcé", Buckets(20_000)),
+        (400, "ab", Buckets(3_000, max_ranges=3)),
+        (24, "ab", Buckets(500, max_ranges=2)),
+        (2, "aé語xyz\0", Buckets(30_000)),
+    ],
 )
-def test_every_repeated_byte_is_removed_across_many_buckets(spark, size, letters, bucket_bytes):
+def test_every_repeated_byte_is_removed_across_many_buckets(spark, size, letters, buckets):
     passage = prose(1, size)[: size + 9]
     texts = [
         *ODD_TEXTS,
@@ -37,7 +42,7 @@ def test_every_repeated_byte_is_removed_across_many_buckets(spark, size, letters
         *[prose(2, size // 2)] * 30,
     ]
     rows = list(enumerate(texts))
-    found = remove_repeated_bytes(documents(spark, rows), size, bucket_bytes)
+    found = remove_repeated_bytes(documents(spark, rows), size, buckets)
     assert by_id(found) == list(brute_force(rows, size))
 
 
