@@ -4,10 +4,18 @@ import json
 from datetime import date, timedelta
 
 from landfall.reports.attempts import crash_loops, failure_triage
+from landfall.reports.batches import (
+    batch_continuity,
+    daily_throughput,
+    pickup_delays,
+    recovery_times,
+)
 from landfall.reports.delivery import expirable, file_delivery
-from landfall.reports.deployments import source_inventory
-from landfall.reports.events import progress_table
+from landfall.reports.deployments import readable_files, source_inventory
+from landfall.reports.events import idle_periods, progress_table
+from landfall.reports.feed import watermark_loss
 from landfall.reports.sink import commit_audit, partition_gaps, partition_summary, reconcile
+from landfall.reports.store import small_files
 from tests.support import at, numbered, rows_of, table
 
 DAY = "out/year=2025/month=03/day=01"
@@ -27,6 +35,15 @@ def attempt(number, exit_code, reason=None, finished=True, deployment=1):
     return number, deployment, "pod", 0, second(10 * number), ended, exit_code, reason, None, 1, 1
 
 
+def batches(spark, *specs):
+    """Progress events, each delivered twice, from its attempt, starting second and own fields."""
+    rows = []
+    for event_no, (attempt_id, start, fields) in enumerate(specs, start=1):
+        usual = {"id": "q", "batchId": 0, "numInputRows": 1, "timestamp": second(start).isoformat()}
+        rows.append((attempt_id, event_no, "progress", second(0), json.dumps(usual | fields)))
+    return table(spark, "listener_events", rows * 2)
+
+
 def test_source_inventory(spark):
     sizes = {"in/a": 2**17, "in/sub/_b": 2**18, "in/sub/": 9, "in-old/c": 0, "bare/": 0}
     objects = table(spark, "store_objects", [(*item, second(0)) for item in sizes.items()])
@@ -121,7 +138,90 @@ def test_a_crash_loop_needs_three_failures_in_a_row(spark):
     exits = [1, 1, 143, 1, 137, None, 0, 1, 1]
     attempts = [*(attempt(n, code) for n, code in enumerate(exits)), attempt(9, 1, deployment=2)]
     loops = crash_loops(table(spark, "job_attempts", attempts))
-    assert rows_of(loops, "deployment_id", "first_attempt_id") == [(1, 3)]
+    assert rows_of(loops) == [(1, 3, 5, second(30), second(55), 3, 1, 1, False)]
+
+
+def test_batch_continuity(spark):
+    attempts = table(spark, "job_attempts", [attempt(1, 1), attempt(2, 0)])
+    events = batches(
+        spark,
+        (1, 0, {"batchId": 5}),
+        (1, 1, {"batchId": 6}),
+        (2, 1, {"batchId": 6}),
+        (2, 2, {"batchId": 7, "numInputRows": 0}),
+        (2, 3, {"batchId": 8}),
+        (2, 4, {"batchId": 9, "id": "other"}),
+        (9, 5, {"batchId": 0}),
+    )
+    assert rows_of(batch_continuity(attempts, events)) == [
+        (2, 3, 1, "replay", 6, 6, True),
+        (2, 5, 1, "gap", 8, 6, False),
+        (2, 6, 1, "new_checkpoint", 9, 8, False),
+    ]
+
+
+def test_recovery_is_the_first_batch_of_another_attempt(spark):
+    rows = [*map(attempt, [1, 2, 3, 4], [1, 137, 0, 1]), attempt(5, 0, deployment=2)]
+    starts = [(3, 14.999), (1, 15), (3, 15), (2, 15), (2, 25), (3, 26.0019), (5, 50)]
+    events = batches(spark, *((*start, {}) for start in starts))
+    assert rows_of(recovery_times(table(spark, "job_attempts", rows), events)) == [
+        (1, 1, second(15), 2, second(15), 0),
+        (2, 1, second(25), 3, second(26.0019), 1001),
+        (4, 1, second(45), None, None, None),
+    ]
+
+
+def test_pickup_within_ten_seconds_is_on_time(spark):
+    landed = {"in/a": 9, "in/b": 10, "in/c": 20, "in/d": 21, "in/_e": 0, "in/sub/f": 0}
+    objects = table(spark, "store_objects", [(path, 1, second(s)) for path, s in landed.items()])
+    files = readable_files(deployments(spark, ["in"]), objects)
+    attempts = table(spark, "job_attempts", [attempt(1, 0, deployment=0)])
+    events = batches(spark, (1, 20, {}), (1, 30, {"numInputRows": 0}))
+    assert rows_of(pickup_delays(files, attempts, events), "path", "delay_ms", "on_time") == [
+        ("in/a", 11_000, False),
+        ("in/b", 10_000, True),
+        ("in/c", 0, True),
+        ("in/d", None, False),
+    ]
+
+
+def test_daily_throughput(spark):
+    durations = {-1: 0, 0: 10_000, 1: 10_001, 2: 9_999}
+    timed = ((1, s, {"durationMs": {"triggerExecution": ms}}) for s, ms in durations.items())
+    attempts = table(spark, "job_attempts", [attempt(1, 0)])
+    assert rows_of(daily_throughput(attempts, batches(spark, *timed, (1, 3, {})))) == [
+        (1, date(2025, 2, 28), 1, 1, 0, None, 0, 0),
+        (1, date(2025, 3, 1), 3, 3, 30_000, 0.1, 10_001, 1),
+    ]
+
+
+def test_a_watermark_drops_only_rows_strictly_behind_earlier_arrivals(spark):
+    # Per row: the second at which it landed, and that of its event.
+    times = [(0, 0), (0, -90_000), (1, -3600), (1, -3600.000001), (1, -21_601), (1, 999_999)]
+    rows = [(n, 1, second(a), None, None, None, second(b)) for n, (a, b) in enumerate(times)]
+    feed = table(spark, "feed_records", [*rows, (9, 1, second(1), None, None, None, None)])
+    assert rows_of(watermark_loss(feed), "delay_hours", "records", "dropped") == [
+        (1, 6, 2),
+        (6, 6, 1),
+        (24, 6, 0),
+        (168, 6, 0),
+    ]
+
+
+def test_idle_periods_span_missing_event_numbers(spark):
+    kinds = {1: "idle", 5: "idle", 6: "progress", 7: "idle"}
+    events = [(1, number, kind, second(-number), None) for number, kind in kinds.items()]
+    assert rows_of(idle_periods(table(spark, "listener_events", events * 2))) == [
+        (1, 1, 5, 2, second(-5), second(-1), "progress"),
+        (1, 7, 7, 1, second(-7), second(-7), None),
+    ]
+
+
+def test_small_files(spark):
+    full = "out/year=2025/month=03/day=02"
+    sizes = {f"{DAY}/a": 2**20 - 1, f"{DAY}/b": 2**20, f"{full}/a": 2**27, f"{full}/b": 1}
+    objects = table(spark, "store_objects", [(*item, second(0)) for item in sizes.items()])
+    assert rows_of(small_files(objects)) == [(f"{DAY}/", 2, 2**21 - 1, 1, 2**20 - 1, 1)]
 
 
 def test_offsets_stay_json(spark):
