@@ -132,6 +132,28 @@ def running(
     return _add_carries(lookup(scanned, carries, [*keys, "_block"], "left"), rows.columns, scans)
 
 
+def number_all(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Add ``name``, each row's position from 1 in one global ``order``.
+
+    Unlike in :func:`running`, the blocks are counted on the same shuffle that brings the rows
+    together, which saves a scan of ``rows``. Select the wanted columns before, not after.
+    """
+    place = _place(order)
+    if not (cuts := _choose_cuts(rows, place)):
+        return running(rows, [], order, **{name: row_number()})
+    blocked = _with_cuts_passed(rows, place, cuts).repartition("_block")
+    # Spark shares a shuffle only between readers of the same columns, hence the digest of them all.
+    digest = F.max(F.xxhash64(*rows.columns)).alias("digest")
+    sizes = blocked.groupBy("_block").agg(F.count("*").alias("size"), digest)
+    # At most one row per cut and one more.
+    before = F.sum("size").over(_earlier(Window.orderBy("_block", "digest"))).alias("_before")
+    within = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
+    shifted = blocked.withColumn(name, within).join(
+        F.broadcast(sizes.select("_block", before)), "_block", "left"
+    )
+    return shifted.select(*rows.columns, _plus(F.col(name), F.col("_before")).alias(name))
+
+
 def running_by_sequence(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **scans: Scan
 ) -> DataFrame:

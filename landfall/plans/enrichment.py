@@ -125,7 +125,7 @@ FROM ({TIMESTAMP_TO_STRING_SQL})
 
 def row_number_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all records in one event-time order, without sending them to one task."""
-    return number_records(_records(spark, data_dir)).select(*_KEY, "timestamp", "row_num")
+    return number_records(_records(spark, data_dir).select(*_KEY, "timestamp"))
 
 
 ROW_NUMBER_RECORDS_SQL = """

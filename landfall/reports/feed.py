@@ -24,7 +24,7 @@ _LEVELS = ["day", "month", "year", "total"]
 
 def number_records(feed: DataFrame) -> DataFrame:
     """Add ``row_num``, the position in one global event-time order with undated records last."""
-    return ordered.running(feed, [], _event_order(), row_num=ordered.row_number())
+    return ordered.number_all(feed, _event_order(), "row_num")
 
 
 def number_per_name(feed: DataFrame) -> DataFrame:

@@ -64,6 +64,13 @@ def test_running_scans(spark, chance, scan, keys):
     assert rows_of(scan(frame, keys, ["place", "tie"], **all_scans())) == in_order(expected)
 
 
+def test_global_numbering_scans_and_shuffles_its_rows_once(spark):
+    rows = spark.range(5000).selectExpr("id", "string(id) AS payload")
+    numbered = ordered.number_all(rows, [-F.col("id")], "number")
+    assert sorted(numbered.collect()) == [(n, str(n), 5000 - n) for n in range(5000)]
+    assert "ReusedExchange" in physical_plan(numbered)
+
+
 def test_a_hot_key_with_one_time_is_numbered_by_many_tasks(spark, session_options):
     session_options({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(40_000).select(F.lit("hot").alias("key"), F.lit(0).alias("time"), "id")
