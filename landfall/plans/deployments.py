@@ -224,7 +224,9 @@ SELECT path, CASE
                 regexp_replace(o.path, 'year=[^/]+/month=[^/]+/day=[^/]+/[^/]+$', '')) THEN 'stray'
         WHEN path IN (
             SELECT path FROM entries JOIN done USING (state)
-            WHERE n <= last_done - {delivery.KEPT_BATCHES}) THEN 'checkpoint' END AS kind,
+            WHERE n <= last_done - {delivery.KEPT_BATCHES}
+                AND state IN (SELECT {sql.folder("checkpoint_uri")} FROM deployments))
+            THEN 'checkpoint' END AS kind,
     size_bytes, modified_at::TIMESTAMP AS modified_at
 FROM store_objects o ANTI JOIN sink_commits USING (path)
 WHERE kind IS NOT NULL AND o.modified_at < '{RETENTION_CUTOFF}'

@@ -70,7 +70,7 @@ def load_lines(
     prefix = hadoop.qualify(rows.sparkSession, folder).rstrip("/") + "/"
     is_shallow = F.substring_index(path, "/", prefix.count("/") + 1) == path
     # Spark repeats the test on every row, so the usual case gets a cheaper one first.
-    parent_bytes = F.octet_length(path) - F.octet_length(source_file_name())
+    parent_bytes = F.octet_length(path) - F.octet_length("_metadata.file_name")
     is_plain_child = (parent_bytes == len(prefix.encode())) & path.startswith(prefix)
     return rows.where(is_plain_child | is_shallow)
 

@@ -2,9 +2,13 @@
 
 import math
 import re
+import shutil
 import sys
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,6 +65,8 @@ def guard_inner_steps(monkeypatch, request):
 
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - NOT_STATED))
 def test_plan_matches_its_sql(spark, name, data_dir):
+    if name == "upload_and_confirm" and data_dir.name.startswith("awkward"):
+        pytest.skip("one awkward file cannot be ingested; the test of awkward uploads covers this")
     plan = PLANS[name]
     module = sys.modules[plan.__module__]
     statement, unstated = PARTLY_STATED.get(name) or (getattr(module, f"{name.upper()}_SQL"), [])
@@ -81,3 +87,16 @@ def test_the_file_cap_plan_drains_its_backlog_in_four_capped_batches(spark, gene
     batches = dict(rows_of(taken.groupBy("batch_id").count()))
     assert list(batches) == [0, 1, 2, 3]
     assert max(batches.values()) <= math.ceil(files / 4)
+
+
+def test_awkward_uploads_are_confirmed_but_a_false_archive_is_an_error(
+    spark, awkward_tables, tmp_path
+):
+    with pytest.raises(StreamingQueryException, match="swapped.gz"):
+        uploads.upload_and_confirm(spark, str(awkward_tables))
+    is_genuine = pc.field("path") != "deep/swapped.gz"
+    others = pq.read_table(awkward_tables / "uploads.parquet", filters=is_genuine)
+    pq.write_table(others, tmp_path / "uploads.parquet")
+    shutil.copy(awkward_tables / "landed_lines.parquet", tmp_path)
+    confirmed = uploads.upload_and_confirm(spark, str(tmp_path))
+    assert_matches_sql(confirmed, uploads.CONFIRMED_UPLOADS_SQL, tmp_path, ["stored_name"])
