@@ -248,7 +248,8 @@ def _require_supported(spec: dict) -> None:
     options = [model.get(key) for key in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     for token in spec["added_tokens"]:
         options += [token["lstrip"], token["rstrip"], token["single_word"]]
-        options += [token["normalized"] and spec["normalizer"], re.search(r"\s", token["content"])]
+        spans_chunks = re.search(rf"\s|[a-z][{_STOPS}]", token["content"])
+        options += [token["normalized"] and spec["normalizer"], spans_chunks]
     if (
         model["type"] != "BPE"
         or last_step.get("type") != "ByteLevel"
