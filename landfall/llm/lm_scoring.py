@@ -27,7 +27,8 @@ from landfall.llm.maxent import MaxEntModel
 from landfall.llm.tasks import MIB, Columns, id_and_text, map_batches, map_slices, slices
 from landfall.llm.words import Words
 from landfall.operators.joins import lookup
-from landfall.storage.scratch import freeing_shuffles, materialize
+from landfall.session import shuffle_partitions
+from landfall.storage.scratch import WorkTables, materialize
 
 _END = b""
 _ENDING_BYTES = 3
@@ -99,7 +100,7 @@ def train_language_model(
     shards = math.ceil(max(total, 1) / (steps * shard_tokens))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps * shards))
     for step in range(steps):
-        part = texts.where(draw % steps == step).withColumn("shard", F.floor(draw / steps))
+        part = texts.where(draw % steps == step).withColumn("shard", (draw / steps).cast("int"))
         predictor = _gradient_step(part, shards, lexicon, predictor)
     return LanguageModel(token_counts, total, distinct, lexicon, masses, predictor)
 
@@ -183,7 +184,7 @@ def _gradient_step(
     """Train every shard from ``predictor``, and apply the mean of their updates."""
 
     def descend(shard: pa.Table) -> pa.Table:
-        own = replace(predictor, weights=predictor.weights.copy(), used=predictor.used.copy())
+        own = predictor.copy()
         in_order, tokens = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]), 0
         for rows in slices(pa.concat_batches(in_order.to_batches()), "text", 2 * MIB):
             distinct, places, offsets = _tokens(rows["text"])
@@ -193,13 +194,15 @@ def _gradient_step(
         blocks = np.array_split(change, _UPDATE_BLOCKS)
         return _update_rows(range(_UPDATE_BLOCKS), shard["shard"][0].as_py(), tokens, blocks)
 
-    updates = texts.groupBy("shard").applyInArrow(descend, _UPDATE_DDL)
+    tasks = min(shards, shuffle_partitions(texts.sparkSession))
+    by_shard = texts.repartitionById(tasks, "shard").groupBy("shard")
+    updates = by_shard.applyInArrow(descend, _UPDATE_DDL)
     while shards > 1:
         updates = updates.withColumn("shard", F.floor(F.col("shard") / _UPDATES_PER_MEAN))
         updates = updates.groupBy("block", "shard").applyInArrow(_mean_update, _UPDATE_DDL)
         shards = math.ceil(shards / _UPDATES_PER_MEAN)
-    with freeing_shuffles(texts.sparkSession):
-        blocks = updates.toArrow().sort_by("block")["change"].to_pylist()
+    with WorkTables() as tables:
+        blocks = tables.write(updates).toArrow().sort_by("block")["change"].to_pylist()
     if not blocks:
         return predictor
     change = np.frombuffer(b"".join(blocks), np.float32).reshape(len(predictor.used), -1)

@@ -44,6 +44,12 @@ class MaxEntModel:
         weights = np.zeros((2 * len(TEMPLATES) * 2**hash_bits, len(masses)), np.float32)
         return cls(log_priors, weights, np.zeros(len(weights), np.float32))
 
+    def copy(self) -> Self:
+        """A copy to train."""
+        # An unpickled array has a dtype object of its own, which puts ``add.at`` on its slow path.
+        weights, used = (array.copy().view(np.float32) for array in (self.weights, self.used))
+        return type(self)(self.log_priors, weights, used)
+
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each symbol, given those before it in its sequence."""
         result = np.zeros(len(symbols))
