@@ -5,7 +5,7 @@ measurements and one failure bit per rule. Policies and ablations then need only
 policy is two bit tests, and an ablation aggregates the few distinct masks.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -79,28 +79,32 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     the text holds more than once.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    word_chars = F.length(F.array_join(words, ""))
 
     def characters(character_class: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
+        return F.regexp_count("unusual", F.lit(f"[{character_class}]"))
 
-    def lines_matching(pattern: str) -> Column:
-        return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+    def trails_off(line: Column) -> Column:
+        return F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(3)).rlike(r"(?:\.\.\.|…)\z")
 
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
+        "word_chars": word_chars,
         "n_symbols": characters("#*$%&|<>"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": with_value(words, _repeated_words),
-        "n_letters": characters(r"\p{L}\p{M}"),
+        "n_letters": word_chars - characters(r"^\p{L}\p{M}"),
         "n_capitals": characters(r"\p{Lu}"),
         "n_lines": F.size(lines),
-        "n_bullet_lines": lines_matching(r"^\s*+[-*•]\s"),
-        "n_ellipsis_lines": lines_matching(r"(?:\.\.\.|…)\s*+\z"),
+        "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*+[-*•]\s"))),
+        "n_ellipsis_lines": F.size(F.filter(lines, trails_off)),
     }
+    # One pass finds the few characters that any count of a class has to look at.
+    unusual = F.regexp_extract_all(text, F.lit(r"[^a-z\s]+"), 0)
     return (
         docs.select("doc_id", F.coalesce(text.cast("string"), F.lit("")).alias("text"))
         .withColumn("words", words_of(text))
+        .withColumn("unusual", F.array_join(unusual, ""))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)))
         .select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
     )
@@ -176,20 +180,33 @@ def rule_ablations(
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the text's three-word windows, so that equal ones become neighbours."""
+    """Find the three-word windows with equal hashes, then those of them with equal words."""
 
-    def window(at: Column) -> Column:
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 31) + at
+
+    def spelled(key: Column) -> Column:
+        at = key.bitwiseAND(2**31 - 1).cast("int")
         phrase = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
         return F.struct(phrase.alias("phrase"), at.alias("at"))
 
-    def covered_words(windows: Column) -> Column:
-        repeated = F.filter(
-            windows,
-            lambda own, place: (own.phrase == F.get(windows, place - 1).phrase)
-            | (own.phrase == F.get(windows, place + 1).phrase),
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    likely = _not_unique(keys, lambda key: F.shiftright(key, 31))
+    repeated = _not_unique(F.transform(likely, spelled), lambda window: window.phrase)
+    positions = F.flatten(F.transform(repeated, lambda own: F.sequence(own.at, own.at + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(positions))).otherwise(0)
+
+
+def _not_unique(items: Column, lead: Callable[[Column], Column]) -> Column:
+    """The items that share their ``lead``, by which they sort first, with another."""
+
+    def has_equal_neighbour(leads: Column, at: Column) -> Column:
+        return (leads[at] == F.get(leads, at - 1)) | (leads[at] == F.get(leads, at + 1))
+
+    def select(in_order: Column) -> Column:
+        return with_value(
+            F.transform(in_order, lead),
+            lambda leads: F.filter(in_order, lambda _, at: has_equal_neighbour(leads, at)),
         )
-        positions = F.flatten(F.transform(repeated, lambda own: F.sequence(own.at, own.at + 2)))
-        return F.size(F.array_distinct(positions))
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, with_value(in_order, covered_words)).otherwise(0)
+    return with_value(F.sort_array(items), select)

@@ -56,7 +56,8 @@ def test_measurements(spark):
         (5, 2, 9, 5, 0, 0),
     ]
     plan = physical_plan(measured)
-    assert plan.count("regexp_extract_all") == 1
+    # One search of the text finds its words, and one its unusual characters.
+    assert plan.count("regexp_extract_all(text") == 2
     assert "Exchange" not in plan and "Python" not in plan
 
 
