@@ -3,9 +3,13 @@
 See Kim, "Convolutional Neural Networks for Sentence Classification" (EMNLP 2014). A word's vector
 is the sum of the hashed embeddings of the word and of its stems, so that inflected forms share what
 is learned about any of them.
+
+Each filter is max-pooled over every quarter of the text, and its four peaks are ranked. The highest
+is the usual maximum over the whole text. The others tell a pattern that recurs from a stray one.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -29,13 +33,21 @@ DIMENSIONS = 8
 STEM_BYTES = (5, 6, 7)
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+SECTIONS = 4
 
 _REACH = max(FILTER_WIDTHS)
+_GAP = max(_REACH - 1, SECTIONS)
 _BATCH_TEXTS = 32
 _PORTION_WORDS = 2**15
 _DENSE_RATE = 0.03
 _EMBEDDING_RATE = 0.02
 
+# The share of label 1 among the texts that hold a marker, and among the uses of a hint.
+_MARKER_PURITY = 0.97
+_HINT_PURITY = 0.8
+# The probability that a bucket is a marker, or a hint, before any text is seen.
+_TELLING_PRIOR = 1e-4
+
 
 @dataclass(frozen=True)
 class HashedTexts:
@@ -65,7 +77,10 @@ class HashedTexts:
 
 @dataclass(frozen=True)
 class TextCnn:
-    """The weights. ``kernels`` is by tap, filter and dimension; narrow filters have zero taps."""
+    """The weights. ``kernels`` is by tap, filter and dimension; narrow filters have zero taps.
+
+    ``output`` is by rank of the peak and filter.
+    """
 
     embeddings: np.ndarray
     kernels: np.ndarray
@@ -77,7 +92,7 @@ class TextCnn:
     def fit(cls, texts: HashedTexts, labels: np.ndarray, epochs: int = 3, seed: int = 0) -> Self:
         """Minimise the log loss: AdaGrad for the filters, sparse gradient steps for embeddings."""
         random = np.random.default_rng(seed)
-        network = cls._initial(_marker_probabilities(texts, labels), random)
+        network = cls._initial(*_telling_buckets(texts, labels), random)
         dense = network.kernels, network.kernel_biases, network.output, network.output_bias
         squares = [np.full_like(weights, 0.1) for weights in dense]
         for _ in range(epochs):
@@ -95,34 +110,40 @@ class TextCnn:
     def logits(self, texts: HashedTexts) -> np.ndarray:
         """The log odds of label 1 for each text."""
         logits = np.zeros(len(texts))
-        for portion in portions(np.diff(texts.offsets) + _REACH, _PORTION_WORDS):
+        for portion in portions(np.diff(texts.offsets) + _GAP, _PORTION_WORDS):
             inputs, _, bounds = self._embed(texts[portion])
             peaks = np.maximum.reduceat(self._convolve(inputs), bounds[:-1], axis=1).T
-            logits[portion] = np.maximum(peaks + self.kernel_biases, 0) @ self.output
+            ranked = -np.sort(-_by_section(peaks), axis=1)
+            logits[portion] = np.tensordot(np.maximum(ranked + self.kernel_biases, 0), self.output)
         return logits + self.output_bias
 
     def gradients(self, texts: HashedTexts, labels: np.ndarray) -> tuple:
         """Of the summed loss: by the dense weights, and by the vectors of the words that peaked."""
         inputs, word_at, bounds = self._embed(texts)
         responses = self._convolve(inputs)
-        peak_at = np.array([a + responses[:, a:b].argmax(1) for a, b in zip(bounds, bounds[1:])])
-        pooled = np.maximum(responses[np.arange(len(responses)), peak_at] + self.kernel_biases, 0)
-        by_logit = (sigmoid(pooled @ self.output + self.output_bias) - labels).astype(np.float32)
-        by_peak = by_logit[:, None] * self.output * (pooled > 0)
-
-        taps = peak_at[:, None, :] + np.arange(_REACH)[:, None]
+        filters = np.arange(len(responses))
+        peak_at = np.array([a + responses[:, a:b].argmax(1) for a, b in pairwise(bounds)])
+        peak_at = _by_section(peak_at)
+        peak_at = np.take_along_axis(peak_at, np.argsort(-responses[filters, peak_at], 1), 1)
+        pooled = np.maximum(responses[filters, peak_at] + self.kernel_biases, 0)
+        logits = np.tensordot(pooled, self.output) + self.output_bias
+        by_logit = (sigmoid(logits) - labels).astype(np.float32)
+        by_peak = (by_logit[:, None, None] * self.output * (pooled > 0)).reshape(-1, len(filters))
+
+        taps = peak_at.reshape(-1, 1, len(filters)) + np.arange(_REACH)[:, None]
         by_kernel = np.einsum("tf,twfd->wfd", by_peak, inputs[taps]) * _tap_mask()
         by_input = by_peak[:, None, :, None] * self.kernels
-        dense = by_kernel, by_peak.sum(axis=0), by_logit @ pooled, by_logit.sum(keepdims=True)
+        by_output = np.tensordot(by_logit, pooled, 1)
+        dense = by_kernel, by_peak.sum(axis=0), by_output, by_logit.sum(keepdims=True)
         words = word_at[taps]
         return dense, texts.buckets[words[words >= 0]], by_input[words >= 0]
 
     def _embed(self, texts: HashedTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word vectors with zeros between texts, the word at each row, and the texts' bounds."""
-        counts, gap = np.diff(texts.offsets), _REACH - 1
-        bounds = offsets_of(counts + gap)
-        word_at = np.full(bounds[-1] + gap, -1)
-        word_at[ranges(bounds[:-1] + gap, counts)] = np.arange(len(texts.buckets))
+        """Word vectors with zeros between texts, the word at each row, and the section bounds."""
+        counts = np.diff(texts.offsets)
+        bounds = offsets_of(((counts[:, None] + _GAP + np.arange(SECTIONS)) // SECTIONS).ravel())
+        word_at = np.full(bounds[-1] + _REACH - 1, -1)
+        word_at[ranges(bounds[:-1:SECTIONS] + _GAP, counts)] = np.arange(len(texts.buckets))
         vectors = np.zeros((len(texts.buckets) + 1, DIMENSIONS), np.float32)
         for buckets in texts.buckets.T:
             vectors[:-1] += self.embeddings.take(buckets, 0)
@@ -134,18 +155,19 @@ class TextCnn:
         return sum(kernel @ inputs[tap : tap + count].T for tap, kernel in enumerate(self.kernels))
 
     @classmethod
-    def _initial(cls, markers: np.ndarray, random: np.random.Generator) -> Self:
-        """Random filters, and one that starts out looking for likely marker words.
+    def _initial(cls, markers: np.ndarray, hints: np.ndarray, random: np.random.Generator) -> Self:
+        """Random filters, and two that start out looking for a marker and for recurring hints.
 
-        Max pooling passes a gradient to one place per filter, so from a purely random start the
+        Max pooling passes a gradient to few places per filter, so from a purely random start the
         network would need very many texts to find a few telling words among thousands.
         """
         embeddings = np.zeros((BUCKETS, DIMENSIONS))
-        embeddings[:, 0] = markers
+        embeddings[:, 0], embeddings[:, 1] = markers, hints
         filters = FILTERS_PER_WIDTH * len(FILTER_WIDTHS)
         kernels = random.normal(0, 0.3, (_REACH, filters, DIMENSIONS)) * _tap_mask()
-        output = random.normal(0, 0.3, filters)
-        kernels[0, 0, 0], output[0] = 1.5, 3
+        output = random.normal(0, 0.1, (SECTIONS, filters))
+        kernels[0, :2, :2] = 1.5 * np.eye(2)
+        output[0, 0], output[1:, 1] = 3, 1.5
         weights = embeddings, kernels, np.full(filters, 0.01), output, np.array([-3])
         return cls(*(array.astype(np.float32) for array in weights))
 
@@ -155,26 +177,36 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def _by_section(peaks: np.ndarray) -> np.ndarray:
+    return peaks.reshape(-1, SECTIONS, peaks.shape[-1])
+
+
 def _tap_mask() -> np.ndarray:
     widths = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)
     return (np.arange(_REACH)[:, None] < widths)[:, :, None]
 
 
-def _marker_probabilities(
-    texts: HashedTexts, labels: np.ndarray, prior: float = 1e-4, purity: float = 0.97
-) -> np.ndarray:
-    """For each bucket, the probability that it marks label 1 rather than being unrelated to it.
+def _telling_buckets(texts: HashedTexts, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each bucket, the probabilities that it is a marker of label 1, and that it is a hint.
 
-    The texts that hold a marker have label 1 with probability ``purity``. A word counts only where
-    its neighbours are new, so copies of one text, even edited ones, are little evidence.
+    One marker gives a text away. A hint also strays into other texts, so its uses are counted, with
+    diminishing weight within one text. A word counts only where its neighbours are new, so copies
+    of one text, even edited ones, are little evidence.
     """
     text, word = owners(texts.offsets), mix(texts.buckets[:, 0])
     setting = gram_hashes(np.pad(word, 1), 3) + labels[text].astype(np.uint64)
     new = np.unique(setting, return_index=True)[1]
-    counts = np.zeros((2, BUCKETS))
+    holders, uses = np.zeros((2, 2, BUCKETS))
     for buckets in texts.buckets[new].T:
-        holder, bucket = np.divmod(np.unique(text[new] * BUCKETS + buckets), BUCKETS)
-        np.add.at(counts, (labels[holder], bucket), 1)
+        pairs, repeats = np.unique(text[new] * BUCKETS + buckets, return_counts=True)
+        holder, bucket = np.divmod(pairs, BUCKETS)
+        np.add.at(holders, (labels[holder], bucket), 1)
+        np.add.at(uses, (labels[holder], bucket), 1 + np.log(repeats))
+    return _posterior(holders, _MARKER_PURITY), _posterior(uses, _HINT_PURITY)
+
+
+def _posterior(counts: np.ndarray, purity: float) -> np.ndarray:
+    """The probability that a bucket's ``counts`` by label follow ``purity`` and not chance."""
     share = min((counts[1].sum() + 1) / (counts.sum() + 2), purity)
     evidence = counts[1] * np.log(purity / share) + counts[0] * np.log((1 - purity) / (1 - share))
-    return sigmoid(np.log(prior) + evidence).round(3)
+    return sigmoid(np.log(_TELLING_PRIOR) + evidence).round(3)

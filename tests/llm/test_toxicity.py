@@ -62,6 +62,26 @@ def test_without_labels_nothing_is_toxic(spark, identifier):
     assert score_toxicity(documents(spark, [(1, "grobnax")]), model).first().predicted == 0
 
 
+def test_a_word_that_recurs_in_toxic_texts_is_told_from_a_stray_use():
+    def texts_and_labels(seeds):
+        uses = [5 if seed % 8 == 0 else int(seed % 8 == 1) for seed in seeds]
+        texts = [
+            " ".join(f"{prose(5 * seed + n, 20)} {INSULTS['en'] * (n < own)}" for n in range(5))
+            for seed, own in zip(seeds, uses)
+        ]
+        return HashedTexts.of(pa.array(texts)), (np.array(uses) > 1).astype(int)
+
+    network = TextCnn.fit(*texts_and_labels(range(160)))
+    unseen, labels = texts_and_labels(range(200, 280))
+    assert (network.logits(unseen) >= 0).tolist() == labels.tolist()
+
+
+def test_a_score_does_not_depend_on_the_texts_beside_it(model):
+    texts = HashedTexts.of(pa.array([*ODD_TEXTS, *(text for text, _, _ in examples(range(5)))]))
+    alone = [model.network.logits(texts[n : n + 1])[0] for n in range(len(texts))]
+    assert model.network.logits(texts) == pytest.approx(alone, abs=1e-4)
+
+
 def test_a_threshold_moves_only_as_far_as_the_evidence_asks():
     logits, labels = np.repeat([-4.0, -1.95], 50), np.repeat([0, 1], 50)
     assert calibrate(logits, labels, np.ones(100), prior=0) == pytest.approx(-2)
