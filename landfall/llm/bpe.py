@@ -4,6 +4,9 @@ The symbols of all distinct words of a batch lie in one flat array. In each roun
 its lowest-ranked pair; ranks are found by binary search over the sorted pair keys. The tokenizer
 file's own normaliser and splitter cut all but the plainest text into words, so that their Unicode
 tables apply exactly.
+
+A pair also merges as soon as no pair within the length of the longest token ranks lower, because
+nothing can take its symbols away any more. So the number of rounds hardly grows with a word.
 """
 
 import json
@@ -17,6 +20,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -55,21 +59,29 @@ _STOPS = ".,;:!?"
 
 @dataclass(frozen=True)
 class MergeTable:
-    """The merges of a vocabulary: sorted pair keys, the rank of each, and the result by rank."""
+    """The merges of a vocabulary: sorted pair keys, the rank of each, and the result by rank.
+
+    No token is made of more than ``reach`` symbols.
+    """
 
     keys: np.ndarray
     ranks: np.ndarray
     results: np.ndarray
+    reach: int
 
     @classmethod
     def of(cls, vocabulary: dict[str, int], merges: list[list[str]]) -> Self:
         """The table of ``merges``, which are in order of rank."""
         keys = [vocabulary[left] << 32 | vocabulary[right] for left, right in merges]
         results = np.array([vocabulary[left + right] for left, right in merges], np.int32)
-        if len(np.unique(results)) < len(results):
+        made_at = {left + right: rank for rank, (left, right) in enumerate(merges)}
+        if len(made_at) < len(merges):
             raise ValueError("each token must be the result of at most one merge")
+        if any(made_at.get(part, -1) > rank for rank, pair in enumerate(merges) for part in pair):
+            raise ValueError("a merge must rank after those that make its parts")
         ranks = np.append(np.argsort(keys), _NO_MERGE).astype(np.int32)
-        return cls(np.array([*sorted(keys), np.iinfo(np.int64).max]), ranks, results)
+        reach = max(map(len, made_at), default=1)
+        return cls(np.array([*sorted(keys), np.iinfo(np.int64).max]), ranks, results, reach)
 
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the symbols of each word until no pair has a rank. Returns tokens and offsets."""
@@ -83,7 +95,8 @@ class MergeTable:
             going = lowest != _NO_MERGE
             tokens[place[~going]] = symbols[~going]
 
-            merging = _without_overlaps(np.flatnonzero(going & (ranks == lowest)))
+            is_due = (ranks == lowest) | (ranks == self._lowest_nearby(ranks))
+            merging = _without_overlaps(np.flatnonzero(is_due & (ranks != _NO_MERGE)), ranks)
             symbols[merging] = self.results[ranks[merging]]
             going[merging + 1] = False
             ranks[merging] = ranks[merging - 1] = -1
@@ -93,6 +106,12 @@ class MergeTable:
             ranks[changed] = self._ranks_at(changed, symbols, word)
         return tokens[tokens >= 0], offsets_of(tokens >= 0)[offsets]
 
+    def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """The lowest rank in a stretch that extends at least ``reach`` both ways from each pair."""
+        blocks = np.minimum.reduceat(ranks, np.arange(0, len(ranks), self.reach))
+        lowest = sliding_window_view(np.pad(blocks, 1, "edge"), len(blocks)).min(axis=0)
+        return np.repeat(lowest, self.reach)[: len(ranks)]
+
     def _ranks_at(self, at: np.ndarray, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each position."""
         following = np.minimum(at + 1, len(symbols) - 1)
@@ -294,7 +313,10 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return strings_of(data, cuts), np.searchsorted(cuts, offsets)
 
 
-def _without_overlaps(positions: np.ndarray) -> np.ndarray:
-    """Of pairs that overlap, as in ``aaa``, keep every other one from the left."""
-    streaks = np.diff(run_offsets(positions - np.arange(len(positions))))
-    return positions[ranges(0, streaks) % 2 == 0]
+def _without_overlaps(positions: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs that overlap, as in ``aaa``, keep every other one from the left.
+
+    They all wait if the leftmost is not among ``positions``, since it decides which are kept.
+    """
+    place = ranges(0, np.diff(run_offsets(positions - np.arange(len(positions)))))
+    return positions[(place % 2 == 0) & (ranks[positions - place - 1] != ranks[positions])]

@@ -1,6 +1,7 @@
 """Byte-pair encoding against the ``tokenizers`` library."""
 
 import json
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from landfall.llm.bpe import BytePairCodec, decode_tokens, encode_and_decode, encode_texts
+from landfall.llm.bpe import (
+    BytePairCodec,
+    MergeTable,
+    decode_tokens,
+    encode_and_decode,
+    encode_texts,
+)
 from landfall.llm.vocabularies import WORD_BPE, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -49,6 +56,17 @@ def test_whole_tables_are_encoded_and_decoded(spark, tokenizers):
     assert encode_and_decode(docs.limit(0), codec).isEmpty()
 
 
+def test_very_long_words_are_encoded_like_the_library(tokenizers):
+    codec, library = tokenizers
+    draw = random.Random(0)
+    texts = [prose(1, 8000, language).replace(" ", "") for language in ("en", "de", "ru")]
+    for units in (["a", "o", "l", "ha", "in", "the"], list("-=.!*_"), ["0", "1", "\U0001f602"]):
+        counts = draw.choices([1, 1, 2, 3, 7, 64, 257, 1001], k=400)
+        texts.append("".join(draw.choice(units) * count for count in counts))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_a_byte_level_round_trip_is_exact():
     codec = BytePairCodec.load(vocabulary_path("byte_bpe_50k.json"))
     texts = [*ODD_TEXTS[1:], " ".join(TRICKY)]
@@ -66,3 +84,8 @@ def test_another_kind_of_tokenizer_is_refused(tmp_path):
     (tmp_path / "other.json").write_text(json.dumps(spec | {"pre_tokenizer": None}))
     with pytest.raises(ValueError, match="byte-level"):
         BytePairCodec.load(str(tmp_path / "other.json"))
+
+
+def test_a_merge_that_ranks_before_its_parts_is_refused():
+    with pytest.raises(ValueError, match="rank after"):
+        MergeTable.of({"a": 0, "b": 1, "ab": 2, "aba": 3}, [["ab", "a"], ["a", "b"]])
