@@ -17,8 +17,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import bytes_of, portions, sums
-from landfall.llm.lattice import Lattice, PieceTrie
+from landfall.llm.arrays import bytes_of, sums
+from landfall.llm.lattice import PieceTrie, lattices, word_likelihoods
 from landfall.llm.sampling import sample_by_label
 from landfall.llm.tasks import MIB, Columns, id_and_text, map_batches, map_slices, slices
 from landfall.llm.vocabularies import PIECE_VOCABULARY, vocabulary_path
@@ -30,7 +30,6 @@ UNDETERMINED = "und"
 # The share of each language's probability that follows the pooled counts of all languages, so that
 # a name or a line of code, which none of them explains, speaks for none.
 _POOLED_SHARE = 0.01
-_LATTICE_VALUES = 2**20
 _SLICE_BYTES = 8 * MIB
 
 
@@ -49,9 +48,7 @@ class LanguageIdentifier:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         words = _lower_words(texts)
         distinct, places = words.distinct()
-        by_word = np.empty((len(distinct), len(self.languages)))
-        for portion, lattice in _lattices(self.trie, distinct, len(self.languages)):
-            by_word[portion] = lattice.log_likelihoods(self.log_probs)
+        by_word = word_likelihoods(self.trie, *_spaced(distinct), self.log_probs)
         joint = np.column_stack([sums(column[places], words.offsets) for column in by_word.T])
         joint += self.log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
@@ -154,13 +151,10 @@ def _lower_words(texts: pa.Array) -> Words:
     return Words.split(pc.utf8_lower(texts))
 
 
-def _lattices(trie: PieceTrie, words: pa.Array, columns: int) -> Iterator[tuple[slice, Lattice]]:
-    """Lattices of bounded size over ``words``, each word with a space before it."""
+def _spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of ``words``, each with a space before it."""
     data, offsets = bytes_of(words)
-    data, offsets = np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
-    for portion in portions(np.diff(offsets), _LATTICE_VALUES // (columns + 4)):
-        own = offsets[portion.start : portion.stop + 1]
-        yield portion, Lattice(trie, data[own[0] : own[-1]], own - own[0])
+    return np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
 
 
 def _by_language(rows: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -191,9 +185,10 @@ def _expect_pieces(model: LanguageIdentifier, rows: pa.RecordBatch) -> Iterator[
     for language, own in _by_language(rows):
         column, weights = model.languages.index(language), own["n"].to_numpy()
         log_probs = np.ascontiguousarray(model.log_probs[:, column])
+        data, offsets = _spaced(own["word"])
         counts = sum(
             lattice.expected_counts(log_probs, weights[portion])
-            for portion, lattice in _lattices(model.trie, own["word"], 1)
+            for portion, lattice in lattices(model.trie, data, offsets[:-1], offsets[1:], 1)
         )
         used = np.flatnonzero(counts)
         yield {"piece": used, "language": np.full(len(used), column), "n": counts[used]}

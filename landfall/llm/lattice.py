@@ -2,14 +2,18 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import Self
 
 import numpy as np
+from numpy.typing import ArrayLike
 
-from landfall.llm.arrays import offsets_of, owners, ranges
+from landfall.llm.arrays import offsets_of, owners, portions, ranges
 
 Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+_LATTICE_VALUES = 2**20
+
 
 @dataclass(frozen=True)
 class PieceTrie:
@@ -23,6 +27,7 @@ class PieceTrie:
     bits: np.ndarray
     bits_before: np.ndarray
     piece_at: np.ndarray
+    longest: int
 
     @classmethod
     def of(cls, pieces: Iterable[bytes]) -> Self:
@@ -36,7 +41,8 @@ class PieceTrie:
         np.bitwise_or.at(bits, keys >> 6, np.uint64(1) << (keys & 63).astype(np.uint64))
         piece_at = np.full(len(in_order), -1, np.int64)
         piece_at[[node_of[piece] for piece in pieces]] = np.arange(len(pieces))
-        return cls(pieces, bits, offsets_of(np.bitwise_count(bits))[:-1], piece_at)
+        bits_before = offsets_of(np.bitwise_count(bits))[:-1]
+        return cls(pieces, bits, bits_before, piece_at, len(in_order[-1]))
 
     def step(self, nodes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which ``nodes`` have a child for their byte in ``codes``, and those children."""
@@ -51,15 +57,21 @@ class Lattice:
 
     Cells are laid out boundary by boundary, longest word first, so that one numpy step advances
     every word at once. Sums are kept as logarithms and hold for words of any length.
+
+    Pieces may end, but not start, in the last ``overhangs`` bytes of a word.
     """
 
-    def __init__(self, trie: PieceTrie, data: np.ndarray, offsets: np.ndarray):
+    def __init__(
+        self, trie: PieceTrie, data: np.ndarray, offsets: np.ndarray, overhangs: ArrayLike = 0
+    ):
         lengths = np.diff(offsets)
         longest_first = np.argsort(-lengths, kind="stable")
         widths = np.cumsum(np.bincount(lengths)[::-1])[::-1]
         levels = offsets_of(widths)
         self._words, self._cells, self._depth = len(lengths), levels[-1], len(widths) - 1
-        self._ends = levels[lengths] + np.argsort(longest_first)
+        self._levels, self._lengths, self._stops = levels, lengths, lengths - overhangs
+        self._ranks = np.argsort(longest_first)
+        self._ends = levels[lengths] + self._ranks
 
         level, rank = owners(levels), ranges(0, widths)
         next_cell = levels[level + 1] + rank
@@ -67,7 +79,7 @@ class Lattice:
         next_byte = np.append(data, np.uint8(0))[offsets[longest_first][rank] + level]
 
         self._edges: list[tuple[Edges, np.ndarray]] = []
-        source = target = np.flatnonzero(next_cell >= 0)
+        source = target = np.flatnonzero(level < self._stops[longest_first][rank])
         nodes = np.zeros(len(source), np.int64)
         while len(source):
             found, nodes = trie.step(nodes, next_byte[target])
@@ -83,6 +95,14 @@ class Lattice:
         """Each word's log probability, summed over its segmentations, per column of pieces."""
         return self._forward(log_probs)[self._ends]
 
+    def exit_likelihoods(self, log_probs: np.ndarray, exits: int) -> np.ndarray:
+        """By word, exit and column: the log probability of ending that far into the overhang."""
+        wanted = self._stops[:, None] + np.arange(exits)
+        level = np.minimum(wanted, self._lengths[:, None])
+        found = self._forward(log_probs)[self._levels[level] + self._ranks[:, None]]
+        found[level < wanted] = -np.inf
+        return found
+
     def expected_counts(self, log_probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if word ``w`` occurs ``weights[w]`` times."""
         forward = self._forward(log_probs)
@@ -110,3 +130,70 @@ class Lattice:
                 start, stop = bounds[level], bounds[level + 1]
                 if start < stop:
                     yield source[start:stop], target[start:stop], piece[start:stop]
+
+
+def lattices(
+    trie: PieceTrie,
+    data: np.ndarray,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    columns: int,
+    overhangs: ArrayLike = 0,
+) -> Iterator[tuple[slice, Lattice]]:
+    """Lattices of bounded size over spans of ``data``, each followed by its overhang."""
+    lengths, overhangs = np.broadcast_arrays(stops - starts + overhangs, overhangs)
+    for part in portions(lengths, _LATTICE_VALUES // (columns + 4)):
+        own = data[ranges(starts[part], lengths[part])]
+        yield part, Lattice(trie, own, offsets_of(lengths[part]), overhangs[part])
+
+
+def word_likelihoods(
+    trie: PieceTrie, data: np.ndarray, offsets: np.ndarray, log_probs: np.ndarray, leg: int = 256
+) -> np.ndarray:
+    """Each word's log probability, summed over its segmentations, per column of ``log_probs``.
+
+    No lattice is much deeper than ``leg`` bytes, which affects the cost alone.
+    """
+    starts, stops, leg = offsets[:-1], offsets[1:], max(leg, trie.longest)
+    found = np.empty((len(starts), log_probs.shape[1]))
+    long = stops - starts > leg
+    short = np.flatnonzero(~long)
+    for part, lattice in lattices(trie, data, starts[short], stops[short], log_probs.shape[1]):
+        found[short[part]] = lattice.log_likelihoods(log_probs)
+    if long.any():
+        found[long] = list(_in_legs(trie, data, starts[long], stops[long], log_probs, leg))
+    return found
+
+
+def _in_legs(
+    trie: PieceTrie,
+    data: np.ndarray,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    log_probs: np.ndarray,
+    leg: int,
+) -> Iterator[np.ndarray]:
+    """Run the forward algorithm over all legs of long words at once, and chain each word's legs.
+
+    A piece may run over from one leg into the next. So a leg is walked from every entry at which
+    such a piece can end, and the chained sums are exact.
+    """
+    counts = -((starts - stops) // leg)
+    first, end = np.repeat(starts, counts) + leg * ranges(0, counts), np.repeat(stops, counts)
+    stop = np.minimum(first + leg, end)
+    overhang = np.minimum(end - stop, trie.longest - 1)
+
+    def exits(legs: np.ndarray, entries: ArrayLike, weights: np.ndarray) -> Iterator[np.ndarray]:
+        spans = first[legs] + entries, stop[legs]
+        for _, lattice in lattices(trie, data, *spans, weights.shape[1], overhang[legs]):
+            yield lattice.exit_likelihoods(weights, trie.longest)
+
+    reachable = np.concatenate(list(exits(np.arange(len(first)), 0, np.zeros((len(log_probs), 1)))))
+    is_entry = np.roll(np.isfinite(reachable[:, :, 0]), 1, axis=0)
+    walks = chain.from_iterable(exits(*np.nonzero(is_entry), log_probs))
+    arrived = at_start = np.zeros((trie.longest, log_probs.shape[1]))
+    for entries, is_last in zip(is_entry, stop == end):
+        arrived = np.logaddexp.reduce([before + next(walks) for before in arrived[entries]])
+        if is_last:
+            yield arrived[0]
+            arrived = at_start

@@ -1,6 +1,7 @@
 """Language identification: the lattice against enumeration, and accuracy on unseen texts."""
 
 import math
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from landfall.llm.arrays import bytes_of
 from landfall.llm.language_id import fit_language_identifier, identify_languages, keep_identified
-from landfall.llm.lattice import Lattice, PieceTrie
+from landfall.llm.lattice import Lattice, PieceTrie, word_likelihoods
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose
 
 TRIE = PieceTrie.of([b"ab", b"ba", b"aba", b"abab", b"bbb", "é".encode()])
@@ -55,6 +56,15 @@ def test_a_very_long_word_does_not_underflow():
     assert found[0] == pytest.approx(5000 * LOG_PROBS[TRIE.pieces.index(b"z")])
 
 
+@pytest.mark.parametrize("leg", [1, 5, 16, 256])
+def test_walking_long_words_in_legs_loses_no_segmentation(leg):
+    draw = random.Random(leg)
+    words = [bytes(draw.choices(b"aabbbz", k=length)) for length in [*range(1, 40), 257, 1000]]
+    spans = bytes_of(pa.array([*words, b"ab" * 300, b"b" * 513, "é".encode() * 200, *WORDS]))
+    expected = Lattice(TRIE, *spans).log_likelihoods(LOG_PROBS)
+    assert word_likelihoods(TRIE, *spans, LOG_PROBS, leg) == pytest.approx(expected, rel=1e-12)
+
+
 def test_unseen_texts_are_identified(spark, model):
     languages = [language for language in SYLLABLES for _ in range(20)]
     texts = [prose(100 + n, 6, language) for n, language in enumerate(languages)]
