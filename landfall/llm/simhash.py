@@ -29,14 +29,15 @@ _VISITS_DDL = "anchor long, fingerprint long, at_home boolean"
 
 
 def simhash_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """Per row: ``doc_id`` and the 64 bits of its ``fingerprint`` as a long.
+    """Per row: ``doc_id``, the 64 bits of its ``fingerprint`` as a long, and a ``text_hash``.
 
     A bit is set if it is set in over half of the XXH64 hashes of the text's shingles, after A to Z
     are lower-cased. A text with fewer words than a shingle is one shingle. A null text, or one
     without words, has fingerprint zero.
     """
-    task = partial(_fingerprints, shingle_words)
-    return map_slices(id_and_text(docs), task, "doc_id long, fingerprint long", size=MIB)
+    texts = id_and_text(docs).withColumn("text_hash", _text_hash())
+    schema = "doc_id long, fingerprint long, text_hash long"
+    return map_slices(texts, partial(_fingerprints, shingle_words), schema, size=MIB)
 
 
 def fingerprint_links(
@@ -65,18 +66,11 @@ def near_duplicate_groups(
     without words all have fingerprint zero and are linked like any others. Repeated rows get equal
     results. A null id takes part but never names a component, unless the component has no other.
     """
-    fingerprints = materialize(simhash_fingerprints(docs, shingle_words))
+    fingerprints = materialize(simhash_fingerprints(docs, shingle_words).drop("text_hash"))
     with WorkTables() as tables:
-        firsts = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-        distinct = tables.write(firsts)
-        links = fingerprint_links(distinct.select("fingerprint"), max_distance, tile_size)
-        roots = connected_components(links, "left", "right").toDF("fingerprint", "root")
-        rooted = tables.write(
-            distinct.join(roots, "fingerprint", "left").withColumn(
-                "root", F.coalesce("root", "fingerprint")
-            )
-        )
-        names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+        distinct = tables.write(_lowest(fingerprints, "fingerprint", "doc_id"))
+        rooted = tables.write(_with_roots(distinct, max_distance, tile_size))
+        names = _lowest(rooted, "root", "doc_id").toDF("root", "component_id")
         named = salted_join(rooted, names, ["root"], "fingerprint")
         components = materialize(named.select("fingerprint", "component_id"))
     grouped = salted_join(fingerprints, components, ["fingerprint"], "doc_id")
@@ -84,15 +78,41 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 1024
 ) -> DataFrame:
-    """One row of each group of near duplicates: that with the lowest ``doc_id``.
+    """One row of each of the :func:`near_duplicate_groups`: that with the lowest ``doc_id``.
 
-    Of repeated rows, one stays. A row with a null id cannot stand for a group, and goes.
+    A null id comes last, and a hash of the text breaks ties. So rows that share an id, or have
+    none, stay if their texts are in groups of their own. Of repeated rows, one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs["*"])
+    ranked = simhash_fingerprints(docs, shingle_words).select("fingerprint", _rank("text_hash"))
+    with WorkTables() as tables:
+        distinct = tables.write(_lowest(ranked, "fingerprint", "rank"))
+        rooted = _with_roots(distinct, max_distance, tile_size)
+        firsts = materialize(_lowest(rooted, "root", "rank").select("rank"))
+    rows = docs.select(_rank(_text_hash()), F.struct(docs["*"]).alias("row"))
+    return rows.join(firsts, "rank", "left_semi").dropDuplicates(["rank"]).select("row.*")
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
+def _rank(text_hash: Column | str) -> Column:
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), text_hash).alias("rank")
+
+
+def _lowest(rows: DataFrame, key: str, value: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.min(value).alias(value))
+
+
+def _with_roots(distinct: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """A stored table of distinct fingerprints, each with the ``root`` that its group shares."""
+    links = fingerprint_links(distinct.select("fingerprint"), max_distance, tile_size)
+    roots = connected_components(links, "left", "right").toDF("fingerprint", "root")
+    rooted = distinct.join(roots, "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _fingerprints(shingle_words: int, rows: pa.RecordBatch) -> Iterator[Columns]:
@@ -112,7 +132,8 @@ def _fingerprints(shingle_words: int, rows: pa.RecordBatch) -> Iterator[Columns]
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
     bits = np.packbits(2 * np.hstack(votes) > counts[:, None], axis=1, bitorder="little")
-    yield {"doc_id": rows["doc_id"], "fingerprint": bits.view("<i8").ravel()}
+    fingerprints = bits.view("<i8").ravel()
+    yield {"doc_id": rows["doc_id"], "fingerprint": fingerprints, "text_hash": rows["text_hash"]}
 
 
 def _visits(

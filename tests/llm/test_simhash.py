@@ -84,5 +84,11 @@ def test_one_row_of_each_group_stays(spark):
     assert by_id(drop_near_duplicates(docs)) == by_id(docs)[2:5]
 
 
+def test_no_group_is_lost_to_a_missing_or_shared_id(spark):
+    rows = [(None, prose(1, 60)), (None, prose(2, 60)), (1, prose(3, 60)), (1, prose(4, 60))]
+    kept = drop_near_duplicates(documents(spark, rows * 2)).select("doc_id", "text").collect()
+    assert len(kept) == len(rows) and set(kept) == set(rows)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
