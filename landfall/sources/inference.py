@@ -21,7 +21,6 @@ from pyspark.sql.types import (
 
 from landfall.functions import json_text
 from landfall.functions.labels import first_label
-from landfall.operators.decode import object_fields
 from landfall.settings import DEFAULT_FILE_CAP
 from landfall.sources.json_files import load_lines
 
@@ -35,6 +34,14 @@ _TYPES = {
     "array": ArrayType(VariantType()),
     "string": StringType(),
 }
+# The kinds of variant that fit each kind of field, narrowest first.
+_VARIANT_KINDS = {
+    "bigint": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "boolean": ["BOOLEAN"],
+    "struct": ["OBJECT"],
+    "array": ["ARRAY"],
+}
 
 
 def infer_schema(spark: SparkSession, folder: str) -> StructType:
@@ -43,17 +50,20 @@ def infer_schema(spark: SparkSession, folder: str) -> StructType:
     Integers give BIGINT and widen to DOUBLE. Mixed kinds and keys that are always null give STRING,
     and times are not recognised. Objects and arrays hold variants.
     """
-    given = F.nullif("json_type", F.lit("null"))
-    fits_bigint = json_text.integer_literal(F.col("content")).isNotNull()
-    kinds = {
-        "bigint": F.bool_and(F.when(given.isNotNull(), fits_bigint)),
-        "double": F.bool_and(given.isin("integer", "float")),
-        "boolean": F.bool_and(given == "boolean"),
-        "struct": F.bool_and(given == "object"),
-        "array": F.bool_and(given == "array"),
-    }
-    fields = object_fields(load_lines(spark.read, folder))
-    found = fields.groupBy("field").agg(first_label(kinds, otherwise="string")).collect()
+    content = F.col("content")
+    sent_as = F.when(json_text.is_present(content), F.schema_of_variant(content))
+    kind = F.substring_index(F.substring_index(sent_as, "<", 1), "(", 1)
+    objects = json_text.parse_objects(F.col("line"), MapType(StringType(), VariantType()))
+    fits = {name: F.bool_and(F.col("kind").isin(kinds)) for name, kinds in _VARIANT_KINDS.items()}
+    found = (
+        load_lines(spark.read, folder)
+        .select(F.explode(objects).alias("fields"))
+        .select(F.explode("fields").alias("field", "content"))
+        .select("field", kind.alias("kind"))
+        .groupBy("field")
+        .agg(first_label(fits, otherwise="string"))
+        .collect()
+    )
     return StructType([StructField(name, _TYPES[kind]) for name, kind in sorted(found)])
 
 
@@ -68,9 +78,13 @@ def read_inferred_stream(
     """
     schema = infer_schema(spark, folder)
     lines = load_lines(spark.readStream.option("maxFilesPerTrigger", max_files), folder)
-    is_well_formed = json_text.parse_objects(F.col("line"), StructType()).isNotNull()
-    records = F.from_json("line", ArrayType(schema), json_text.STRICT_SYNTAX)
-    return lines.where(is_well_formed).select(F.explode(records).alias("record"))
+    line = F.col("line")
+    is_well_formed = json_text.parse_objects(line, StructType()).isNotNull()
+    with_misfits = F.from_json(line, ArrayType(schema), json_text.STRICT_SYNTAX)
+    # A line whose values all fit is parsed once. Only the others need their syntax checked apart.
+    all_fit = json_text.parse_objects(line, schema)
+    records = F.coalesce(all_fit, F.when(is_well_formed, with_misfits))
+    return lines.select(F.explode(records).alias("record"))
 
 
 def filled_fields(records: DataFrame) -> DataFrame:

@@ -109,6 +109,18 @@ def test_inference_keeps_nested_keys_out_of_the_schema_and_tells_cases_apart(spa
     )
 
 
+def test_inference_widens_numbers_and_reads_mixed_kinds_as_text(spark, tmp_path):
+    (tmp_path / "a.json").write_text(
+        '{"big":9223372036854775808,"edge":-9223372036854775808,"mixed":1,"point":7.0}\n'
+        '{"big":1,"edge":null,"mixed":"1","point":7,"power":1e3,"shapes":[1]}\n'
+        '{"shapes":{"a":1},"void":null}'
+    )
+    assert inference.infer_schema(spark, str(tmp_path)).simpleString() == (
+        "struct<big:double,edge:bigint,mixed:string,point:double,power:double,shapes:string,"
+        "void:string>"
+    )
+
+
 def test_a_later_value_that_does_not_fit_the_inferred_type_nulls_only_itself(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"a":1,"b":1}')
     records = inference.read_inferred_stream(spark, str(tmp_path))
