@@ -26,6 +26,7 @@ from landfall.storage.scratch import WorkTables, materialize
 
 _SEED = 42
 _VISITS_DDL = "anchor long, fingerprint long, at_home boolean"
+_RANK_DDL = "struct<no_id: boolean, id: long, text_hash: long>"
 
 
 def simhash_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -100,7 +101,8 @@ def _text_hash() -> Column:
 
 def _rank(text_hash: Column | str) -> Column:
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), text_hash).alias("rank")
+    # Nullable fields, as once stored. A cast in a join's key would cost another shuffle after it.
+    return F.struct(doc_id.isNull(), doc_id, text_hash).cast(_RANK_DDL).alias("rank")
 
 
 def _lowest(rows: DataFrame, key: str, value: str) -> DataFrame:

@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 from landfall.llm.covering_code import CODE_BITS, AnchorCover, syndromes
 from landfall.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_in
+from tests.support import physical_plan
 
 
 def signed(bits):
@@ -90,5 +91,11 @@ def test_no_group_is_lost_to_a_missing_or_shared_id(spark):
     assert len(kept) == len(rows) and set(kept) == set(rows)
 
 
+def test_the_filter_shuffles_each_side_once(spark, session_options):
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(documents(spark, [(1, "one"), (2, "two")]))
+    assert physical_plan(kept).count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
