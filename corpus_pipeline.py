@@ -26,7 +26,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of runs of lines, and recount ``n_chars``. Documents cut to nothing go."""
+    """Cut every later copy of a line, and recount ``n_chars``. Documents cut to nothing go."""
     return drop_repeated_lines(docs)
 
 
