@@ -1,19 +1,19 @@
 """Scoring texts with a language model that is learned from the whole corpus.
 
-Tokens are the lower-cased words and one end mark per text. Each token belongs to a symbol of the
-:mod:`landfall.llm.maxent` model: the most frequent tokens have one each, and the others share
-symbols by their endings. The model predicts the symbol from the history; a token's share of its
-symbol is its add-one count. So every word of the corpus has its own probability, and the
-probabilities sum to one.
+Tokens are the lower-cased words and one end mark per text, and every training token has a number of
+its own. A token is predicted in two parts, both from hashed features of the whole words before it.
+:mod:`landfall.llm.maxent` predicts its symbol: the most frequent tokens have one each, and the
+others are grouped by their endings. :mod:`landfall.llm.word_tree` then chooses the token within its
+symbol. The tokens never seen have one place in each symbol, and the probabilities sum to one.
 
 Training takes one pass over all texts, in steps. In each step, many shards descend the gradient
-from the current weights, and their updates are averaged on the cluster. The weights and the list of
-frequent tokens have a fixed size; the counts of all other tokens stay in a table and are joined.
+from the current weights, and their updates are averaged on the cluster. The list of frequent tokens
+has a fixed size; the numbers of all other tokens stay in a table and are joined.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,11 +22,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import bucket_of, bytes_of, hash_spans, lists_of, offsets_of, sums
+from landfall.llm.arrays import (
+    bucket_of,
+    bytes_of,
+    elements_of,
+    hash_spans,
+    lists_of,
+    offsets_of,
+    owners,
+    ranges,
+    strings_of,
+    structs_of,
+    sums,
+)
 from landfall.llm.maxent import MaxEntModel
 from landfall.llm.tasks import MIB, Columns, id_and_text, map_batches, map_slices, slices
+from landfall.llm.word_tree import WordChooser, WordTree
 from landfall.llm.words import Words
 from landfall.operators.joins import lookup
+from landfall.operators.ordered import number_all
 from landfall.session import shuffle_partitions
 from landfall.storage.scratch import WorkTables, materialize
 
@@ -34,6 +48,12 @@ _END = b""
 _ENDING_BYTES = 3
 _LONGEST_LISTED_BYTES = 64
 
+# Rows of weights per kind of feature, as a multiple of the square root of the vocabulary.
+_ROWS_PER_ROOT = 32
+_FEWEST_ROWS = 2**14
+# A fork takes one weight where a symbol takes a row, so the forks get more places.
+_EXTRA_FORK_BITS = 4
+
 _UPDATE_BLOCKS = 64
 _UPDATES_PER_MEAN = 256
 _UPDATE_DDL = "block int, shard long, tokens long, change binary"
@@ -41,20 +61,15 @@ _UPDATE_DDL = "block int, shard long, tokens long, change binary"
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent tokens, most frequent first, with their counts; and the number of symbols."""
+    """A ``table`` of each training ``token``'s ``number``, and the frequent ones at hand.
 
-    tokens: pa.Array
-    counts: np.ndarray
-    symbols: int
+    ``unseen`` has each symbol's number for the tokens that are not in the table.
+    """
 
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of each token, and its count, which is zero if it is not listed."""
-        rank = pc.index_in(tokens.cast(pa.large_binary()), self.tokens).fill_null(-1).to_numpy()
-        data, offsets = bytes_of(tokens)
-        lengths = np.minimum(np.diff(offsets), _ENDING_BYTES)
-        own = self.symbols // 2
-        shared = own + bucket_of(hash_spans(data, offsets[1:] - lengths, lengths), own)
-        return np.where((0 <= rank) & (rank < own), rank, shared), np.append(self.counts, 0)[rank]
+    table: DataFrame
+    tokens: pa.Array
+    numbers: np.ndarray
+    unseen: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -67,22 +82,24 @@ class LanguageModel:
     lexicon: Lexicon
     symbol_masses: np.ndarray
     predictor: MaxEntModel
+    chooser: WordChooser
 
 
 def train_language_model(
     docs: DataFrame,
     classes: int = 16,
-    hash_bits: int = 14,
+    hash_bits: int | None = None,
     listed_tokens: int = 2**18,
     steps: int = 4,
     shard_tokens: int = 2_000_000,
 ) -> LanguageModel:
     """Learn from every ``text`` of ``docs``; a null one is empty, and repeated rows all count.
 
-    There are ``classes`` squared symbols and ``2**hash_bits`` rows of weights per kind of feature.
-    At most ``listed_tokens`` counts are sent to tasks. The texts are dealt by hash into shards of
-    about ``shard_tokens``, so the model does not depend on how ``docs`` is partitioned. Without any
-    row, all symbols are equally likely.
+    There are ``classes`` squared symbols, each divided until every token stands alone. A kind of
+    feature has ``2**hash_bits`` rows of weights, which by default grow with the square root of the
+    vocabulary. At most ``listed_tokens`` tokens are sent to tasks, which affects the cost alone.
+    The texts are dealt by hash into shards of about ``shard_tokens``, so the model does not depend
+    on how ``docs`` is partitioned. Without any row, all symbols are equally likely.
     """
     texts = id_and_text(docs)
     counted = map_slices(texts, _count_tokens, "token binary, n long", size=8 * MIB)
@@ -93,16 +110,22 @@ def train_language_model(
     total, distinct = int(count @ tokens_with), int(tokens_with.sum())
 
     too_rare = int(count[np.cumsum(tokens_with) > listed_tokens].max(initial=0))
-    lexicon = _lexicon(token_counts.where(F.col("n") > too_rare), classes * classes)
-    masses = _symbol_masses(token_counts, lexicon)
+    lexicon, tree = _number_tokens(token_counts, classes * classes, too_rare)
+    masses = np.diff(tree.mass_below(tree.bounds))
+    if hash_bits is None:
+        hash_bits = math.ceil(math.log2(max(_ROWS_PER_ROOT * math.sqrt(distinct), _FEWEST_ROWS)))
     predictor = MaxEntModel.untrained(masses.reshape(classes, classes), hash_bits)
+    chooser = WordChooser.untrained(tree, hash_bits + _EXTRA_FORK_BITS)
 
     shards = math.ceil(max(total, 1) / (steps * shard_tokens))
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps * shards))
-    for step in range(steps):
-        part = texts.where(draw % steps == step).withColumn("shard", (draw / steps).cast("int"))
-        predictor = _gradient_step(part, shards, lexicon, predictor)
-    return LanguageModel(token_counts, total, distinct, lexicon, masses, predictor)
+    draw = F.pmod(F.xxhash64("doc_id", "words"), F.lit(steps * shards))
+    with WorkTables() as tables:
+        encoded = tables.write(_encode(texts, lexicon, tables))
+        tables.drop(keep_last=1)
+        encoded = encoded.withColumn("shard", (draw / steps).cast("int"))
+        for step in range(steps):
+            _gradient_step(encoded.where(draw % steps == step), shards, predictor, chooser)
+    return LanguageModel(token_counts, total, distinct, lexicon, masses, predictor, chooser)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -112,33 +135,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unigrams, for comparison. ``n_known`` tokens occurred in training. A null or empty text is just
     the end mark. Rows are scored alone, so ids may be null or repeated.
     """
-    task = partial(_score, model.lexicon, model.predictor, np.log10(model.symbol_masses))
-    schema = (
-        "doc_id long, n_tokens long, symbol_score double, listed_score double,"
-        " unlisted array<binary>"
-    )
-    scored = map_slices(id_and_text(docs), task, schema)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    unlisted = scored.select("row", F.explode("unlisted").alias("token"))
-    rare = (
-        lookup(unlisted, model.token_counts, ["token"])
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))
-    )
-    n_tokens, log_counts = F.col("n_tokens"), F.col("listed_score") + F.col("rare_score")
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
-    return (
-        scored.withColumn("n_listed", n_tokens - F.size("unlisted"))
-        .join(rare, "row", "left")
-        .fillna(0, ["n_rare", "rare_score"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_listed") + F.col("n_rare")).alias("n_known"),
-            (log_counts - n_tokens * log_total).alias("base_score"),
-            (log_counts + F.col("symbol_score")).alias("score"),
-        )
-    )
+    task = partial(_score, model.predictor, model.chooser, log_total)
+    encoded = _encode(id_and_text(docs), model.lexicon, WorkTables())
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return map_slices(encoded, task, schema, "words")
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -157,57 +158,116 @@ def _count_tokens(rows: pa.RecordBatch) -> Iterator[Columns]:
     yield {"token": distinct, "n": np.bincount(places)}
 
 
-def _lexicon(frequent: DataFrame, symbols: int) -> Lexicon:
-    listed = frequent.where(F.octet_length("token") <= _LONGEST_LISTED_BYTES).toArrow()
-    listed = listed.sort_by([("n", "descending"), ("token", "ascending")])
+def _symbols_by_ending(tokens: pa.Array, symbols: int) -> np.ndarray:
+    data, offsets = bytes_of(tokens)
+    lengths, own = np.minimum(np.diff(offsets), _ENDING_BYTES), symbols // 2
+    return own + bucket_of(hash_spans(data, offsets[1:] - lengths, lengths), own)
+
+
+def _number_tokens(counts: DataFrame, symbols: int, too_rare: int) -> tuple[Lexicon, WordTree]:
+    """Give every token its place in the tree, and list those that are not ``too_rare``."""
+    commonest = counts.orderBy(F.desc("n"), "token").limit(symbols // 2).toArrow()["token"]
+    commonest = commonest.combine_chunks()
+
+    def classify(rows: pa.RecordBatch) -> Iterator[Columns]:
+        rank = pc.index_in(rows["token"], commonest).fill_null(-1).to_numpy()
+        symbol = np.where(rank >= 0, rank, _symbols_by_ending(rows["token"], symbols))
+        yield {"token": rows["token"], "n": rows["n"], "symbol": symbol}
+
+    with WorkTables() as tables:
+        classified = tables.write(map_batches(counts, classify, "token binary, n long, symbol int"))
+        runs = classified.groupBy("symbol", "n").count().toArrow()
+        ranked = number_all(classified, ["symbol", -F.col("n"), "token"], "rank")
+        # Every earlier symbol has one more number, for its unseen tokens.
+        number = F.col("rank") - 1 + F.col("symbol")
+        table = materialize(ranked.select("token", "n", number.alias("number")))
+    tree = WordTree.of(symbols, *(column.to_numpy() for column in runs.columns))
+    short = F.octet_length("token") <= _LONGEST_LISTED_BYTES
+    listed = table.where((F.col("n") > too_rare) & short).toArrow()
     tokens = listed["token"].cast(pa.large_binary()).combine_chunks()
-    return Lexicon(tokens, listed["n"].to_numpy(), symbols)
+    return Lexicon(table.drop("n"), tokens, listed["number"].to_numpy(), tree.bounds[1:] - 1), tree
+
+
+def _encode(texts: DataFrame, lexicon: Lexicon, tables: WorkTables) -> DataFrame:
+    """Per row: ``doc_id``, token numbers packed in ``words``, and the ``rare`` ones to add."""
+    tokens, numbers, unseen = lexicon.tokens, np.append(lexicon.numbers, 0), lexicon.unseen
+
+    def encode(rows: pa.RecordBatch) -> Iterator[Columns]:
+        distinct, places, offsets = _tokens(rows["text"])
+        rank = pc.index_in(distinct, tokens).fill_null(-1).to_numpy()
+        if_unseen = unseen[_symbols_by_ending(distinct, len(unseen))]
+        words = np.where(rank >= 0, numbers[rank], if_unseen)[places]
+        unlisted, position = (rank < 0)[places], ranges(0, np.diff(offsets)).astype(np.int32)
+        wanted = structs_of(position=position[unlisted], token=distinct.take(places[unlisted]))
+        yield {
+            "doc_id": rows["doc_id"],
+            "words": strings_of(words.view(np.uint8), words.itemsize * offsets),
+            "unlisted": lists_of(wanted, offsets_of(unlisted)[offsets]),
+        }
 
+    schema = "doc_id long, words binary, unlisted array<struct<position: int, token: binary>>"
+    encoded = map_slices(texts, encode, schema)
+    encoded = tables.write(encoded.withColumn("row", F.monotonically_increasing_id()))
+    rare = (
+        lookup(encoded.select("row", F.inline("unlisted")), lexicon.table, ["token"])
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("position", "number")).alias("rare"))
+    )
+    return encoded.join(rare.hint("shuffle_hash"), "row", "left").select("doc_id", "words", "rare")
 
-def _symbol_masses(token_counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """Per symbol: the add-one counts of its tokens, and one more for a token never seen."""
 
-    def weigh(rows: pa.RecordBatch) -> Iterator[Columns]:
-        masses = np.bincount(lexicon.look_up(rows["token"])[0], rows["n"].to_numpy() + 1)
-        yield {"symbol": np.arange(len(masses)), "mass": masses}
+def _words(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The number of every token in rows of :func:`_encode`, and the offsets of the texts."""
+    data, offsets = bytes_of(rows["words"])
+    words = data.copy().view(np.int64)
+    offsets = offsets // words.itemsize
+    rare, rare_offsets = elements_of(rows["rare"])
+    places = offsets[owners(rare_offsets)] + rare.field("position").to_numpy()
+    words[places] = rare.field("number").to_numpy()
+    return words, offsets
 
-    masses = np.ones(lexicon.symbols)
-    weighed = map_batches(token_counts, weigh, "symbol int, mass double")
-    for symbol, mass in weighed.groupBy("symbol").sum("mass").collect():
-        masses[symbol] += mass
-    return masses
+
+def _learned(predictor: MaxEntModel, chooser: WordChooser) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per block of an update: views of the values that training changes."""
+    arrays = predictor.weights, predictor.used, chooser.cells
+    return zip(*(np.array_split(array.reshape(-1), _UPDATE_BLOCKS) for array in arrays))
 
 
 def _gradient_step(
-    texts: DataFrame, shards: int, lexicon: Lexicon, predictor: MaxEntModel
-) -> MaxEntModel:
-    """Train every shard from ``predictor``, and apply the mean of their updates."""
+    encoded: DataFrame, shards: int, predictor: MaxEntModel, chooser: WordChooser
+) -> None:
+    """Train every shard from the two models, and apply the mean of their updates in place."""
+    shared = encoded.sparkSession.sparkContext.broadcast((predictor, chooser))
 
     def descend(shard: pa.Table) -> pa.Table:
-        own = predictor.copy()
-        in_order, tokens = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]), 0
-        for rows in slices(pa.concat_batches(in_order.to_batches()), "text", 2 * MIB):
-            distinct, places, offsets = _tokens(rows["text"])
-            own.learn(lexicon.look_up(distinct)[0][places], offsets)
-            tokens += len(places)
-        change = np.column_stack((own.weights - predictor.weights, own.used - predictor.used))
-        blocks = np.array_split(change, _UPDATE_BLOCKS)
+        by_symbol, by_word = (model.copy() for model in shared.value)
+        in_order, tokens = shard.sort_by([("doc_id", "ascending"), ("words", "ascending")]), 0
+        for rows in slices(pa.concat_batches(in_order.to_batches()), "words", 4 * MIB):
+            words, offsets = _words(rows)
+            by_symbol.learn(by_word.tree.symbols(words), offsets, words)
+            by_word.learn(words, offsets)
+            tokens += len(words)
+        pairs = zip(_learned(by_symbol, by_word), _learned(*shared.value))
+        blocks = (np.concatenate(after) - np.concatenate(before) for after, before in pairs)
         return _update_rows(range(_UPDATE_BLOCKS), shard["shard"][0].as_py(), tokens, blocks)
 
-    tasks = min(shards, shuffle_partitions(texts.sparkSession))
-    by_shard = texts.repartitionById(tasks, "shard").groupBy("shard")
+    tasks = min(shards, shuffle_partitions(encoded.sparkSession))
+    by_shard = encoded.repartitionById(tasks, "shard").groupBy("shard")
     updates = by_shard.applyInArrow(descend, _UPDATE_DDL)
     while shards > 1:
         updates = updates.withColumn("shard", F.floor(F.col("shard") / _UPDATES_PER_MEAN))
         updates = updates.groupBy("block", "shard").applyInArrow(_mean_update, _UPDATE_DDL)
         shards = math.ceil(shards / _UPDATES_PER_MEAN)
     with WorkTables() as tables:
-        blocks = tables.write(updates).toArrow().sort_by("block")["change"].to_pylist()
-    if not blocks:
-        return predictor
-    change = np.frombuffer(b"".join(blocks), np.float32).reshape(len(predictor.used), -1)
-    weights, used = predictor.weights + change[:, :-1], predictor.used + change[:, -1]
-    return replace(predictor, weights=weights, used=used)
+        mean = tables.write(updates).toArrow()
+    shared.destroy()
+    learned = list(_learned(predictor, chooser))
+    for block, change in zip(mean["block"].to_pylist(), mean["change"]):
+        change = np.frombuffer(change.as_buffer(), np.float32)
+        for values in learned[block]:
+            values += change[: len(values)]
+            change = change[len(values) :]
 
 
 def _mean_update(updates: pa.Table) -> pa.Table:
@@ -218,27 +278,31 @@ def _mean_update(updates: pa.Table) -> pa.Table:
     return _update_rows([block], shard, tokens.sum(), [mean])
 
 
-def _update_rows(blocks: range | list, shard: int, tokens: int, changes: list) -> pa.Table:
-    return pa.table(
-        {
-            "block": pa.array(blocks, pa.int32()),
-            "shard": [shard] * len(blocks),
-            "tokens": [tokens] * len(blocks),
-            "change": [change.astype(np.float32).tobytes() for change in changes],
-        }
+def _update_rows(blocks: Iterable[int], shard: int, tokens: int, changes: Iterable) -> pa.Table:
+    return pa.concat_tables(
+        pa.table(
+            {
+                "block": pa.array([block], pa.int32()),
+                "shard": [shard],
+                "tokens": [tokens],
+                "change": [change.astype(np.float32).tobytes()],
+            }
+        )
+        for block, change in zip(blocks, changes)
     )
 
 
 def _score(
-    lexicon: Lexicon, predictor: MaxEntModel, log_masses: np.ndarray, rows: pa.RecordBatch
+    predictor: MaxEntModel, chooser: WordChooser, log_total: float, rows: pa.RecordBatch
 ) -> Iterator[Columns]:
-    distinct, places, offsets = _tokens(rows["text"])
-    symbols, counts = (values[places] for values in lexicon.look_up(distinct))
-    per_count = predictor.log_probabilities(symbols, offsets) / math.log(10) - log_masses[symbols]
+    words, offsets = _words(rows)
+    counts = chooser.tree.counts(words)
+    log_probs = predictor.log_probabilities(chooser.tree.symbols(words), offsets, words)
+    log_probs += chooser.log_probabilities(words, offsets)
     yield {
         "doc_id": rows["doc_id"],
         "n_tokens": np.diff(offsets),
-        "symbol_score": sums(per_count, offsets),
-        "listed_score": sums(np.log10(counts + 1), offsets),
-        "unlisted": lists_of(distinct.take(places[counts == 0]), offsets_of(counts == 0)[offsets]),
+        "n_known": sums(counts > 0, offsets),
+        "base_score": sums(np.log10(counts + 1) - log_total, offsets),
+        "score": sums(log_probs, offsets) / math.log(10),
     }

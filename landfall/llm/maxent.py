@@ -1,4 +1,4 @@
-"""A maximum-entropy model of the next symbol, on hashed n-gram and skip-gram features.
+"""A maximum-entropy model of the next symbol, on hashed n-grams and skip-grams of whole words.
 
 The symbols form a square of classes by members, and the softmax is factored accordingly:
 ``P(symbol | history) = P(class | history) * P(member | class, history)``. Each feature hashes to
@@ -12,17 +12,28 @@ from typing import Self
 
 import numpy as np
 
-from landfall.llm.arrays import GOLDEN, ranges
+from landfall.llm.arrays import GOLDEN, mix, ranges
 
 # How far back each feature looks: the bigram, the trigram, and two skip-grams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
-_BATCH_TOKENS = 2048
+BATCH_TOKENS = 2048
 # A row of weights that has been used n times moves by _RATE / (_PATIENCE + n) times its gradient.
 _RATE = 6.0
 _PATIENCE = 150.0
 
 
+def history_hashes(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per template and token: a hash of the numbers of the earlier words that it looks at."""
+    position = ranges(0, np.diff(offsets))
+    hashes = np.full((len(TEMPLATES), len(words)), GOLDEN)
+    for own, distances in zip(hashes, TEMPLATES):
+        for distance in distances:
+            earlier = np.where(position < distance, 0, np.roll(words, distance) + 1)
+            own[:] = mix(own + earlier.astype(np.uint64))
+    return hashes
+
+
 @dataclass(frozen=True)
 class MaxEntModel:
     """Fixed log priors, the feature weights on top of them, and how often each row was ``used``.
@@ -50,20 +61,25 @@ class MaxEntModel:
         weights, used = (array.copy().view(np.float32) for array in (self.weights, self.used))
         return type(self)(self.log_priors, weights, used)
 
-    def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log probability of each symbol, given those before it in its sequence."""
+    def log_probabilities(
+        self, symbols: np.ndarray, offsets: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The natural log probability of each symbol, given the ``words`` before it.
+
+        Without ``words``, every symbol is a word.
+        """
         result = np.zeros(len(symbols))
-        for batch, rows, prior, target in self._batches(symbols, offsets):
+        for batch, rows, prior, target in self._batches(symbols, offsets, words):
             result[batch] += np.log(self._softmax(rows, prior)[np.arange(len(target)), target])
         return result
 
-    def learn(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
+    def learn(self, symbols: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> None:
         """Take one pass of minibatch gradient steps over the sequences, in place."""
         # Scattered adding is the costly step, and as complex numbers it moves two weights at once.
         pairs = self.weights.shape[1] // 2
         flat = self.weights.view(np.complex64).reshape(-1)
-        columns = np.tile(np.arange(pairs), _BATCH_TOKENS)
-        for _, rows, prior, target in self._batches(symbols, offsets):
+        columns = np.tile(np.arange(pairs), BATCH_TOKENS)
+        for _, rows, prior, target in self._batches(symbols, offsets, words):
             gradient = self._softmax(rows, prior)
             gradient[np.arange(len(target)), target] -= 1
             np.add.at(self.used, rows.ravel(), np.float32(1))
@@ -81,22 +97,19 @@ class MaxEntModel:
         scores /= np.einsum("ij->i", scores)[:, None]
         return scores
 
-    def _batches(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+    def _batches(
+        self, symbols: np.ndarray, offsets: np.ndarray, words: np.ndarray | None
+    ) -> Iterator[tuple]:
         """Per minibatch and factor: its tokens, their rows of weights and priors, their targets."""
         width, region = self.weights.shape[1], len(self.weights) // (2 * len(TEMPLATES))
-        position, nothing = ranges(0, np.diff(offsets)), width * width
-        contexts = np.zeros((len(TEMPLATES), len(symbols)), np.int64)
-        for context, distances in zip(contexts, TEMPLATES):
-            for distance in distances:
-                context *= nothing + 1
-                context += np.where(position < distance, nothing, np.roll(symbols, distance))
+        contexts = history_hashes(symbols if words is None else words, offsets)
 
         classes, members = np.divmod(symbols, width)
         factors = (np.zeros_like(classes), classes), (1 + classes, members)
         regions = region * np.arange(2 * len(TEMPLATES)).reshape(2, -1, 1)
-        for start in range(0, len(symbols), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
+        for start in range(0, len(symbols), BATCH_TOKENS):
+            batch = slice(start, start + BATCH_TOKENS)
             for first_rows, (prior, target) in zip(regions, factors):
-                keys = (contexts[:, batch] * (width + 1) + prior[batch]).astype(np.uint64)
+                keys = contexts[:, batch] + prior[batch].astype(np.uint64)
                 hashed = ((keys * GOLDEN) >> (65 - region.bit_length())).view(np.int64)
                 yield batch, first_rows + hashed, prior[batch], target[batch]

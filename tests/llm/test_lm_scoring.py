@@ -66,6 +66,33 @@ def test_probabilities_sum_to_one_after_any_history(model):
         assert np.exp(log_probs[length - 1 :: length]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_every_word_has_a_number_and_all_words_sum_to_one(model):
+    tree = model.chooser.tree
+    table = model.lexicon.table.join(model.token_counts, "token").toArrow()
+    size, numbers = tree.bounds[-1], table["number"].to_numpy()
+    assert sorted([*numbers, *model.lexicon.unseen]) == list(range(size))
+    assert tree.counts(numbers).tolist() == table["n"].to_pylist()
+    for history in ([], [2], [4, size - 2, 0, 6]):
+        length = len(history) + 1
+        words = np.array([[*history, word] for word in range(size)]).ravel()
+        offsets = length * np.arange(size + 1)
+        log_probs = model.predictor.log_probabilities(tree.symbols(words), offsets, words)
+        log_probs += model.chooser.log_probabilities(words, offsets)
+        assert np.exp(log_probs[length - 1 :: length]).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_rare_words_with_one_ending_are_told_apart_as_history_and_as_target(spark):
+    common = " ".join(f"w{n}" for n in range(50))
+    texts = [common] * 60 + [f"{n}opening {n}closing" for n in range(4)] * 40
+    model = train_language_model(documents(spark, enumerate(texts)), **SMALL)
+    assert not any(token.endswith(b"ing") for token in model.lexicon.tokens.to_pylist())
+    pairs = ["0opening 0closing", "1opening 0closing", "0opening 1closing"]
+    seen, *swapped = by_id(score_texts(documents(spark, enumerate(pairs)), model))
+    for row in swapped:
+        assert row["base_score"] == pytest.approx(seen["base_score"])
+        assert row["score"] < seen["score"] - 0.3
+
+
 def test_an_untrained_predictor_follows_the_masses():
     masses = np.arange(1.0, 17).reshape(4, 4)
     log_probs = MaxEntModel.untrained(masses, 4).log_probabilities(np.arange(16), np.array([0, 16]))
