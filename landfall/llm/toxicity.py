@@ -1,8 +1,8 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
 The network of :mod:`landfall.llm.text_cnn` is fitted on a bounded sample. Thresholds are calibrated
-on predictions for texts that the predicting network has not seen. A text's language is predicted
-from the text too, so a score depends on nothing but the text. Scoring shuffles nothing.
+on all labelled texts, each predicted by a network that has not seen it. A text's language is
+predicted from the text too, so a score depends on nothing but the text. Scoring shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -21,8 +21,11 @@ from landfall.llm.text_cnn import STEM_BYTES, HashedTexts, TextCnn, sigmoid
 from landfall.storage.scratch import WorkTables
 
 _FOLDS = 3
-# Moving a threshold by one unit of log odds must save this many mistakes on the sample.
+# Moving a threshold by one unit of log odds must save this many mistakes.
 _THRESHOLD_STIFFNESS = 0.5
+# Thresholds move in whole bins of log odds, so counts per bin tell their mistakes exactly.
+_BINS_PER_UNIT = 10
+_LARGEST_SHIFT_BINS = 80
 
 
 @dataclass(frozen=True)
@@ -44,8 +47,9 @@ def fit_toxicity_model(
     """Learn from the documents that have a text, and in ``labels`` a ``toxic`` of 0 or 1.
 
     Per label, at most ``sample_docs`` documents are chosen by hash, and of those about
-    ``sample_bytes`` of whole texts are fitted on. Equal texts count once. A language with few
-    labels keeps a threshold close to the common one. Without toxic labels, every text scores low.
+    ``sample_bytes`` of whole texts are fitted on. The thresholds come from all labelled texts.
+    Equal texts count once. A language with few labels keeps a threshold close to the common one.
+    Without toxic labels, every text scores low.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropna()
     totals = dict(known.groupBy("toxic").count().collect())
@@ -57,9 +61,22 @@ def fit_toxicity_model(
         labelled = tables.write(id_and_text(docs).join(F.broadcast(clean.union(toxic)), "doc_id"))
         sample, _ = sample_by_label(labelled, "toxic", sample_bytes)
         texts, targets, languages = _collect_sample(sample, identifier)
-    # The sample is richer in toxic texts than the corpus, which calibration must make up for.
-    weights = np.array([totals[label] for label in targets]) / np.bincount(targets)[targets]
-    return _fit(texts, targets, weights / weights.min(initial=np.inf), languages, identifier)
+        network = TextCnn.fit(texts, targets)
+        others = _count_others(id_and_text(docs).join(known, "doc_id"), sample, network, identifier)
+    logits = np.append(_out_of_fold_logits(texts, targets), others["logit"])
+    targets = np.append(targets, others["toxic"])
+    languages = np.append(languages, others["language"])
+    counts = np.append(np.ones(len(texts)), others["count"])
+    # Equal texts were counted once, but each label keeps the share that it has of all rows.
+    scales = np.array([totals[label] for label in targets]) / np.bincount(targets, counts)[targets]
+    weights = counts * scales / scales.min(initial=np.inf)
+
+    common = calibrate(logits, targets, weights, 0.0)
+    thresholds = {
+        language: calibrate(logits, targets, weights * (languages == language), common)
+        for language in [*identifier.languages, UNDETERMINED]
+    }
+    return ToxicityModel(network, identifier, thresholds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -73,9 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(rows: pa.RecordBatch) -> Iterator[Columns]:
         languages, _ = model.identifier.predict(rows["text"])
         thresholds = [model.thresholds[language] for language in languages.to_pylist()]
-        parts = (HashedTexts.of(part["text"]) for part in slices(rows, "text", MIB // 4))
-        logits = np.concatenate([model.network.logits(part) for part in parts])
-        scores = sigmoid(logits - thresholds)
+        scores = sigmoid(_logits(model.network, rows) - thresholds)
         yield {"doc_id": rows["doc_id"], "score": scores, "lang_pred": languages}
 
     schema = "doc_id long, score double, lang_pred string"
@@ -86,29 +101,46 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def calibrate(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray, prior: float) -> float:
     """The threshold near ``prior`` that makes the fewest mistakes, each counted by its weight."""
-    shifts = np.linspace(-8, 8, 161)
+    shifts = np.arange(-_LARGEST_SHIFT_BINS, _LARGEST_SHIFT_BINS + 1) / _BINS_PER_UNIT
     mistakes = ((logits >= prior + shifts[:, None]) != labels) @ weights
     return float(prior + shifts[np.argmin(mistakes + _THRESHOLD_STIFFNESS * shifts**2)])
 
 
-def _fit(
-    texts: HashedTexts,
-    labels: np.ndarray,
-    weights: np.ndarray,
-    languages: np.ndarray,
-    identifier: LanguageIdentifier,
-) -> ToxicityModel:
-    fold, unseen_logits = np.arange(len(texts)) % _FOLDS, np.zeros(len(texts))
+def _logits(network: TextCnn, rows: pa.RecordBatch) -> np.ndarray:
+    parts = (HashedTexts.of(part["text"]) for part in slices(rows, "text", MIB // 4))
+    return np.concatenate([network.logits(part) for part in parts])
+
+
+def _out_of_fold_logits(texts: HashedTexts, labels: np.ndarray) -> np.ndarray:
+    fold, logits = np.arange(len(texts)) % _FOLDS, np.zeros(len(texts))
     for held_out in (fold == number for number in range(_FOLDS)):
         network = TextCnn.fit(texts[~held_out], labels[~held_out])
-        unseen_logits[held_out] = network.logits(texts[held_out])
+        logits[held_out] = network.logits(texts[held_out])
+    return logits
 
-    common = calibrate(unseen_logits, labels, weights, 0.0)
-    thresholds = {
-        language: calibrate(unseen_logits, labels, weights * (languages == language), common)
-        for language in [*identifier.languages, UNDETERMINED]
-    }
-    return ToxicityModel(TextCnn.fit(texts, labels), identifier, thresholds)
+
+def _count_others(
+    labelled: DataFrame, sample: DataFrame, network: TextCnn, identifier: LanguageIdentifier
+) -> pa.Table:
+    """Count the distinct texts outside ``sample`` by ``language``, ``toxic`` and ``logit`` bin."""
+    # A language's threshold is shifted from the common one, which is shifted from zero.
+    reach = 2 * _LARGEST_SHIFT_BINS
+
+    def judge(rows: pa.RecordBatch) -> Iterator[Columns]:
+        bins = np.floor(_logits(network, rows).astype(float) * _BINS_PER_UNIT)
+        yield {
+            "digest": rows["digest"],
+            "toxic": rows["toxic"],
+            "language": identifier.predict(rows["text"])[0],
+            "logit": (bins.clip(-reach - 1, reach) + 0.5) / _BINS_PER_UNIT,
+        }
+
+    digest = F.xxhash64("text").alias("digest")
+    others = labelled.select(digest, "toxic", "text").dropna()
+    others = others.join(F.broadcast(sample.select(digest)), "digest", "left_anti")
+    schema = "digest long, toxic int, language string, logit double"
+    judged = map_slices(others, judge, schema, size=8 * MIB).distinct()
+    return judged.groupBy("language", "toxic", "logit").count().toArrow()
 
 
 def _collect_sample(

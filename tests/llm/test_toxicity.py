@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.llm.language_id import fit_language_identifier
 from landfall.llm.lattice import PieceTrie
@@ -62,6 +63,20 @@ def test_without_labels_nothing_is_toxic(spark, identifier):
     assert score_toxicity(documents(spark, [(1, "grobnax")]), model).first().predicted == 0
 
 
+def test_labels_outside_the_sample_calibrate_their_language(spark, identifier):
+    ids = [row.id for row in spark.range(400).orderBy(F.xxhash64("id")).collect()]
+    # The lowest hashes are sampled, so the network sees English alone and misses the other insult.
+    rows = [row for row in examples(range(160)) if row[1] == "en"]
+    rows += [row for row in examples(range(0, 480, 4)) if row[1] == "ru"]
+    rows += [row for row in examples(range(1, 480, 4)) if row[1] == "de"]
+    docs = documents(spark, [(n, *row) for n, row in zip(ids, rows)], f"doc_id long, {LABELLED}")
+    model = fit_toxicity_model(docs, docs, identifier, sample_docs=40)
+    assert model.thresholds["ru"] < model.thresholds["de"]
+    flagged = score_toxicity(docs, model).groupBy("lang_pred").avg("predicted")
+    shares = dict(flagged.collect())
+    assert shares["ru"] > 0.9 and shares["de"] < 0.1
+
+
 def test_a_word_that_recurs_in_toxic_texts_is_told_from_a_stray_use():
     def texts_and_labels(seeds):
         uses = [5 if seed % 8 == 0 else int(seed % 8 == 1) for seed in seeds]
