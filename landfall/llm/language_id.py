@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import bytes_of, sums
-from landfall.llm.lattice import PieceTrie, lattices, word_likelihoods
+from landfall.llm.lattice import PieceTrie, expected_piece_counts, word_likelihoods
 from landfall.llm.sampling import sample_by_label
-from landfall.llm.tasks import MIB, Columns, id_and_text, map_batches, map_slices, slices
+from landfall.llm.tasks import MIB, Columns, id_and_text, map_slices, slices
 from landfall.llm.vocabularies import PIECE_VOCABULARY, vocabulary_path
 from landfall.llm.words import Words
 from landfall.storage.scratch import WorkTables
@@ -75,14 +75,12 @@ def fit_language_identifier(
     pieces: PieceTrie | None = None,
     sample_bytes: int = 8 * MIB,
     iterations: int = 3,
-    longest_word: int = 1024,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of the rows that have both.
 
     Each language is fitted on about ``sample_bytes`` of whole texts, chosen by hash, or on all of
-    them if it has less. Equal texts count once, and nothing is learned from a blob of more than
-    ``longest_word`` bytes without white space. The priors come from all rows. With nothing to learn
-    from, the identifier knows no language.
+    them if it has less. Equal texts count once, and words of any length are learned from. The
+    priors come from all rows. With nothing to learn from, the identifier knows no language.
     """
     trie = pieces or load_pieces()
     sample, strata = sample_by_label(labelled, "lang", sample_bytes)
@@ -93,7 +91,6 @@ def fit_language_identifier(
     model = LanguageIdentifier(trie, languages, uniform, np.log(documents) - np.log(sum(documents)))
     with WorkTables() as tables:
         counted = map_slices(sample, _count_words, "lang string, word binary, n long")
-        counted = counted.where(F.octet_length("word") <= longest_word)
         words = tables.write(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")))
         for _ in range(iterations):
             model = replace(model, log_probs=_log_probabilities(_piece_counts(words, model)))
@@ -170,8 +167,9 @@ def _count_words(rows: pa.RecordBatch) -> Iterator[Columns]:
 
 def _piece_counts(words: DataFrame, model: LanguageIdentifier) -> np.ndarray:
     """The expectation step: how often ``model`` expects each language to use each piece."""
+    schema = "piece int, language int, n double"
     expected = (
-        map_batches(words, partial(_expect_pieces, model), "piece int, language int, n double")
+        map_slices(words, partial(_expect_pieces, model), schema, "word")
         .groupBy("piece", "language")
         .agg(F.sum("n").alias("n"))
         .toArrow()
@@ -185,11 +183,7 @@ def _expect_pieces(model: LanguageIdentifier, rows: pa.RecordBatch) -> Iterator[
     for language, own in _by_language(rows):
         column, weights = model.languages.index(language), own["n"].to_numpy()
         log_probs = np.ascontiguousarray(model.log_probs[:, column])
-        data, offsets = _spaced(own["word"])
-        counts = sum(
-            lattice.expected_counts(log_probs, weights[portion])
-            for portion, lattice in lattices(model.trie, data, offsets[:-1], offsets[1:], 1)
-        )
+        counts = expected_piece_counts(model.trie, *_spaced(own["word"]), log_probs, weights)
         used = np.flatnonzero(counts)
         yield {"piece": used, "language": np.full(len(used), column), "n": counts[used]}
 

@@ -108,6 +108,19 @@ class Lattice:
         forward = self._forward(log_probs)
         backward = np.full(self._cells, -np.inf)
         backward[self._ends] = np.log(weights) - forward[self._ends]
+        return self._counts(log_probs, forward, backward)
+
+    def exit_counts(self, log_probs: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
+        """The uses of each piece, if a cut weighs its probability times its word's exit weight."""
+        level = self._stops[:, None] + np.arange(log_weights.shape[1])
+        real = np.nonzero(level <= self._lengths[:, None])
+        backward = np.full(self._cells, -np.inf)
+        backward[self._levels[level[real]] + self._ranks[real[0]]] = log_weights[real]
+        return self._counts(log_probs, self._forward(log_probs), backward)
+
+    def _counts(
+        self, log_probs: np.ndarray, forward: np.ndarray, backward: np.ndarray
+    ) -> np.ndarray:
         for source, target, piece in self._steps(reversed(range(self._depth))):
             backward[source] = np.logaddexp(backward[source], backward[target] + log_probs[piece])
         counts = np.zeros(len(log_probs))
@@ -161,39 +174,99 @@ def word_likelihoods(
     for part, lattice in lattices(trie, data, starts[short], stops[short], log_probs.shape[1]):
         found[short[part]] = lattice.log_likelihoods(log_probs)
     if long.any():
-        found[long] = list(_in_legs(trie, data, starts[long], stops[long], log_probs, leg))
+        legs = _Legs(trie, data, starts[long], stops[long], leg)
+        found[long] = list(legs.log_likelihoods(log_probs))
     return found
 
 
-def _in_legs(
+def expected_piece_counts(
     trie: PieceTrie,
     data: np.ndarray,
-    starts: np.ndarray,
-    stops: np.ndarray,
+    offsets: np.ndarray,
     log_probs: np.ndarray,
-    leg: int,
-) -> Iterator[np.ndarray]:
-    """Run the forward algorithm over all legs of long words at once, and chain each word's legs.
+    weights: np.ndarray,
+    leg: int = 256,
+) -> np.ndarray:
+    """How often each piece is expected to be used if word ``w`` occurs ``weights[w]`` times.
+
+    No lattice is much deeper than ``leg`` bytes, which affects the cost alone.
+    """
+    starts, stops, leg = offsets[:-1], offsets[1:], max(leg, trie.longest)
+    counts = np.zeros(len(log_probs))
+    long = stops - starts > leg
+    short = np.flatnonzero(~long)
+    for part, lattice in lattices(trie, data, starts[short], stops[short], 1):
+        counts += lattice.expected_counts(log_probs, weights[short[part]])
+    if long.any():
+        legs = _Legs(trie, data, starts[long], stops[long], leg)
+        counts += legs.expected_counts(log_probs, weights[long])
+    return counts
+
+
+class _Legs:
+    """Long words cut into legs, which are all walked at once and then chained.
 
     A piece may run over from one leg into the next. So a leg is walked from every entry at which
     such a piece can end, and the chained sums are exact.
     """
-    counts = -((starts - stops) // leg)
-    first, end = np.repeat(starts, counts) + leg * ranges(0, counts), np.repeat(stops, counts)
-    stop = np.minimum(first + leg, end)
-    overhang = np.minimum(end - stop, trie.longest - 1)
-
-    def exits(legs: np.ndarray, entries: ArrayLike, weights: np.ndarray) -> Iterator[np.ndarray]:
-        spans = first[legs] + entries, stop[legs]
-        for _, lattice in lattices(trie, data, *spans, weights.shape[1], overhang[legs]):
-            yield lattice.exit_likelihoods(weights, trie.longest)
-
-    reachable = np.concatenate(list(exits(np.arange(len(first)), 0, np.zeros((len(log_probs), 1)))))
-    is_entry = np.roll(np.isfinite(reachable[:, :, 0]), 1, axis=0)
-    walks = chain.from_iterable(exits(*np.nonzero(is_entry), log_probs))
-    arrived = at_start = np.zeros((trie.longest, log_probs.shape[1]))
-    for entries, is_last in zip(is_entry, stop == end):
-        arrived = np.logaddexp.reduce([before + next(walks) for before in arrived[entries]])
-        if is_last:
-            yield arrived[0]
-            arrived = at_start
+
+    def __init__(
+        self, trie: PieceTrie, data: np.ndarray, starts: np.ndarray, stops: np.ndarray, leg: int
+    ):
+        counts = -((starts - stops) // leg)
+        first, end = np.repeat(starts, counts) + leg * ranges(0, counts), np.repeat(stops, counts)
+        stop = np.minimum(first + leg, end)
+        self._trie, self._data, self._first, self._stop = trie, data, first, stop
+        self._overhang, self._is_last = np.minimum(end - stop, trie.longest - 1), stop == end
+        exits = self._exits(np.arange(len(first)), 0, np.zeros((len(trie.pieces), 1)))
+        self._is_entry = np.roll(np.isfinite(np.concatenate(list(exits))[:, :, 0]), 1, axis=0)
+
+    def log_likelihoods(self, log_probs: np.ndarray) -> Iterator[np.ndarray]:
+        """Each word's log probability, summed over its segmentations, per column of pieces."""
+        walks = chain.from_iterable(self._exits(*np.nonzero(self._is_entry), log_probs))
+        arrived = at_start = np.zeros((self._trie.longest, log_probs.shape[1]))
+        for entries, is_last in zip(self._is_entry, self._is_last):
+            arrived = np.logaddexp.reduce([before + next(walks) for before in arrived[entries]])
+            if is_last:
+                yield arrived[0]
+                arrived = at_start
+
+    def expected_counts(self, log_probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The expected uses of each piece: each walk weighs what comes before and after it."""
+        legs, entries = np.nonzero(self._is_entry)
+        walks = np.concatenate(list(self._exits(legs, entries, log_probs[:, None])))[:, :, 0]
+        bounds = offsets_of(self._is_entry.sum(axis=1))
+        by_leg = list(zip(map(slice, bounds[:-1], bounds[1:]), self._is_last))
+        at_edge = np.where(np.arange(self._trie.longest) == 0, 0, -np.inf)
+
+        before, arrived, totals = np.empty((len(walks), 1)), at_edge, []
+        for own, is_last in by_leg:
+            before[own, 0] = arrived[entries[own]]
+            arrived = np.logaddexp.reduce(before[own] + walks[own])
+            if is_last:
+                totals.append(arrived[0])
+                arrived = at_edge
+
+        after, scales = np.empty_like(walks), list(np.log(weights) - totals)
+        for own, is_last in reversed(by_leg):
+            if is_last:
+                ahead = at_edge + scales.pop()
+            after[own] = ahead
+            ahead = np.full_like(at_edge, -np.inf)
+            ahead[entries[own]] = np.logaddexp.reduce(walks[own] + after[own], axis=1)
+        return sum(
+            lattice.exit_counts(log_probs, before[part] + after[part])
+            for part, lattice in self._lattices(legs, entries, 1)
+        )
+
+    def _exits(
+        self, legs: np.ndarray, entries: ArrayLike, log_probs: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        for _, lattice in self._lattices(legs, entries, log_probs.shape[1]):
+            yield lattice.exit_likelihoods(log_probs, self._trie.longest)
+
+    def _lattices(
+        self, legs: np.ndarray, entries: ArrayLike, columns: int
+    ) -> Iterator[tuple[slice, Lattice]]:
+        spans = self._first[legs] + entries, self._stop[legs]
+        return lattices(self._trie, self._data, *spans, columns, self._overhang[legs])

@@ -9,7 +9,7 @@ import pytest
 
 from landfall.llm.arrays import bytes_of
 from landfall.llm.language_id import fit_language_identifier, identify_languages, keep_identified
-from landfall.llm.lattice import Lattice, PieceTrie, word_likelihoods
+from landfall.llm.lattice import Lattice, PieceTrie, expected_piece_counts, word_likelihoods
 from tests.llm.corpora import SYLLABLES, by_id, documents, prose
 
 TRIE = PieceTrie.of([b"ab", b"ba", b"aba", b"abab", b"bbb", "é".encode()])
@@ -65,6 +65,26 @@ def test_walking_long_words_in_legs_loses_no_segmentation(leg):
     assert word_likelihoods(TRIE, *spans, LOG_PROBS, leg) == pytest.approx(expected, rel=1e-12)
 
 
+@pytest.mark.parametrize("leg", [1, 5, 16, 256])
+def test_counting_pieces_in_legs_equals_counting_in_one_lattice(leg):
+    draw = random.Random(leg)
+    words = [bytes(draw.choices(b"aabbbz", k=length)) for length in [*range(1, 40), 257, 1100]]
+    words += [b"ab" * 300, b"b" * 513, "é".encode() * 200, *WORDS]
+    spans, weights = bytes_of(pa.array(words)), np.arange(1, len(words) + 1)
+    expected = Lattice(TRIE, *spans).expected_counts(LOG_PROBS[:, 0], weights)
+    found = expected_piece_counts(TRIE, *spans, LOG_PROBS[:, 0], weights, leg)
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
+def test_languages_without_spaces_are_learned_from_long_paragraphs(spark):
+    # Made-up paragraphs: one phrase, repeated without a space.
+    rows = [("今天天气很好" * 200, "zh"), ("วันนี้อากาศดี" * 200, "th")]
+    model = fit_language_identifier(documents(spark, rows, "text string, lang string"))
+    language, score = model.predict(pa.array(["天气很好", "อากาศดี"]))
+    assert language.to_pylist() == ["zh", "th"]
+    assert score.min() > 0.9
+
+
 def test_unseen_texts_are_identified(spark, model):
     languages = [language for language in SYLLABLES for _ in range(20)]
     texts = [prose(100 + n, 6, language) for n, language in enumerate(languages)]
