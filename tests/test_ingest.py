@@ -320,3 +320,12 @@ def test_idle_events_are_recorded(spark, settings, tmp_path, session_options, ca
             time.sleep(0.05)
         query.stop()
     assert ("idle",) in rows_of(read_events(spark, folder), "kind")
+
+
+def test_many_small_files_do_not_make_many_sink_files(spark, settings):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        put(settings, f"{number}.json", number)
+    ingest_available(spark, settings)
+    assert values(spark, settings) == list(range(100 * cores))
+    assert len(data_files(settings)) <= cores + 1

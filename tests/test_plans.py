@@ -89,6 +89,14 @@ def test_the_file_cap_plan_drains_its_backlog_in_four_capped_batches(spark, gene
     assert max(batches.values()) <= math.ceil(files / 4)
 
 
+def test_each_resumed_run_writes_one_file_per_date(spark, generated_tables, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    runs_and_dates = ingestion.stream_checkpoint_resume(session, generated_tables).count()
+    assert len(list(tmp_path.glob("*/table/year=*/*/*/*.json"))) == runs_and_dates
+
+
 def test_awkward_uploads_are_confirmed_but_a_false_archive_is_an_error(
     spark, awkward_tables, tmp_path
 ):
