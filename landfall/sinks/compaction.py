@@ -8,6 +8,7 @@ from landfall.functions.numbers import MIB, ceil_div
 from landfall.operators.joins import lookup
 from landfall.schema import DATE_COLUMNS
 from landfall.sinks.partitioned import read_lines
+from landfall.storage.compression import FAST_GZIP
 from landfall.storage.scratch import materialize
 
 TARGET_FILE_BYTES = 128 * MIB
@@ -16,12 +17,18 @@ _FOLDER_COLUMNS = ("sink", *DATE_COLUMNS)
 
 
 def compact(
-    lines: DataFrame, commits: DataFrame, destination: str, target_bytes: int = TARGET_FILE_BYTES
+    lines: DataFrame,
+    commits: DataFrame,
+    destination: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    *,
+    compress: bool = False,
 ) -> DataFrame:
     """Copy the ``lines`` of the paths in ``commits`` into files of about ``target_bytes``.
 
     ``destination`` must not exist. Each old sink root becomes ``destination/sink=<digest>``, with
     the same date folders below it. A large folder is spread over as many tasks as it gets files.
+    ``compress`` gzips the new files; all sizes are still those of the plain lines.
 
     Returns one row per old folder with its old file count and, measured on the written copy, its
     lines, bytes, sum of CRC-32s and files.
@@ -42,10 +49,13 @@ def compact(
         .withColumn("sink", F.md5(F.regexp_replace(folder, paths.DATE_FOLDERS + r"\z", "/dates")))
         .withColumns(paths.partition_values(F.concat(folder, F.lit("part"))))
     )
-    placed = lookup(lines, lookup(old_files, layout, ["folder"]), ["path"])
-    file_no = F.pmod(F.xxhash64("path", "line_no"), F.col("files"))
-    rewritten = placed.repartition(folder, file_no).select("line", *_FOLDER_COLUMNS)
-    rewritten.write.partitionBy(*_FOLDER_COLUMNS).text(destination)
+    # With its size known, a small table is sent to the lines, which are then shuffled only once.
+    targets = lookup(old_files, layout, ["folder"]).select("path", "files", *_FOLDER_COLUMNS)
+    placed = lookup(lines, materialize(targets), ["path"])
+    file_no = F.pmod(F.xxhash64("path", "line_no"), F.col("files")).alias("file_no")
+    dealt = placed.select(line, *_FOLDER_COLUMNS, file_no).repartition(*_FOLDER_COLUMNS, "file_no")
+    writer = dealt.drop("file_no").write.options(**(FAST_GZIP if compress else {}))
+    writer.partitionBy(*_FOLDER_COLUMNS).text(destination)
 
     written = read_lines(lines.sparkSession, destination, _FOLDER_COLUMNS)
     measured = written.groupBy(*_FOLDER_COLUMNS).agg(

@@ -20,7 +20,7 @@ def sink_upkeep(sent: DataFrame, root: str, compacted: str) -> DataFrame:
 
     It gives the date's committed and stray files, its records, the distinct records whose counts
     are ``unmatched``, the days missing before it, and what its copy in the new folder ``compacted``
-    holds. Everything is learned from the sink itself, which is only read.
+    holds. That copy is gzipped. Everything is learned from the sink itself, which is only read.
     """
     spark, path = sent.sparkSession, F.col("path")
     commits, records = materialize(committed_files(spark, root)), read_sink(spark, root)
@@ -29,7 +29,7 @@ def sink_upkeep(sent: DataFrame, root: str, compacted: str) -> DataFrame:
     audit = commit_audit(visible.withColumn("path", F.concat(prefix, path)), commits)
     # A live sink's files are bounded by a task's share of a batch, so each can move as a whole.
     lines = committed_lines(spark, root).select(path, "line", F.lit(0).alias("line_no"))
-    copy = compact(lines, commits, compacted)
+    copy = compact(lines, commits, compacted, compress=True)
 
     def by_date(rows: DataFrame, date: Column, **figures: Column) -> DataFrame:
         named = (figure.alias(name) for name, figure in figures.items())

@@ -20,6 +20,7 @@ from landfall.operators.ordered import row_number, running
 from landfall.session import shuffle_partitions
 from landfall.sources.listing import list_files
 from landfall.storage import hadoop, task_files
+from landfall.storage.compression import FAST_GZIP
 from landfall.storage.folders import map_in_folder, task_folder
 from landfall.storage.scratch import materialize
 
@@ -29,6 +30,8 @@ DATA_FILES_ONLY = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# One task reads the whole of a gzip file, so a writer starts a new one every so often.
+_COMPRESSED_RECORDS = FAST_GZIP | {"maxRecordsPerFile": "100000"}
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
@@ -36,9 +39,10 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.mode("append").options(**DATA_FILES_ONLY).text(folder)
 
 
-def land_records(records: DataFrame, folder: str) -> None:
-    """Write typed rows as JSON Lines files, keeping microseconds."""
-    records.write.mode("append").options(**DATA_FILES_ONLY, **EXACT_ENCODING).json(folder)
+def land_records(records: DataFrame, folder: str, *, compress: bool = False) -> None:
+    """Write typed rows as JSON Lines files, keeping microseconds. ``compress`` gzips them."""
+    options = DATA_FILES_ONLY | EXACT_ENCODING | (_COMPRESSED_RECORDS if compress else {})
+    records.write.mode("append").options(**options).json(folder)
 
 
 def write_named_files(parts: DataFrame, folder: str) -> int:

@@ -1,5 +1,6 @@
 """Maintaining a sink that the ingest job really wrote. The losses and stray files are made up."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -50,6 +51,21 @@ def test_upkeep_audits_reconciles_and_compacts(spark, settings, tmp_path):
     assert read_sink(spark, settings.destination).count() == 6
 
 
+def test_compressed_files_are_ingested_and_the_compacted_copy_is_small(spark, tmp_path):
+    settings = IngestSettings(*(f"{tmp_path}/{name}" for name in ("in", "out", "state")))
+    sent = records(spark, *[1, 2] * 500)
+    land_records(sent, settings.source, compress=True)
+    assert [path.suffix for path in Path(settings.source).iterdir()] == [".gz"]
+    ingest_available(spark, settings)
+    report = sink_upkeep(sent, settings.destination, f"{tmp_path}/compacted")
+    assert rows_of(report, "records", "unmatched", "compacted_records") == [(500, 0, 500)] * 2
+    old, new = (
+        b"".join(path.read_bytes() for path in sorted((tmp_path / name).rglob("part-*")))
+        for name in ("out", "compacted")
+    )
+    assert gzip.decompress(new) == old and len(new) < len(old) / 4
+
+
 def test_a_replay_adds_the_missing_copies_once(spark, settings):
     sent = records(spark, 1, 4, 4, *[7] * 250, None, None)
     for ingested in (False, True, True):
