@@ -26,8 +26,8 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every later copy of a line, and recount ``n_chars``. Documents cut to nothing go."""
-    return drop_repeated_lines(docs)
+    """Cut later copies of passages and lines; recount ``n_chars``. Documents cut to nothing go."""
+    return drop_repeated_lines(docs, min_lines=3, gram_lines=2, lone_lines=True)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,6 +50,18 @@ def test_repeats_of_one_and_two_lines_go_by_default(spark):
     assert kept == {0: "alone", 2: "a\nb", 4: "own\nmore\nend", 5: "x\n\ny\n"}
 
 
+@pytest.mark.parametrize("min_lines, gram_lines", [(3, 2), (6, 2)])
+def test_lone_lines_go_beside_whole_runs(spark, min_lines, gram_lines):
+    units = ["", " ", "same", *(f"line {n}" for n in range(25))]
+    texts = [*ODD_TEXTS, *patchwork(min_lines, 60, units, "\n", 12), "again\n\n" * 300]
+    found = dedup_lines(documents(spark, enumerate(texts)), min_lines, gram_lines, lone_lines=True)
+    expected = zip(brute_force(texts, min_lines), brute_force(texts, 1))
+    for row, (runs, lines) in zip(by_id(found), expected, strict=True):
+        spans = runs["spans"] + lines["spans"]
+        removed = {n for span in spans for n in range(span["start"], span["stop"])}
+        assert (row["spans"], row["n_removed"]) == (runs_of(removed), len(removed))
+
+
 def test_the_filter_cuts_texts_and_drops_only_those_it_empties(spark):
     run = "a\nb\nc"
     rows = [(None, run), (1, run), (1, run), (2, f"own\n{run}"), (3, None), (4, "")]

@@ -119,6 +119,18 @@ def write_corpus(spark, folder, texts, item):
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
 
 
+def test_a_copied_passage_goes_whole_and_a_copied_line_goes_too(spark, tmp_path):
+    passage = "one\n\ntwo\n\nthree\n\nfour"
+    write_corpus(spark, tmp_path, enumerate([passage, f"a\n{passage}\nb", "c\n\ntwo\nd"]), "item")
+    left = [passage, "a\nb", "c\n\nd"]
+    rows = by_id(queries.repeated_line_report(spark, str(tmp_path)))
+    assert [row["text"] for row in rows] == left
+    assert [(row["n_removed"], row["n_spans"]) for row in rows] == [(0, 0), (7, 1), (1, 1)]
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    cut = corpus_pipeline.cut_repeated_lines(spark, docs, str(tmp_path))
+    assert [row["text"] for row in by_id(cut)] == left
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     footer, item = "\n".join(prose(n, 5) for n in range(3)), prose(9, 20)
     texts = [
