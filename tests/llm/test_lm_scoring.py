@@ -2,14 +2,18 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from landfall.llm.lm_scoring import score_texts, train_language_model
+from landfall.llm.lm_scoring import _descend, score_texts, train_language_model
 from landfall.llm.maxent import MaxEntModel
+from landfall.llm.word_tree import WordChooser
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_in
+from tests.support import shuffled_bytes
 
 SMALL = {"classes": 8, "hash_bits": 10, "listed_tokens": 40, "steps": 2, "shard_tokens": 5000}
 
@@ -57,6 +61,44 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
     np.testing.assert_allclose(again.predictor.weights, model.predictor.weights, atol=1e-4)
 
 
+def test_more_shards_than_cores_shuffle_no_more_updates(spark):
+    shards = 2 * spark.sparkContext.defaultParallelism
+    docs = documents(spark, ((seed, prose(seed, 99)) for seed in range(40 * shards)))
+
+    def moved(shard_tokens):
+        options = SMALL | {"listed_tokens": 2**18, "steps": 1, "shard_tokens": shard_tokens}
+        return shuffled_bytes(spark, lambda: train_language_model(docs, **options))
+
+    assert moved(1000) < 1.2 * moved(4000)
+
+
+def test_a_task_averages_its_shards_in_less_than_two_copies_of_the_model(model):
+    tree, draw = model.chooser.tree, np.random.default_rng(0)
+    predictor = MaxEntModel.untrained(model.symbol_masses.reshape(8, 8), 15)
+    chooser = WordChooser.untrained(tree, 18)
+    texts = [draw.integers(tree.bounds[-1], size=size) for size in (100, 300, 600)]
+    expected = 0
+    for words in texts:
+        by_symbol, by_word, offsets = predictor.copy(), chooser.copy(), np.array([0, len(words)])
+        by_symbol.learn(tree.symbols(words), offsets, words)
+        by_word.learn(words, offsets)
+        trained = np.concatenate((by_symbol.weights, by_symbol.used, by_word.cells), axis=None)
+        expected += trained * (len(words) / 1000)
+
+    rare = pa.nulls(3, pa.list_(pa.struct({"position": pa.int32(), "number": pa.int64()})))
+    rows = pa.record_batch({"doc_id": [0, 1, 2], "words": [words.tobytes() for words in texts]})
+    rows = rows.append_column("rare", rare).append_column("shard", rows["doc_id"])
+    tracemalloc.start()
+    try:
+        update = pa.Table.from_batches(_descend((predictor, chooser), iter([rows])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    found = np.frombuffer(b"".join(update["change"].to_pylist()), np.float32)
+    np.testing.assert_allclose(found, expected, rtol=1e-5, atol=1e-6)
+    assert set(update["tokens"].to_pylist()) == {1000} and peak < 1.8 * expected.nbytes
+
+
 def test_probabilities_sum_to_one_after_any_history(model):
     assert model.symbol_masses.sum() == model.train_tokens + model.distinct_tokens + 64
     for history in ([], [3], [5, 60, 2, 9]):

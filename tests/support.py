@@ -1,7 +1,7 @@
 """Helpers for building small tables and for comparing results with DuckDB."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -43,6 +43,19 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark, work: Callable[[], object]) -> int:
+    """The number of bytes that ``work`` writes to shuffles in a local session."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
 def run_sql(statement: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
