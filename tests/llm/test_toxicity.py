@@ -10,6 +10,7 @@ from landfall.llm.lattice import PieceTrie
 from landfall.llm.text_cnn import HashedTexts, TextCnn
 from landfall.llm.toxicity import calibrate, fit_toxicity_model, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.support import shuffled_bytes
 
 # Made-up insults, one stem for each invented language.
 INSULTS = {"en": "grobnax", "de": "zwurbal", "ru": "хрымз"}
@@ -77,6 +78,16 @@ def test_labels_outside_the_sample_calibrate_their_language(spark, identifier):
     assert shares["ru"] > 0.9 and shares["de"] < 0.1
 
 
+def test_texts_are_not_shuffled_to_their_labels(spark, identifier, session_options):
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made-up texts of random digits, which a shuffle cannot compress.
+    texts = [np.random.default_rng(seed).bytes(2000).hex(" ", 8) for seed in range(400)]
+    rows = [(doc_id, text, "en", doc_id % 2) for doc_id, text in enumerate(texts)]
+    docs = documents(spark, rows, f"doc_id long, {LABELLED}")
+    moved = shuffled_bytes(spark, lambda: fit_toxicity_model(docs, docs, identifier, sample_docs=5))
+    assert 0 < moved < sum(map(len, texts)) / 4
+
+
 def test_a_word_that_recurs_in_toxic_texts_is_told_from_a_stray_use():
     def texts_and_labels(seeds):
         uses = [5 if seed % 8 == 0 else int(seed % 8 == 1) for seed in seeds]
