@@ -8,9 +8,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from landfall.llm import lm_scoring
+from landfall.llm.arrays import GOLDEN
 from landfall.llm.lm_scoring import _descend, score_texts, train_language_model
-from landfall.llm.maxent import MaxEntModel
+from landfall.llm.maxent import BATCH_TOKENS, MaxEntModel, history_hashes
 from landfall.llm.word_tree import WordChooser
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_in
 from tests.support import shuffled_bytes
@@ -61,6 +64,39 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
     np.testing.assert_allclose(again.predictor.weights, model.predictor.weights, atol=1e-4)
 
 
+def test_the_training_corpus_is_scored_without_being_encoded_again(spark):
+    docs, found = documents(spark, enumerate(TRAINING)), []
+    model = train_language_model(docs, **SMALL)
+    assert shuffled_bytes(spark, lambda: found.extend(score_texts(docs, model).collect())) == 0
+    assert sorted(found) == sorted(score_texts(docs.select("*"), model).collect())
+
+
+def test_held_out_rows_teach_nothing_however_the_lookup_is_grouped(spark, model, monkeypatch):
+    docs = documents(spark, enumerate([*TRAINING, prose(1, 300), prose(7, 900), None]))
+    expected = by_id(score_texts(docs, model))
+    monkeypatch.setattr(lm_scoring, "_GROUP_TOKENS", 50)
+    again = train_language_model(docs, **SMALL, held_out=F.col("doc_id") >= len(TRAINING))
+    assert again.train_tokens == model.train_tokens
+    for row, own in zip(by_id(score_texts(docs, again)), expected, strict=True):
+        assert row == pytest.approx(own, rel=1e-6)
+
+
+def test_a_row_of_weights_gets_the_steps_of_all_its_uses_in_a_minibatch():
+    symbols = np.random.default_rng(0).integers(16, size=BATCH_TOKENS)
+    offsets, predictor = np.array([0, len(symbols)]), MaxEntModel.untrained(np.ones((4, 4)), 6)
+    predictor.learn(symbols, offsets, symbols)
+    used, gradient = np.zeros((2, 4, 64)), np.zeros((2, 4, 64, 4))
+    factors = (0 * symbols, symbols // 4), (1 + symbols // 4, symbols % 4)
+    for factor, (prior, target) in enumerate(factors):
+        keys = history_hashes(symbols, offsets) + prior.astype(np.uint64)
+        for template, rows in enumerate(keys * GOLDEN >> 58):
+            np.add.at(used[factor, template], rows, 1)
+            np.add.at(gradient[factor, template], rows, 1 / 4 - np.eye(4)[target])
+    assert predictor.used.tolist() == used.ravel().tolist()
+    expected = -6 / (150 + used[..., None]) * gradient
+    np.testing.assert_allclose(predictor.weights, expected.reshape(-1, 4), atol=1e-5)
+
+
 def test_more_shards_than_cores_shuffle_no_more_updates(spark):
     shards = 2 * spark.sparkContext.defaultParallelism
     docs = documents(spark, ((seed, prose(seed, 99)) for seed in range(40 * shards)))
